@@ -99,7 +99,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _same(found: object, wanted: object, tolerance: float) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(found, list) and isinstance(wanted, list):
         return len(found) == len(wanted) and all(_same(a, b, tolerance) for a, b in zip(found, wanted))
     return found == wanted

@@ -104,9 +104,10 @@ def _close_change() -> Column:
 
 
 def _retention(span: int) -> float:
-    if span < 2:
-        raise ValueError(f"An exponential average needs a span of at least 2, not {span}.")
-    return 1 - 2 / (span + 1)
+    """``1 - a``. For a span of 1 it is not quite 0, which could not be divided by, but too small to show."""
+    if span < 1:
+        raise ValueError(f"An exponential average needs a span of at least 1, not {span}.")
+    return max(1 - 2 / (span + 1), 1e-30)
 
 
 def _block_rows(span: int) -> int:

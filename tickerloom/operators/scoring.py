@@ -5,13 +5,13 @@ Analysis of Social Media Text", ICWSM 2014. Spark broadcasts the word tables whi
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import has_lower_case, lower_cased, words
 from tickerloom.runtime.sizing import spread
+from tickerloom.sources.inputs import WordTables
 
 # The published constants: what capitals, modifiers, negation, contrast and punctuation do to a word's valence.
 CAPITALS_EMPHASIS = 0.733
@@ -28,17 +28,6 @@ SCORE_DECIMALS = 4
 _NEUTRAL_BELOW = 1e-9
 
 
-@dataclass(frozen=True, eq=False)
-class WordTables:
-    """``lexicon`` rates words as ``(token, valence)``; ``modifiers`` lists boosters, dampeners and negators."""
-
-    lexicon: DataFrame
-    modifiers: DataFrame
-
-    def rated_words(self) -> DataFrame:
-        return self.lexicon.where(F.abs("valence") < float("inf"))
-
-
 def score_headlines(headlines: DataFrame, tables: WordTables, keep: Sequence[str] = ("news_date",)) -> DataFrame:
     """``headline_id``, the ``keep`` columns and a ``score`` from -1 to 1 for every headline.
 

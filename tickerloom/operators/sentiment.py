@@ -7,8 +7,9 @@ from tickerloom.functions.windows import rolling, so_far, timeline
 from tickerloom.operators.calendar import join_daily
 from tickerloom.operators.frames import drop_incomplete, fill_missing
 from tickerloom.operators.groups import top_rows
-from tickerloom.operators.scoring import SCORE_DECIMALS, WordTables, score_headlines
+from tickerloom.operators.scoring import SCORE_DECIMALS, score_headlines
 from tickerloom.schemas import SENTIMENT_COLUMNS
+from tickerloom.sources.inputs import WordTables
 
 # A merge that matches a lower percentage of rows suggests that the two tables disagree about dates.
 MIN_MATCH_RATE = 80

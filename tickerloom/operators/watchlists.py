@@ -12,6 +12,12 @@ def list_members(watchlists: DataFrame) -> DataFrame:
     return watchlists.select("list_id", "ticker").dropna().distinct()
 
 
+def most_watched(watchlists: DataFrame, count: int = 10) -> list[str]:
+    """The tickers that are on the most lists, ties by ticker."""
+    popularity = list_members(watchlists).groupBy("ticker").count()
+    return [row.ticker for row in popularity.orderBy(F.desc("count"), "ticker").take(count)]
+
+
 def rows_per_list(members: DataFrame, rows: DataFrame, lists_per_share: int = LISTS_PER_SHARE) -> DataFrame:
     """Each ticker's ``rows`` once for every list that it is on, salted by how popular the ticker is."""
     shares = members.groupBy("ticker").agg(F.ceil(F.count("*") / lists_per_share).alias("shares"))

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tickerloom.jobs.features import build_features, publish_latest_features, store_fold_datasets
 from tickerloom.jobs.sentiment import audit_findings, check_merge
+from tickerloom.jobs.updates import refresh_features
 from tickerloom.operators import calendar, evaluation, feature_health, features, folds, frames, sentiment
 from tickerloom.plans import stages
 from tickerloom.runtime.scratch import materialize
 from tickerloom.schemas import FEATURES, MODEL_FEATURES
-from tickerloom.sources.inputs import load
 from tickerloom.sources.tables import store
-from tickerloom.stores.features import FeatureStore
 
 FIRST_BUILD_UNTIL = datetime(2024, 10, 1)
 
@@ -30,11 +29,10 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_refresh(spark: SparkSession, data_dir: str, first_build_until: datetime = FIRST_BUILD_UNTIL) -> DataFrame:
     """The model table built from the earlier arrivals and then refreshed with the rest; ``is_new`` marks added rows."""
-    inputs = load(spark, data_dir, "raw_bars"), load(spark, data_dir, "headlines"), stages.word_tables(spark, data_dir)
-    stored = FeatureStore(spark, stages.output(spark, "features"))
-    stored.refresh(*inputs, until=first_build_until)
-    stored.refresh(*inputs)
-    return stored.features.read().select(*FEATURES.names, (F.col("added_in_build") > 0).alias("is_new"))
+    store_path = stages.output(spark, "store")
+    refresh_features(spark, data_dir, store_path, until=first_build_until)
+    refreshed = refresh_features(spark, data_dir, store_path)
+    return refreshed.select(*FEATURES.names, (F.col("added_in_build") > 0).alias("is_new"))
 
 
 def sentiment_merge_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.jobs.collect import collect_news
 from tickerloom.jobs.sentiment import build_sentiment
+from tickerloom.jobs.updates import backfill_sentiment
 from tickerloom.operators import headlines, phrase_scoring, sentiment, sentiment_studies, word_weights
 from tickerloom.plans import stages
 from tickerloom.schemas import PANEL_KEY
-from tickerloom.sources.inputs import input_path, load
-from tickerloom.sources.landing import read_landed
-from tickerloom.sources.news_files import news_records
-from tickerloom.stores.sentiment import BackfilledSentiment
+from tickerloom.sources.inputs import input_path, load, load_word_tables
 
 
 def read_news_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +45,12 @@ def headline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_scores_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each headline's sentiment with idioms, emoticons, two-word modifiers and special negations as well."""
-    return phrase_scoring.score_headlines_full_rules(stages.news(spark, data_dir), stages.word_tables(spark, data_dir))
+    return phrase_scoring.score_headlines_full_rules(stages.news(spark, data_dir), load_word_tables(spark, data_dir))
 
 
 def extreme_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most positive and most negative stories of each day."""
-    return sentiment.extreme_headlines(stages.news(spark, data_dir), stages.word_tables(spark, data_dir))
+    return sentiment.extreme_headlines(stages.news(spark, data_dir), load_word_tables(spark, data_dir))
 
 
 def macro_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +73,7 @@ def attach_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored signal after the back issues are merged into it."""
-    archive, tables = stages.news(spark, data_dir), stages.word_tables(spark, data_dir)
-    signal = BackfilledSentiment(spark, stages.output(spark, "sentiment"), archive, tables)
-    signal.build()
-    records = news_records(read_landed(spark, stages.landed_back_issues(spark, data_dir)))
-    signal.merge(headlines.clean_headlines(records))
-    return signal.read()
+    return backfill_sentiment(spark, data_dir, stages.landed_back_issues(spark, data_dir), stages.output(spark, "store"))
 
 
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,14 @@
 """Collecting, cleaning and checking daily bars."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickerloom import schemas
 from tickerloom.jobs.clean import clean_bars, store_by_year
 from tickerloom.jobs.collect import collect_bars
+from tickerloom.jobs.updates import upsert_downloads
 from tickerloom.operators import quality
 from tickerloom.plans import stages
 from tickerloom.sources.bar_files import ingest_bars
 from tickerloom.sources.inputs import input_path, load
-from tickerloom.sources.landing import read_landed
-from tickerloom.stores.panel import PanelStore, from_downloads, from_feed
 
 
 def collect_raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +46,4 @@ def stage_table_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panel after the downloads are merged into it, with what the merge did to each row."""
-    store = PanelStore(spark, stages.output(spark, "panel"))
-    store.upsert(from_feed(load(spark, data_dir, "raw_bars")))
-    landed = read_landed(spark, stages.landed_downloads(spark, data_dir))
-    store.upsert(from_downloads(ingest_bars(landed, load(spark, data_dir, "watchlists"))))
-    action = F.when(F.isnull("file_id"), "kept").when(F.isnull("bar_id"), "inserted").otherwise("replaced")
-    return store.panel.read().select(*schemas.PANEL.names, action.alias("merge_action"), "file_id")
+    return upsert_downloads(spark, data_dir, stages.landed_downloads(spark, data_dir), stages.output(spark, "store"))

@@ -7,4 +7,5 @@ WITH ranked AS (
     SELECT feature, CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS ic
     FROM ranked GROUP BY feature, trade_date
 )
-SELECT feature, count(ic) AS ic_days, avg(ic) AS mean_ic, stddev_samp(ic) AS ic_std FROM days GROUP BY feature
+SELECT feature, count(ic) AS ic_days, avg(ic) AS mean_ic, stddev_samp(ic) AS ic_std
+FROM feature_names LEFT JOIN days USING (feature) GROUP BY feature

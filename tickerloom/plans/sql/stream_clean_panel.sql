@@ -1,11 +1 @@
--- The clean panel with the delivery that each row comes from.
-SELECT * FROM (
-    SELECT ticker, trade_date,
-           last_value(open_price IGNORE NULLS) OVER w AS open_price,
-           last_value(high_price IGNORE NULLS) OVER w AS high_price,
-           last_value(low_price IGNORE NULLS) OVER w AS low_price,
-           last_value(close_price IGNORE NULLS) OVER w AS close_price,
-           coalesce(volume, 0) AS volume, bar_id
-    FROM current_bars
-    WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS UNBOUNDED PRECEDING)
-) WHERE close_price IS NOT NULL
+SELECT * REPLACE (coalesce(volume, 0) AS volume) FROM forward_fill WHERE close_price IS NOT NULL

@@ -8,7 +8,7 @@ from tickerloom.operators.folds import Fold, list_folds
 from tickerloom.runtime.scratch import materialize, scratch_path
 from tickerloom.runtime.session import side_by_side
 from tickerloom.schemas import MODEL_FEATURES
-from tickerloom.sources.inputs import load
+from tickerloom.sources.inputs import load, load_word_tables
 from tickerloom.sources.landing import land_files
 from tickerloom.sources.tables import write_table
 
@@ -25,12 +25,8 @@ def news(spark: SparkSession, data_dir: str) -> DataFrame:
     return headlines.clean_headlines(load(spark, data_dir, "headlines"))
 
 
-def word_tables(spark: SparkSession, data_dir: str) -> scoring.WordTables:
-    return scoring.WordTables(load(spark, data_dir, "sentiment_lexicon"), load(spark, data_dir, "sentiment_modifiers"))
-
-
 def scored_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_headlines(news(spark, data_dir), word_tables(spark, data_dir))
+    return scoring.score_headlines(news(spark, data_dir), load_word_tables(spark, data_dir))
 
 
 def signal(spark: SparkSession, data_dir: str) -> DataFrame:

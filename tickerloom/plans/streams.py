@@ -1,68 +1,73 @@
-"""The streaming jobs, backfilled from the delivered tables in the order in which their rows arrived."""
+"""The streaming jobs, backfilled from the delivered tables in the order in which their rows arrived.
+
+Each delivery is landed in the job's inbox, and the job is then started anew from its checkpoint.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickerloom import schemas
-from tickerloom.operators.scores import tradable_bars
 from tickerloom.plans import stages
-from tickerloom.runtime.scratch import materialize, scratch_path
 from tickerloom.sources.inputs import load
 from tickerloom.sources.landing import land_files
 from tickerloom.stores.panel import PanelStore
 from tickerloom.streaming import bars, news, scores
-from tickerloom.streaming.runner import in_arrival_order, replay, watch_table
+from tickerloom.streaming.launch import open_stream
+from tickerloom.streaming.runner import catch_up, in_arrival_order
 
 
 def stream_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw panel, collected as the downloads land."""
-    landing, panel = scratch_path(spark, "downloads"), stages.output(spark, "raw_panel")
-    universe = load(spark, data_dir, "watchlists")
-    replay(
-        in_arrival_order(load(spark, data_dir, "bar_files"), "fetched_at"),
-        lambda files: land_files(files, landing, F.col("ticker")),
-        lambda: bars.collect_continuously(spark, landing, panel, universe),
-    )
-    return spark.read.schema(schemas.COLLECTED_BARS).parquet(panel)
+    store = _backfill(spark, data_dir, "downloads", "bar_files", "fetched_at", land=_land_downloads)
+    return spark.read.schema(schemas.COLLECTED_BARS).parquet(store)
 
 
 def stream_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel, kept current from the stream of bars."""
-    store = _backfill(load(spark, data_dir, "raw_bars"), "loaded_at", bars.maintain_panel)
+    store = _backfill(spark, data_dir, "panel", "raw_bars", "loaded_at")
     return PanelStore(spark, store).panel.read().drop("file_id")
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's current indicators, kept from the stream of bars."""
-    store = _backfill(load(spark, data_dir, "raw_bars"), "loaded_at", bars.maintain_indicators)
+    store = _backfill(spark, data_dir, "indicators", "raw_bars", "loaded_at")
     return bars.indicator_table(spark, store).read()
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily signal, kept current from the stream of headlines."""
-    archive, tables = load(spark, data_dir, "headlines"), stages.word_tables(spark, data_dir)
-    store = _backfill(archive, "received_at", lambda stream, path: news.maintain_sentiment(stream, tables, path))
+    store = _backfill(spark, data_dir, "sentiment", "headlines", "received_at")
     return news.live_sentiment(spark, store).signal.read()
 
 
 def stream_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's picks, kept current from the stream of model scores."""
-    archive = load(spark, data_dir, "model_scores")
-    tradable = materialize(tradable_bars(stages.panel(spark, data_dir)), "tradable")
-    store = _backfill(archive, "scored_at", lambda stream, path: scores.maintain_picks(stream, tradable, path))
+    store = _backfill(spark, data_dir, "picks", "model_scores", "scored_at")
     return scores.picks_table(spark, store).read()
 
 
-def _backfill(archive: DataFrame, arrival: str, job: Callable[[DataFrame, str], DataStreamWriter]) -> str:
-    """Replay an archive through ``job(stream, store path)`` and return that path."""
-    spark = archive.sparkSession
-    inbox, store = scratch_path(spark, "inbox"), scratch_path(spark, "store")
-    replay(
-        in_arrival_order(archive, arrival),
-        lambda rows: rows.write.mode("append").parquet(inbox),
-        lambda: job(watch_table(spark, inbox, archive.schema), store),
-    )
+def _land_rows(rows: DataFrame, inbox: str) -> None:
+    rows.write.mode("append").parquet(inbox)
+
+
+def _land_downloads(files: DataFrame, inbox: str) -> None:
+    land_files(files, inbox, F.col("ticker"))
+
+
+def _backfill(
+    spark: SparkSession,
+    data_dir: str,
+    stream: str,
+    table: str,
+    arrival: str,
+    land: Callable[[DataFrame, str], None] = _land_rows,
+) -> str:
+    """Run the named ``stream`` over a delivered ``table``, and return the path of its store."""
+    inbox, store = stages.output(spark, "inbox"), stages.output(spark, "store")
+    job = open_stream(spark, stream, inbox, store, data_dir)
+    for delivery in in_arrival_order(load(spark, data_dir, table), arrival):
+        land(delivery, inbox)
+        catch_up(job)
     return store

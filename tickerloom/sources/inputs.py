@@ -1,8 +1,11 @@
 """The delivered tables, which lie together in one folder as ``<name>.parquet``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schemas
+from tickerloom.functions.parsing import finite
 
 INPUT_SCHEMAS = {
     "raw_bars": schemas.RAW_BARS,
@@ -16,6 +19,17 @@ INPUT_SCHEMAS = {
 }
 
 
+@dataclass(frozen=True, eq=False)
+class WordTables:
+    """``lexicon`` rates words as ``(token, valence)``; ``modifiers`` lists boosters, dampeners and negators."""
+
+    lexicon: DataFrame
+    modifiers: DataFrame
+
+    def rated_words(self) -> DataFrame:
+        return self.lexicon.where(finite("valence").isNotNull())
+
+
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
@@ -23,3 +37,7 @@ def input_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One delivered table, with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+
+
+def load_word_tables(spark: SparkSession, data_dir: str) -> WordTables:
+    return WordTables(load(spark, data_dir, "sentiment_lexicon"), load(spark, data_dir, "sentiment_modifiers"))

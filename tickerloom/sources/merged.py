@@ -43,6 +43,10 @@ class MergedTable:
     keys: tuple[str, ...]
     partition: Column
 
+    def exists(self) -> bool:
+        """Whether the first merge has finished."""
+        return filesystem.exists(self.spark, f"{self._rows}/_SUCCESS")
+
     def read(self) -> DataFrame:
         """The current rows; none before the first merge."""
         return self._stored().drop(PART)
@@ -50,7 +54,7 @@ class MergedTable:
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in ``on``, read from just the partitions that ``rows`` fall in."""
         stored = self._stored()
-        if self._is_built():
+        if self.exists():
             stored = stored.where(F.col(PART).isin([part for (part,) in rows.select(self.partition).distinct().collect()]))
         return stored.drop(PART).join(rows.select(*on).distinct(), list(on), "left_semi")
 
@@ -62,7 +66,7 @@ class MergedTable:
         if the application dies while publishing, the next use of the table finishes the job.
         """
         fresh = fresh.select(*self.schema.names)
-        if not self._is_built():
+        if not self.exists():
             write_table(self._laid_out(fresh), self._rows, [PART])
             return
 
@@ -79,7 +83,7 @@ class MergedTable:
         written = changes.where(F.col("action") != "deleted").drop("action")
         write_table(self._laid_out(kept.unionByName(written)), self._staged)
         filesystem.write_note(self.spark, self._pending, {"shrinking": sorted(set(touched) - refilled)})
-        self._publish_pending()
+        self._publish()
 
     @property
     def _rows(self) -> str:
@@ -93,16 +97,14 @@ class MergedTable:
     def _pending(self) -> str:
         return f"{self.path}/pending.json"
 
-    def _is_built(self) -> bool:
-        return filesystem.exists(self.spark, f"{self._rows}/_SUCCESS")
-
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(schemas.schema(self.schema, part=schemas.INT)).parquet(path)
 
     def _stored(self) -> DataFrame:
-        if not self._is_built():
+        if not self.exists():
             return small_table(self.spark, [], self.schema)
-        self._publish_pending()
+        if filesystem.read_note(self.spark, self._pending):
+            self._publish()
         return self._scan(self._rows)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
@@ -117,13 +119,10 @@ class MergedTable:
         action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
         return both.where(~F.equal_null("new", "old")).select(*self.keys, "new.*", action.alias("action"))
 
-    def _publish_pending(self) -> None:
-        pending = filesystem.read_note(self.spark, self._pending)
-        if not pending:
-            return
+    def _publish(self) -> None:
         staged = self._scan(self._staged)
         # A dynamic overwrite leaves alone a partition that gets no rows, so those that only lose rows start empty.
-        for part in pending["shrinking"]:
+        for part in filesystem.read_note(self.spark, self._pending)["shrinking"]:
             write_table(staged.drop(PART).limit(0), f"{self._rows}/{PART}={part}")
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self._rows)
         filesystem.write_note(self.spark, self._pending, {})
