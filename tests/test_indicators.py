@@ -8,11 +8,11 @@ from tests.support import assert_same_rows, column, day, panel_of, random_walks,
 from tickerloom import schemas
 from tickerloom.operators import indicators
 from tickerloom.operators.cross_section import cross_sectional_z, rank_target
-from tickerloom.operators.features import all_indicators, feature_matrix, feature_names, select_features
+from tickerloom.operators.features import feature_matrix, feature_names, select_features
 
 
 def test_values_and_warm_up_on_a_rising_price(spark):
-    rows = sorted(all_indicators(panel_of(spark, {"A": range(1, 22)})).collect())
+    rows = sorted(indicators.all_indicators(panel_of(spark, {"A": range(1, 22)})).collect())
     assert (rows[-1].price_to_sma_20, rows[-1].obv_signal, rows[-1].bb_width) == approx((0.826087, 1.605793, 2.057767))
     first_rows = {"log_return": 2, "return_lag3": 5, "rsi_14": 14, "volatility_14d": 15, "bb_width": 20, "obv_signal": 21}
     assert {name: 1 + sum(row[name] is None for row in rows) for name in first_rows} == first_rows
@@ -46,6 +46,15 @@ def test_ema_follows_the_recurrence_across_many_blocks(spark):
         assert found[name].to_numpy() == approx(pd.Series(closes).ewm(span=span, adjust=False).mean().to_numpy(), rel=1e-12)
 
 
+@pytest.mark.parametrize("spans", [(12, 26, 9), (5, 35, 5), (3, 200, 199)])
+def test_macd_follows_the_recurrences(spark, spans):
+    closes = pd.Series(random_walks(1, 2500)["T000"])
+    line = closes.ewm(span=spans[0], adjust=False).mean() - closes.ewm(span=spans[1], adjust=False).mean()
+    histogram = line - line.ewm(span=spans[2], adjust=False).mean()
+    found = indicators.macd(panel_of(spark, {"A": closes}), *spans)
+    assert column(found, "macd_histogram") == approx(histogram.tolist(), abs=1e-11)
+
+
 def test_macd_of_a_flat_price_is_exactly_zero(spark):
     assert set(column(indicators.macd(panel_of(spark, {"A": [0.1] * 1100})), "macd_histogram")) == {0}
 

@@ -63,7 +63,7 @@ def test_a_correction_repairs_the_days_filled_from_it(spark, tmp_path):
 
     def closes_after(*rows):
         store.upsert(from_feed(table(spark, rows, schemas.RAW_BARS)))
-        return column(store.panel.read(), "close_price")
+        return column(store.read(), "close_price")
 
     assert closes_after(raw_bar(5, "A", 0, 1.0), raw_bar(6, "A", 200, None), raw_bar(7, "A", 400, 3.0)) == [1, 1, 3]
     assert closes_after(raw_bar(8, "A", 0, 2.0), raw_bar(1, "A", 400, 9.0)) == [2, 2, 3]

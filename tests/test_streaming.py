@@ -10,12 +10,12 @@ from tickerloom.sources.inputs import load
 from tickerloom.sources.landing import land_files
 from tickerloom.stores.panel import PanelStore
 from tickerloom.streaming import bars, news, scores
-from tickerloom.streaming.launch import open_stream
-from tickerloom.streaming.runner import catch_up, in_arrival_order, on_each_batch
+from tickerloom.streaming.launch import run_stream
+from tickerloom.streaming.runner import in_arrival_order, on_each_batch, run
 
 # Per stream: the table that feeds it, the statement that it must match, and how to read its store.
 STREAMS = {
-    "panel": ("raw_bars", "stream_clean_panel", lambda *at: PanelStore(*at).panel.read().drop("file_id")),
+    "panel": ("raw_bars", "stream_clean_panel", lambda *at: PanelStore(*at).read().drop("file_id")),
     "indicators": ("raw_bars", "stream_indicators", lambda *at: bars.indicator_table(*at).read()),
     "sentiment": ("headlines", "stream_daily_sentiment", lambda *at: news.live_sentiment(*at).signal.read()),
     "picks": ("model_scores", "stream_portfolio", lambda *at: scores.picks_table(*at).read()),
@@ -49,15 +49,15 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward_dir, tmp_pa
     def deliver(share):
         archive.where(F.pmod(F.hash(archive.columns[0]), F.lit(2)) == share).write.mode("append").parquet(inbox)
 
-    def run():
-        catch_up(open_stream(spark, name, inbox, store, awkward_dir))
+    def catch_up():
+        run_stream(spark, name, inbox, store, awkward_dir)
 
     deliver(0)
-    run()
+    catch_up()
     deliver(1)
     with pytest.raises(StreamingQueryException, match="the application is gone"):
-        run()
-    run()
+        catch_up()
+    catch_up()
     assert dying_after_second_batch == [0, 1, 1]
     tables = duckdb_over(awkward_dir)
     assert_same_rows(read_store(spark, store), tables.sql(statements.statement(statement)).to_arrow_table())
@@ -71,7 +71,7 @@ def test_no_download_is_collected_twice(spark, awkward_dir, tmp_path):
     landing, output = str(tmp_path / "landing"), str(tmp_path / "raw")
     for landed in (files.where("file_id > 4"), files):
         land_files(landed, landing, F.col("ticker"))
-        catch_up(bars.collect_continuously(spark, landing, output, universe, files_per_batch=3))
+        run(spark, bars.collect_continuously(spark, landing, output, universe, files_per_batch=3))
     expected = duckdb_over(awkward_dir).sql(statements.statement("collect_raw_panel")).to_arrow_table()
     assert_same_rows(spark.read.parquet(output), expected)
 

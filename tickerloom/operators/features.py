@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.windows import history
-from tickerloom.operators import indicators
 from tickerloom.operators.cross_section import cross_sectional_z, cross_sections, rank_target
 from tickerloom.operators.frames import drop_incomplete
 from tickerloom.operators.groups import Groups
+from tickerloom.operators.indicators import all_indicators
 from tickerloom.operators.sentiment import attach_sentiment
 from tickerloom.schemas import (
     FEATURES,
     INTERACTIONS,
-    LATEST_INDICATORS,
     MODEL_FEATURES,
     NON_FEATURES,
     PANEL,
@@ -46,21 +45,6 @@ def ticker_features(panel: DataFrame) -> DataFrame:
     return all_indicators(panel).select(*PANEL.names, *OWN_COLUMNS)
 
 
-def all_indicators(panel: DataFrame) -> DataFrame:
-    """The panel with every indicator at its usual settings. Spark computes only those that are then selected."""
-    return (
-        panel.transform(indicators.bollinger_bands)
-        .transform(indicators.log_return)
-        .transform(indicators.forward_return)
-        .transform(indicators.return_lags)
-        .transform(indicators.rolling_volatility)
-        .transform(indicators.rsi)
-        .transform(indicators.on_balance_volume)
-        .transform(indicators.obv_signal)
-        .transform(indicators.macd)
-    )
-
-
 def complete_features(own: DataFrame, sentiment: DataFrame | None, dates: Groups) -> DataFrame:
     """Finish whole dates of :func:`ticker_features`. Ranks and z-scores take in the rows that are then dropped."""
     compared = cross_sectional_z(rank_target(own, dates), dates)
@@ -97,13 +81,6 @@ def latest_features(panel: DataFrame, sentiment: DataFrame | None = None) -> Dat
     )
 
 
-def latest_indicators(panel: DataFrame) -> DataFrame:
-    """Each ticker's last row with its technical indicators, and ``bar_count``, the length of its history."""
-    rows = history()
-    position = {"bar_count": F.row_number().over(rows).cast("long"), "is_last": F.lead("trade_date").over(rows).isNull()}
-    return all_indicators(panel.withColumns(position)).where("is_last").select(*LATEST_INDICATORS.names)
-
-
 def feature_row_losses(panel: DataFrame) -> DataFrame:
     """Per ticker, how many clean rows never reach the model and why."""
     rows = cross_sectional_z(ticker_features(panel), cross_sections(panel))

@@ -4,7 +4,8 @@ Every step adds columns to a clean panel through windows partitioned by ticker,
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,16 +13,64 @@ from pyspark.sql import functions as F
 from tickerloom.functions.parsing import finite
 from tickerloom.functions.windows import history, rolling, so_far, trailing
 
+# The columns of all_indicators that depend on a ticker's whole history, and not just on its trailing rows.
+RUNNING_COLUMNS = ("obv", "ema_9", "ema_12", "ema_26")
+
 # Within one block of an exponential average the weights span at most e^300, which is far from overflow.
 _MAX_DECAY_PER_BLOCK = 300
 
 
+def _with_position(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lend a step the columns ``_row``, counted from 1, and ``_previous_close``. Nested steps share one copy."""
+
+    @wraps(step)
+    def positioned(panel: DataFrame, *args: object, **kwargs: object) -> DataFrame:
+        if "_row" in panel.columns:
+            return step(panel, *args, **kwargs)
+        rows = history()
+        position = {"_row": F.row_number().over(rows), "_previous_close": F.lag("close_price").over(rows)}
+        return step(panel.withColumns(position), *args, **kwargs).drop(*position)
+
+    return positioned
+
+
+@_with_position
+def all_indicators(panel: DataFrame) -> DataFrame:
+    """Every indicator at its usual settings. Spark computes only those that are then selected.
+
+    Steps that do not depend on each other stand together, which lets Spark fuse them into one window operator.
+    """
+    return (
+        panel.transform(bollinger_bands)
+        .transform(log_return)
+        .transform(forward_return)
+        .transform(return_lags)
+        .transform(rolling_volatility)
+        .transform(rsi)
+        .transform(on_balance_volume)
+        .transform(obv_signal)
+        .transform(macd)
+    )
+
+
+@_with_position
+def continue_indicators(tail: DataFrame) -> DataFrame:
+    """:func:`all_indicators` and ``bar_count``, the row's place in its history, on only the end of each history.
+
+    If a ticker's first row has its ``bar_count`` and :data:`RUNNING_COLUMNS`, they go on from there exactly as if all
+    the earlier rows were present. The trailing windows still need their 20 rows of warm-up.
+    """
+    starts = tail.withColumnsRenamed({name: f"_start_{name}" for name in ("bar_count", *RUNNING_COLUMNS)})
+    skipped = F.first(F.coalesce(_start(starts, "bar_count") - 1, F.lit(0))).over(so_far(history()))
+    counted = starts.withColumn("bar_count", (F.col("_row") + skipped).cast("long"))
+    return all_indicators(counted).drop(*(set(starts.columns) - set(tail.columns)))
+
+
+@_with_position
 def log_return(panel: DataFrame) -> DataFrame:
     """``log_return`` from the previous row's close; null on the first row and unless both closes are positive."""
-    close, previous = F.col("close_price"), F.col("_previous_close")
-    change = F.when(previous > 0, finite(F.log(close / previous)))
-    with_previous = panel.withColumn("_previous_close", F.lag(close).over(history()))
-    return with_previous.withColumn("log_return", change).drop("_previous_close")
+    previous = F.col("_previous_close")
+    return panel.withColumn("log_return", F.when(previous > 0, F.log(finite(F.col("close_price") / previous))))
 
 
 def forward_return(panel: DataFrame) -> DataFrame:
@@ -40,13 +89,15 @@ def rolling_volatility(panel: DataFrame, rows: int = 14) -> DataFrame:
     return panel.withColumn(f"volatility_{rows}d", rolling(F.stddev_samp, "log_return", rows, history()))
 
 
+@_with_position
 def price_to_sma(panel: DataFrame, rows: int = 20) -> DataFrame:
     """``sma_<rows>``, the mean of the trailing closes, and ``price_to_sma_<rows>``, the close's relative distance."""
     sma = f"sma_{rows}"
-    averaged = panel.withColumn(sma, rolling(F.avg, "close_price", rows, history()))
+    averaged = panel.withColumn(sma, _from_row(rows, F.avg("close_price").over(trailing(history(), rows))))
     return averaged.withColumn(f"price_to_{sma}", F.try_divide("close_price", sma) - 1)
 
 
+@_with_position
 def bollinger_bands(panel: DataFrame, rows: int = 20, deviations: float = 2) -> DataFrame:
     """The columns of :func:`price_to_sma`, bands that many standard deviations around it, and their ``bb_width``."""
     sma, reach = F.col(f"sma_{rows}"), F.col("_std") * deviations
@@ -55,29 +106,30 @@ def bollinger_bands(panel: DataFrame, rows: int = 20, deviations: float = 2) ->
     return price_to_sma(spread, rows).withColumns(bands).drop("_std")
 
 
+@_with_position
 def rsi(panel: DataFrame, rows: int = 14) -> DataFrame:
     """``rsi_<rows>``: gains as a percentage of all price movement over the trailing rows, without smoothing.
 
     The first row counts as no change, so the index starts on row ``rows``. It is null where nothing moved.
     """
-    change, frame = F.col("_change"), trailing(history(), rows)
+    change, frame = F.coalesce(_close_change(), F.lit(0.0)), trailing(history(), rows)
     gains, movement = F.sum(F.greatest(change, F.lit(0.0))).over(frame), F.sum(F.abs(change)).over(frame)
-    index = F.when(F.row_number().over(history()) >= rows, F.try_divide(gains, movement) * 100)
-    changes = panel.withColumn("_change", F.coalesce(_close_change(), F.lit(0.0)))
-    return changes.withColumn(f"rsi_{rows}", index).drop("_change")
+    return panel.withColumn(f"rsi_{rows}", _from_row(rows, F.try_divide(gains, movement) * 100))
 
 
+@_with_position
 def on_balance_volume(panel: DataFrame) -> DataFrame:
     """``obv``: the running sum of volume signed by the direction of the close; null on the first row."""
-    signed = panel.withColumn("obv", F.signum(_close_change()) * F.col("volume"))
-    return signed.withColumn("obv", F.sum("obv").over(so_far(history())))
+    signed = F.coalesce(F.signum(_close_change()) * F.col("volume"), _start(panel, "obv"))
+    return panel.withColumn("obv", F.sum(signed).over(so_far(history())))
 
 
+@_with_position
 def obv_signal(panel: DataFrame, rows: int = 20) -> DataFrame:
     """``obv_signal``: ``obv`` as a z-score against its trailing values; null where they are all equal."""
-    window = history()
-    mean, std = F.avg("obv").over(trailing(window, rows)), rolling(F.stddev_samp, "obv", rows, window)
-    return panel.withColumn("obv_signal", F.try_divide(F.col("obv") - mean, std))
+    frame = trailing(history(), rows)
+    score = F.try_divide(F.col("obv") - F.avg("obv").over(frame), F.stddev_samp("obv").over(frame))
+    return panel.withColumn("obv_signal", _from_row(rows + 1, score))
 
 
 def ema(panel: DataFrame, column: str, spans: Mapping[str, int]) -> DataFrame:
@@ -85,22 +137,47 @@ def ema(panel: DataFrame, column: str, spans: Mapping[str, int]) -> DataFrame:
 
     Each starts at the first value and then follows ``y = (1 - a) * previous y + a * x`` with ``a = 2 / (span + 1)``.
     """
-    return _exponential_averages(_in_blocks(panel, spans.values()), column, spans).select(*panel.columns, *spans)
+    value, rows = F.col(column), history()
+    steps = panel.withColumns({"_row": F.row_number().over(rows), "_previous": F.lag(value).over(rows)})
+    leads = _leads_over_average(steps, value, F.col("_previous"), spans)
+    return leads.select(*panel.drop(*spans).columns, *((value - F.col(name)).alias(name) for name in spans))
 
 
+@_with_position
 def macd(panel: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """``ema_<fast>``, ``ema_<slow>``, their difference ``macd_line``, its average ``macd_signal``, and the histogram."""
-    spans = {f"ema_{fast}": fast, f"ema_{slow}": slow}
-    averages = _exponential_averages(_in_blocks(panel, (fast, slow, signal)), "close_price", spans)
-    line = averages.withColumn("macd_line", F.col(f"ema_{fast}") - F.col(f"ema_{slow}"))
-    histogram = (F.col("macd_line") - F.col("macd_signal")).alias("macd_histogram")
-    return _exponential_averages(line, "macd_line", {"macd_signal": signal}).select(
-        *panel.columns, *spans, "macd_line", "macd_signal", histogram
-    )
+    """``ema_<span>`` for the three spans, ``macd_line`` (fast less slow), its average ``macd_signal``, and the histogram.
+
+    By partial fractions, an average of an average is a weighted sum of the two plain averages, unless their spans are
+    equal. The signal therefore needs no second pass over the line.
+    """
+    close, spans = F.col("close_price"), {f"ema_{span}": span for span in (signal, fast, slow)}
+    leads = _leads_over_average(panel, close, F.col("_previous_close"), spans)
+    lead = {span: F.col(name) for name, span in spans.items()}
+    columns = {**{name: close - lead[span] for name, span in spans.items()}, "macd_line": lead[slow] - lead[fast]}
+
+    def smoothed_away(span: int) -> Column:
+        own, smoothing = _retention(span), _retention(signal)
+        return (lead[signal] * (own * (1 - smoothing)) - lead[span] * (smoothing * (1 - own))) / (own - smoothing)
+
+    if signal in (fast, slow):
+        signals = ema(leads.withColumns(columns), "macd_line", {"macd_signal": signal})
+    else:
+        smoothed = columns["macd_line"] - smoothed_away(slow) + smoothed_away(fast)
+        signals = leads.withColumns({**columns, "macd_signal": smoothed})
+    return signals.withColumn("macd_histogram", F.col("macd_line") - F.col("macd_signal"))
+
+
+def _start(panel: DataFrame, name: str) -> Column:
+    """The value that a running column goes on from; null unless :func:`continue_indicators` provides one."""
+    return F.col(f"_start_{name}") if f"_start_{name}" in panel.columns else F.lit(None).cast("double")
 
 
 def _close_change() -> Column:
-    return F.col("close_price") - F.lag("close_price").over(history())
+    return F.col("close_price") - F.col("_previous_close")
+
+
+def _from_row(first: int, value: Column) -> Column:
+    return F.when(F.col("_row") >= first, value)
 
 
 def _retention(span: int) -> float:
@@ -115,29 +192,28 @@ def _block_rows(span: int) -> int:
     return 4 ** math.floor(math.log(_MAX_DECAY_PER_BLOCK / -math.log(_retention(span)), 4))
 
 
-def _in_blocks(panel: DataFrame, spans: Sequence[int]) -> DataFrame:
-    numbered = panel.withColumn("_row", F.row_number().over(history()) - 1)
-    return numbered.withColumns({f"_block_{size}": F.expr(f"_row div {size}") for size in map(_block_rows, spans)})
-
-
-def _exponential_averages(blocked: DataFrame, column: str, spans: Mapping[str, int]) -> DataFrame:
-    """The recurrence as running sums, which a window can compute.
+def _leads_over_average(numbered: DataFrame, value: Column, previous: Column, spans: Mapping[str, int]) -> DataFrame:
+    """How far ``value`` lies above each of its exponential averages, by running sums, which a window can compute.
 
-    With ``q = 1 - a``, the distance ``x - y`` is the sum of all changes of ``x`` so far, each shrunk by ``q`` per row.
-    That is ``q^(j+1) * sum(change * q^-j)`` at row ``j``. To keep the powers finite, ``j`` restarts in every block and
-    the block before is carried in; older blocks weigh under e^-75. A flat series comes out exactly flat.
+    With ``q = 1 - a``, that lead is the sum of all changes so far, each shrunk by ``q`` per row, which at row ``j`` is
+    ``q^(j+1) * sum(change * q^-j)``. To keep the powers finite, ``j`` restarts in every block of rows and the block
+    before is carried in; older blocks weigh under e^-75. A flat series has a lead of exactly 0.
     """
-    frames, changes, sums, averages = {}, {}, {}, {}
-    for size in set(map(_block_rows, spans.values())):
-        across = Window.partitionBy("ticker").orderBy(f"_block_{size}", "trade_date")
-        inside = Window.partitionBy("ticker", f"_block_{size}").orderBy("trade_date")
-        frames[size] = F.col("_row") % size, so_far(inside), across.rowsBetween(Window.unboundedPreceding, -1)
-        changes[f"_change_{size}"] = F.coalesce(F.col(column) - F.lag(column).over(across), F.lit(0.0))
-    for name, span in spans.items():
-        size, retention = _block_rows(span), F.lit(_retention(span))
-        offset, block_so_far, earlier_rows = frames[size]
-        shrink = F.pow(retention, offset + 1)
-        sums[name] = shrink * F.sum(F.col(f"_change_{size}") / F.pow(retention, offset)).over(block_so_far)
-        carried = F.last(F.when(offset == size - 1, F.col(name)), ignorenulls=True).over(earlier_rows)
-        averages[name] = F.col(column) - F.col(name) - F.coalesce(carried * shrink, F.lit(0.0))
-    return blocked.withColumns(changes).withColumns(sums).withColumns(averages)
+    for size in sorted(set(map(_block_rows, spans.values()))):
+        retentions = {name: _retention(span) for name, span in spans.items() if _block_rows(span) == size}
+        in_block = so_far(Window.partitionBy("ticker", "_block").orderBy("trade_date"))
+        earlier = Window.partitionBy("ticker").orderBy("_block", "trade_date").rowsBetween(Window.unboundedPreceding, -1)
+        offset = (F.col("_row") - 1) % size
+        ends_block = offset == size - 1
+
+        powers, sums, leads = {}, {}, {}
+        for name, retention in retentions.items():
+            power, local = F.col(f"{name}_power"), F.col(name)
+            powers[f"{name}_power"] = F.exp(offset * math.log(retention))
+            change = F.coalesce(value - previous, (value - _start(numbered, name)) / retention, F.lit(0.0))
+            sums[name] = F.sum(change / power).over(in_block) * power * retention
+            carried = F.last(F.when(ends_block, local), ignorenulls=True).over(earlier)
+            leads[name] = local + F.coalesce(carried * power * retention, F.lit(0.0))
+        blocked = numbered.withColumns({"_block": F.expr(f"(_row - 1) div {size}"), **powers})
+        numbered = blocked.withColumns(sums).withColumns(leads).drop("_block", *powers)
+    return numbered

@@ -68,7 +68,7 @@ def _fit_jointly(documents: DataFrame, label_std: float, model: WordModel) -> tu
     encoded = encoder.transform(documents)
     # MLlib divides its penalty by the standard deviation of the label.
     fitted = LinearRegression(
-        regParam=model.penalty * label_std, standardization=False, solver="l-bfgs", maxIter=500, tol=1e-9
+        regParam=model.penalty * label_std, standardization=False, solver="l-bfgs", maxIter=200, tol=1e-5
     ).fit(encoded)
     weights = small_table(documents.sparkSession, list(zip(encoder.vocabulary, fitted.coefficients.toArray())), _WEIGHTS)
     residuals = fitted.transform(encoded).withColumn("residual", F.col("label") - F.col("prediction"))

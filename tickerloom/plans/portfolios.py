@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.backtest import backtest_predictions, prepare_scores, publish_report
-from tickerloom.operators import evaluation, performance, portfolio, risk_parity, sweeps
+from tickerloom.operators import evaluation, performance, portfolio, risk_parity, scores, sweeps
 from tickerloom.plans import stages
 from tickerloom.runtime.scratch import materialize
 from tickerloom.schemas import PANEL_KEY
@@ -71,23 +71,24 @@ def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading that daily rebalancing causes, and the return after its cost."""
-    return portfolio.portfolio_turnover(materialize(stages.predictions(spark, data_dir), "predictions"))
+    return portfolio.portfolio_turnover(stages.stored_predictions(spark, data_dir))
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily picks reweighted to contribute equal risk."""
-    picks = portfolio.daily_picks(stages.predictions(spark, data_dir))
-    return risk_parity.risk_parity_weights(picks, stages.panel(spark, data_dir))
+    closes = materialize(stages.panel(spark, data_dir).select(*PANEL_KEY, "close_price"), "closes")
+    predictions = scores.scored_panel(stages.current_scores(spark, data_dir), scores.tradable_bars(closes))
+    return risk_parity.risk_parity_weights(portfolio.daily_picks(predictions), closes)
 
 
 def top_n_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest for several numbers of daily picks."""
-    return sweeps.top_n_sweep(stages.predictions(spark, data_dir))
+    return sweeps.top_n_sweep(stages.stored_predictions(spark, data_dir))
 
 
 def watchlist_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest within every watchlist."""
-    predictions = materialize(stages.predictions(spark, data_dir), "predictions")
+    predictions = stages.stored_predictions(spark, data_dir)
     return sweeps.watchlist_backtests(predictions, load(spark, data_dir, "watchlists"))
 
 

@@ -36,7 +36,7 @@ def on_balance_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages of the close, and the MACD line, signal and histogram."""
-    return indicators.macd(stages.panel(spark, data_dir)).drop(*BAR_VALUES)
+    return indicators.macd(stages.panel(spark, data_dir)).drop(*BAR_VALUES, "ema_9")
 
 
 def rank_target(spark: SparkSession, data_dir: str) -> DataFrame:

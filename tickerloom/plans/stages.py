@@ -56,8 +56,13 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.scored_panel(current_scores(spark, data_dir), scores.tradable_bars(panel(spark, data_dir)))
 
 
+def stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the queries that read the predictions more than once, such as for picks and for the benchmark."""
+    return materialize(predictions(spark, data_dir), "predictions")
+
+
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return portfolio.backtest(predictions(spark, data_dir))
+    return portfolio.backtest(stored_predictions(spark, data_dir))
 
 
 def stored(stage: DataFrame, name: str) -> str:

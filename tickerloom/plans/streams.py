@@ -15,7 +15,7 @@ from tickerloom.sources.landing import land_files
 from tickerloom.stores.panel import PanelStore
 from tickerloom.streaming import bars, news, scores
 from tickerloom.streaming.launch import open_stream
-from tickerloom.streaming.runner import catch_up, in_arrival_order
+from tickerloom.streaming.runner import in_arrival_order, run
 
 
 def stream_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def stream_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel, kept current from the stream of bars."""
     store = _backfill(spark, data_dir, "panel", "raw_bars", "loaded_at")
-    return PanelStore(spark, store).panel.read().drop("file_id")
+    return PanelStore(spark, store).read().drop("file_id")
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +69,5 @@ def _backfill(
     job = open_stream(spark, stream, inbox, store, data_dir)
     for delivery in in_arrival_order(load(spark, data_dir, table), arrival):
         land(delivery, inbox)
-        catch_up(job)
+        run(spark, job)
     return store

@@ -6,16 +6,18 @@ No bar is ever too late, so there is no watermark, and the state lives in the st
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickerloom import schemas
-from tickerloom.operators.cleaning import fill_gaps, rejected_bars
-from tickerloom.operators.features import latest_indicators
+from tickerloom.operators.cleaning import rejected_bars
+from tickerloom.operators.frames import newest_versions
+from tickerloom.runtime.scratch import materialize
 from tickerloom.sources.bar_files import COLLECTION_END, COLLECTION_START, ingest_bars
 from tickerloom.sources.landing import watch_landed
 from tickerloom.sources.merged import MergedTable, by_hash
 from tickerloom.sources.tables import beside, write_table
-from tickerloom.stores.panel import PanelStore, from_feed
+from tickerloom.stores.panel import IndicatorStore, PanelStore, from_feed
 from tickerloom.streaming.runner import on_each_batch
 
 
@@ -51,12 +53,14 @@ def indicator_table(spark: SparkSession, store_path: str, buckets: int = 8) -> M
 
 
 def maintain_indicators(raw: DataFrame, store_path: str) -> DataStreamWriter:
-    """After each batch of raw bars, publish the touched tickers' indicators over their whole corrected history."""
-    store, published = PanelStore(raw.sparkSession, store_path), indicator_table(raw.sparkSession, store_path)
+    """After each batch of raw bars, publish the touched tickers' indicators as of their last bar."""
+    spark = raw.sparkSession
+    store, published = IndicatorStore(spark, f"{store_path}/history"), indicator_table(spark, store_path)
 
     def apply(batch: DataFrame, _: int) -> None:
-        touched = store.upsert_bars(from_feed(batch))
-        histories = fill_gaps(store.bars.read().join(touched, "ticker", "left_semi"))
-        published.merge(latest_indicators(histories), replaces=published.read().join(touched, "ticker", "left_semi"))
+        touched = materialize(store.upsert(from_feed(batch)), "touched-tickers")
+        redone = store.read().join(touched, "ticker").where(F.col("trade_date") >= F.col("since"))
+        latest = newest_versions(redone.select(*published.schema.names), ["ticker"], "trade_date")
+        published.merge(latest, replaces=published.read().join(touched, "ticker", "left_semi"))
 
     return on_each_batch(raw, store_path, apply)

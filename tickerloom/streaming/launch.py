@@ -10,7 +10,7 @@ from tickerloom.runtime import filesystem
 from tickerloom.runtime.scratch import materialize
 from tickerloom.sources.inputs import load, load_word_tables
 from tickerloom.streaming import bars, news, scores
-from tickerloom.streaming.runner import catch_up, watch_table
+from tickerloom.streaming.runner import run, watch_table
 
 STREAMS = ("downloads", "panel", "indicators", "sentiment", "picks")
 
@@ -36,8 +36,4 @@ def open_stream(spark: SparkSession, name: str, inbox: str, store_path: str, dat
 
 def run_stream(spark: SparkSession, name: str, inbox: str, store_path: str, data_dir: str, every: str | None = None) -> None:
     """Keep a store current from the files that land in an inbox folder."""
-    writer = open_stream(spark, name, inbox, store_path, data_dir)
-    if every is None:
-        catch_up(writer)
-    else:
-        writer.trigger(processingTime=every).start().awaitTermination()
+    run(spark, open_stream(spark, name, inbox, store_path, data_dir), every)

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 # A backlog is worked off in batches of at most this much input.
 MAX_BATCH_BYTES = 64 << 30
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that appear in ``folder``, as a stream."""
@@ -21,9 +23,17 @@ def on_each_batch(stream: DataFrame, store_path: str, apply: Callable[[DataFrame
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store_path}/checkpoint")
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Start from the checkpoint, work off everything that has landed, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def run(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> None:
+    """Start from the checkpoint. Work off what has landed and stop, or with ``every`` keep going at that interval."""
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    # By default Spark looks up a batch's files with one task each. A stream keeps the settings that it started with.
+    usual = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.trigger(**trigger).start()
+    finally:
+        spark.conf.set(_LISTING_TASKS, usual)
+    query.awaitTermination()
 
 
 def in_arrival_order(archive: DataFrame, arrival: str, deliveries: int = 3) -> list[DataFrame]:
