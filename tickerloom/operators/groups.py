@@ -2,6 +2,7 @@
 
 A window function hands each group to a single task. :class:`Groups` therefore checks the size of the groups first.
 If all are modest it uses plain windows; if one is not, it spreads the rows over the cluster and gets the same values.
+The small tables that this takes are written down before they are joined, so Spark broadcasts them on their true size.
 """
 
 from collections.abc import Mapping, Sequence
@@ -40,7 +41,7 @@ class Groups:
         """Give every row its group's value of each named aggregate function."""
         if self.oversized:
             totals = df.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-            return df.join(totals, list(self.keys)).select(*df.columns, *aggregates)
+            return df.join(materialize(totals, "totals"), list(self.keys)).select(*df.columns, *aggregates)
         group = Window.partitionBy(*self.keys)
         return df.withColumns({name: value.over(group) for name, value in aggregates.items()})
 

@@ -3,29 +3,31 @@
 import json
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if it is absent and return its path with the scheme spelled out."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)
     return filesystem.makeQualified(location).toString()
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Durably record a few values, such as how far a job has come, as JSON."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.create(location, True)
     try:
         stream.write(json.dumps(note).encode())
@@ -35,7 +37,7 @@ def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
     """The values of :func:`write_note`; empty if the note is absent or was cut off while being written."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     if not filesystem.exists(location):
         return {}
     stream = filesystem.open(location)

@@ -2,25 +2,23 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from tickerloom.runtime.filesystem import locate
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickerloom-"))
-    return spark.sparkContext.getCheckpointDir()
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing else uses, under ``<checkpoint folder>/tickerloom-<application id>``."""
-    return f"{_shared_folder(spark)}/tickerloom-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing else uses. It lasts until the enclosing :func:`scratch_scope`, or the application, ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -32,3 +30,39 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's scratch tables in a new folder and remove it afterwards, so that a stream leaves no trail."""
+    folder = scratch_path(spark, "scope")
+    filesystem, made = locate(spark, folder)
+    filesystem.mkdirs(made)
+    entered = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(entered)
+        filesystem.delete(made, True)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """A new folder of this application's own, which Hadoop removes when the application ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = f"{_shared_folder(spark)}/tickerloom-{uuid.uuid4().hex}"
+        filesystem, made = locate(spark, folder)
+        filesystem.mkdirs(made)
+        filesystem.deleteOnExit(made)
+        _application_folders.setdefault(application, folder)
+    return _application_folders[application]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickerloom-"))
+    return spark.sparkContext.getCheckpointDir()

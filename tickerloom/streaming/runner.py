@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tickerloom.runtime.scratch import scratch_scope
+
 # A backlog is worked off in batches of at most this much input.
 MAX_BATCH_BYTES = 64 << 30
 
@@ -20,7 +22,12 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 def on_each_batch(stream: DataFrame, store_path: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Feed the batches to ``apply``. After a stop Spark repeats the unfinished batch, which must do no harm."""
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store_path}/checkpoint")
+
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, number)
+
+    return stream.writeStream.foreachBatch(apply_and_tidy).option("checkpointLocation", f"{store_path}/checkpoint")
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> None:
