@@ -16,7 +16,7 @@ from tickerloom.plans import stages, statements
 from tickerloom.runtime.scratch import materialize
 
 NAMES = ["signal", "noise", "macro_sentiment", "constant"]
-SMALL_FOREST = Forest(trees=12, max_depth=4)
+SMALL_FOREST = Forest(trees=12, max_depth=4, partitions=2)
 
 
 @pytest.fixture(scope="module")

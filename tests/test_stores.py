@@ -2,23 +2,27 @@
 
 import csv
 import io
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_same_rows, column, duckdb_over, raw_bar, table
+from tests.support import assert_same_rows, column, day, duckdb_over, raw_bar, table
 from tickerloom import schemas
 from tickerloom.jobs.updates import backfill_sentiment, refresh_features, upsert_downloads
 from tickerloom.plans import features, stages, statements
-from tickerloom.sources.merged import MergedTable
+from tickerloom.sources.merged import ByDate, MergedTable
 from tickerloom.stores.features import FeatureStore
 from tickerloom.stores.panel import PanelStore, from_feed
 
-ROWS = schemas.schema(key=schemas.INT, value=schemas.STRING)
+ROWS = schemas.schema(trade_date=schemas.DATE, value=schemas.STRING)
+
+
+def die(*_):
+    raise OSError("the application is gone")
 
 
 def stated(data_dir, name):
@@ -29,33 +33,42 @@ def published_files(folder) -> set[Path]:
     return set(Path(folder).glob("**/rows/*/*.parquet"))
 
 
+def dated_values(spark, **days: int):
+    return table(spark, [(day(number), value) for value, number in days.items()], ROWS)
+
+
 @pytest.fixture
 def merged(spark, tmp_path):
-    stored = MergedTable(spark, str(tmp_path), ROWS, ("key",), F.expr("int(key / 10)"))
-    stored.merge(table(spark, [(1, "a"), (2, "b"), (11, "c"), (21, "d")], ROWS), replaces=stored.read())
+    """Three partitions: one with a and b, one with c, and one with d."""
+    stored = MergedTable(spark, str(tmp_path), ROWS, ("trade_date",))
+    stored.merge(dated_values(spark, a=1, b=2, c=500, d=1000), replaces=stored.read())
     return stored
 
 
 def test_a_merge_rewrites_only_the_partitions_that_change(spark, merged):
     before = published_files(merged.path)
-    fresh = table(spark, [(2, None), (11, "c"), (31, "e")], ROWS)
-    merged.merge(fresh, replaces=merged.read().where("key > 1"))
-    assert sorted(merged.read().collect()) == [(1, "a"), (2, None), (11, "c"), (31, "e")]
+    fresh = dated_values(spark, updated=2, c=500, inserted=1500)
+    merged.merge(fresh, replaces=merged.read().where("value <> 'a'"))
+    assert column(merged.read(), "value") == ["a", "updated", "c", "inserted"]
     after = published_files(merged.path)
-    assert [file.parent.name for file in before & after] == ["part=1"]
-    merged.merge(fresh, replaces=merged.read().where("key > 1"))
+    assert before & after == {sorted(before)[1]}
+    merged.merge(fresh, replaces=merged.read().where("value <> 'a'"))
     assert published_files(merged.path) == after
 
 
-def test_a_merge_that_dies_while_publishing_is_finished_by_the_next_use(spark, merged, monkeypatch):
-    def die(_):
-        raise OSError("the application is gone")
+def test_a_table_keeps_the_partitions_that_it_was_built_with(spark, merged):
+    reopened = replace(merged, layout=ByDate(default=1))
+    fresh = dated_values(spark, updated=500)
+    reopened.merge(fresh, replaces=reopened.matching(fresh, ["trade_date"]))
+    assert column(reopened.read(), "value") == ["a", "b", "updated", "d"]
+
 
+def test_a_merge_that_dies_while_publishing_is_finished_by_the_next_use(spark, merged, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(MergedTable, "_publish", die)
-        merged.merge(table(spark, [(2, "new")], ROWS), replaces=merged.read().where("key IN (2, 21)"))
-    next(file for file in published_files(merged.path) if file.parent.name == "part=0").write_bytes(b"half-written")
-    assert sorted(merged.read().collect()) == [(1, "a"), (2, "new"), (11, "c")]
+        merged.merge(dated_values(spark, updated=2), replaces=merged.read().where("value IN ('b', 'd')"))
+    min(published_files(merged.path)).write_bytes(b"half-written")
+    assert column(merged.read(), "value") == ["a", "updated", "c"]
 
 
 def test_a_correction_repairs_the_days_filled_from_it(spark, tmp_path):
@@ -110,9 +123,6 @@ def test_a_refresh_equals_a_rebuild_and_marks_the_added_rows(spark, awkward_dir,
 
 
 def test_a_failed_refresh_is_run_again_and_a_needless_one_writes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
-    def die(*_):
-        raise OSError("the application is gone")
-
     path = str(tmp_path)
     refresh_features(spark, awkward_dir, path, until=datetime(2024, 6, 1))
     with monkeypatch.context() as patch, pytest.raises(OSError):

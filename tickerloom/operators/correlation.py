@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.operators.components import connected_components, join_components
 from tickerloom.operators.frames import fill_missing
 from tickerloom.operators.groups import top_rows
-from tickerloom.operators.tiles import Tile, block_count, map_tiles, packed_series
+from tickerloom.operators.tiles import TICKERS_PER_BLOCK, Tile, block_count, map_tiles, packed_series
 from tickerloom.operators.watchlists import list_members, rows_per_list
 from tickerloom.runtime.scratch import materialize
 
@@ -94,7 +94,10 @@ def correlation_clusters(
 
 
 def watchlist_correlations(
-    returns: DataFrame, watchlists: DataFrame, min_days: int = MIN_SHARED_DAYS_PER_YEAR, block_tickers: int = 2048
+    returns: DataFrame,
+    watchlists: DataFrame,
+    min_days: int = MIN_SHARED_DAYS_PER_YEAR,
+    block_tickers: int = TICKERS_PER_BLOCK,
 ) -> DataFrame:
     """The count, mean and range of the correlations among each list's members, year by year.
 

@@ -25,6 +25,8 @@ TAIL_DEVIATIONS = 3
 _Z_95 = 1.96
 # Beyond ten bandwidths a Gaussian kernel is under 1e-21 of its peak, which a double cannot add to it.
 _KERNEL_REACH = 10
+# Within a quarter bandwidth of its centre, the Taylor series of this degree gives a kernel to double precision.
+_KERNEL_DEGREE = 16
 
 _GROUP = ("pooled", "ticker")
 
@@ -80,20 +82,34 @@ def return_histogram(returns: DataFrame, bins: int = 100) -> DataFrame:
 def return_density(returns: DataFrame, points: int = 200) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth, on an even grid from the lowest to the highest return.
 
-    Every return is added to the grid points that its kernel reaches, not to the whole grid.
+    This is the fast Gauss transform of Greengard and Strain. Returns are pooled into cells half a bandwidth wide, each
+    of which keeps the Taylor coefficients of its kernels. Only the cells, not the returns, are spread over the grid.
     """
-    value, low, step, bandwidth = F.col("log_return"), F.col("low"), F.col("step"), F.col("bandwidth")
+    value, low, high = F.col("log_return"), F.col("low"), F.col("high")
+    step, bandwidth, centre = F.col("step"), F.col("bandwidth"), F.col("centre")
     groups = _in_groups(returns, n=F.count(value), low=F.min(value), high=F.max(value), std=F.stddev_samp(value))
-    kernels = groups.where(low < F.col("high")).withColumns(
-        {"step": grid_step(low, F.col("high"), points), "bandwidth": F.col("std") * F.pow("n", -0.2)}
+    scales = {"step": grid_step(low, high, points), "bandwidth": F.col("std") * F.pow("n", -0.2)}
+    # From here on, positions are in bandwidths above the group's lowest return.
+    position = (value - low) / bandwidth
+    placed = groups.where(low < high).withColumns(scales).withColumn("centre", F.rint(position * 2) / 2)
+    offsets = placed.withColumn("offset", position - centre).withColumn("weight", F.expr("exp(-offset * offset / 2)"))
+    degrees = range(_KERNEL_DEGREE + 1)
+    cells = offsets.groupBy(*_GROUP, "centre").agg(
+        *(F.first(name).alias(name) for name in ("n", "low", *scales)),
+        *(F.expr(f"sum(weight{' * offset' * degree}) AS moment_{degree}") for degree in degrees),
     )
-    centre, reach = (value - low) / step, bandwidth * _KERNEL_REACH / step
-    first, last = F.greatest(F.floor(centre - reach), F.lit(0)), F.least(F.ceil(centre + reach), F.lit(points - 1))
-    reached = kernels.withColumn("point_no", F.explode(F.sequence(first, last)))
-    grid_return = low + F.col("point_no") * step
-    weight = F.sum(normal_density(grid_return, value, bandwidth))
-    sums = _totals_per_position(reached, ["n", "low", "step"], "point_no", weight, points)
-    return sums.select(*_GROUP, "point_no", grid_return.alias("grid_return"), (F.col("total") / F.col("n")).alias("density"))
+
+    first, last = ((centre + reach) * bandwidth / step for reach in (-_KERNEL_REACH, _KERNEL_REACH))
+    reached = F.sequence(F.greatest(F.floor(first), F.lit(0)), F.least(F.ceil(last), F.lit(points - 1)))
+    point = F.col("point_no") * step
+    pairs = cells.repartition(*_GROUP).withColumn("point_no", F.explode(reached))
+    pairs = pairs.withColumn("distance", point / bandwidth - centre)
+    distance, series = F.col("distance"), F.lit(0.0)
+    for degree in reversed(degrees):
+        series = F.col(f"moment_{degree}") + series * distance / (degree + 1)
+    weight = F.sum(series * normal_density(distance, F.lit(0.0), F.lit(1.0)) / (bandwidth * F.col("n")))
+    sums = _totals_per_position(pairs, ["low", "step"], "point_no", weight, points)
+    return sums.select(*_GROUP, "point_no", (low + point).alias("grid_return"), F.col("total").alias("density"))
 
 
 def normal_fit(returns: DataFrame, points: int = 100, bounds: tuple[float, float] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tickerloom.operators.tiles import CELLS_PER_BLOCK, packed_series, unpack
 from tickerloom.runtime.scratch import materialize
 
 _RESIDUAL_TOLERANCE = 1e-10
-_DAYS_PER_STRIP = 64
+_DAYS_PER_STRIP = 4
 
 
 def market_factor(returns: DataFrame, max_cells: int = CELLS_PER_BLOCK, max_passes: int = 500) -> DataFrame:
@@ -20,9 +20,8 @@ def market_factor(returns: DataFrame, max_cells: int = CELLS_PER_BLOCK, max_pass
     Returns are standardised per ticker and count as 0 where missing. The eigenproblem is solved on the side of the
     dates, which the calendar bounds, so nothing as long as the list of tickers is ever held in one place.
     """
-    values = F.col("series.value")
-    series = materialize(packed_series(returns).where(F.array_min(values) < F.array_max(values)), "series")
-    days = np.sort(series.select(F.explode("series.day")).distinct().toArrow()[0].to_numpy())
+    series = materialize(packed_series(returns).where(F.array_min("returns") < F.array_max("returns")), "series")
+    days = np.sort(series.select(F.explode("days")).distinct().toArrow()[0].to_numpy())
     factor = _leading_direction(series, days, max_cells, max_passes) if len(days) else days
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +60,8 @@ def _leading_direction(series: DataFrame, days: np.ndarray, max_cells: int, max_
 
 def _gram_product(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """``Z Z' basis``. Each task adds up its own tickers, and the partial results are summed strip by strip."""
-    shared = series.sparkSession.sparkContext.broadcast(basis)
+    context = series.sparkSession.sparkContext
+    shared = context.broadcast(basis)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(shared.value)
@@ -75,8 +75,9 @@ def _gram_product(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.
         yield pa.record_batch({"start": [key[0]], "cells": [cells.tobytes()]})
 
     schema = "start long, cells binary"
-    strips = series.select("ticker", "series").mapInArrow(partial, schema).groupBy("start").applyInArrow(total, schema)
-    cells = strips.toArrow().sort_by("start")["cells"]
+    # Every task yields a whole product, so their number is held to the size of the cluster, not of the data.
+    partials = series.coalesce(2 * context.defaultParallelism).mapInArrow(partial, schema)
+    cells = partials.groupBy("start").applyInArrow(total, schema).toArrow().sort_by("start")["cells"]
     shared.destroy()
     return np.concatenate([np.frombuffer(part.as_buffer()) for part in cells]).reshape(basis.shape)
 
@@ -85,6 +86,6 @@ def _standardised(batches: Iterator[pa.RecordBatch], days: np.ndarray) -> Iterat
     rows = max(1, CELLS_PER_BLOCK // max(1, len(days)))
     for batch in batches:
         for start in range(0, len(batch), rows):
-            values = unpack(batch["series"][start : start + rows], days)
+            values = unpack(batch[start : start + rows], days)
             mean, std = np.nanmean(values, axis=1, keepdims=True), np.nanstd(values, axis=1, ddof=1, keepdims=True)
             yield batch["ticker"][start : start + rows], np.nan_to_num((values - mean) / std, copy=False)

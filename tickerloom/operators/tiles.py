@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A block holds about this many ticker-days: 32 MB for each dense array made of it.
+# A block holds about this many ticker-days at most, 32 MB for each dense array made of it, and this many tickers.
 CELLS_PER_BLOCK = 4_000_000
+TICKERS_PER_BLOCK = 4_096
 # A tile is worked off this many tickers at a time, which bounds the size of the products.
 _STRIP_TICKERS = 256
 # Where the one-pass variance keeps less than this share of the sum of squares, too many digits have cancelled.
@@ -25,27 +26,28 @@ _MIN_KEPT_SHARE = 1e-4
 
 
 def packed_series(returns: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-    """One row per ticker and ``by`` group with its ``series`` of ``(day, value)``; the calendar bounds its length."""
-    point = F.struct(F.unix_date("trade_date").alias("day"), F.col("log_return").alias("value"))
-    return returns.groupBy("ticker", *by).agg(F.collect_list(point).alias("series"))
+    """One row per ticker and ``by`` group with its ``days`` and their ``returns``. The calendar bounds their length."""
+    point = F.struct(F.unix_date("trade_date").alias("days"), F.col("log_return").alias("returns"))
+    points = returns.groupBy("ticker", *by).agg(F.collect_list(point).alias("points"))
+    return points.select("*", "points.days", "points.returns").drop("points")
 
 
-def unpack(series: pa.Array | pa.ChunkedArray, days: np.ndarray | None = None) -> np.ndarray:
+def unpack(series: pa.Table | pa.RecordBatch, days: np.ndarray | None = None) -> np.ndarray:
     """Packed series as a ticker-by-day matrix with NaN for gaps, over ``days`` or else the days that occur."""
-    points = pc.list_flatten(series)
-    day = pc.struct_field(points, "day").to_numpy()
+    day = pc.list_flatten(series["days"]).to_numpy()
     days = np.unique(day) if days is None else days
     matrix = np.full((len(series), len(days)), np.nan)
-    rows = np.repeat(np.arange(len(series)), pc.list_value_length(series).to_numpy())
-    matrix[rows, np.searchsorted(days, day)] = pc.struct_field(points, "value").to_numpy()
+    rows = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).to_numpy())
+    matrix[rows, np.searchsorted(days, day)] = pc.list_flatten(series["returns"]).to_numpy()
     return matrix
 
 
 def block_count(series: DataFrame) -> int:
     """Blocks enough for each to fit in memory and for the tiles to keep every core busy."""
-    tickers, days = series.agg(F.count("*"), F.max(F.size("series"))).first()
+    tickers, days = series.agg(F.count("*"), F.max(F.size("days"))).first()
+    for_memory = math.ceil(tickers * max((days or 0) / CELLS_PER_BLOCK, 1 / TICKERS_PER_BLOCK))
     for_cores = math.isqrt(2 * series.sparkSession.sparkContext.defaultParallelism)
-    return max(1, math.ceil(tickers * (days or 0) / CELLS_PER_BLOCK), min(for_cores, tickers // 8))
+    return max(1, for_memory, min(for_cores, tickers // 8))
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,7 @@ def map_tiles(
 
     def on_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).sort_by([("block", "ascending"), ("ticker", "ascending")])
-        tickers, values = rows["ticker"].combine_chunks(), unpack(rows["series"])
+        tickers, values = rows["ticker"].combine_chunks(), unpack(rows)
         split = int((rows["block"].to_numpy() == key[-2].as_py()).sum())
         left = Block(tickers[:split], values[:split])
         right = left if key[-2] == key[-1] else Block(tickers[split:], values[split:])
@@ -119,7 +121,8 @@ def map_tiles(
     copies = series.select(
         *by,
         "ticker",
-        "series",
+        "days",
+        "returns",
         F.pmod(F.xxhash64("ticker"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
     )

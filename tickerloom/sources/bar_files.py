@@ -34,7 +34,8 @@ def ingest_bars(
     ).select("*", F.posexplode(F.split("csv_text", r"\r?\n")).alias("line_no", "line"))
 
     field = {column: F.get("fields", f"{column}_at") for column in _HEADERS}
-    bars = lines.withColumn("fields", F.split("line", ",")).select(
+    records = lines.where(F.col("line_no") > 0).withColumn("fields", F.split("line", ","))
+    bars = records.select(
         "file_id",
         "ticker",
         wall_clock_date(F.col("line")).alias("trade_date"),

@@ -20,28 +20,43 @@ log = logging.getLogger(__name__)
 PART = "part"
 
 
-def by_period(date: str = "trade_date", months: int = 3) -> Column:
-    """Partition by the first month, as ``YYYYMM``, of the period of ``months`` months that a date falls in."""
-    month = F.month(date)
-    return F.year(date) * 100 + month - (month - 1) % months
+@dataclass(frozen=True)
+class ByDate:
+    """Partitions of consecutive dates. A merge rewrites whole partitions, so a very large table wants single days."""
 
+    column: str = "trade_date"
+    setting: str = "spark.tickerloom.daysPerPartition"
+    default: int = 183
 
-def by_hash(key: str, buckets: int) -> Column:
-    return F.pmod(F.hash(key), F.lit(buckets))
+    def number(self, days: int) -> Column:
+        return F.floor(F.unix_date(self.column) / days).cast("int")
+
+
+@dataclass(frozen=True)
+class ByHash:
+    """A fixed number of partitions by the hash of a column."""
+
+    column: str
+    setting: str = "spark.tickerloom.hashPartitions"
+    default: int = 4
+
+    def number(self, partitions: int) -> Column:
+        return F.pmod(F.hash(self.column), F.lit(partitions))
 
 
 @dataclass(frozen=True, eq=False)
 class MergedTable:
     """A table with one row per ``keys`` that a single writer keeps current.
 
-    ``partition`` is an integer expression of the keys. The rows lie under ``<path>/rows`` as plain Parquet.
+    The rows lie under ``<path>/rows`` as plain Parquet, partitioned on one of the keys. How finely is taken from the
+    layout's session setting when the table is first written, and then stays with the table.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: tuple[str, ...]
-    partition: Column
+    layout: ByDate | ByHash = ByDate()
 
     def exists(self) -> bool:
         """Whether the first merge has finished."""
@@ -52,10 +67,11 @@ class MergedTable:
         return self._stored().drop(PART)
 
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in ``on``, read from just the partitions that ``rows`` fall in."""
+        """The stored rows that agree with one of ``rows`` in ``on``. Only the partitions of ``rows`` are read."""
         stored = self._stored()
         if self.exists():
-            stored = stored.where(F.col(PART).isin([part for (part,) in rows.select(self.partition).distinct().collect()]))
+            parts = [part for (part,) in rows.select(self._partition).distinct().collect()]
+            stored = stored.where(F.col(PART).isin(parts))
         return stored.drop(PART).join(rows.select(*on).distinct(), list(on), "left_semi")
 
     def merge(self, fresh: DataFrame, replaces: DataFrame) -> None:
@@ -67,11 +83,12 @@ class MergedTable:
         """
         fresh = fresh.select(*self.schema.names)
         if not self.exists():
+            filesystem.write_note(self.spark, f"{self.path}/layout.json", {"grain": self._grain})
             write_table(self._laid_out(fresh), self._rows, [PART])
             return
 
         changes = materialize(self._changes(fresh, replaces), "changes")
-        counts = changes.groupBy(self.partition.alias(PART), "action").count().collect()
+        counts = changes.groupBy(self._partition.alias(PART), "action").count().collect()
         totals = sum((Counter({row.action: row["count"]}) for row in counts), Counter())
         log.info("Merging into %s: %s", self.path, dict(totals) or "nothing changed")
         if not counts:
@@ -97,6 +114,15 @@ class MergedTable:
     def _pending(self) -> str:
         return f"{self.path}/pending.json"
 
+    @property
+    def _grain(self) -> int:
+        stored = filesystem.read_note(self.spark, f"{self.path}/layout.json").get("grain")
+        return stored or int(self.spark.conf.get(self.layout.setting, str(self.layout.default)))
+
+    @property
+    def _partition(self) -> Column:
+        return self.layout.number(self._grain)
+
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(schemas.schema(self.schema, part=schemas.INT)).parquet(path)
 
@@ -109,7 +135,7 @@ class MergedTable:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-        return rows.withColumn(PART, self.partition).hint("rebalance", PART).sortWithinPartitions(PART, *self.keys)
+        return rows.withColumn(PART, self._partition).hint("rebalance", PART).sortWithinPartitions(PART, *self.keys)
 
     def _changes(self, fresh: DataFrame, stale: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.schema.names if name not in self.keys))

@@ -15,7 +15,7 @@ from tickerloom.operators.frames import newest_versions
 from tickerloom.runtime.scratch import materialize
 from tickerloom.sources.bar_files import COLLECTION_END, COLLECTION_START, ingest_bars
 from tickerloom.sources.landing import watch_landed
-from tickerloom.sources.merged import MergedTable, by_hash
+from tickerloom.sources.merged import ByHash, MergedTable
 from tickerloom.sources.tables import beside, write_table
 from tickerloom.stores.panel import IndicatorStore, PanelStore, from_feed
 from tickerloom.streaming.runner import on_each_batch
@@ -47,9 +47,9 @@ def maintain_panel(raw: DataFrame, store_path: str) -> DataStreamWriter:
     return on_each_batch(raw, store_path, apply)
 
 
-def indicator_table(spark: SparkSession, store_path: str, buckets: int = 8) -> MergedTable:
+def indicator_table(spark: SparkSession, store_path: str) -> MergedTable:
     """Where :func:`maintain_indicators` publishes: one row per ticker."""
-    return MergedTable(spark, f"{store_path}/indicators", schemas.LATEST_INDICATORS, ("ticker",), by_hash("ticker", buckets))
+    return MergedTable(spark, f"{store_path}/indicators", schemas.LATEST_INDICATORS, ("ticker",), ByHash("ticker"))
 
 
 def maintain_indicators(raw: DataFrame, store_path: str) -> DataStreamWriter:

@@ -9,7 +9,7 @@ from tickerloom.operators.portfolio import TOP_N, daily_picks
 from tickerloom.operators.scores import current_scores, scored_panel
 from tickerloom.runtime.scratch import materialize
 from tickerloom.schemas import DATE, DOUBLE, LONG, PANEL_KEY, STRING, schema
-from tickerloom.sources.merged import MergedTable, by_period
+from tickerloom.sources.merged import MergedTable
 from tickerloom.streaming.runner import on_each_batch
 
 _SCORES = schema(ticker=STRING, trade_date=DATE, prediction=DOUBLE, score_id=LONG)
@@ -18,7 +18,7 @@ _PICKS = schema(trade_date=DATE, daily_rank=LONG, ticker=STRING, prediction=DOUB
 
 def picks_table(spark: SparkSession, store_path: str) -> MergedTable:
     """Where :func:`maintain_picks` publishes."""
-    return MergedTable(spark, f"{store_path}/picks", _PICKS, ("trade_date", "daily_rank"), by_period(months=12))
+    return MergedTable(spark, f"{store_path}/picks", _PICKS, ("trade_date", "daily_rank"))
 
 
 def maintain_picks(scores: DataFrame, bars: DataFrame, store_path: str, top_n: int = TOP_N) -> DataStreamWriter:
@@ -27,7 +27,7 @@ def maintain_picks(scores: DataFrame, bars: DataFrame, store_path: str, top_n: i
     Every current score is kept, not just the picks, because a revision can promote a ticker that was passed over.
     """
     spark = scores.sparkSession
-    kept, picks = MergedTable(spark, f"{store_path}/scores", _SCORES, PANEL_KEY, by_period()), picks_table(spark, store_path)
+    kept, picks = MergedTable(spark, f"{store_path}/scores", _SCORES, PANEL_KEY), picks_table(spark, store_path)
 
     def apply(batch: DataFrame, _: int) -> None:
         incoming = materialize(current_scores(batch), "incoming-scores")
