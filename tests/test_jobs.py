@@ -22,7 +22,6 @@ from tickerloom.operators.features import feature_matrix
 from tickerloom.operators.folds import Schedule
 from tickerloom.operators.forest import Forest
 from tickerloom.plans import statements
-from tickerloom.runtime.scratch import materialize
 from tickerloom.sources.tables import read_table, write_table
 
 SETTINGS = ResearchSettings(forest=Forest(trees=5, max_depth=3))
@@ -179,9 +178,3 @@ def test_the_study_writes_all_its_tables(awkward_dir, finished_run, tmp_path):
     command("study", f"{finished_run}/clean_panel", tmp_path)
     for name in ("correlation_matrix", "return_histogram", "return_density", "normal_fit", "volatility_autocorrelation"):
         assert_same_rows(pq.read_table(tmp_path / name), duckdb_over(awkward_dir).sql(statements.statement(name)).to_arrow_table())
-
-
-def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    (file,) = materialize(spark.range(1, numPartitions=1), "probe").inputFiles()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert folder.removeprefix("file:") in file

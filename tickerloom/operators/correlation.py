@@ -49,8 +49,7 @@ def correlated_peers(
     def best(tile: Tile) -> Iterator[pa.RecordBatch]:
         for strip in tile.strips():
             # The last digits depend on how the matrix was tiled, and must not decide between equal peers.
-            correlation = np.round(strip.correlation, 12)
-            merit = np.where((strip.side > 0) & (strip.shared_days >= min_days), correlation, np.nan)
+            merit = np.round(strip.comparable(min_days), 12)
             left, right = tile.left.tickers[strip.start :], tile.right.tickers
             rows, columns = _best_per_row(merit, peers)
             yield _pairs(left.take(rows), right.take(columns), strip.shared_days[rows, columns], merit[rows, columns])
@@ -76,7 +75,7 @@ def correlation_clusters(
         tickers = pa.concat_arrays([tile.left.tickers[:offset], tile.right.tickers])
         roots, links = np.arange(len(tickers)), np.zeros(len(tickers), np.int64)
         for strip in tile.strips():
-            rows, columns = np.nonzero((strip.side > 0) & (strip.shared_days >= min_days) & (strip.correlation >= threshold))
+            rows, columns = np.nonzero(strip.comparable(min_days) >= threshold)
             ends = rows + strip.start, columns + offset
             links += np.bincount(np.concatenate(ends), minlength=len(tickers))
             roots = join_components(roots, *ends)
@@ -105,19 +104,21 @@ def watchlist_correlations(
     """
 
     def summarised(tile: Tile) -> Iterator[pa.RecordBatch]:
-        for strip in tile.strips():
-            counted = strip.correlation[(strip.side > 0) & (strip.shared_days >= min_days) & ~np.isnan(strip.correlation)]
-            if counted.size:
-                row = (*tile.key, counted.size, counted.sum(), counted.min(), counted.max())
-                yield pa.record_batch([[value] for value in row], ["list_id", "trade_year", "pairs", "sum", "min", "max"])
+        rows = []
+        for year, part in tile.years():
+            for strip in part.strips():
+                found = strip.comparable(min_days)
+                if (found := found[~np.isnan(found)]).size:
+                    rows.append((tile.key[0].as_py(), year, found.size, found.sum(), found.min(), found.max()))
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), ["list_id", "year", "pairs", "sum", "min", "max"])
 
     members = list_members(watchlists)
     sizes = members.groupBy("list_id").agg(F.ceil(F.count("*") / block_tickers).alias("blocks"))
-    sized = members.join(sizes.where(F.col("blocks") > 1), "list_id", "left")
-    series = rows_per_list(sized, packed_series(returns, [F.year("trade_date").alias("trade_year")]))
-    schema = "list_id long, trade_year int, pairs long, sum double, min double, max double"
-    tiles = map_tiles(series, F.coalesce("blocks", F.lit(1)), summarised, schema, by=["list_id", "trade_year"])
-    return tiles.groupBy("list_id", "trade_year").agg(
+    series = rows_per_list(members.join(sizes.where(F.col("blocks") > 1), "list_id", "left"), packed_series(returns))
+    schema = "list_id long, year long, pairs long, sum double, min double, max double"
+    tiles = map_tiles(series, F.coalesce("blocks", F.lit(1)), summarised, schema, by=["list_id"])
+    return tiles.groupBy("list_id", F.col("year").cast("int").alias("trade_year")).agg(
         F.sum("pairs").alias("pair_count"),
         (F.sum("sum") / F.sum("pairs")).alias("mean_correlation"),
         F.min("min").alias("min_correlation"),

@@ -25,20 +25,19 @@ _STRIP_TICKERS = 256
 _MIN_KEPT_SHARE = 1e-4
 
 
-def packed_series(returns: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-    """One row per ticker and ``by`` group with its ``days`` and their ``returns``. The calendar bounds their length."""
+def packed_series(returns: DataFrame) -> DataFrame:
+    """One row per ticker with its ``days``, counted from 1970, and their ``returns``. The calendar bounds both."""
     point = F.struct(F.unix_date("trade_date").alias("days"), F.col("log_return").alias("returns"))
-    points = returns.groupBy("ticker", *by).agg(F.collect_list(point).alias("points"))
-    return points.select("*", "points.days", "points.returns").drop("points")
+    points = returns.groupBy("ticker").agg(F.collect_list(point).alias("points"))
+    return points.select("ticker", "points.days", "points.returns")
 
 
-def unpack(series: pa.Table | pa.RecordBatch, days: np.ndarray | None = None) -> np.ndarray:
-    """Packed series as a ticker-by-day matrix with NaN for gaps, over ``days`` or else the days that occur."""
-    day = pc.list_flatten(series["days"]).to_numpy()
-    days = np.unique(day) if days is None else days
+def unpack(series: pa.Table | pa.RecordBatch, days: np.ndarray) -> np.ndarray:
+    """Packed series as a matrix of tickers by the ascending ``days``, with NaN for gaps."""
     matrix = np.full((len(series), len(days)), np.nan)
     rows = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).to_numpy())
-    matrix[rows, np.searchsorted(days, day)] = pc.list_flatten(series["returns"]).to_numpy()
+    columns = np.searchsorted(days, pc.list_flatten(series["days"]).to_numpy())
+    matrix[rows, columns] = pc.list_flatten(series["returns"]).to_numpy()
     return matrix
 
 
@@ -63,7 +62,9 @@ class Block:
 
     @cached_property
     def centred(self) -> np.ndarray:
-        return np.nan_to_num(self.values - np.nanmean(self.values, axis=1, keepdims=True), copy=False)
+        filled = np.where(self.present, self.values, 0.0)
+        mean = filled.sum(axis=1, keepdims=True) / np.maximum(self.present.sum(axis=1, keepdims=True), 1)
+        return (filled - mean) * self.present
 
     @cached_property
     def squared(self) -> np.ndarray:
@@ -80,15 +81,29 @@ class Strip:
     # Per cell: below, on or above the diagonal of the whole matrix as -1, 0 or 1. Each pair is above it exactly once.
     side: np.ndarray
 
+    def comparable(self, min_days: int) -> np.ndarray:
+        """The correlations of different tickers with at least ``min_days`` shared days, each pair once; else NaN."""
+        return np.where((self.side > 0) & (self.shared_days >= min_days), self.correlation, np.nan)
+
 
 @dataclass(frozen=True)
 class Tile:
     """The correlations of the ``left`` tickers with the ``right`` ones. On the diagonal the two are the same block."""
 
     key: tuple[pa.Scalar, ...]
+    days: np.ndarray
     left: Block
     right: Block
 
+    def years(self) -> Iterator[tuple[int, "Tile"]]:
+        """The same tickers over each calendar year on its own."""
+        years = self.days.astype("datetime64[D]").astype("datetime64[Y]").astype(int) + 1970
+        for year in np.unique(years):
+            days = years == year
+            left = Block(self.left.tickers, self.left.values[:, days])
+            right = left if self.left is self.right else Block(self.right.tickers, self.right.values[:, days])
+            yield int(year), Tile(self.key, self.days[days], left, right)
+
     def strips(self) -> Iterator[Strip]:
         columns = np.arange(len(self.right.tickers))
         for start in range(0, len(self.left.tickers), _STRIP_TICKERS):
@@ -111,12 +126,13 @@ def map_tiles(
 
     def on_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).sort_by([("block", "ascending"), ("ticker", "ascending")])
-        tickers, values = rows["ticker"].combine_chunks(), unpack(rows)
+        days = np.sort(pc.unique(pc.list_flatten(rows["days"])).to_numpy())
+        tickers, values = rows["ticker"].combine_chunks(), unpack(rows, days)
         split = int((rows["block"].to_numpy() == key[-2].as_py()).sum())
         left = Block(tickers[:split], values[:split])
         right = left if key[-2] == key[-1] else Block(tickers[split:], values[split:])
         if len(left.tickers) and len(right.tickers):
-            yield from reduce_tile(Tile(key[:-2], left, right))
+            yield from reduce_tile(Tile(key[:-2], days, left, right))
 
     copies = series.select(
         *by,

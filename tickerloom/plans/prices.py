@@ -7,6 +7,7 @@ from tickerloom.jobs.collect import collect_bars
 from tickerloom.jobs.updates import upsert_downloads
 from tickerloom.operators import quality
 from tickerloom.plans import stages
+from tickerloom.runtime.sizing import spread
 from tickerloom.sources.bar_files import ingest_bars
 from tickerloom.sources.inputs import input_path, load
 
@@ -20,7 +21,7 @@ def collect_raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the downloads delivered for every listed ticker."""
     universe, files = load(spark, data_dir, "watchlists"), load(spark, data_dir, "bar_files")
-    return quality.collection_log(universe, files, ingest_bars(files, universe))
+    return quality.collection_log(universe, files, ingest_bars(spread(files, "file_id"), universe))
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:

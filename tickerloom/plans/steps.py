@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.parsing import finite
 from tickerloom.operators import cleaning, features, frames, indicators, sentiment, watchlists, wide
 from tickerloom.plans import stages
+from tickerloom.runtime.sizing import spread
 from tickerloom.schemas import PANEL_KEY
 from tickerloom.sources.bar_files import ingest_bars
 from tickerloom.sources.inputs import load
@@ -29,8 +30,8 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bars from the feed and from the downloads in one table, each with the ids of its own source."""
     feed = cleaning.typed_bars(load(spark, data_dir, "raw_bars"))
-    downloads = ingest_bars(load(spark, data_dir, "bar_files"), load(spark, data_dir, "watchlists"))
-    return frames.union_panels([feed, downloads])
+    files = spread(load(spark, data_dir, "bar_files"), "file_id")
+    return frames.union_panels([feed, ingest_bars(files, load(spark, data_dir, "watchlists"))])
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
