@@ -82,9 +82,9 @@ def _raw_bars(random: np.random.Generator, closes: dict[str, dict[int, float | N
                 continue
             text = f"{DATES[number]}{random.choice(['', ' 23:30:00-05:00', 'T00:00:00+09:00'])}"
             volume = None if ticker == "NOVOLUME" or number % 29 == 0 else int(random.integers(2**33))
-            opening = {"open_price": random.choice([math.nan, math.inf])} if ticker == "NOOPEN" or number % 31 == 5 else {}
+            opening = random.choice([math.nan, math.inf]) if ticker == "NOOPEN" or number % 31 == 5 else close
             late_days = 90 if random.random() < 0.02 else 0
-            deliver(ticker, text, close, volume=volume, loaded_at=_evening(number, late_days), **opening)
+            deliver(ticker, text, close, volume=volume, loaded_at=_evening(number, late_days), open_price=opening)
 
     # A restatement, a first close that is withdrawn late, and a newer version that arrives before the older one.
     deliver("aaa", str(DATES[200]), 55.0, loaded_at=_evening(580))
@@ -100,7 +100,10 @@ def _raw_bars(random: np.random.Generator, closes: dict[str, dict[int, float | N
 def _bar_files() -> list[tuple]:
     plain = "Date,Open,High,Low,Close,Volume\n"
     texts = [
-        ("AAA", plain + "2023-06-01,1,2,0.5,1.5,1200.0\n2023-06-01,1,2,0.5,1.25,12.5\n\n2025-01-01,1,1,1,1,1\n2024-12-31,1"),
+        (
+            "AAA",
+            plain + "2023-06-01,1,2,0.5,1.5,1200.0\n2023-06-01,1,2,0.5,1.25,12.5\n\n2025-01-01,1,1,1,1,1\n2024-12-31,1",
+        ),
         ("AAA", "Price,Close,Volume,Open\r\nTicker,AAA,AAA,AAA\r\nDate,,,\r\n2023-06-02 23:30:00-05:00,7,1e3,NaN\r\n"),
         ("AAA", plain + "2023-06-02,null,-,inf,8,\n2019-12-31,1,1,1,1,1\n2023-02-30,1,1,1,1,1\n"),
         ("HALTED", "Date,Adj Close,Close\n2023-09-20,3,33.5\n"),
@@ -118,7 +121,13 @@ def _bar_files() -> list[tuple]:
 
 
 def _watchlists(tickers: list[str]) -> list[tuple]:
-    lists = [[*tickers, "NEW"], ["AAA", "AAA", "aaa", None, "HALTED", "INHALT", "unknown"], ["ONE"], [None], ["EARLY", "LATE"]]
+    lists = [
+        [*tickers, "NEW"],
+        ["AAA", "AAA", "aaa", None, "HALTED", "INHALT", "unknown"],
+        ["ONE"],
+        [None],
+        ["EARLY", "LATE"],
+    ]
     return [(number, ticker) for number, members in enumerate(lists) for ticker in members]
 
 
@@ -136,14 +145,20 @@ def _model_scores(random: np.random.Generator, tickers: list[str]) -> list[tuple
 
 
 def _headlines(random: np.random.Generator) -> list[tuple]:
-    vocabulary = [*LEXICON, *ODD_ENTRIES, *MODIFIERS, "shares", "look", "BUT", "WEAK", '"good",', "--", "📈", "good\u00a0news"]
+    vocabulary = [
+        *LEXICON, *ODD_ENTRIES, *MODIFIERS, "shares", "look", "BUT", "WEAK", '"good",', "--", "📈", "good\u00a0news"
+    ]
     stories = []
     for number in range(0, len(DATES)):
         for _ in range(0 if number % 11 == 0 else random.integers(1, 4)):
             words = random.choice(vocabulary, random.integers(1, 9))
-            title = random.choice([" ", " ", "\t", "\n"]).join(words) + random.choice(["", "", "!", "!!!!!", "??", "????"])
+            title = random.choice([" ", " ", "\t", "\n"]).join(words) + random.choice(
+                ["", "", "!", "!!!!!", "??", "????"]
+            )
             stories.append((number, str(DATES[number]), title.upper() if random.random() < 0.1 else title))
-    stories += stories[::9] + [(5, str(DATES[5]), title) for title in (None, "", " ", "!!!", "good " * 4000 + "but awful")]
+    stories += stories[::9] + [
+        (5, str(DATES[5]), title) for title in (None, "", " ", "!!!", "good " * 4000 + "but awful")
+    ]
     stories += [(5, text, "great") for text in (None, "yesterday", "2020-01-30", "2020-01-31T23:00:00-05:00")]
     outlets = ["Wire", "wire", None, ""]
     return [
@@ -155,6 +170,17 @@ def _headlines(random: np.random.Generator) -> list[tuple]:
 def _news_files(headlines: list[tuple]) -> list[tuple]:
     archived = io.StringIO()
     csv.writer(archived).writerows([("TITLE", "Outlet", "date"), *((row[2], "Wire", row[1]) for row in headlines[:20])])
-    new = f'\ufeffDate,Title\n{DATES[0]},"very good, ""great"" even"\n\n{DATES[11]},not good\n2020-02-01,awful\n{DATES[3]},weak\n'
-    texts = [archived.getvalue(), new, new, "Date,Teaser\n2024-01-01,good\n", "Date,Title\n", "", "Date,Title\n2019-01-01,good\n,\n"]
+    new = (
+        f'\ufeffDate,Title\n{DATES[0]},"very good, ""great"" even"\n\n'
+        f"{DATES[11]},not good\n2020-02-01,awful\n{DATES[3]},weak\n"
+    )
+    texts = [
+        archived.getvalue(),
+        new,
+        new,
+        "Date,Teaser\n2024-01-01,good\n",
+        "Date,Title\n",
+        "",
+        "Date,Title\n2019-01-01,good\n,\n",
+    ]
     return [(number, _evening(number), text) for number, text in enumerate(texts)]

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerloom import schemas
+from tickerloom.plans.statements import statement
 from tickerloom.sources.inputs import INPUT_SCHEMAS, input_path
 
 FIRST_DAY = date(2021, 1, 1)
@@ -28,6 +29,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated(data_dir: str, name: str) -> pa.Table:
+    """What DuckDB makes of the named statement over a data folder."""
+    return duckdb_over(data_dir).sql(statement(name)).to_arrow_table()
+
+
 def arrow_table(rows: Sequence[tuple], schema: StructType) -> pa.Table:
     fields = to_arrow_schema(schema)
     return pa.table([pa.array([row[i] for row in rows], field.type) for i, field in enumerate(fields)], schema=fields)
@@ -93,7 +99,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     order = [(field.name, "ascending") for field in sorted(flat, key=lambda field: pa.types.is_floating(field.type))]
     for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
         if found != wanted:
-            wrong = {name: (value, wanted[name]) for name, value in found.items() if not _same(value, wanted[name], tolerance)}
+            wrong = {
+                name: (value, wanted[name])
+                for name, value in found.items()
+                if not _same(value, wanted[name], tolerance)
+            }
             assert not wrong, f"{wrong} in {found}"
 
 

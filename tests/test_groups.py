@@ -4,9 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, duckdb_over, table
+from tests.support import assert_same_rows, day, stated, table
 from tickerloom.operators.groups import Groups, top_rows
-from tickerloom.plans import statements
 from tickerloom.plans.catalog import QUERIES
 from tickerloom.runtime.session import side_by_side
 
@@ -31,14 +30,20 @@ def rows(spark):
     values[::5] = random.normal(size=600)
     dates = random.choice([0, 0, 0, 0, 1, 2], 3000)
     listed = [(f"T{at}", day(dates[at]), values[at]) for at in range(3000)]
-    return table(spark, [*listed, ("lone", day(3), 1.0), ("void", day(4), None)], "ticker string, trade_date date, x double")
+    return table(
+        spark, [*listed, ("lone", day(3), 1.0), ("void", day(4), None)], "ticker string, trade_date date, x double"
+    )
 
 
 @pytest.mark.parametrize("oversized", [False, True])
 def test_ranks_numbers_and_aggregates_match_pandas(rows, oversized):
     dates = Groups(("trade_date",), oversized)
-    ranked = dates.with_row_number(dates.with_average_rank(rows, "x", "mean_rank"), [F.desc_nulls_last("x"), "ticker"], "number")
-    found = dates.with_aggregates(ranked, {"filled": F.count("x")}).toPandas().sort_values(["x", "ticker"], ascending=[False, True])
+    ranked = dates.with_row_number(
+        dates.with_average_rank(rows, "x", "mean_rank"), [F.desc_nulls_last("x"), "ticker"], "number"
+    )
+    found = dates.with_aggregates(ranked, {"filled": F.count("x")}).toPandas().sort_values(
+        ["x", "ticker"], ascending=[False, True]
+    )
     groups = found.groupby("trade_date")
     assert len(found) == 3002
     np.testing.assert_array_equal(found.mean_rank, groups.x.rank())
@@ -64,4 +69,4 @@ def test_more_top_rows_than_spark_limits_early(rows, oversized_groups):
 def test_queries_give_the_same_rows_when_groups_are_split(spark, awkward_dir, oversized_groups):
     results = side_by_side(spark, lambda name: QUERIES[name](spark, awkward_dir).toArrow(), RANKING_QUERIES)
     for name, result in zip(RANKING_QUERIES, results):
-        assert_same_rows(result, duckdb_over(awkward_dir).sql(statements.statement(name)).to_arrow_table())
+        assert_same_rows(result, stated(awkward_dir, name))

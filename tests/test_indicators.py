@@ -14,7 +14,9 @@ from tickerloom.operators.features import feature_matrix, feature_names, select_
 def test_values_and_warm_up_on_a_rising_price(spark):
     rows = sorted(indicators.all_indicators(panel_of(spark, {"A": range(1, 22)})).collect())
     assert (rows[-1].price_to_sma_20, rows[-1].obv_signal, rows[-1].bb_width) == approx((0.826087, 1.605793, 2.057767))
-    first_rows = {"log_return": 2, "return_lag3": 5, "rsi_14": 14, "volatility_14d": 15, "bb_width": 20, "obv_signal": 21}
+    first_rows = {
+        "log_return": 2, "return_lag3": 5, "rsi_14": 14, "volatility_14d": 15, "bb_width": 20, "obv_signal": 21
+    }
     assert {name: 1 + sum(row[name] is None for row in rows) for name in first_rows} == first_rows
 
 
@@ -43,7 +45,9 @@ def test_ema_follows_the_recurrence_across_many_blocks(spark):
     spans = {f"ema_{span}": span for span in (1, 2, 3, 9, 26, 200)}
     found = indicators.ema(panel_of(spark, {"A": closes}), "close_price", spans).orderBy("trade_date").toPandas()
     for name, span in spans.items():
-        assert found[name].to_numpy() == approx(pd.Series(closes).ewm(span=span, adjust=False).mean().to_numpy(), rel=1e-12)
+        assert found[name].to_numpy() == approx(
+            pd.Series(closes).ewm(span=span, adjust=False).mean().to_numpy(), rel=1e-12
+        )
 
 
 @pytest.mark.parametrize("spans", [(12, 26, 9), (5, 35, 5), (3, 200, 199)])
@@ -65,7 +69,11 @@ def test_a_window_needs_rows(spark):
 
 
 def one_date(spark, name, values):
-    return table(spark, [(f"T{at}", day(0), value) for at, value in enumerate(values)], f"ticker string, trade_date date, {name} double")
+    return table(
+        spark,
+        [(f"T{at}", day(0), value) for at, value in enumerate(values)],
+        f"ticker string, trade_date date, {name} double",
+    )
 
 
 def test_tied_returns_share_their_rank(spark):
@@ -90,7 +98,9 @@ def test_each_ticker_loses_its_warm_up_and_its_last_row(spark):
 
 def test_later_prices_never_change_earlier_features(spark):
     closes = random_walks(4, 60)
-    changed = {ticker: np.concatenate([walk[:40], walk[40:] * (2 + at)]) for at, (ticker, walk) in enumerate(closes.items())}
+    changed = {
+        ticker: np.concatenate([walk[:40], walk[40:] * (2 + at)]) for at, (ticker, walk) in enumerate(closes.items())
+    }
     before, after = (
         feature_matrix(panel_of(spark, prices)).where(F.col("trade_date") < day(40)).drop("target", "target_fwd_return")
         for prices in (closes, changed)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import assert_same_rows, column, day, duckdb_over, panel_of, random_walks
+from tests.support import assert_same_rows, column, day, panel_of, random_walks, stated
 from tickerloom import schemas
 from tickerloom.cli import main
 from tickerloom.jobs.backtest import publish_report
@@ -21,7 +21,6 @@ from tickerloom.jobs.train import TrainingStopped, score_latest, train_walk_forw
 from tickerloom.operators.features import feature_matrix
 from tickerloom.operators.folds import Schedule
 from tickerloom.operators.forest import Forest
-from tickerloom.plans import statements
 from tickerloom.sources.tables import read_table, write_table
 
 SETTINGS = ResearchSettings(forest=Forest(trees=5, max_depth=3))
@@ -43,9 +42,8 @@ def finished_run(spark, awkward_dir, tmp_path_factory) -> str:
 
 
 def test_a_run_stores_every_stage_and_reports_on_it(spark, awkward_dir, finished_run):
-    tables = duckdb_over(awkward_dir)
     for stage in ("clean_panel", "macro_sentiment", "feature_matrix"):
-        assert_same_rows(read_stage(spark, finished_run, stage), tables.sql(statements.statement(stage)).to_arrow_table())
+        assert_same_rows(read_stage(spark, finished_run, stage), stated(awkward_dir, stage))
     predictions = read_stage(spark, finished_run, "walk_forward_predictions").toPandas()
     picks = predictions.sort_values(["prediction", "ticker"], ascending=[False, True]).groupby("trade_date").head(5)
     weight = 1 / (picks.volatility_14d + 1e-6)
@@ -53,9 +51,9 @@ def test_a_run_stores_every_stage_and_reports_on_it(spark, awkward_dir, finished
     assert column(read_stage(spark, finished_run, "portfolio"), "strategy_return") == approx(earned.tolist())
 
     reports = {stage: read_report(spark, f"{finished_run}/{stage}") for stage in STAGES}
-    folds = tables.sql(statements.statement("walk_forward_folds")).df().sort_values("fold")
+    folds = stated(awkward_dir, "walk_forward_folds").to_pandas().sort_values("fold")
     assert reports["clean_panel"]["rejected_rows"] == {"no_ticker": 1, "unreadable_date": 8}
-    assert reports["macro_sentiment"]["rows_after_period_filter"] == len(tables.sql(statements.statement("clean_headlines")))
+    assert reports["macro_sentiment"]["rows_after_period_filter"] == len(stated(awkward_dir, "clean_headlines"))
     assert 80 < reports["feature_matrix"]["sentiment_match_rate"] < 100
     assert [fold["test_rows"] for fold in reports["walk_forward_predictions"]["folds"]] == folds.test_rows.tolist()
     assert len(predictions) == folds.test_rows.sum() and len(reports["walk_forward_predictions"]["top_features"]) == 5
@@ -93,24 +91,37 @@ def test_progress_belongs_to_one_run_with_one_set_of_settings(spark, tmp_path):
 def test_the_stages_chain_through_csv_files(spark, tmp_path):
     (tmp_path / "downloads").mkdir()
     for ticker, closes in random_walks(7, 60).items():
-        lines = [f"{day(at)} 00:00:00-05:00,{close},{close},{close},{close},{100 + at}" for at, close in enumerate(closes)]
+        lines = [
+            f"{day(at)} 00:00:00-05:00,{close},{close},{close},{close},{100 + at}" for at, close in enumerate(closes)
+        ]
         (tmp_path / "downloads" / f"{ticker}.csv").write_text("\n".join(["Date,Open,High,Low,Close,Volume", *lines]))
     # The headlines and word lists are made up for the test.
-    (tmp_path / "news.csv").write_text("Title,Date\n" + "".join(f'"Up, {"not " * (at % 2)}good",{day(at)}\n' for at in range(60)))
+    (tmp_path / "news.csv").write_text(
+        "Title,Date\n" + "".join(f'"Up, {"not " * (at % 2)}good",{day(at)}\n' for at in range(60))
+    )
     (tmp_path / "lexicon.csv").write_text("token,valence\ngood,2\n")
     (tmp_path / "modifiers.csv").write_text("token,kind\nnot,negator\n")
 
     def paths(*names):
         return [tmp_path / f"{name}.csv" for name in names]
 
-    command("collect", tmp_path / "downloads", *paths("raw"), "--tickers", *(f"T00{at}" for at in range(6)), "--end", day(55))
+    command(
+        "collect",
+        tmp_path / "downloads",
+        *paths("raw"),
+        "--tickers",
+        *(f"T00{at}" for at in range(6)),
+        "--end",
+        day(55),
+    )
     command("clean", *paths("raw", "panel"))
     command("sentiment", *paths("news", "lexicon", "modifiers", "sentiment"), "--start", day(10))
     command("features", *paths("panel", "sentiment", "features"))
     command("train", *paths("features", "predictions"), "--trees", 3, "--lookback", 25, "--min-leaf-rows", 5)
     command("report", *paths("predictions", "portfolio"), tmp_path / "report", "--capital", 1000)
 
-    assert set(column(read_table(spark, str(*paths("sentiment")), schemas.DAILY_SENTIMENT), "macro_sentiment")) == {0.4588, -0.357}
+    signal = read_table(spark, str(tmp_path / "sentiment.csv"), schemas.DAILY_SENTIMENT)
+    assert set(column(signal, "macro_sentiment")) == {0.4588, -0.357}
     portfolio = pd.concat(map(pd.read_csv, (tmp_path / "portfolio.csv").glob("*.csv")))
     assert portfolio.trade_date.tolist() == [str(day(at)) for at in range(45, 54)]
     pnl = pd.read_parquet(tmp_path / "report" / "comparison").set_index("metric").strategy["pnl"]
@@ -118,9 +129,13 @@ def test_the_stages_chain_through_csv_files(spark, tmp_path):
 
 
 def test_an_export_without_ids_or_volume_is_cleaned(spark, tmp_path):
-    (tmp_path / "raw.csv").write_text("Date,Close,High,Low,Open,Ticker\n" + "2024-01-02,1,1,1,1,A\n" * 2 + "2024-01-03,,,,,A\n")
+    (tmp_path / "raw.csv").write_text(
+        "Date,Close,High,Low,Open,Ticker\n" + "2024-01-02,1,1,1,1,A\n" * 2 + "2024-01-03,,,,,A\n"
+    )
     command("clean", tmp_path / "raw.csv", tmp_path / "panel")
-    assert sorted(spark.read.parquet(str(tmp_path / "panel")).collect()) == [("A", date(2024, 1, at), 1, 1, 1, 1, 0) for at in (2, 3)]
+    assert sorted(spark.read.parquet(str(tmp_path / "panel")).collect()) == [
+        ("A", date(2024, 1, at), 1, 1, 1, 1, 0) for at in (2, 3)
+    ]
 
 
 def test_a_missing_input_stops_the_command_with_a_message(spark, tmp_path):
@@ -154,10 +169,13 @@ def test_the_report_reuses_a_stored_portfolio_and_checks_the_capital(spark, fini
 def test_the_merge_check_warns_and_shows_a_ticker(spark, finished_run, tmp_path, caplog):
     signal = read_stage(spark, finished_run, "macro_sentiment").where(F.year("news_date") == 2023)
     write_table(signal.union(signal), str(tmp_path / "signal"))
-    command("check-merge", f"{finished_run}/feature_matrix", tmp_path / "signal", tmp_path / "merged", "--ticker", "LATE")
+    command(
+        "check-merge", f"{finished_run}/feature_matrix", tmp_path / "signal", tmp_path / "merged", "--ticker", "LATE"
+    )
     assert "sentiment dates repeat" in caplog.text and "of the rows have sentiment" in caplog.text
     sample = read_report(spark, str(tmp_path / "merged"))["spot_check"]
-    assert [(row["ticker"], row["row_no"], row["macro_sentiment"]) for row in sample] == [("LATE", at, 0) for at in (1, 2, 3)]
+    shown = [(row["ticker"], row["row_no"], row["macro_sentiment"]) for row in sample]
+    assert shown == [("LATE", 1, 0), ("LATE", 2, 0), ("LATE", 3, 0)]
 
 
 def test_picks_come_from_the_stored_model(spark, finished_run, tmp_path):
@@ -176,5 +194,7 @@ def test_picks_come_from_the_stored_model(spark, finished_run, tmp_path):
 
 def test_the_study_writes_all_its_tables(awkward_dir, finished_run, tmp_path):
     command("study", f"{finished_run}/clean_panel", tmp_path)
-    for name in ("correlation_matrix", "return_histogram", "return_density", "normal_fit", "volatility_autocorrelation"):
-        assert_same_rows(pq.read_table(tmp_path / name), duckdb_over(awkward_dir).sql(statements.statement(name)).to_arrow_table())
+    for name in (
+        "correlation_matrix", "return_histogram", "return_density", "normal_fit", "volatility_autocorrelation"
+    ):
+        assert_same_rows(pq.read_table(tmp_path / name), stated(awkward_dir, name))

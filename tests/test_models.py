@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import assert_same_rows, column, day, duckdb_over, panel_of, table
+from tests.support import assert_same_rows, column, day, panel_of, stated, table
 from tickerloom import schemas
 from tickerloom.operators import experiments, forest
 from tickerloom.operators.evaluation import daily_ic, ic_summary
@@ -12,7 +12,7 @@ from tickerloom.operators.folds import Fold, Schedule, list_folds
 from tickerloom.operators.forest import Forest
 from tickerloom.operators.ridge import linear_baseline
 from tickerloom.operators.word_weights import WordModel, labelled_headlines, learn_word_weights
-from tickerloom.plans import stages, statements
+from tickerloom.plans import stages
 from tickerloom.runtime.scratch import materialize
 
 NAMES = ["signal", "noise", "macro_sentiment", "constant"]
@@ -23,7 +23,9 @@ SMALL_FOREST = Forest(trees=12, max_depth=4, partitions=2)
 def frame() -> pd.DataFrame:
     """40 tickers on 100 dates, where ``signal`` alone says something about the label."""
     random = np.random.default_rng(3)
-    rows = pd.DataFrame([(f"T{ticker}", day(at)) for ticker in range(40) for at in range(100)], columns=list(schemas.PANEL_KEY))
+    rows = pd.DataFrame(
+        [(f"T{ticker}", day(at)) for ticker in range(40) for at in range(100)], columns=list(schemas.PANEL_KEY)
+    )
     rows = rows.assign(**{name: random.normal(size=len(rows)) for name in NAMES[:3]}, constant=0.1)
     return rows.assign(target=0.1 * rows.signal + random.normal(0, 0.2, len(rows)), noise=rows.noise + 1e6)
 
@@ -56,7 +58,9 @@ def test_default_folds_skip_one_date_and_tile_the_rest(spark):
 def test_every_test_row_gets_one_prediction_that_finds_the_signal(predictions, frame):
     found = predictions.toPandas()
     assert not found.duplicated(list(schemas.PANEL_KEY)).any()
-    assert found.groupby("fold").trade_date.agg(["min", "max", "size"]).values.tolist() == [[day(50), day(79), 1200], [day(80), day(99), 800]]
+    assert found.groupby("fold").trade_date.agg(["min", "max", "size"]).values.tolist() == [
+        [day(50), day(79), 1200], [day(80), day(99), 800]
+    ]
     assert found.prediction.between(frame.target.min(), frame.target.max()).all()
     assert ic_summary(daily_ic(predictions)).first().mean_ic > 0.3
 
@@ -67,7 +71,9 @@ def test_without_the_signal_nothing_is_found(features, folds):
 
 
 def test_a_fit_ignores_later_labels_and_the_layout_of_its_input(features, folds, predictions):
-    poisoned = features.withColumn("target", F.when(F.col("trade_date") > folds[0].train_end, 99.0).otherwise(F.col("target")))
+    poisoned = features.withColumn(
+        "target", F.when(F.col("trade_date") > folds[0].train_end, 99.0).otherwise(F.col("target"))
+    )
     again = forest.walk_forward_predict(poisoned.repartition(7), folds[:1], NAMES, SMALL_FOREST)
     assert_same_rows(again.drop("target"), predictions.where("fold = 0").drop("target"), tolerance=1e-12)
 
@@ -93,7 +99,8 @@ def test_top_features_break_ties_by_name(spark):
 
 
 def test_the_evaluation_matches_pandas(predictions, features, folds, frame):
-    found, predicted = sorted(experiments.walk_forward_evaluation(predictions, features, folds).collect()), predictions.toPandas()
+    found = sorted(experiments.walk_forward_evaluation(predictions, features, folds).collect())
+    predicted = predictions.toPandas()
     for row, fold in zip(found, folds, strict=True):
         test = predicted[predicted.fold == fold.number]
         guess = frame.target[frame.trade_date.between(fold.train_start, fold.train_end)].mean()
@@ -117,7 +124,13 @@ def test_tuning_marks_the_lowest_error_and_among_equals_the_simplest(features, f
 
 
 def test_without_a_fold_every_model_gives_no_rows(features):
-    for model in (forest.walk_forward_predict, forest.fold_importances, experiments.sentiment_ablation, experiments.forest_tuning, linear_baseline):
+    for model in (
+        forest.walk_forward_predict,
+        forest.fold_importances,
+        experiments.sentiment_ablation,
+        experiments.forest_tuning,
+        linear_baseline,
+    ):
         assert model(features, [], NAMES).collect() == []
 
 
@@ -125,23 +138,31 @@ def test_ridge_matches_the_normal_equations(features, folds, frame):
     found = linear_baseline(features.repartition(3), folds, NAMES).toPandas()
     assert len(found) == 2000
     for fold in folds:
-        train, test = frame[frame.trade_date.between(fold.train_start, fold.train_end)], found[found.fold == fold.number]
-        x, new = (((rows[NAMES[:3]] - train[NAMES[:3]].mean()) / train[NAMES[:3]].std()).to_numpy() for rows in (train, test))
+        train = frame[frame.trade_date.between(fold.train_start, fold.train_end)]
+        test = found[found.fold == fold.number]
+        x, new = (
+            ((rows[NAMES[:3]] - train[NAMES[:3]].mean()) / train[NAMES[:3]].std()).to_numpy() for rows in (train, test)
+        )
         slopes = np.linalg.solve(x.T @ x / len(x) + 0.01 * np.eye(3), x.T @ train.target / len(x))
         assert test.prediction.to_numpy() == approx(train.target.mean() + new @ slopes, abs=1e-9)
 
 
 def test_a_headline_is_labelled_with_the_next_market_return_within_a_week(spark):
-    panel = panel_of(spark, {"A": np.exp([0, 1, 3, 3, 3, 3, 3, 3, 3, 3, 7])}).where(~F.col("trade_date").between(day(3), day(9)))
-    headlines = table(spark, [(at, day(at), "Up, up!") for at in (0, 1, 2, 3, 10)], "headline_id long, news_date date, title string")
-    assert sorted(labelled_headlines(headlines, panel).collect()) == [(0, ["up"], approx(1)), (1, ["up"], approx(2)), (3, ["up"], approx(4))]
+    closed = F.col("trade_date").between(day(3), day(9))
+    panel = panel_of(spark, {"A": np.exp([0, 1, 3, 3, 3, 3, 3, 3, 3, 3, 7])}).where(~closed)
+    headlines = table(
+        spark, [(at, day(at), "Up, up!") for at in (0, 1, 2, 3, 10)], "headline_id long, news_date date, title string"
+    )
+    assert sorted(labelled_headlines(headlines, panel).collect()) == [
+        (0, ["up"], approx(1)), (1, ["up"], approx(2)), (3, ["up"], approx(4))
+    ]
 
 
 @pytest.mark.parametrize("model", [WordModel(), WordModel(joint_words=900)], ids=["joint", "with rare words"])
 def test_word_weights_reach_the_optimum(spark, delivered_dir, model):
     labelled = labelled_headlines(stages.news(spark, delivered_dir), stages.panel(spark, delivered_dir))
     found, documents = learn_word_weights(labelled, model).toPandas().set_index("token"), labelled.toPandas()
-    words = duckdb_over(delivered_dir).sql(statements.statement("headline_words")).df()
+    words = stated(delivered_dir, "headline_words").to_pandas()
     counts = words[words.headline_id.isin(documents.headline_id)].groupby("token").headline_id.nunique()
     assert found.headline_count.to_dict() == counts[counts >= 5].to_dict()
 

@@ -2,12 +2,12 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests.support import column, day, duckdb_over, table
+from tests.support import column, day, stated, table
 from tickerloom import schemas
 from tickerloom.operators.evaluation import daily_ic, ic_summary
 from tickerloom.operators.performance import benchmark_comparison, performance_report, valuation_report
 from tickerloom.operators.portfolio import backtest, equity_curve, portfolio_positions, portfolio_turnover
-from tickerloom.plans import portfolios, statements
+from tickerloom.plans import portfolios
 
 
 def portfolio_of(spark, strategy, benchmark=None):
@@ -24,9 +24,14 @@ def test_ties_go_to_the_lower_ticker_and_weights_to_the_calmer(spark):
 
 
 def test_a_date_without_predictions_is_spent_in_cash(spark):
-    predictions = table(spark, [("A", day(at), value, 0.01, 0.1) for at, value in enumerate([1.0, 1.0, None, 1.0])], schemas.BACKTEST_INPUT)
+    predictions = table(
+        spark,
+        [("A", day(at), value, 0.01, 0.1) for at, value in enumerate([1.0, 1.0, None, 1.0])],
+        schemas.BACKTEST_INPUT,
+    )
     assert column(backtest(predictions), "strategy_return") == approx([0.1, 0.1, 0, 0.1])
-    assert [row[1:4] for row in sorted(portfolio_turnover(predictions).collect())] == [(1, 0, 1), (0, 0, 0), (0, 1, 1), (1, 0, 1)]
+    trading = [(row.entries, row.exits, row.turnover) for row in sorted(portfolio_turnover(predictions).collect())]
+    assert trading == [(1, 0, 1), (0, 0, 0), (0, 1, 1), (1, 0, 1)]
     with pytest.raises(ValueError, match="at least one pick"):
         backtest(predictions, top_n=0)
 
@@ -60,8 +65,12 @@ def test_the_strategy_wins_only_on_a_strictly_higher_sortino_ratio(spark):
 
 
 def test_display_text(spark):
-    report = valuation_report(portfolio_of(spark, [0.0, 0.015, -0.0037, 0.02, -0.00001, 0.00125, 0.00375, 12.0]), 1234.5)
-    assert column(report, "strategy_return_text") == ["0.0%", "1.5%", "-0.37%", "2.0%", "-0.0%", "0.12%", "0.38%", "1200.0%"]
+    report = valuation_report(
+        portfolio_of(spark, [0.0, 0.015, -0.0037, 0.02, -0.00001, 0.00125, 0.00375, 12.0]), 1234.5
+    )
+    assert column(report, "strategy_return_text") == [
+        "0.0%", "1.5%", "-0.37%", "2.0%", "-0.0%", "0.12%", "0.38%", "1200.0%"
+    ]
     assert column(report, "strategy_value_text")[0] == "$1,234.50"
 
 
@@ -81,7 +90,7 @@ def test_verdicts(spark, ic, verdict):
 def test_parity_weights_give_every_pick_the_same_risk(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     returns, volatility, positions = (
-        duckdb_over(data_dir).sql(statements.statement(name)).to_arrow_table().to_pandas().set_index(["trade_date", "ticker"])
+        stated(data_dir, name).to_pandas().set_index(["trade_date", "ticker"])
         for name in ("log_returns", "rolling_volatility", "portfolio_positions")
     )
     wide = returns.log_return.unstack().fillna(0)

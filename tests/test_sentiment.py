@@ -6,15 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import column, day, duckdb_over, panel_of, table
+from tests.support import column, day, panel_of, stated, table
 from tickerloom import schemas
 from tickerloom.operators.phrase_scoring import score_headlines_full_rules
 from tickerloom.operators.scoring import score_headlines
 from tickerloom.operators.sentiment import attach_sentiment, join_audit, smooth_sentiment
-from tickerloom.plans import news, statements
+from tickerloom.plans import news
 from tickerloom.sources.inputs import WordTables
 
-LEXICON = {"strong": 2.0, "weak": -2.0, "kind": 2.4, "no": -1.2, "death": -2.9, "kiss": 1.8, "well": 1.1, "nan": math.nan}
+LEXICON = {
+    "strong": 2.0, "weak": -2.0, "kind": 2.4, "no": -1.2, "death": -2.9, "kiss": 1.8, "well": 1.1, "nan": math.nan
+}
 PHRASES = {":)": 0.9, ":D": 2.3, "A+": 1.4, "SOS": -1.6, "well done": 3.5, "gone south for good": -2.5}
 MODIFIERS = {"very": "booster", "slightly": "dampener", "not": "negator", "never": "negator", "without": "negator"}
 
@@ -107,10 +109,12 @@ def test_the_audit_sees_repeated_and_missing_dates(spark):
 
 
 def test_distinct_titles_are_estimated_within_two_percent(spark, delivered_dir):
-    headlines = duckdb_over(delivered_dir).sql(statements.statement("clean_headlines")).df()
+    headlines = stated(delivered_dir, "clean_headlines").to_pandas()
     days = headlines.news_date.astype(str)
-    found = news.approx_distinct_headlines(spark, delivered_dir).toPandas().set_index(["grain", "period_label"]).sort_index()
-    for grain, labels in {"day": days, "month": days.str[:7], "year": days.str[:4], "all": days.map(lambda _: "all")}.items():
+    estimates = news.approx_distinct_headlines(spark, delivered_dir).toPandas()
+    found = estimates.set_index(["grain", "period_label"]).sort_index()
+    periods = {"day": days, "month": days.str[:7], "year": days.str[:4], "all": days.map(lambda _: "all")}
+    for grain, labels in periods.items():
         exact = headlines.groupby(labels).title.agg(["size", "nunique"])
         assert found.loc[grain].headline_count.to_dict() == exact["size"].to_dict()
         assert found.loc[grain].distinct_titles.to_dict() == approx(exact["nunique"].to_dict(), rel=0.02)

@@ -32,12 +32,16 @@ def test_a_date_is_the_day_as_written(spark):
 
 
 def test_further_date_formats_are_tried_in_order(spark):
-    expected = {"02/01/2024": date(2024, 1, 2), "01/13/2024": date(2024, 1, 13), "2024-03-04": date(2024, 3, 4), "x": None}
+    expected = {
+        "02/01/2024": date(2024, 1, 2), "01/13/2024": date(2024, 1, 13), "2024-03-04": date(2024, 3, 4), "x": None
+    }
     assert parsed(spark, lambda text: wall_clock_date(text, ["dd/MM/yyyy", "MM/dd/yyyy"]), expected) == expected
 
 
 def test_only_plain_finite_numbers_are_read(spark):
-    expected = {"1.5": 1.5, "-.5": -0.5, " 2e3 ": 2000.0, **dict.fromkeys(["NaN", "inf", "1e999", "1f", "0x1p3", "-", ""])}
+    expected = {
+        "1.5": 1.5, "-.5": -0.5, " 2e3 ": 2000.0, **dict.fromkeys(["NaN", "inf", "1e999", "1f", "0x1p3", "-", ""])
+    }
     assert parsed(spark, finite_number, expected) == expected
 
 
@@ -57,7 +61,9 @@ def test_a_stage_table_comes_back_unchanged_and_is_replaced(spark, tmp_path, nam
 
 def test_csv_columns_are_bound_by_header_in_any_order_and_case(spark, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_bytes("\ufeffClose,TICKER,Extra,Date,Low,High,Open,Volume\r\n4,A,x,2024-01-02 23:30:00-05:00,3,NaN,,12.0\r\n".encode())
+    path.write_bytes(
+        "\ufeffClose,TICKER,Extra,Date,Low,High,Open,Volume\r\n4,A,x,2024-01-02 23:30:00-05:00,3,NaN,,12.0\r\n".encode()
+    )
     assert read_table(spark, str(path), schemas.PANEL).collect() == [("A", date(2024, 1, 2), None, None, 3.0, 4.0, 12)]
 
 
@@ -67,7 +73,8 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
     (tmp_path / "short.csv").write_text("Date,Ticker,Open,High,Low,Close\n")
     with pytest.raises(MissingColumnError, match="lacks volume"):
         read_table(spark, str(tmp_path / "short.csv"), schemas.PANEL)
-    assert read_table(spark, str(tmp_path / "short.csv"), schemas.PANEL, optional=["volume"]).columns == schemas.PANEL.names
+    lenient = read_table(spark, str(tmp_path / "short.csv"), schemas.PANEL, optional=["volume"])
+    assert lenient.columns == schemas.PANEL.names
 
 
 def test_an_archive_without_ids_gets_distinct_ones(spark, tmp_path):
@@ -78,7 +85,9 @@ def test_an_archive_without_ids_gets_distinct_ones(spark, tmp_path):
 
 
 def test_landed_files_keep_their_id_label_and_bytes(spark, tmp_path):
-    rows = [(at - 1, label, f"\ufeff{at}\r\né") for at, label in enumerate(["A", "_a b", "../x", "1_%41+*:", "", "x.gz"])]
+    rows = [
+        (at - 1, label, f"\ufeff{at}\r\né") for at, label in enumerate(["A", "_a b", "../x", "1_%41+*:", "", "x.gz"])
+    ]
     files = table(spark, rows, "file_id long, label string, csv_text string")
     folder = str(tmp_path / "landing zone")
     land_files(files, folder, F.col("label"))

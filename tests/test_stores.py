@@ -10,10 +10,10 @@ import pyarrow as pa
 import pytest
 
 from tests import awkward
-from tests.support import assert_same_rows, column, day, duckdb_over, raw_bar, table
+from tests.support import assert_same_rows, column, day, raw_bar, stated, table
 from tickerloom import schemas
 from tickerloom.jobs.updates import backfill_sentiment, refresh_features, upsert_downloads
-from tickerloom.plans import features, stages, statements
+from tickerloom.plans import features, stages
 from tickerloom.sources.merged import ByDate, MergedTable
 from tickerloom.stores.features import FeatureStore
 from tickerloom.stores.panel import PanelStore, from_feed
@@ -25,10 +25,6 @@ def die(*_):
     raise OSError("the application is gone")
 
 
-def stated(data_dir, name):
-    return duckdb_over(data_dir).sql(statements.statement(name)).to_arrow_table()
-
-
 def published_files(folder) -> set[Path]:
     return set(Path(folder).glob("**/rows/*/*.parquet"))
 
@@ -116,10 +112,15 @@ def test_a_refresh_equals_a_rebuild_and_marks_the_added_rows(spark, awkward_dir,
     for name in ("raw_bars", "headlines"):
         rows[name] = [row for row in rows[name] if row[-1] < features.FIRST_BUILD_UNTIL]
     first, expected = stated(awkward.write(tmp_path, rows), "feature_matrix"), stated(awkward_dir, "feature_matrix")
-    first_keys, keys = (list(zip(side["ticker"].to_pylist(), side["trade_date"].to_pylist())) for side in (first, expected))
+    first_keys, keys = (
+        list(zip(side["ticker"].to_pylist(), side["trade_date"].to_pylist())) for side in (first, expected)
+    )
     added = set(keys) - set(first_keys)
     assert added and set(first_keys) - set(keys)
-    assert_same_rows(features.feature_refresh(spark, awkward_dir), expected.append_column("is_new", pa.array([key in added for key in keys])))
+    assert_same_rows(
+        features.feature_refresh(spark, awkward_dir),
+        expected.append_column("is_new", pa.array([key in added for key in keys])),
+    )
 
 
 def test_a_failed_refresh_is_run_again_and_a_needless_one_writes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
@@ -129,7 +130,9 @@ def test_a_failed_refresh_is_run_again_and_a_needless_one_writes_nothing(spark,
         patch.setattr(FeatureStore, "_refresh_features", die)
         refresh_features(spark, awkward_dir, path, until=datetime(2024, 12, 28))
     assert FeatureStore(spark, path).covered_until == datetime(2024, 6, 1)
-    assert_same_rows(refresh_features(spark, awkward_dir, path).drop("added_in_build"), stated(awkward_dir, "feature_matrix"))
+    assert_same_rows(
+        refresh_features(spark, awkward_dir, path).drop("added_in_build"), stated(awkward_dir, "feature_matrix")
+    )
     files = published_files(path)
     refresh_features(spark, awkward_dir, path)
     assert published_files(path) == files

@@ -4,8 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, duckdb_over
-from tickerloom.plans import statements
+from tests.support import assert_same_rows, stated
 from tickerloom.sources.inputs import load
 from tickerloom.sources.landing import land_files
 from tickerloom.stores.panel import PanelStore
@@ -59,11 +58,10 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward_dir, tmp_pa
         catch_up()
     catch_up()
     assert dying_after_second_batch == [0, 1, 1]
-    tables = duckdb_over(awkward_dir)
-    assert_same_rows(read_store(spark, store), tables.sql(statements.statement(statement)).to_arrow_table())
+    assert_same_rows(read_store(spark, store), stated(awkward_dir, statement))
     if name == "panel":
         rejected = spark.read.parquet(f"{store}/rejected").drop("batch")
-        assert_same_rows(rejected, tables.sql(statements.statement("rejected_bars")).to_arrow_table())
+        assert_same_rows(rejected, stated(awkward_dir, "rejected_bars"))
 
 
 def test_no_download_is_collected_twice(spark, awkward_dir, tmp_path):
@@ -72,12 +70,15 @@ def test_no_download_is_collected_twice(spark, awkward_dir, tmp_path):
     for landed in (files.where("file_id > 4"), files):
         land_files(landed, landing, F.col("ticker"))
         run(spark, bars.collect_continuously(spark, landing, output, universe, files_per_batch=3))
-    expected = duckdb_over(awkward_dir).sql(statements.statement("collect_raw_panel")).to_arrow_table()
+    expected = stated(awkward_dir, "collect_raw_panel")
     assert_same_rows(spark.read.parquet(output), expected)
 
 
 def test_deliveries_cover_the_archive_in_order(spark, awkward_dir):
     archive = load(spark, awkward_dir, "headlines")
-    spans = [part.agg(F.min("received_at"), F.max("received_at"), F.count("*")).first() for part in in_arrival_order(archive, "received_at")]
+    spans = [
+        part.agg(F.min("received_at"), F.max("received_at"), F.count("*")).first()
+        for part in in_arrival_order(archive, "received_at")
+    ]
     assert len(spans) == 3 and sum(span[2] for span in spans) == archive.count()
     assert all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))

@@ -59,7 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
                 sub.add_argument(flag, type=parse, default=default, help="default: %(default)s")
         return sub
 
-    sub = command("collect", collect.collect_bars, "landing_dir", "output_path", start=COLLECTION_START, end=COLLECTION_END)
+    sub = command(
+        "collect", collect.collect_bars, "landing_dir", "output_path", start=COLLECTION_START, end=COLLECTION_END
+    )
     sub.add_argument("--tickers", nargs="+", help="default: every ticker that has landed")
     command("collect-news", collect.collect_news, "landing_dir", "output_path")
     command("clean", clean.clean_bars, "raw_path", "output_path")
@@ -79,7 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("scores", backtest.prepare_scores, "scores_path", "panel_path", "output_path")
     command("backtest", backtest.backtest_predictions, "predictions_path", "output_path", top_n=TOP_N)
-    command("report", backtest.publish_report, "predictions_path", "portfolio_path", "output_dir", capital=DEFAULT_CAPITAL)
+    command(
+        "report", backtest.publish_report, "predictions_path", "portfolio_path", "output_dir", capital=DEFAULT_CAPITAL
+    )
     command("study", study.study_returns, "panel_path", "output_dir")
     command("matrices", study.publish_return_matrices, "panel_path", "watchlists_path", "output_path")
 
@@ -106,7 +110,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, data_dir: str, output_dir: str, resume: bool, stop_after_folds: int | None, **settings) -> None:
+def _run(
+    spark: SparkSession, data_dir: str, output_dir: str, resume: bool, stop_after_folds: int | None, **settings
+) -> None:
     """Run every stage, from raw bars and headlines to the backtested portfolio."""
     research.run_research(spark, data_dir, output_dir, research.ResearchSettings(**settings), resume, stop_after_folds)
 

@@ -19,7 +19,13 @@ def timeline(date: Column | str = "trade_date", by: Sequence[str] = ()) -> Windo
     return Window.partitionBy(*by).orderBy(date)
 
 
+def preceding(window: WindowSpec) -> WindowSpec:
+    """All the rows before this one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def so_far(window: WindowSpec) -> WindowSpec:
+    """This row and all before it."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

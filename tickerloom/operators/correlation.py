@@ -87,7 +87,8 @@ def correlation_clusters(
     labels = connected_components(stars.select("ticker", "root")).toDF("ticker", "cluster_label")
     link_counts = stars.groupBy("ticker").agg(F.sum("links").alias("link_count"))
     tickers = series.select("ticker").join(labels, "ticker", "left").join(link_counts, "ticker", "left")
-    tickers = fill_missing(tickers, {"link_count": 0}).withColumn("cluster_label", F.coalesce("cluster_label", "ticker"))
+    label = F.coalesce("cluster_label", "ticker")
+    tickers = fill_missing(tickers, {"link_count": 0}).withColumn("cluster_label", label)
     sizes = tickers.groupBy("cluster_label").agg(F.count("*").alias("cluster_size"))
     return tickers.join(sizes, "cluster_label").select("ticker", "cluster_label", "cluster_size", "link_count")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.arrays import collect_cells, dense, grid_step
 from tickerloom.functions.stats import normal_density, sample_std, share, varies
-from tickerloom.functions.windows import history
+from tickerloom.functions.windows import history, preceding
 from tickerloom.operators.frames import drop_incomplete
 from tickerloom.operators.indicators import log_return
 from tickerloom.schemas import PANEL_KEY, PRICES
@@ -113,7 +113,7 @@ def return_density(returns: DataFrame, points: int = 200) -> DataFrame:
 
 
 def normal_fit(returns: DataFrame, points: int = 100, bounds: tuple[float, float] | None = None) -> DataFrame:
-    """The normal curve with the pooled mean and spread, within ``bounds`` or the range of the returns plus 5% a side."""
+    """The normal curve with the pooled mean and spread, within ``bounds`` or the returns' range plus 5% a side."""
     value = F.col("log_return")
     margin = (F.max(value) - F.min(value)) * 0.05
     low, high = map(F.lit, bounds) if bounds else (F.min(value) - margin, F.max(value) + margin)
@@ -126,7 +126,9 @@ def normal_fit(returns: DataFrame, points: int = 100, bounds: tuple[float, float
     grid = fit.where(F.col("std_return") > 0).withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     grid_return = F.col("low") + F.col("point_no") * F.col("step")
     density = normal_density(grid_return, F.col("mean_return"), F.col("std_return"))
-    return grid.select("point_no", grid_return.alias("grid_return"), density.alias("density"), "mean_return", "std_return")
+    return grid.select(
+        "point_no", grid_return.alias("grid_return"), density.alias("density"), "mean_return", "std_return"
+    )
 
 
 def approx_return_quantiles(
@@ -138,7 +140,9 @@ def approx_return_quantiles(
     own = returns.groupBy("ticker").agg(*summary).withColumn("pooled", F.lit(False))
     pooled = returns.agg(*summary).withColumns({"pooled": F.lit(True), "ticker": F.lit(POOLED_TICKER)})
     listed = own.unionByName(pooled).select("*", F.posexplode("quantiles").alias("at", "quantile_return"))
-    return listed.select(*_GROUP, F.get(F.lit(list(levels)), "at").alias("percent_level"), "return_count", "quantile_return")
+    return listed.select(
+        *_GROUP, F.get(F.lit(list(levels)), "at").alias("percent_level"), "return_count", "quantile_return"
+    )
 
 
 def autocorrelation(df: DataFrame, value: Column, lags: int = 40) -> DataFrame:
@@ -155,7 +159,7 @@ def autocorrelation(df: DataFrame, value: Column, lags: int = 40) -> DataFrame:
     correlations = listed.withColumn("acf", F.col("product") / F.get("products", 0))
 
     # The sum over the shorter lags includes lag 0, whose square is 1.
-    shorter_lags = Window.partitionBy("ticker").orderBy("lag_rows").rowsBetween(Window.unboundedPreceding, -1)
+    shorter_lags = preceding(Window.partitionBy("ticker").orderBy("lag_rows"))
     band = F.sqrt((F.sum(F.col("acf") ** 2).over(shorter_lags) * 2 - 1) / F.col("n")) * _Z_95
     return correlations.select("ticker", "lag_rows", "acf", F.coalesce(band, F.lit(0.0)).alias("band"))
 
@@ -168,17 +172,23 @@ def volatility_autocorrelation(returns: DataFrame, lags: int = 40) -> DataFrame:
 def _in_groups(returns: DataFrame, **statistics: Column) -> DataFrame:
     """Each return twice, in its ticker's group and in the pooled one, with that group's ``statistics``."""
     ticker = Window.partitionBy("ticker")
-    own = [F.lit(False).alias("pooled"), "ticker", *(value.over(ticker).alias(name) for name, value in statistics.items())]
+    own = [
+        F.lit(False).alias("pooled"), "ticker", *(value.over(ticker).alias(name) for name, value in statistics.items())
+    ]
     overall = [F.lit(True).alias("pooled"), F.lit(POOLED_TICKER).alias("ticker")]
     overall += [value.alias(name) for name, value in statistics.items()]
     groups = F.array(F.struct(*own), returns.agg(F.struct(*overall)).scalar())
     return returns.select("log_return", groups.alias("groups")).select("log_return", F.inline_outer("groups"))
 
 
-def _totals_per_position(rows: DataFrame, carried: Sequence[str], position: str, total: Column, length: int) -> DataFrame:
-    """The aggregate ``total`` for every position of every group, 0 where there is no row, with the group's constants."""
+def _totals_per_position(
+    rows: DataFrame, carried: Sequence[str], position: str, total: Column, length: int
+) -> DataFrame:
+    """The aggregate ``total`` at every position of every group, 0 without rows, and the group's ``carried`` values."""
     constants = [F.first(name).alias(name) for name in carried]
     cells = rows.groupBy(*_GROUP, position).agg(total.alias("total"), *constants)
     groups = cells.groupBy(*_GROUP).agg(collect_cells(position, "total").alias("cells"), *constants)
-    listed = groups.select(*_GROUP, *carried, F.posexplode(dense(F.col("cells"), F.lit(length))).alias(position, "total"))
+    listed = groups.select(
+        *_GROUP, *carried, F.posexplode(dense(F.col("cells"), F.lit(length))).alias(position, "total")
+    )
     return listed.withColumn("total", F.coalesce("total", F.lit(0)))

@@ -26,7 +26,9 @@ def market_factor(returns: DataFrame, max_cells: int = CELLS_PER_BLOCK, max_pass
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tickers, scores in _standardised(batches, days):
-            yield pa.record_batch({"ticker": tickers, "exposure": scores @ factor, "variation": (scores**2).sum(axis=1)})
+            yield pa.record_batch(
+                {"ticker": tickers, "exposure": scores @ factor, "variation": (scores**2).sum(axis=1)}
+            )
 
     exposures = materialize(series.mapInArrow(project, "ticker string, exposure double, variation double"), "exposures")
     exposure = F.col("exposure")

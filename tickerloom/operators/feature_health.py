@@ -32,7 +32,8 @@ def feature_correlations(features: DataFrame, names: Sequence[str]) -> DataFrame
 
 def feature_drift(features: DataFrame, folds: Sequence[Fold], names: Sequence[str]) -> DataFrame:
     """Per fold and feature, how far the test range's mean lies from the training range's, in training deviations."""
-    ranges = [(fold.train_start, fold.train_end) for fold in folds] + [(fold.test_start, fold.test_end) for fold in folds]
+    ranges = [(fold.train_start, fold.train_end) for fold in folds]
+    ranges += [(fold.test_start, fold.test_end) for fold in folds]
     moments = moments_by_range(features, names, ranges)
     rows = [
         (fold.number, *figures)

@@ -30,8 +30,9 @@ class Groups:
     @classmethod
     def measure(cls, df: DataFrame, *keys: str) -> "Groups":
         limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        fits = input_bytes(df) <= limit * _BYTES_PER_ROW or df.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
-        return cls(keys, oversized=not fits)
+        if input_bytes(df) <= limit * _BYTES_PER_ROW:
+            return cls(keys, oversized=False)
+        return cls(keys, oversized=not df.groupBy(*keys).count().where(F.col("count") > limit).isEmpty())
 
     def within(self, *keys: str) -> "Groups":
         """These groups taken once per value of further ``keys``, which makes none of them larger."""

@@ -50,7 +50,9 @@ def lexicon_coverage(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
     tokens = spread(headlines, "headline_id").select("news_date", words(F.lower("title")).alias("tokens"))
     listed = tokens.select("*", F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("at", "token"))
     is_use = F.col("at") < F.size("tokens")
-    daily = listed.groupBy("token", "news_date").agg(F.count_if(is_use).alias("uses"), F.count_if(~is_use).alias("users"))
+    daily = listed.groupBy("token", "news_date").agg(
+        F.count_if(is_use).alias("uses"), F.count_if(~is_use).alias("users")
+    )
     vocabulary = daily.groupBy("token").agg(
         F.sum("uses").alias("occurrences"), F.sum("users").alias("headline_count"), F.count("*").alias("day_count")
     )
@@ -69,7 +71,9 @@ def approx_distinct_headlines(headlines: DataFrame) -> DataFrame:
     )
     day = F.col("news_date").cast("string")
     labels = {"day": day, "month": F.substring(day, 1, 7), "year": F.substring(day, 1, 4), "all": F.lit("all")}
-    periods = F.array(*(F.struct(F.lit(name).alias("grain"), label.alias("period_label")) for name, label in labels.items()))
+    periods = F.array(
+        *(F.struct(F.lit(name).alias("grain"), label.alias("period_label")) for name, label in labels.items())
+    )
     count = F.sum("headlines")
     estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), count)
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.parsing import finite
-from tickerloom.functions.windows import history, rolling, so_far, trailing
+from tickerloom.functions.windows import history, preceding, rolling, so_far, trailing
 
 # The columns of all_indicators that depend on a ticker's whole history, and not just on its trailing rows.
 RUNNING_COLUMNS = ("obv", "ema_9", "ema_12", "ema_26")
@@ -145,7 +145,7 @@ def ema(panel: DataFrame, column: str, spans: Mapping[str, int]) -> DataFrame:
 
 @_with_position
 def macd(panel: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """``ema_<span>`` for the three spans, ``macd_line`` (fast less slow), its average ``macd_signal``, and the histogram.
+    """``ema_<span>`` per span, ``macd_line`` (fast less slow), its average ``macd_signal``, and ``macd_histogram``.
 
     By partial fractions, an average of an average is a weighted sum of the two plain averages, unless their spans are
     equal. The signal therefore needs no second pass over the line.
@@ -202,7 +202,7 @@ def _leads_over_average(numbered: DataFrame, value: Column, previous: Column, sp
     for size in sorted(set(map(_block_rows, spans.values()))):
         retentions = {name: _retention(span) for name, span in spans.items() if _block_rows(span) == size}
         in_block = so_far(Window.partitionBy("ticker", "_block").orderBy("trade_date"))
-        earlier = Window.partitionBy("ticker").orderBy("_block", "trade_date").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = preceding(Window.partitionBy("ticker").orderBy("_block", "trade_date"))
         offset = (F.col("_row") - 1) % size
         ends_block = offset == size - 1
 

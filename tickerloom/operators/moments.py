@@ -49,7 +49,9 @@ class Moments:
         return np.divide(1.0, self.std, out=np.zeros_like(self.mean), where=self.std > 0)
 
 
-def moments_by_range(df: DataFrame, columns: Sequence[str], ranges: Sequence[tuple[date, date]]) -> list[Moments | None]:
+def moments_by_range(
+    df: DataFrame, columns: Sequence[str], ranges: Sequence[tuple[date, date]]
+) -> list[Moments | None]:
     """The :class:`Moments` of ``columns`` within each inclusive range of ``trade_date``; None for one without rows.
 
     Tasks summarise their own rows and Spark merges the summaries, so one small matrix per range is all that returns.

@@ -32,7 +32,8 @@ def best_predicted(predictions: DataFrame, top_n: int = TOP_N, by: Sequence[str]
     """Each date's ``top_n`` rows with their ``daily_rank``: highest prediction first, ties by ticker."""
     if top_n < 1:
         raise ValueError(f"A portfolio needs at least one pick, not {top_n}.")
-    return top_rows(drop_incomplete(predictions, ["prediction"]), ["trade_date", *by], _best_first(), top_n, "daily_rank")
+    predicted = drop_incomplete(predictions, ["prediction"])
+    return top_rows(predicted, ["trade_date", *by], _best_first(), top_n, "daily_rank")
 
 
 def daily_picks(predictions: DataFrame, top_n: int = TOP_N) -> DataFrame:
@@ -88,17 +89,14 @@ def portfolio_turnover(predictions: DataFrame, top_n: int = TOP_N, cost: float =
     """The trading that each rebalance causes, ignoring price drift, and the return and equity net of its cost."""
     days = predictions.select("trade_date").distinct()
     days = days.withColumn("next_day", F.lead("trade_date").over(timeline()))
-    weight, none = F.col("position_weight"), F.lit(0.0)
     # Every holding is bought on its own date and sold on the next; the two cancel as far as it is kept.
-    legs = F.array(
-        F.struct(F.col("trade_date").alias("day"), F.lit(1).alias("held"), weight.alias("bought"), "earned"),
-        F.struct(F.col("next_day").alias("day"), F.lit(-1).alias("held"), (-weight).alias("bought"), none.alias("earned")),
-    )
-    picks = join_daily(daily_picks(predictions, top_n), days).withColumn("earned", weight * F.col("target_fwd_return"))
-    trades = (
-        picks.select("ticker", F.inline(legs))
-        .groupBy(F.col("day").alias("trade_date"), "ticker")
-        .agg(*(F.sum(name).alias(name) for name in ("held", "bought", "earned")))
+    legs = join_daily(daily_picks(predictions, top_n), days).withColumn("sign", F.explode(F.lit([1, -1])))
+    weight, buying = F.col("position_weight"), F.col("sign") > 0
+    traded_on = F.when(buying, F.col("trade_date")).otherwise(F.col("next_day"))
+    trades = legs.groupBy(traded_on.alias("trade_date"), "ticker").agg(
+        F.sum("sign").alias("held"),
+        F.sum(F.col("sign") * weight).alias("bought"),
+        F.sum(F.when(buying, weight * F.col("target_fwd_return")).otherwise(0.0)).alias("earned"),
     )
     turnover = F.sum(F.abs("bought"))
     traded = trades.groupBy("trade_date").agg(

@@ -43,9 +43,8 @@ def risk_parity_weights(picks: DataFrame, panel: DataFrame, lookback: int = LOOK
         F.collect_list(F.struct("ticker", "position_weight", "inv_vol", "returns")).alias("picks")
     )
     solve = F.pandas_udf(_solve_dates, "array<double>")
-    solved = dates.select(
-        "trade_date", "picks.ticker", "picks.position_weight", solve("picks.inv_vol", "picks.returns").alias("parity_weight")
-    )
+    weights = solve("picks.inv_vol", "picks.returns").alias("parity_weight")
+    solved = dates.select("trade_date", "picks.ticker", "picks.position_weight", weights)
     return solved.select("trade_date", F.inline_outer(F.arrays_zip("ticker", "position_weight", "parity_weight")))
 
 

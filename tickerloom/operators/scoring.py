@@ -34,7 +34,8 @@ def score_headlines(headlines: DataFrame, tables: WordTables, keep: Sequence[str
     Words are summed where they are read, so only one short row per headline is shuffled.
     """
     title, at = F.col("title"), F.col("at")
-    split = spread(headlines, "headline_id").withColumn("written", words(title)).withColumn("tokens", lower_cased("written"))
+    split = spread(headlines, "headline_id").withColumn("written", words(title))
+    split = split.withColumn("tokens", lower_cased("written"))
     described = split.select(
         "headline_id",
         *keep,
@@ -48,9 +49,8 @@ def score_headlines(headlines: DataFrame, tables: WordTables, keep: Sequence[str
         {"written": F.get("written", at), **{f"before_{step}": F.get("tokens", at - step) for step in MODIFIER_REACH}}
     )
 
-    # A headline's first word stays even if unrated, so that a neutral headline still gets its row.
+    rated = in_context.join(tables.rated_words(), "token", "left").where(is_rated_or_first())
     valence = F.col("valence")
-    rated = in_context.join(tables.rated_words(), "token", "left").where(valence.isNotNull() | at.isNull() | (at == 0))
     strength = F.when(F.col("mixed_case") & ~has_lower_case(F.col("written")), CAPITALS_EMPHASIS).otherwise(0.0)
     factor = contrast_weight(at, F.col("but_at"))
     for step, reach in MODIFIER_REACH.items():
@@ -62,7 +62,13 @@ def score_headlines(headlines: DataFrame, tables: WordTables, keep: Sequence[str
     return summed_scores(rated, F.when(valence.isNotNull(), (valence + F.signum(valence) * strength) * factor), keep)
 
 
+def is_rated_or_first() -> Column:
+    """A headline's first word stays even if it is unrated, so that a neutral headline still gets its row."""
+    return F.isnotnull("valence") | (F.coalesce("at", F.lit(0)) == 0)
+
+
 def modifier_direction(kind: Column) -> Column:
+    """1 for a word that strengthens what follows, -1 for one that weakens it, else 0."""
     return F.when(kind == "booster", 1.0).when(kind == "dampener", -1.0).otherwise(0.0)
 
 
@@ -72,11 +78,15 @@ def contrast_weight(at: Column, but_at: Column) -> Column:
 
 
 def punctuation_emphasis(title: Column) -> Column:
+    """What the exclamation and question marks add to the size of a headline's sum."""
+
     def count(mark: str) -> Column:
         return F.octet_length(title) - F.octet_length(F.replace(title, F.lit(mark)))
 
     questions = count("?")
-    asked = F.when(questions < 2, 0.0).when(questions > 3, MANY_QUESTIONS_EMPHASIS).otherwise(questions * QUESTION_EMPHASIS)
+    asked = (
+        F.when(questions > 3, MANY_QUESTIONS_EMPHASIS).when(questions > 1, questions * QUESTION_EMPHASIS).otherwise(0.0)
+    )
     return F.least(count("!"), F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_EMPHASIS + asked
 
 

@@ -33,19 +33,22 @@ class WordModel:
 
 
 def labelled_headlines(headlines: DataFrame, panel: DataFrame, max_wait_days: int = 7) -> DataFrame:
-    """Each headline's distinct ``tokens`` and its ``label``: the first market return after its date, if one comes soon."""
-    market = drop_incomplete(log_return(panel), ["log_return"]).groupBy("trade_date").agg(F.avg("log_return").alias("label"))
+    """The headlines that a market return soon follows, with that return as ``label`` and their distinct ``tokens``."""
+    returns = drop_incomplete(log_return(panel), ["log_return"])
+    market = returns.groupBy("trade_date").agg(F.avg("log_return").alias("label"))
     waits = market.withColumn("wait", F.explode(F.sequence(F.lit(1), F.lit(max_wait_days))))
-    labels = waits.groupBy(F.date_sub("trade_date", "wait").alias("news_date")).agg(F.min_by("label", "wait").alias("label"))
+    news_date = F.date_sub("trade_date", "wait").alias("news_date")
+    labels = waits.groupBy(news_date).agg(F.min_by("label", "wait").alias("label"))
     # There is at most one label per date.
     labelled = spread(headlines, "headline_id").join(F.broadcast(labels), "news_date")
     return labelled.select("headline_id", F.array_distinct(words(F.lower("title"))).alias("tokens"), "label")
 
 
 def learn_word_weights(labelled: DataFrame, model: WordModel = WordModel()) -> DataFrame:
-    """``(token, headline_count, token_weight, intercept)``. A headline is the intercept plus the weights of its words."""
+    """Each word's ``headline_count`` and ``token_weight``. A headline predicts ``intercept`` plus its weights."""
     documents = materialize(labelled, "labelled")
-    counts = documents.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("headline_count"))
+    uses = documents.select(F.explode("tokens").alias("token"))
+    counts = uses.groupBy("token").agg(F.count("*").alias("headline_count"))
     vocabulary = materialize(counts.where(F.col("headline_count") >= model.min_headlines), "vocabulary")
     rows, mean, std = documents.agg(F.count("*"), F.avg("label"), sample_std("label")).first()
     size = vocabulary.count()
@@ -54,7 +57,8 @@ def learn_word_weights(labelled: DataFrame, model: WordModel = WordModel()) -> D
 
     weights, intercept, residuals = _fit_jointly(documents, std, model)
     if size > model.joint_words:
-        rare = materialize(_fit_rare(residuals, vocabulary.join(weights, "token", "left_anti"), rows, model), "rare-words")
+        unfitted = vocabulary.join(weights, "token", "left_anti")
+        rare = materialize(_fit_rare(residuals, unfitted, rows, model), "rare-words")
         intercept -= rare.agg(F.sum(F.col("token_weight") * F.col("headline_count"))).first()[0] / rows
         weights = weights.unionByName(rare.drop("headline_count"))
     return vocabulary.join(weights, "token").withColumn("intercept", F.lit(intercept))
@@ -68,9 +72,11 @@ def _fit_jointly(documents: DataFrame, label_std: float, model: WordModel) -> tu
     encoded = encoder.transform(documents)
     # MLlib divides its penalty by the standard deviation of the label.
     fitted = LinearRegression(
-        regParam=model.penalty * label_std, standardization=False, solver="l-bfgs", maxIter=200, tol=1e-5
+        regParam=model.penalty * label_std, standardization=False, solver="l-bfgs", maxIter=200, tol=1e-6
     ).fit(encoded)
-    weights = small_table(documents.sparkSession, list(zip(encoder.vocabulary, fitted.coefficients.toArray())), _WEIGHTS)
+    weights = small_table(
+        documents.sparkSession, list(zip(encoder.vocabulary, fitted.coefficients.toArray())), _WEIGHTS
+    )
     residuals = fitted.transform(encoded).withColumn("residual", F.col("label") - F.col("prediction"))
     return weights, fitted.intercept, residuals
 

@@ -24,7 +24,9 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's newest model features, for live scoring."""
-    return publish_latest_features(spark, *stages.stored_panel_and_signal(spark, data_dir), stages.output(spark, "latest"))
+    return publish_latest_features(
+        spark, *stages.stored_panel_and_signal(spark, data_dir), stages.output(spark, "latest")
+    )
 
 
 def feature_refresh(spark: SparkSession, data_dir: str, first_build_until: datetime = FIRST_BUILD_UNTIL) -> DataFrame:

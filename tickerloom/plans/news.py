@@ -73,7 +73,9 @@ def attach_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored signal after the back issues are merged into it."""
-    return backfill_sentiment(spark, data_dir, stages.landed_back_issues(spark, data_dir), stages.output(spark, "store"))
+    return backfill_sentiment(
+        spark, data_dir, stages.landed_back_issues(spark, data_dir), stages.output(spark, "store")
+    )
 
 
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +91,6 @@ def sentiment_regime_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word weights learned from the market's next return, beside the valence in the general word list."""
     labelled = word_weights.labelled_headlines(stages.news(spark, data_dir), stages.panel(spark, data_dir))
-    weights = word_weights.learn_word_weights(labelled).join(load(spark, data_dir, "sentiment_lexicon"), "token", "left")
+    lexicon = load(spark, data_dir, "sentiment_lexicon")
+    weights = word_weights.learn_word_weights(labelled).join(lexicon, "token", "left")
     return weights.select("token", "headline_count", "valence", "token_weight", "intercept")

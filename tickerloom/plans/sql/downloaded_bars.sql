@@ -8,7 +8,8 @@ WITH files AS (
     FROM files
 ), numbers AS (
     SELECT file_id, ticker, line_no,
-           CASE WHEN regexp_matches(fields[1], '^\d{4}-\d{2}-\d{2}') THEN TRY_CAST(fields[1][1:10] AS DATE) END AS trade_date,
+           CASE WHEN regexp_matches(fields[1], '^\d{4}-\d{2}-\d{2}')
+                THEN TRY_CAST(fields[1][1:10] AS DATE) END AS trade_date,
            list_transform(
                list_transform(['Open', 'High', 'Low', 'Close', 'Volume'],
                               lambda name: TRY_CAST(fields[list_position(header, name)] AS DOUBLE)),

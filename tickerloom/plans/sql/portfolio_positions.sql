@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT *, CASE WHEN prediction IS NOT NULL
-                   THEN row_number() OVER (PARTITION BY trade_date ORDER BY prediction DESC NULLS LAST, ticker) END AS daily_rank
+                   THEN row_number()
+                       OVER (PARTITION BY trade_date ORDER BY prediction DESC NULLS LAST, ticker) END AS daily_rank
     FROM scored_panel
 ), sized AS (
     SELECT ticker, trade_date, daily_rank, coalesce(daily_rank <= 5, false) AS is_top_pick,

@@ -3,7 +3,8 @@ WITH bins AS (
            CASE WHEN lo = hi THEN 1 ELSE hi - lo END / 100 AS width, unnest(range(100))::INTEGER AS bin_no
     FROM (SELECT DISTINCT pooled, ticker, n, lo, hi FROM grouped_returns)
 ), counts AS (
-    SELECT pooled, ticker, CASE WHEN lo = hi THEN 50 ELSE least(floor(100 * ((x - lo) / (hi - lo))), 99) END::INTEGER AS bin_no,
+    SELECT pooled, ticker, CASE WHEN lo = hi
+         THEN 50 ELSE least(floor(100 * ((x - lo) / (hi - lo))), 99) END::INTEGER AS bin_no,
            count(*) AS found
     FROM grouped_returns GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH grown AS (
-    SELECT ticker, trade_date, log_return AS r, exp(sum(log_return) OVER (PARTITION BY ticker ORDER BY trade_date)) AS equity
+    SELECT ticker, trade_date, log_return AS r,
+           exp(sum(log_return) OVER (PARTITION BY ticker ORDER BY trade_date)) AS equity
     FROM log_returns WHERE log_return IS NOT NULL
 )
 SELECT ticker,

@@ -1,5 +1,6 @@
 WITH sized AS (
-    SELECT trade_date, target_fwd_return, top_n, CASE WHEN daily_rank <= top_n THEN 1 / (volatility_14d + 1e-6) END AS weight
+    SELECT trade_date, target_fwd_return, top_n,
+           CASE WHEN daily_rank <= top_n THEN 1 / (volatility_14d + 1e-6) END AS weight
     FROM (SELECT *, unnest([1, 3, 5, 10, 20, 50, 100]) AS top_n
           FROM scored_panel JOIN portfolio_positions USING (ticker, trade_date))
 ), days AS (

@@ -1,6 +1,7 @@
 WITH listed AS (
     SELECT *, CASE WHEN prediction IS NOT NULL
-                    AND row_number() OVER (PARTITION BY list_id, trade_date ORDER BY prediction DESC NULLS LAST, ticker) <= 5
+                    AND row_number()
+                        OVER (PARTITION BY list_id, trade_date ORDER BY prediction DESC NULLS LAST, ticker) <= 5
                    THEN 1 / (volatility_14d + 1e-6) END AS inv_vol
     FROM (SELECT DISTINCT list_id, ticker FROM watchlists) JOIN scored_panel USING (ticker)
 ), days AS (

@@ -1,7 +1,6 @@
 """Single steps of the stages, for looking at what lies between two stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.functions.parsing import finite
 from tickerloom.operators import cleaning, features, frames, indicators, sentiment, watchlists, wide
@@ -67,4 +66,5 @@ def watchlist_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns of the ten most watched tickers, as a table with one named column for each."""
-    return wide.pivot_returns(stages.returns(spark, data_dir), watchlists.most_watched(load(spark, data_dir, "watchlists")))
+    tickers = watchlists.most_watched(load(spark, data_dir, "watchlists"))
+    return wide.pivot_returns(stages.returns(spark, data_dir), tickers)

@@ -34,7 +34,9 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
     return spark.createDataFrame(pa.table(columns, schema=fields), schema)
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+) -> list[Result]:
     """Run independent Spark work on each item concurrently, under the caller's job group. Results keep their order."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

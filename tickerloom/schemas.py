@@ -46,7 +46,6 @@ MODIFIERS = schema(token=STRING, kind=STRING)
 # Stages
 PANEL = schema(schema(ticker=STRING, trade_date=DATE), _BAR)
 COLLECTED_BARS = schema(schema(file_id=LONG), PANEL)
-NEWS_RECORDS = schema(file_id=LONG, date_text=STRING, news_date=DATE, title=STRING)
 
 _SENTIMENT = schema(macro_sentiment=DOUBLE, macro_news_volume=LONG, macro_sentiment_3d=DOUBLE)
 SENTIMENT_COLUMNS = tuple(_SENTIMENT.names)

@@ -30,7 +30,7 @@ def collect_continuously(
     end: date = COLLECTION_END,
     files_per_batch: int = 100_000,
 ) -> DataStreamWriter:
-    """Append the bars of each download to the raw panel as it lands. Spark's file sink takes every file exactly once."""
+    """Append each download's bars to the raw panel as it lands. Spark's file sink takes every file exactly once."""
     bars = ingest_bars(watch_landed(spark, landing_dir, files_per_batch), universe, start, end)
     writer = bars.select(*schemas.COLLECTED_BARS.names).writeStream.format("parquet")
     return writer.options(path=output_path, checkpointLocation=beside(output_path, "checkpoint"))

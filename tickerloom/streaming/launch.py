@@ -34,6 +34,8 @@ def open_stream(spark: SparkSession, name: str, inbox: str, store_path: str, dat
     raise ValueError(f"There is no stream named {name!r}; choose one of {STREAMS}.")
 
 
-def run_stream(spark: SparkSession, name: str, inbox: str, store_path: str, data_dir: str, every: str | None = None) -> None:
+def run_stream(
+    spark: SparkSession, name: str, inbox: str, store_path: str, data_dir: str, every: str | None = None
+) -> None:
     """Keep a store current from the files that land in an inbox folder."""
     run(spark, open_stream(spark, name, inbox, store_path, data_dir), every)
