@@ -62,6 +62,11 @@ def test_unused_indicators_and_prices_are_not_computed_or_read(spark, delivered_
     assert not re.search("open_price|volume", plan_of(QUERIES["macd"](spark, delivered_dir)))
 
 
+def test_the_news_period_reaches_the_scan(spark, delivered_dir, capsys):
+    stages.news(spark, delivered_dir).explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_text,2020-01-31\)", capsys.readouterr().out)
+
+
 def test_a_backtest_limits_picks_before_it_shuffles(spark, delivered_dir):
     plan = plan_of(portfolio_returns(stages.stored_predictions(spark, delivered_dir)))
     assert re.search(r"Exchange hashpartitioning\(trade_date.*\n.*WindowGroupLimit.*Partial", plan)

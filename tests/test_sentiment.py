@@ -8,6 +8,7 @@ from pytest import approx
 
 from tests.support import column, day, panel_of, stated, table
 from tickerloom import schemas
+from tickerloom.operators.headlines import clean_headlines
 from tickerloom.operators.phrase_scoring import score_headlines_full_rules
 from tickerloom.operators.scoring import score_headlines
 from tickerloom.operators.sentiment import attach_sentiment, join_audit, smooth_sentiment
@@ -91,6 +92,13 @@ def test_the_full_rules_refine_the_basic_scores(spark, delivered_dir):
     assert 0.95 < both.score.corr(both.full) < 1
 
 
+@pytest.mark.parametrize(("formats", "kept"), [((), [1, 2]), (["dd/MM/yyyy"], [1, 2, 4])])
+def test_the_period_includes_both_ends(spark, formats, kept):
+    texts = ["2021-01-01T23:59", "2021-01-02", "2021-03-01 23:30:00-05:00", "2021-03-02", "03/01/2021", "2021-02-30"]
+    archive = table(spark, [(at, text, "title", None, None) for at, text in enumerate(texts)], schemas.HEADLINES)
+    assert column(clean_headlines(archive, day(1), day(59), formats), "headline_id", "headline_id") == kept
+
+
 def test_smoothing_counts_dates_with_news_not_calendar_days(spark):
     rows = [(day(0), 0.3), (day(1), 0.6), (day(3), 0.0), (day(40), -0.3)]
     smoothed = smooth_sentiment(table(spark, rows, "news_date date, macro_sentiment double"))

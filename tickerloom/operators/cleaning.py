@@ -24,7 +24,7 @@ def typed_bars(raw: DataFrame) -> DataFrame:
 
 def current_bars(raw: DataFrame) -> DataFrame:
     """For each ticker and day the delivery with the highest ``bar_id``, as a whole and not yet filled."""
-    return newest_versions(drop_incomplete(typed_bars(raw), PANEL_KEY), PANEL_KEY, "bar_id")
+    return newest_versions(typed_bars(raw), PANEL_KEY, "bar_id")
 
 
 def rejected_bars(raw: DataFrame) -> DataFrame:

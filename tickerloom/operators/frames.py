@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +36,12 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
 
 
 def newest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The row with the highest ``version`` for each key.
+    """The row with the highest ``version`` for each key. Rows with a null key are left out.
 
     This is an aggregate, not a window, so a key delivered a billion times collapses before the shuffle.
     """
     values = (F.max_by(name, version).alias(name) for name in df.columns if name not in keys)
-    return df.groupBy(*keys).agg(*values)
+    return df.where(reduce(and_, map(F.isnotnull, keys))).groupBy(*keys).agg(*values)
 
 
 def union_panels(frames: Iterable[DataFrame]) -> DataFrame:

@@ -23,7 +23,12 @@ def clean_headlines(
 ) -> DataFrame:
     """The titled headlines of the period, with ``news_date`` in the place of ``date_text``. Repeats stay."""
     dated = normalize_date(archive.where(_has_title()), into="news_date", formats=formats)
-    return filter_date_range(dated, "news_date", start, end).drop("date_text")
+    if formats:
+        return filter_date_range(dated, "news_date", start, end).drop("date_text")
+    # ISO dates sort as text, and a filter on the text reaches the scan, which can then skip whole files.
+    text, last_day = F.col("date_text"), end.isoformat()
+    in_period = (text >= start.isoformat()) & ((text < last_day) | text.startswith(last_day))
+    return dated.where(in_period & F.isnotnull("news_date")).drop("date_text")
 
 
 def headline_funnel(

@@ -13,8 +13,8 @@ _OUTCOME = ("volatility_14d", "target_fwd_return")
 
 def current_scores(scores: DataFrame) -> DataFrame:
     """For each ticker and day the score with the highest ``score_id``, even if it withdraws the prediction."""
-    keyed = drop_incomplete(scores, PANEL_KEY).select(*PANEL_KEY, finite("prediction").alias("prediction"), "score_id")
-    return newest_versions(keyed, PANEL_KEY, "score_id")
+    usable = scores.select(*PANEL_KEY, finite("prediction").alias("prediction"), "score_id")
+    return newest_versions(usable, PANEL_KEY, "score_id")
 
 
 def tradable_bars(panel: DataFrame, labelled: bool = False) -> DataFrame:

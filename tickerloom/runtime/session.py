@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The feature plan alone fills the default cache of 100 generated classes, which would be compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

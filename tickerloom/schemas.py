@@ -75,8 +75,6 @@ NON_FEATURES = (*PANEL.names, *_LABELS)
 _MODEL_INPUT = StructType([field for field in FEATURES if field.name not in NON_FEATURES])
 MODEL_FEATURES = tuple(_MODEL_INPUT.names)
 LATEST_FEATURES = schema(schema(ticker=STRING, trade_date=DATE), _MODEL_INPUT, is_complete=BOOLEAN, is_current=BOOLEAN)
-_INDICATORS = ("close_price", "sma_20", "bb_width", "volatility_14d", "rsi_14", "obv", "macd_line", "macd_histogram")
-LATEST_INDICATORS = schema(ticker=STRING, trade_date=DATE, bar_count=LONG, **dict.fromkeys(_INDICATORS, DOUBLE))
 
 FOLDS = schema(
     fold=INT, train_start=DATE, train_end=DATE, test_start=DATE, test_end=DATE, train_rows=LONG, test_rows=LONG

@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ class ByDate:
     setting: str = "spark.tickerloom.daysPerPartition"
     default: int = 183
 
-    def number(self, days: int) -> Column:
-        return F.floor(F.unix_date(self.column) / days).cast("int")
+    def number(self, value: Column, days: int) -> Column:
+        return F.floor(F.unix_date(value) / days).cast("int")
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,8 @@ class ByHash:
     setting: str = "spark.tickerloom.hashPartitions"
     default: int = 4
 
-    def number(self, partitions: int) -> Column:
-        return F.pmod(F.hash(self.column), F.lit(partitions))
+    def number(self, value: Column, partitions: int) -> Column:
+        return F.pmod(F.hash(value), F.lit(partitions))
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,17 +63,19 @@ class MergedTable:
         """Whether the first merge has finished."""
         return filesystem.exists(self.spark, f"{self._rows}/_SUCCESS")
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first merge."""
-        return self._stored().drop(PART)
+    def read(self, start: date | None = None) -> DataFrame:
+        """The current rows, none before the first merge. A table laid out by date can be read from ``start`` on."""
+        stored = self._stored()
+        if start is not None:
+            first_part = self.layout.number(F.lit(start), self._grain)
+            stored = stored.where((F.col(PART) >= first_part) & (F.col(self.layout.column) >= start))
+        return stored.drop(PART)
 
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in ``on``. Only the partitions of ``rows`` are read."""
-        stored = self._stored()
-        if self.exists():
-            parts = [part for (part,) in rows.select(self._partition).distinct().collect()]
-            stored = stored.where(F.col(PART).isin(parts))
-        return stored.drop(PART).join(rows.select(*on).distinct(), list(on), "left_semi")
+        parts = [part for (part,) in rows.select(self._partition).distinct().collect()]
+        stored = self._stored().where(F.col(PART).isin(parts)).drop(PART)
+        return stored.join(rows.select(*on).distinct(), list(on), "left_semi")
 
     def merge(self, fresh: DataFrame, replaces: DataFrame) -> None:
         """Put ``fresh`` in the place of ``replaces``, the rows of :meth:`read` that it was computed anew for.
@@ -121,14 +124,14 @@ class MergedTable:
 
     @property
     def _partition(self) -> Column:
-        return self.layout.number(self._grain)
+        return self.layout.number(F.col(self.layout.column), self._grain)
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(schemas.schema(self.schema, part=schemas.INT)).parquet(path)
 
     def _stored(self) -> DataFrame:
         if not self.exists():
-            return small_table(self.spark, [], self.schema)
+            return small_table(self.spark, [], self.schema).withColumn(PART, F.lit(0))
         if filesystem.read_note(self.spark, self._pending):
             self._publish()
         return self._scan(self._rows)

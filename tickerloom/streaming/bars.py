@@ -6,13 +6,12 @@ No bar is ever too late, so there is no watermark, and the state lives in the st
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickerloom import schemas
 from tickerloom.operators.cleaning import rejected_bars
 from tickerloom.operators.frames import newest_versions
 from tickerloom.runtime.scratch import materialize
+from tickerloom.schemas import COLLECTED_BARS, DATE, DOUBLE, LONG, STRING, schema
 from tickerloom.sources.bar_files import COLLECTION_END, COLLECTION_START, ingest_bars
 from tickerloom.sources.landing import watch_landed
 from tickerloom.sources.merged import ByHash, MergedTable
@@ -20,6 +19,11 @@ from tickerloom.sources.tables import beside, write_table
 from tickerloom.stores.panel import IndicatorStore, PanelStore, from_feed
 from tickerloom.streaming.runner import on_each_batch
 
+PUBLISHED_INDICATORS = ("sma_20", "bb_width", "volatility_14d", "rsi_14", "obv", "macd_line", "macd_histogram")
+_PUBLISHED = schema(
+    ticker=STRING, trade_date=DATE, bar_count=LONG, close_price=DOUBLE, **dict.fromkeys(PUBLISHED_INDICATORS, DOUBLE)
+)
+
 
 def collect_continuously(
     spark: SparkSession,
@@ -32,7 +36,7 @@ def collect_continuously(
 ) -> DataStreamWriter:
     """Append each download's bars to the raw panel as it lands. Spark's file sink takes every file exactly once."""
     bars = ingest_bars(watch_landed(spark, landing_dir, files_per_batch), universe, start, end)
-    writer = bars.select(*schemas.COLLECTED_BARS.names).writeStream.format("parquet")
+    writer = bars.select(*COLLECTED_BARS.names).writeStream.format("parquet")
     return writer.options(path=output_path, checkpointLocation=beside(output_path, "checkpoint"))
 
 
@@ -49,18 +53,20 @@ def maintain_panel(raw: DataFrame, store_path: str) -> DataStreamWriter:
 
 def indicator_table(spark: SparkSession, store_path: str) -> MergedTable:
     """Where :func:`maintain_indicators` publishes: one row per ticker."""
-    return MergedTable(spark, f"{store_path}/indicators", schemas.LATEST_INDICATORS, ("ticker",), ByHash("ticker"))
+    return MergedTable(spark, f"{store_path}/indicators", _PUBLISHED, ("ticker",), ByHash("ticker"))
 
 
 def maintain_indicators(raw: DataFrame, store_path: str) -> DataStreamWriter:
     """After each batch of raw bars, publish the touched tickers' indicators as of their last bar."""
-    spark = raw.sparkSession
-    store, published = IndicatorStore(spark, f"{store_path}/history"), indicator_table(spark, store_path)
+    store = IndicatorStore(raw.sparkSession, f"{store_path}/history", PUBLISHED_INDICATORS)
+    published = indicator_table(raw.sparkSession, store_path)
 
     def apply(batch: DataFrame, _: int) -> None:
-        touched = materialize(store.upsert(from_feed(batch)), "touched-tickers")
-        redone = store.read().join(touched, "ticker").where(F.col("trade_date") >= F.col("since"))
-        latest = newest_versions(redone.select(*published.schema.names), ["ticker"], "trade_date")
-        published.merge(latest, replaces=published.read().join(touched, "ticker", "left_semi"))
+        bars = from_feed(batch)
+        if start := store.upsert(bars):
+            touched = materialize(bars.select("ticker").distinct(), "touched-tickers")
+            recent = store.read(start).join(touched, "ticker").select(*published.schema.names)
+            latest = newest_versions(recent, ["ticker"], "trade_date")
+            published.merge(latest, replaces=published.read().join(touched, "ticker"))
 
     return on_each_batch(raw, store_path, apply)
