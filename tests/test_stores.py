@@ -78,6 +78,7 @@ def test_a_correction_repairs_the_days_filled_from_it(spark, tmp_path):
     assert closes_after(raw_bar(8, "A", 0, 2.0), raw_bar(1, "A", 400, 9.0)) == [2, 2, 3]
     assert closes_after(raw_bar(9, "A", 300, None)) == [2, 2, 2, 3]
     assert closes_after(raw_bar(10, "A", 0, None)) == [3]
+    assert closes_after(raw_bar(11, "A", "0001-01-01", 7.0)) == [7, 7, 7, 7, 3]
 
 
 def test_merging_the_same_downloads_again_changes_nothing(spark, awkward_dir, tmp_path):

@@ -1,6 +1,7 @@
 """Dates and numbers out of dirty text. Whatever cannot be read becomes null; nothing raises."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def wall_clock_date(text: Column, formats: Sequence[str] = ()) -> Column:
     return F.coalesce(iso, *(F.try_to_date(text, pattern) for pattern in formats))
 
 
+def date_literal(day: date) -> Column:
+    """``day`` as a constant. Passed directly, a placeholder date such as ``0001-01-01`` would fail to convert."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def finite(value: Column | str) -> Column:
     """``value`` with NaN and the infinities as null. Spark orders NaN above infinity, so one test finds both."""
     value = F.col(value) if isinstance(value, str) else value

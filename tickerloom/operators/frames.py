@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.parsing import wall_clock_date
+from tickerloom.functions.parsing import date_literal, wall_clock_date
 from tickerloom.operators.groups import top_rows
 from tickerloom.schemas import PANEL_KEY
 
@@ -22,7 +22,7 @@ def normalize_date(
 
 def filter_date_range(df: DataFrame, column: str, start: date, end: date) -> DataFrame:
     """Keep the rows dated from ``start`` to ``end``, both included."""
-    return df.where(F.col(column).between(start, end))
+    return df.where(F.col(column).between(date_literal(start), date_literal(end)))
 
 
 def fill_missing(df: DataFrame, values: Mapping[str, float]) -> DataFrame:

@@ -12,9 +12,8 @@ from tickerloom.operators.watchlists import list_members, rows_per_list
 
 def pivot_returns(returns: DataFrame, tickers: Sequence[str]) -> DataFrame:
     """One row per date on which any of the chosen ``tickers`` has a return, and one column for each of them."""
-    ticker = F.col("ticker")
-    columns = (F.max(F.when(ticker == name, F.col("log_return"))).alias(name) for name in tickers)
-    return returns.where(ticker.isin(list(tickers))).groupBy("trade_date").agg(*columns)
+    chosen = returns.where(F.col("ticker").isin(list(tickers)))
+    return chosen.groupBy("trade_date").pivot("ticker", list(tickers)).agg(F.first("log_return"))
 
 
 def list_columns(returns: DataFrame, watchlists: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom import schemas
+from tickerloom.functions.parsing import date_literal
 from tickerloom.runtime import filesystem
 from tickerloom.runtime.scratch import materialize
 from tickerloom.runtime.session import small_table
@@ -67,8 +68,9 @@ class MergedTable:
         """The current rows, none before the first merge. A table laid out by date can be read from ``start`` on."""
         stored = self._stored()
         if start is not None:
-            first_part = self.layout.number(F.lit(start), self._grain)
-            stored = stored.where((F.col(PART) >= first_part) & (F.col(self.layout.column) >= start))
+            first_day = date_literal(start)
+            first_part = self.layout.number(first_day, self._grain)
+            stored = stored.where((F.col(PART) >= first_part) & (F.col(self.layout.column) >= first_day))
         return stored.drop(PART)
 
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
