@@ -3,11 +3,14 @@
 Pass the ``dates`` that :func:`cross_sections` measured once to every step that works on the same panel.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.calendar import join_daily
 from tickerloom.operators.groups import Groups
 
+_STATISTICS = {"_mean": F.avg, "_std": F.stddev_samp, "_low": F.min, "_high": F.max}
+
 
 def cross_sections(panel: DataFrame) -> Groups:
     return Groups.measure(panel, "trade_date")
@@ -23,8 +26,19 @@ def rank_target(panel: DataFrame, dates: Groups | None = None) -> DataFrame:
 
 def cross_sectional_z(panel: DataFrame, dates: Groups | None = None) -> DataFrame:
     """``cross_sectional_z``: ``log_return`` as a z-score on its date; null unless the date has two different values."""
-    functions = {"_mean": F.avg, "_std": F.stddev_samp, "_low": F.min, "_high": F.max}
-    statistics = {name: function("log_return") for name, function in functions.items()}
+    return _with_z_score((dates or cross_sections(panel)).with_aggregates(panel, _return_statistics()))
+
+
+def z_score_against(rows: DataFrame, panel: DataFrame) -> DataFrame:
+    """:func:`cross_sectional_z` for only some ``rows`` of ``panel``, which is then aggregated but never shuffled."""
+    statistics = (value.alias(name) for name, value in _return_statistics().items())
+    return _with_z_score(join_daily(rows, panel.groupBy("trade_date").agg(*statistics)))
+
+
+def _return_statistics() -> dict[str, Column]:
+    return {name: function("log_return") for name, function in _STATISTICS.items()}
+
+
+def _with_z_score(described: DataFrame) -> DataFrame:
     score = F.when(F.col("_low") < F.col("_high"), F.try_divide(F.col("log_return") - F.col("_mean"), "_std"))
-    described = (dates or cross_sections(panel)).with_aggregates(panel, statistics)
-    return described.withColumn("cross_sectional_z", score).drop(*statistics)
+    return described.withColumn("cross_sectional_z", score).drop(*_STATISTICS)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.windows import history
-from tickerloom.operators.cross_section import cross_sectional_z, cross_sections, rank_target
+from tickerloom.operators.cross_section import cross_sectional_z, cross_sections, rank_target, z_score_against
 from tickerloom.operators.frames import drop_incomplete
 from tickerloom.operators.groups import Groups
-from tickerloom.operators.indicators import all_indicators
+from tickerloom.operators.indicators import WARM_UP_ROWS, all_indicators, log_return, macd, trailing_indicators
 from tickerloom.operators.sentiment import attach_sentiment
 from tickerloom.schemas import (
     FEATURES,
@@ -24,8 +24,6 @@ from tickerloom.schemas import (
 
 # What a ticker's own history decides, without looking at other tickers or at the news.
 OWN_COLUMNS = ("log_return", "target_fwd_return", *(name for name in TECHNICAL_FEATURES if name != "cross_sectional_z"))
-# The slowest indicator, obv_signal, starts on a ticker's 21st row.
-WARM_UP_ROWS = 20
 
 # A row is complete if these are. The others are never null, or are null together with one of these; leaving them out
 # lets Spark skip computing them for a caller who does not select them.
@@ -70,8 +68,8 @@ def select_features(df: DataFrame, exclude: Collection[str] = NON_FEATURES) -> D
 
 def latest_features(panel: DataFrame, sentiment: DataFrame | None = None) -> DataFrame:
     """The model features of each ticker's last row, which the model table lacks because it has no label yet."""
-    own = ticker_features(panel).withColumn("is_last", F.lead("trade_date").over(history()).isNull())
-    last = cross_sectional_z(own, cross_sections(panel)).where("is_last")
+    recent = _last_rows(macd(panel), WARM_UP_ROWS + 1)
+    last = z_score_against(_last_rows(trailing_indicators(recent), 1), log_return(panel))
     undefined = F.greatest(*(F.isnull(name) for name in TECHNICAL_FEATURES))
     return sentiment_interactions(attach_sentiment(last, sentiment)).select(
         *PANEL_KEY,
@@ -103,3 +101,9 @@ def feature_row_losses(panel: DataFrame) -> DataFrame:
         "first_kept",
         "last_kept",
     )
+
+
+def _last_rows(panel: DataFrame, count: int) -> DataFrame:
+    """The end of each ticker's history, found without sorting it backwards."""
+    marked = panel.withColumn("_later", F.lead("trade_date", count).over(history()))
+    return marked.where(F.isnull("_later")).drop("_later")

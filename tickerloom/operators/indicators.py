@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tickerloom.functions.parsing import finite
 from tickerloom.functions.windows import history, preceding, rolling, so_far, trailing
 
+# The slowest indicator, obv_signal, starts on a ticker's 21st row.
+WARM_UP_ROWS = 20
 # The columns of all_indicators that depend on a ticker's whole history, and not just on its trailing rows.
 RUNNING_COLUMNS = ("obv", "ema_9", "ema_12", "ema_26")
 
@@ -36,7 +38,13 @@ def _with_position(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 @_with_position
 def all_indicators(panel: DataFrame) -> DataFrame:
-    """Every indicator at its usual settings. Spark computes only those that are then selected.
+    """Every indicator at its usual settings. Spark computes only those that are then selected."""
+    return macd(trailing_indicators(panel))
+
+
+@_with_position
+def trailing_indicators(panel: DataFrame) -> DataFrame:
+    """All but the exponential averages. Apart from the level of ``obv``, they look back :data:`WARM_UP_ROWS` at most.
 
     Steps that do not depend on each other stand together, which lets Spark fuse them into one window operator.
     """
@@ -49,7 +57,6 @@ def all_indicators(panel: DataFrame) -> DataFrame:
         .transform(rsi)
         .transform(on_balance_volume)
         .transform(obv_signal)
-        .transform(macd)
     )
 
 

@@ -68,7 +68,7 @@ def trading_day_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close with the sentiment of its own date."""
     closes = stages.panel(spark, data_dir).select(*PANEL_KEY, "close_price")
-    return sentiment.attach_sentiment(closes, stages.signal(spark, data_dir))
+    return sentiment.attach_sentiment(closes, stages.broadcast_signal(spark, data_dir))
 
 
 def sentiment_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def sentiment_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, whether sentiment leads or follows its returns."""
-    return sentiment_studies.sentiment_lead_lag(stages.panel(spark, data_dir), stages.signal(spark, data_dir))
+    return sentiment_studies.sentiment_lead_lag(stages.panel(spark, data_dir), stages.broadcast_signal(spark, data_dir))
 
 
 def sentiment_regime_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,13 @@ def signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.macro_sentiment(scored_news(spark, data_dir))
 
 
+def broadcast_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signal for a join. It has one row per day of the news period at most, which Spark cannot know beforehand."""
+    return F.broadcast(signal(spark, data_dir))
+
+
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.feature_matrix(panel(spark, data_dir), signal(spark, data_dir))
+    return features.feature_matrix(panel(spark, data_dir), broadcast_signal(spark, data_dir))
 
 
 def model_table_without_news(spark: SparkSession, data_dir: str) -> DataFrame:
