@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom import schemas
 from tickerloom.jobs.reporting import preview, report
 from tickerloom.operators.frames import row_counts
+from tickerloom.runtime.scratch import materialize
 from tickerloom.runtime.session import small_table
 from tickerloom.sources.bar_files import COLLECTION_END, COLLECTION_START, ingest_bars
 from tickerloom.sources.landing import read_landed
@@ -41,8 +42,9 @@ def collect_news(spark: SparkSession, landing_dir: str, output_path: str) -> Dat
 
     The files whose header lacks one of the two go to the side table ``<output>_unusable``.
     """
-    landed = read_landed(spark, landing_dir)
+    # Opening many small files costs more than parsing them, so they are opened only once.
+    landed = materialize(read_landed(spark, landing_dir).hint("rebalance"), "landed")
     records = store(news_records(landed), output_path)
-    unusable = store(unusable_news_files(landed).hint("rebalance"), beside(output_path, "unusable"))
+    unusable = store(unusable_news_files(landed), beside(output_path, "unusable"))
     report(spark, output_path, unusable_files=preview(unusable.orderBy("file_id")))
     return records

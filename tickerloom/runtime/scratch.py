@@ -12,7 +12,7 @@ from tickerloom.runtime.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
@@ -48,9 +48,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def _application_folder(spark: SparkSession) -> str:
     """A new folder of this application's own, which Hadoop removes when the application ends."""
-    application = spark.sparkContext.applicationId
+    shared = _shared_folder(spark)
+    application = spark.sparkContext.applicationId, shared
     if application not in _application_folders:
-        folder = f"{_shared_folder(spark)}/tickerloom-{uuid.uuid4().hex}"
+        folder = f"{shared}/tickerloom-{uuid.uuid4().hex}"
         filesystem, made = locate(spark, folder)
         filesystem.mkdirs(made)
         filesystem.deleteOnExit(made)

@@ -50,8 +50,8 @@ class ByHash:
 class MergedTable:
     """A table with one row per ``keys`` that a single writer keeps current.
 
-    The rows lie under ``<path>/rows`` as plain Parquet, partitioned on one of the keys. How finely is taken from the
-    layout's session setting when the table is first written, and then stays with the table.
+    Everyone else reads ``<path>/rows`` as plain Parquet. It is partitioned on one of the keys; how finely is taken from
+    the layout's session setting when the table is first written, and then stays with the table.
     """
 
     spark: SparkSession
@@ -62,7 +62,7 @@ class MergedTable:
 
     def exists(self) -> bool:
         """Whether the first merge has finished."""
-        return filesystem.exists(self.spark, f"{self._rows}/_SUCCESS")
+        return bool(filesystem.read_note(self.spark, self._built))
 
     def read(self, start: date | None = None) -> DataFrame:
         """The current rows, none before the first merge. A table laid out by date can be read from ``start`` on."""
@@ -88,8 +88,8 @@ class MergedTable:
         """
         fresh = fresh.select(*self.schema.names)
         if not self.exists():
-            filesystem.write_note(self.spark, f"{self.path}/layout.json", {"grain": self._grain})
             write_table(self._laid_out(fresh), self._rows, [PART])
+            filesystem.write_note(self.spark, self._built, {"grain": self._grain})
             return
 
         changes = materialize(self._changes(fresh, replaces), "changes")
@@ -115,13 +115,17 @@ class MergedTable:
     def _staged(self) -> str:
         return f"{self.path}/staged"
 
+    @property
+    def _built(self) -> str:
+        return f"{self.path}/built.json"
+
     @property
     def _pending(self) -> str:
         return f"{self.path}/pending.json"
 
     @property
     def _grain(self) -> int:
-        stored = filesystem.read_note(self.spark, f"{self.path}/layout.json").get("grain")
+        stored = filesystem.read_note(self.spark, self._built).get("grain")
         return stored or int(self.spark.conf.get(self.layout.setting, str(self.layout.default)))
 
     @property
