@@ -1,20 +1,23 @@
 """Weights at which every pick contributes the same risk, allowing for the correlations between the picks."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.arrays import collect_cells, dense
 from tickerloom.operators.calendar import join_daily, trading_calendar
 from tickerloom.operators.indicators import log_return
 from tickerloom.operators.portfolio import inverse_volatility
 from tickerloom.runtime.scratch import materialize
+from tickerloom.runtime.sizing import spread
+from tickerloom.schemas import DATE, DOUBLE, STRING, schema
 
 LOOKBACK_DAYS = 60
 # Correlations are pulled towards 0 by this factor, which keeps their matrix positive definite.
 SHRINKAGE = 0.9
 
+_WEIGHTS = schema(trade_date=DATE, ticker=STRING, position_weight=DOUBLE, parity_weight=DOUBLE)
+
 
 def risk_parity_weights(picks: DataFrame, panel: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """Each pick's ``parity_weight`` beside its ``position_weight``. A missing return counts as 0.
@@ -33,27 +36,18 @@ def risk_parity_weights(picks: DataFrame, panel: DataFrame, lookback: int = LOOK
     ages = held.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
     wanted = materialize(ages.withColumn("day_index", F.col("pick_index") - F.col("age")), "pick-days")
     returns = join_daily(log_return(panel), calendar).select("ticker", "day_index", "log_return")
-    series = (
-        returns.join(wanted, ["ticker", "day_index"])
-        .groupBy("trade_date", "ticker", "position_weight", "inv_vol", "days")
-        .agg(collect_cells("age", "log_return").alias("cells"))
-        .withColumn("returns", dense(F.col("cells"), F.col("days")))
-    )
-    dates = series.groupBy("trade_date").agg(
-        F.collect_list(F.struct("ticker", "position_weight", "inv_vol", "returns")).alias("picks")
-    )
-    solve = F.pandas_udf(_solve_dates, "array<double>")
-    weights = solve("picks.inv_vol", "picks.returns").alias("parity_weight")
-    solved = dates.select("trade_date", "picks.ticker", "picks.position_weight", weights)
-    return solved.select("trade_date", F.inline_outer(F.arrays_zip("ticker", "position_weight", "parity_weight")))
+    trailing = spread(returns.join(wanted, ["ticker", "day_index"]), "trade_date")
+    return trailing.groupBy("trade_date").applyInArrow(_solve_date, _WEIGHTS)
 
 
-def _solve_dates(inverse_volatilities: pd.Series, returns: pd.Series) -> pd.Series:
-    weights = []
-    for inv_vol, series in zip(inverse_volatilities, returns):
-        exposure = _equal_risk(_shrunk_correlations(np.nan_to_num(np.stack(series)))) * inv_vol
-        weights.append(exposure / exposure.sum())
-    return pd.Series(weights)
+def _solve_date(rows: pa.Table) -> pa.Table:
+    """One date's weights, from a row per pick and trailing day. Every pick has at least the row of the date itself."""
+    _, first_rows, pick = np.unique(rows["ticker"].to_numpy(), return_index=True, return_inverse=True)
+    picks = rows.take(first_rows)
+    series = np.zeros((len(picks), rows["days"][0].as_py()))
+    series[pick, rows["age"].to_numpy()] = rows["log_return"].fill_null(0.0).to_numpy()
+    exposure = _equal_risk(_shrunk_correlations(series)) * picks["inv_vol"].to_numpy()
+    return picks.append_column("parity_weight", pa.array(exposure / exposure.sum())).select(_WEIGHTS.names)
 
 
 def _shrunk_correlations(series: np.ndarray) -> np.ndarray:

@@ -33,14 +33,13 @@ def on_each_batch(stream: DataFrame, store_path: str, apply: Callable[[DataFrame
 def run(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> None:
     """Start from the checkpoint. Work off what has landed and stop, or with ``every`` keep going at that interval."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    # By default Spark looks up a batch's files with one task each. A stream keeps the settings that it started with.
+    # By default Spark looks up a batch's files with one task each, which takes longer than reading small ones.
     usual = spark.conf.get(_LISTING_TASKS)
     spark.conf.set(_LISTING_TASKS, min(int(usual), spark.sparkContext.defaultParallelism))
     try:
-        query = writer.trigger(**trigger).start()
+        writer.trigger(**trigger).start().awaitTermination()
     finally:
         spark.conf.set(_LISTING_TASKS, usual)
-    query.awaitTermination()
 
 
 def in_arrival_order(archive: DataFrame, arrival: str, deliveries: int = 3) -> list[DataFrame]:
