@@ -1,5 +1,6 @@
 """The stage jobs, run as a user runs them."""
 
+import inspect
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pytest import approx
 
 from tests.support import assert_same_rows, column, day, panel_of, random_walks, stated
 from tickerloom import schemas
-from tickerloom.cli import main
+from tickerloom.cli import build_parser, job_arguments, main
 from tickerloom.jobs.backtest import publish_report
 from tickerloom.jobs.features import build_features
 from tickerloom.jobs.progress import Progress
@@ -198,3 +199,25 @@ def test_the_study_writes_all_its_tables(awkward_dir, finished_run, tmp_path):
         "correlation_matrix", "return_histogram", "return_density", "normal_fit", "volatility_autocorrelation"
     ):
         assert_same_rows(pq.read_table(tmp_path / name), stated(awkward_dir, name))
+
+
+@pytest.mark.parametrize(
+    ("arguments", "result", "statement"),
+    [
+        (["query", "rank_target", "{data}", "--output-path", "{out}"], "", "rank_target"),
+        (["scores", "{data}/model_scores.parquet", "{run}/clean_panel", "{out}"], "", "scored_panel"),
+        (["matrices", "{run}/clean_panel", "{data}/watchlists.parquet", "{out}"], "_columns", "watchlist_columns"),
+        (["store", "{run}/clean_panel", "{out}"], "", "stage_table_store"),
+    ],
+)
+def test_further_commands(spark, awkward_dir, finished_run, tmp_path, arguments, result, statement):
+    output = tmp_path / "output"
+    command(*(argument.format(data=awkward_dir, run=finished_run, out=output) for argument in arguments))
+    assert_same_rows(spark.read.parquet(f"{output}{result}"), stated(awkward_dir, statement))
+
+
+def test_every_command_passes_arguments_that_its_job_takes():
+    (commands,) = (action.choices for action in build_parser()._actions if action.choices)
+    for parser in commands.values():
+        arguments = {action.dest: action.default for action in parser._actions if action.dest != "help"}
+        inspect.signature(parser.get_default("job")).bind("spark", **job_arguments(arguments))

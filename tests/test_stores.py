@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, column, day, raw_bar, stated, table
 from tickerloom import schemas
 from tickerloom.jobs.updates import backfill_sentiment, refresh_features, upsert_downloads
 from tickerloom.plans import features, stages
-from tickerloom.sources.merged import ByDate, MergedTable
+from tickerloom.sources.merged import DAYS_PER_PARTITION_SETTING, MergedTable
 from tickerloom.stores.features import FeatureStore
 from tickerloom.stores.panel import PanelStore, from_feed
 
@@ -53,10 +53,16 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, merged):
 
 
 def test_a_table_keeps_the_partitions_that_it_was_built_with(spark, merged):
-    reopened = replace(merged, layout=ByDate(default=1))
-    fresh = dated_values(spark, updated=500)
-    reopened.merge(fresh, replaces=reopened.matching(fresh, ["trade_date"]))
-    assert column(reopened.read(), "value") == ["a", "b", "updated", "d"]
+    daily = replace(merged, path=f"{merged.path}/daily")
+    spark.conf.set(DAYS_PER_PARTITION_SETTING, "1")
+    try:
+        fresh = dated_values(spark, updated=500)
+        merged.merge(fresh, replaces=merged.matching(fresh, ["trade_date"]))
+        daily.merge(merged.read(), replaces=daily.read())
+    finally:
+        spark.conf.unset(DAYS_PER_PARTITION_SETTING)
+    assert column(merged.read(day(2)), "value") == column(daily.read(day(2)), "value") == ["b", "updated", "d"]
+    assert len(published_files(daily.path)) == 4
 
 
 def test_a_merge_that_dies_while_publishing_is_finished_by_the_next_use(spark, merged, monkeypatch):

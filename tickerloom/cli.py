@@ -1,8 +1,9 @@
 """The command line: one command per job. A path ending in .csv is a CSV table; any other is Parquet."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date, datetime
 
@@ -29,15 +30,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, master = arguments.pop("job"), arguments.pop("master")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickerloom").setLevel(logging.INFO)
-    for parameter, kind in _SETTINGS.items():
-        if values := {field.name: arguments.pop(field.name) for field in fields(kind) if field.name in arguments}:
-            arguments[parameter] = kind(**values)
     try:
-        job(build_session(master), **arguments)
+        job(build_session(master), **job_arguments(arguments))
     except (MissingInputError, MissingColumnError, train.TrainingStopped) as error:
         raise SystemExit(str(error)) from None
 
 
+def job_arguments(options: Mapping[str, object]) -> dict[str, object]:
+    """Parsed options as a job's keyword arguments."""
+    arguments = dict(options)
+    for parameter, kind in _SETTINGS.items():
+        if values := {field.name: arguments.pop(field.name) for field in fields(kind) if field.name in arguments}:
+            arguments[parameter] = kind(**values)
+    return arguments
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
@@ -45,7 +52,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, job: Callable, *paths: str, settings: Sequence[type] = (), **options: object):
         """Register ``job`` with its positional ``paths``, and an option per keyword with that default."""
-        sub = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        description = _plain_doc(job)
+        sub = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(job=job)
         for path in paths:
             sub.add_argument(path)
@@ -104,12 +117,17 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: catch up and stop")
 
     sub = command("query", _query)
-    sub.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    sub.epilog = "queries:\n" + "\n".join(f"  {name:28}{_plain_doc(query)}" for name, query in QUERIES.items())
+    sub.add_argument("name", choices=QUERIES, metavar="name")
     sub.add_argument("data_dir")
     sub.add_argument("--output-path", help="default: show the first rows")
     return parser
 
 
+def _plain_doc(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
 def _run(
     spark: SparkSession, data_dir: str, output_dir: str, resume: bool, stop_after_folds: int | None, **settings
 ) -> None:

@@ -21,7 +21,7 @@ STUDY_TABLES = {
 
 
 def study_returns(spark: SparkSession, panel_path: str, output_dir: str) -> DataFrame:
-    """Write each of :data:`STUDY_TABLES` under ``output_dir`` and return the first, the table of moments."""
+    """Write the moments, correlations, histograms, densities and autocorrelation of returns; return the moments."""
     returns = _stored_returns(spark, panel_path)
     return side_by_side(spark, lambda name: store(STUDY_TABLES[name](returns), f"{output_dir}/{name}"), STUDY_TABLES)[0]
 

@@ -5,7 +5,7 @@ every figure is a partial aggregate that tasks compute on their own rows.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,30 +86,44 @@ def return_density(returns: DataFrame, points: int = 200) -> DataFrame:
     of which keeps the Taylor coefficients of its kernels. Only the cells, not the returns, are spread over the grid.
     """
     value, low, high = F.col("log_return"), F.col("low"), F.col("high")
-    step, bandwidth, centre = F.col("step"), F.col("bandwidth"), F.col("centre")
     groups = _in_groups(returns, n=F.count(value), low=F.min(value), high=F.max(value), std=F.stddev_samp(value))
     scales = {"step": grid_step(low, high, points), "bandwidth": F.col("std") * F.pow("n", -0.2)}
-    # From here on, positions are in bandwidths above the group's lowest return.
-    position = (value - low) / bandwidth
-    placed = groups.where(low < high).withColumns(scales).withColumn("centre", F.rint(position * 2) / 2)
-    offsets = placed.withColumn("offset", position - centre).withColumn("weight", F.expr("exp(-offset * offset / 2)"))
-    degrees = range(_KERNEL_DEGREE + 1)
-    cells = offsets.groupBy(*_GROUP, "centre").agg(
-        *(F.first(name).alias(name) for name in ("n", "low", *scales)),
-        *(F.expr(f"sum(weight{' * offset' * degree}) AS moment_{degree}") for degree in degrees),
+    cells = _kernel_cells(groups.where(low < high).withColumns(scales))
+    density = F.sum(_cell_kernels() / (F.col("bandwidth") * F.col("n")))
+    grid = _totals_per_position(_reached_points(cells, points), ["low", "step"], "point_no", density, points)
+    grid_return = low + F.col("point_no") * F.col("step")
+    return grid.select(*_GROUP, "point_no", grid_return.alias("grid_return"), F.col("total").alias("density"))
+
+
+def _kernel_cells(scaled: DataFrame) -> DataFrame:
+    """A row per occupied cell: its ``centre``, in bandwidths above the lowest return, and its weighted moments."""
+    position = (F.col("log_return") - F.col("low")) / F.col("bandwidth")
+    placed = (
+        scaled.withColumn("centre", F.rint(position * 2) / 2)
+        .withColumn("offset", position - F.col("centre"))
+        .withColumn("weight", F.expr("exp(-offset * offset / 2)"))
     )
+    moments = (F.expr(f"sum(weight{' * offset' * degree}) AS moment_{degree}") for degree in range(_KERNEL_DEGREE + 1))
+    constants = (F.first(name).alias(name) for name in ("n", "low", "step", "bandwidth"))
+    return placed.groupBy(*_GROUP, "centre").agg(*constants, *moments)
 
-    first, last = ((centre + reach) * bandwidth / step for reach in (-_KERNEL_REACH, _KERNEL_REACH))
-    reached = F.sequence(F.greatest(F.floor(first), F.lit(0)), F.least(F.ceil(last), F.lit(points - 1)))
-    point = F.col("point_no") * step
-    pairs = cells.repartition(*_GROUP).withColumn("point_no", F.explode(reached))
-    pairs = pairs.withColumn("distance", point / bandwidth - centre)
+
+def _reached_points(cells: DataFrame, points: int) -> DataFrame:
+    """Each cell once per grid point that its kernels reach, with the ``distance`` between the two in bandwidths."""
+    centre, spacing = F.col("centre"), F.col("step") / F.col("bandwidth")
+    first = F.greatest(F.floor((centre - _KERNEL_REACH) / spacing), F.lit(0))
+    last = F.least(F.ceil((centre + _KERNEL_REACH) / spacing), F.lit(points - 1))
+    # Cells are few. Bringing a group's together now spares shuffling them after they have multiplied.
+    reached = cells.repartition(*_GROUP).withColumn("point_no", F.explode(F.sequence(first, last)))
+    return reached.withColumn("distance", F.col("point_no") * spacing - centre)
+
+
+def _cell_kernels() -> Column:
+    """The sum of a cell's kernels at ``distance``, from its moments by Horner's rule."""
     distance, series = F.col("distance"), F.lit(0.0)
-    for degree in reversed(degrees):
+    for degree in range(_KERNEL_DEGREE, -1, -1):
         series = F.col(f"moment_{degree}") + series * distance / (degree + 1)
-    weight = F.sum(series * normal_density(distance, F.lit(0.0), F.lit(1.0)) / (bandwidth * F.col("n")))
-    sums = _totals_per_position(pairs, ["low", "step"], "point_no", weight, points)
-    return sums.select(*_GROUP, "point_no", (low + point).alias("grid_return"), F.col("total").alias("density"))
+    return series * normal_density(distance, F.lit(0.0), F.lit(1.0))
 
 
 def normal_fit(returns: DataFrame, points: int = 100, bounds: tuple[float, float] | None = None) -> DataFrame:
@@ -172,12 +186,14 @@ def volatility_autocorrelation(returns: DataFrame, lags: int = 40) -> DataFrame:
 def _in_groups(returns: DataFrame, **statistics: Column) -> DataFrame:
     """Each return twice, in its ticker's group and in the pooled one, with that group's ``statistics``."""
     ticker = Window.partitionBy("ticker")
-    own = [
-        F.lit(False).alias("pooled"), "ticker", *(value.over(ticker).alias(name) for name, value in statistics.items())
-    ]
-    overall = [F.lit(True).alias("pooled"), F.lit(POOLED_TICKER).alias("ticker")]
-    overall += [value.alias(name) for name, value in statistics.items()]
-    groups = F.array(F.struct(*own), returns.agg(F.struct(*overall)).scalar())
+
+    def group(pooled: bool, label: Column, values: Iterable[Column]) -> Column:
+        named = (value.alias(name) for name, value in zip(statistics, values))
+        return F.struct(F.lit(pooled).alias("pooled"), label.alias("ticker"), *named)
+
+    own = group(False, F.col("ticker"), (value.over(ticker) for value in statistics.values()))
+    overall = returns.agg(group(True, F.lit(POOLED_TICKER), statistics.values())).scalar()
+    groups = F.array(own, overall)
     return returns.select("log_return", groups.alias("groups")).select("log_return", F.inline_outer("groups"))
 
 

@@ -15,20 +15,28 @@ from tickerloom.functions.parsing import date_literal
 from tickerloom.runtime import filesystem
 from tickerloom.runtime.scratch import materialize
 from tickerloom.runtime.session import small_table
+from tickerloom.runtime.sizing import input_bytes
 from tickerloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 PART = "part"
+DAYS_PER_PARTITION_SETTING = "spark.tickerloom.daysPerPartition"
+
+_HALF_YEAR_DAYS = 183
+_GIGABYTE = 1 << 30
 
 
 @dataclass(frozen=True)
 class ByDate:
-    """Partitions of consecutive dates. A merge rewrites whole partitions, so a very large table wants single days."""
+    """Partitions of consecutive dates."""
 
     column: str = "trade_date"
-    setting: str = "spark.tickerloom.daysPerPartition"
-    default: int = 183
+
+    def grain(self, first_rows: DataFrame) -> int:
+        """Days per partition. A merge rewrites whole partitions, so unless set they shrink as the input grows."""
+        fitting = _HALF_YEAR_DAYS // (1 + input_bytes(first_rows) // _GIGABYTE)
+        return int(first_rows.sparkSession.conf.get(DAYS_PER_PARTITION_SETTING, str(max(1, fitting))))
 
     def number(self, value: Column, days: int) -> Column:
         return F.floor(F.unix_date(value) / days).cast("int")
@@ -36,11 +44,13 @@ class ByDate:
 
 @dataclass(frozen=True)
 class ByHash:
-    """A fixed number of partitions by the hash of a column."""
+    """Partitions by the hash of a column."""
 
     column: str
-    setting: str = "spark.tickerloom.hashPartitions"
-    default: int = 4
+
+    def grain(self, first_rows: DataFrame) -> int:
+        """The number of partitions: one per gigabyte of input, from 4 to 1,024."""
+        return min(max(input_bytes(first_rows) // _GIGABYTE, 4), 1024)
 
     def number(self, value: Column, partitions: int) -> Column:
         return F.pmod(F.hash(value), F.lit(partitions))
@@ -50,8 +60,8 @@ class ByHash:
 class MergedTable:
     """A table with one row per ``keys`` that a single writer keeps current.
 
-    Everyone else reads ``<path>/rows`` as plain Parquet. It is partitioned on one of the keys; how finely is taken from
-    the layout's session setting when the table is first written, and then stays with the table.
+    Everyone else reads ``<path>/rows`` as plain Parquet. It is partitioned on one of the keys; how finely is settled
+    when the table is first written, and then stays with it.
     """
 
     spark: SparkSession
@@ -88,8 +98,9 @@ class MergedTable:
         """
         fresh = fresh.select(*self.schema.names)
         if not self.exists():
-            write_table(self._laid_out(fresh), self._rows, [PART])
-            filesystem.write_note(self.spark, self._built, {"grain": self._grain})
+            grain = self.layout.grain(fresh)
+            write_table(self._laid_out(fresh, grain), self._rows, [PART])
+            filesystem.write_note(self.spark, self._built, {"grain": grain})
             return
 
         changes = materialize(self._changes(fresh, replaces), "changes")
@@ -103,7 +114,7 @@ class MergedTable:
         refilled = {row[PART] for row in counts if row.action != "deleted"}
         kept = self._stored().where(F.col(PART).isin(touched)).drop(PART).join(changes, list(self.keys), "left_anti")
         written = changes.where(F.col("action") != "deleted").drop("action")
-        write_table(self._laid_out(kept.unionByName(written)), self._staged)
+        write_table(self._laid_out(kept.unionByName(written), self._grain), self._staged)
         filesystem.write_note(self.spark, self._pending, {"shrinking": sorted(set(touched) - refilled)})
         self._publish()
 
@@ -125,8 +136,7 @@ class MergedTable:
 
     @property
     def _grain(self) -> int:
-        stored = filesystem.read_note(self.spark, self._built).get("grain")
-        return stored or int(self.spark.conf.get(self.layout.setting, str(self.layout.default)))
+        return filesystem.read_note(self.spark, self._built).get("grain", 1)
 
     @property
     def _partition(self) -> Column:
@@ -142,9 +152,10 @@ class MergedTable:
             self._publish()
         return self._scan(self._rows)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, grain: int) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-        return rows.withColumn(PART, self._partition).hint("rebalance", PART).sortWithinPartitions(PART, *self.keys)
+        part = self.layout.number(F.col(self.layout.column), grain)
+        return rows.withColumn(PART, part).hint("rebalance", PART).sortWithinPartitions(PART, *self.keys)
 
     def _changes(self, fresh: DataFrame, stale: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.schema.names if name not in self.keys))
