@@ -1,6 +1,8 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -85,6 +87,21 @@ def test_a_forest_fits_its_training_rows_better_than_their_mean(features, folds)
     assert ((train.prediction - train.target) ** 2).mean() < 0.9 * train.target.var()
 
 
+def test_a_stored_forest_of_several_groves_predicts_the_mean_of_all_its_trees(features, tmp_path, monkeypatch):
+    assert Forest().groves == [100, 100, 100] and Forest(trees=101).groves == [51, 50]
+    monkeypatch.setattr(forest, "_TREES_PER_GROVE", 3)
+    forest.fit_forest(features, NAMES, 4000, Forest(trees=7, max_depth=3)).save(str(tmp_path / "model"))
+    model = PipelineModel.load(str(tmp_path / "model"))
+    trees = [tree for grove in model.stages[1:-1] for tree in grove.trees]
+
+    rows = forest.predict(model, features.where(F.col("trade_date") == day(0))).toPandas()
+    votes = np.array([[tree.predict(Vectors.dense(row)) for row in rows[NAMES].to_numpy()] for tree in trees])
+    assert len(np.unique(votes, axis=0)) == len(trees) == 7
+    assert rows.prediction.to_numpy() == approx(votes.mean(axis=0))
+    shares = sum(tree.featureImportances.toArray() for tree in trees)
+    assert list(forest.importances(model).values()) == approx(shares / shares.sum())
+
+
 def test_importances_sum_to_one_and_point_at_the_signal(features, folds):
     importances = forest.fold_importances(features, folds, NAMES, SMALL_FOREST)
     assert column(importances.groupBy("fold").agg(F.sum("importance").alias("total")), "total") == approx([1, 1])
