@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
+from tests.support import session_settings
 from tickerloom.operators.groups import MAX_GROUP_ROWS_SETTING
 from tickerloom.runtime.session import build_session
 
@@ -40,6 +41,5 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def oversized_groups(spark: SparkSession) -> Iterator[None]:
     """Any group of more than two rows counts as too large for one task."""
-    spark.conf.set(MAX_GROUP_ROWS_SETTING, "2")
-    yield
-    spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+    with session_settings(spark, {MAX_GROUP_ROWS_SETTING: "2"}):
+        yield

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, stated, table
+from tickerloom.operators.cross_section import cross_sections
 from tickerloom.operators.groups import Groups, top_rows
 from tickerloom.plans.catalog import QUERIES
 from tickerloom.runtime.session import side_by_side
@@ -56,6 +57,11 @@ def test_groups_are_measured_against_the_limit(rows, oversized_groups):
     assert not Groups.measure(rows, "ticker").oversized
 
 
+def test_dates_are_sized_by_distinct_tickers_however_often_those_repeat(rows, oversized_groups):
+    assert cross_sections(rows).oversized
+    assert not cross_sections(rows.withColumn("ticker", F.lit("HOT"))).oversized
+
+
 def test_modest_groups_keep_plain_windows(rows):
     assert not Groups.measure(rows, "trade_date").oversized
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import assert_same_rows, session_settings, stated
 from tickerloom.operators.cross_section import rank_target
 from tickerloom.operators.features import feature_matrix
 from tickerloom.operators.indicators import forward_return, log_return
@@ -12,6 +13,7 @@ from tickerloom.plans import stages
 from tickerloom.plans.catalog import QUERIES
 from tickerloom.runtime import filesystem
 from tickerloom.runtime.scratch import materialize, scratch_scope
+from tickerloom.runtime.sizing import MAX_BROADCAST_BYTES_SETTING
 
 BUILT_INS_ONLY = (
     "attach_sentiment",
@@ -50,7 +52,7 @@ def test_no_python_and_no_cross_join(spark, delivered_dir, name):
 def test_raw_bars_become_features_in_three_shuffles(spark, delivered_dir):
     features = feature_matrix(stages.panel(spark, delivered_dir))
     assert shuffle_keys(features) == ["ticker, trade_date", "ticker", "trade_date"]
-    assert "SinglePartition" not in plan_of(features) and plan_of(features).count("- Window ") <= 10
+    assert "SinglePartition" not in plan_of(features) and plan_of(features).count("- Window ") <= 8
 
 
 def test_repeated_bars_collapse_before_the_first_shuffle(spark, delivered_dir):
@@ -77,6 +79,15 @@ def test_an_oversized_date_is_never_a_shuffle_key(spark, awkward_dir, oversized_
     assert shuffle_keys(ranked) and "trade_date" not in shuffle_keys(ranked)
 
 
+def test_word_tables_are_broadcast_only_while_they_are_small(spark, awkward_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(stages.scored_news(spark, awkward_dir)).count("BroadcastHashJoin") == 4
+        with session_settings(spark, {MAX_BROADCAST_BYTES_SETTING: "0"}):
+            scores = stages.scored_news(spark, awkward_dir)
+            assert "Broadcast" not in plan_of(scores)
+            assert_same_rows(scores, stated(awkward_dir, "headline_scores"))
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
     (kept,) = materialize(spark.range(1, numPartitions=1), "kept").inputFiles()
     with scratch_scope(spark):

@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, day, table
+from tests.support import assert_same_rows, column, day, session_settings, table
 from tickerloom import schemas
 from tickerloom.functions.parsing import finite_number, wall_clock_date, whole_number
+from tickerloom.sources import tables
 from tickerloom.sources.bar_files import ingest_bars
 from tickerloom.sources.landing import land_files, read_landed
 from tickerloom.sources.news_files import news_records, read_headlines, unusable_news_files
@@ -67,6 +68,18 @@ def test_csv_columns_are_bound_by_header_in_any_order_and_case(spark, tmp_path):
     assert read_table(spark, str(path), schemas.PANEL).collect() == [("A", date(2024, 1, 2), None, None, 3.0, 4.0, 12)]
 
 
+@pytest.mark.parametrize(("title", "is_split"), [('Up, "a lot"', True), ("Up,\nagain", False), ("Up\ragain", False)])
+def test_a_large_csv_file_is_split_unless_a_field_runs_over_lines(spark, tmp_path, monkeypatch, title, is_split):
+    rows = [(at, title if at == 777 else f"Story, number {at}") for at in range(1000)]
+    with open(tmp_path / "news.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("headline_id", "title"), *rows])
+    monkeypatch.setattr(tables, "_CSV_BYTES_PER_TASK", 4096)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        stories = read_table(spark, file.name, schemas.schema(headline_id=schemas.LONG, title=schemas.STRING))
+        assert (stories.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert sorted(stories.collect()) == rows
+
+
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         read_table(spark, str(tmp_path / "nowhere"), schemas.PANEL)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests import awkward
-from tests.support import assert_same_rows, column, day, raw_bar, stated, table
+from tests.support import assert_same_rows, column, day, raw_bar, session_settings, stated, table
 from tickerloom import schemas
 from tickerloom.jobs.updates import backfill_sentiment, refresh_features, upsert_downloads
 from tickerloom.plans import features, stages
@@ -54,13 +54,10 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, merged):
 
 def test_a_table_keeps_the_partitions_that_it_was_built_with(spark, merged):
     daily = replace(merged, path=f"{merged.path}/daily")
-    spark.conf.set(DAYS_PER_PARTITION_SETTING, "1")
-    try:
+    with session_settings(spark, {DAYS_PER_PARTITION_SETTING: "1"}):
         fresh = dated_values(spark, updated=500)
         merged.merge(fresh, replaces=merged.matching(fresh, ["trade_date"]))
         daily.merge(merged.read(), replaces=daily.read())
-    finally:
-        spark.conf.unset(DAYS_PER_PARTITION_SETTING)
     assert column(merged.read(day(2)), "value") == column(daily.read(day(2)), "value") == ["b", "updated", "d"]
     assert len(published_files(daily.path)) == 4
 

@@ -12,8 +12,12 @@ from tickerloom.operators.groups import Groups
 _STATISTICS = {"_mean": F.avg, "_std": F.stddev_samp, "_low": F.min, "_high": F.max}
 
 
-def cross_sections(panel: DataFrame) -> Groups:
-    return Groups.measure(panel, "trade_date")
+def cross_sections(universe: DataFrame) -> Groups:
+    """The dates of any panel whose tickers all occur in ``universe``.
+
+    The deliveries that a panel is made from serve as well as the panel, which then is not computed just to be measured.
+    """
+    return Groups.with_one_row_per("ticker", universe, "trade_date")
 
 
 def rank_target(panel: DataFrame, dates: Groups | None = None) -> DataFrame:

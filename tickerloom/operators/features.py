@@ -30,12 +30,12 @@ OWN_COLUMNS = ("log_return", "target_fwd_return", *(name for name in TECHNICAL_F
 _MAY_BE_NULL = tuple(name for name in (*PRICES, *OWN_COLUMNS, "cross_sectional_z") if name != "macd_histogram")
 
 
-def feature_matrix(panel: DataFrame, sentiment: DataFrame | None = None) -> DataFrame:
+def feature_matrix(panel: DataFrame, sentiment: DataFrame | None = None, dates: Groups | None = None) -> DataFrame:
     """The complete rows of the 26-column model table. Without ``sentiment`` every day is neutral.
 
     The panel is shuffled twice: by ticker for the indicators, then by date for ranks and z-scores.
     """
-    return complete_features(ticker_features(panel), sentiment, cross_sections(panel))
+    return complete_features(ticker_features(panel), sentiment, dates or cross_sections(panel))
 
 
 def ticker_features(panel: DataFrame) -> DataFrame:
@@ -79,9 +79,9 @@ def latest_features(panel: DataFrame, sentiment: DataFrame | None = None) -> Dat
     )
 
 
-def feature_row_losses(panel: DataFrame) -> DataFrame:
+def feature_row_losses(panel: DataFrame, dates: Groups | None = None) -> DataFrame:
     """Per ticker, how many clean rows never reach the model and why."""
-    rows = cross_sectional_z(ticker_features(panel), cross_sections(panel))
+    rows = cross_sectional_z(ticker_features(panel), dates or cross_sections(panel))
     kept_date = F.when(~F.greatest(*(F.isnull(name) for name in _MAY_BE_NULL)), F.col("trade_date"))
     tickers = rows.groupBy("ticker").agg(
         F.count("*").alias("clean_rows"),

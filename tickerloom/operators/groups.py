@@ -18,6 +18,8 @@ MAX_GROUP_ROWS_SETTING = "spark.tickerloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 # At the default limit this comes to 128 MB, what Spark gives one scan task. A smaller input needs no counting.
 _BYTES_PER_ROW = 128
+# Both plans give the same values, so an estimate is good enough to choose between them.
+_SKETCH_ERROR = 0.05
 
 
 @dataclass(frozen=True)
@@ -29,10 +31,15 @@ class Groups:
 
     @classmethod
     def measure(cls, df: DataFrame, *keys: str) -> "Groups":
-        limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        if input_bytes(df) <= limit * _BYTES_PER_ROW:
-            return cls(keys, oversized=False)
-        return cls(keys, oversized=not df.groupBy(*keys).count().where(F.col("count") > limit).isEmpty())
+        """Check the groups of ``df`` by counting their rows."""
+        limit = _max_group_rows(df)
+        return cls(keys, _is_large(df) and not df.groupBy(*keys).count().where(F.col("count") > limit).isEmpty())
+
+    @classmethod
+    def with_one_row_per(cls, member: str, source: DataFrame, *keys: str) -> "Groups":
+        """Check groups that hold each ``member`` of ``source`` once at most, by sketching only that column."""
+        members = source.agg(F.approx_count_distinct(member, _SKETCH_ERROR))
+        return cls(keys, _is_large(source) and members.first()[0] > _max_group_rows(source))
 
     def within(self, *keys: str) -> "Groups":
         """These groups taken once per value of further ``keys``, which makes none of them larger."""
@@ -99,5 +106,13 @@ def top_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], co
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(name) <= count)
 
 
+def _max_group_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def _is_large(df: DataFrame) -> bool:
+    return input_bytes(df) > _max_group_rows(df) * _BYTES_PER_ROW
+
+
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -23,7 +23,10 @@ _MAX_DECAY_PER_BLOCK = 300
 
 
 def _with_position(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Lend a step the columns ``_row``, counted from 1, and ``_previous_close``. Nested steps share one copy."""
+    """Lend a step the columns ``_row``, counted from 1, ``_previous_close``, and the ``_gain`` and ``_move`` since.
+
+    Nested steps share one copy.
+    """
 
     @wraps(step)
     def positioned(panel: DataFrame, *args: object, **kwargs: object) -> DataFrame:
@@ -31,7 +34,9 @@ def _with_position(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             return step(panel, *args, **kwargs)
         rows = history()
         position = {"_row": F.row_number().over(rows), "_previous_close": F.lag("close_price").over(rows)}
-        return step(panel.withColumns(position), *args, **kwargs).drop(*position)
+        change = F.coalesce(_close_change(), F.lit(0.0))
+        moves = {"_gain": F.greatest(change, F.lit(0.0)), "_move": F.abs(change)}
+        return step(panel.withColumns(position).withColumns(moves), *args, **kwargs).drop(*position, *moves)
 
     return positioned
 
@@ -51,11 +56,11 @@ def trailing_indicators(panel: DataFrame) -> DataFrame:
     return (
         panel.transform(bollinger_bands)
         .transform(log_return)
+        .transform(on_balance_volume)
         .transform(forward_return)
         .transform(return_lags)
         .transform(rolling_volatility)
         .transform(rsi)
-        .transform(on_balance_volume)
         .transform(obv_signal)
     )
 
@@ -119,8 +124,8 @@ def rsi(panel: DataFrame, rows: int = 14) -> DataFrame:
 
     The first row counts as no change, so the index starts on row ``rows``. It is null where nothing moved.
     """
-    change, frame = F.coalesce(_close_change(), F.lit(0.0)), trailing(history(), rows)
-    gains, movement = F.sum(F.greatest(change, F.lit(0.0))).over(frame), F.sum(F.abs(change)).over(frame)
+    frame = trailing(history(), rows)
+    gains, movement = F.sum("_gain").over(frame), F.sum("_move").over(frame)
     return panel.withColumn(f"rsi_{rows}", _from_row(rows, F.try_divide(gains, movement) * 100))
 
 

@@ -64,9 +64,9 @@ def equity_curve(daily: DataFrame) -> DataFrame:
     return daily.withColumns({f"{side}_equity": equity(f"{side}_return") for side in SIDES})
 
 
-def portfolio_positions(predictions: DataFrame, top_n: int = TOP_N) -> DataFrame:
+def portfolio_positions(predictions: DataFrame, top_n: int = TOP_N, dates: Groups | None = None) -> DataFrame:
     """Every row, picked or not, with its rank and weight."""
-    dates = cross_sections(predictions)
+    dates = dates or cross_sections(predictions)
     return inverse_vol_weights(rank_predictions(predictions, top_n, dates), dates)
 
 
@@ -109,10 +109,10 @@ def portfolio_turnover(predictions: DataFrame, top_n: int = TOP_N, cost: float =
     return fill_missing(daily, dict.fromkeys(traded.columns[1:], 0)).withColumn("net_equity", equity("net_return"))
 
 
-def prediction_quintiles(predictions: DataFrame, groups: int = 5) -> DataFrame:
+def prediction_quintiles(predictions: DataFrame, groups: int = 5, dates: Groups | None = None) -> DataFrame:
     """Sort each date's predicted tickers into ``groups`` equal groups, best first, and follow what each earns."""
     predicted = drop_incomplete(predictions, ["prediction"])
-    dates = cross_sections(predicted)
+    dates = dates or cross_sections(predicted)
     ranked = dates.with_aggregates(dates.with_row_number(predicted, _best_first(), "rank"), {"ranked": F.count("*")})
     quintile = F.expr(f"({groups} * (rank - 1)) div ranked + 1").cast("int").alias("quintile")
     daily = (

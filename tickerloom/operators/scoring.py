@@ -1,7 +1,7 @@
 """Rule-based headline sentiment as a corpus job: explode into words, join the word tables, sum per headline.
 
 The rules and their constants are those of Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment
-Analysis of Social Media Text", ICWSM 2014. Spark broadcasts the word tables while their stored size allows it.
+Analysis of Social Media Text", ICWSM 2014. The word tables are broadcast while their stored size allows it.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import has_lower_case, lower_cased, words
-from tickerloom.runtime.sizing import spread
+from tickerloom.runtime.sizing import broadcast_if_small, spread
 from tickerloom.sources.inputs import WordTables
 
 # The published constants: what capitals, modifiers, negation, contrast and punctuation do to a word's valence.
@@ -49,13 +49,12 @@ def score_headlines(headlines: DataFrame, tables: WordTables, keep: Sequence[str
         {"written": F.get("written", at), **{f"before_{step}": F.get("tokens", at - step) for step in MODIFIER_REACH}}
     )
 
-    rated = in_context.join(tables.rated_words(), "token", "left").where(is_rated_or_first())
+    rated = in_context.join(broadcast_if_small(tables.rated_words()), "token", "left").where(is_rated_or_first())
     valence = F.col("valence")
     strength = F.when(F.col("mixed_case") & ~has_lower_case(F.col("written")), CAPITALS_EMPHASIS).otherwise(0.0)
     factor = contrast_weight(at, F.col("but_at"))
     for step, reach in MODIFIER_REACH.items():
-        modifier = tables.modifiers.select("token", "kind").toDF(f"before_{step}", f"kind_{step}")
-        rated = rated.join(modifier, f"before_{step}", "left")
+        rated = rated.join(tables.modifier_lookup(f"before_{step}", f"kind_{step}"), f"before_{step}", "left")
         kind = F.col(f"kind_{step}")
         strength += modifier_direction(kind) * (MODIFIER_STEP * reach)
         factor *= F.when(kind == "negator", NEGATION_FACTOR).otherwise(1.0)

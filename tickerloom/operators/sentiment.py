@@ -8,6 +8,7 @@ from tickerloom.operators.calendar import join_daily
 from tickerloom.operators.frames import drop_incomplete, fill_missing
 from tickerloom.operators.groups import top_rows
 from tickerloom.operators.scoring import SCORE_DECIMALS, score_headlines
+from tickerloom.runtime.sizing import broadcast_if_small
 from tickerloom.schemas import SENTIMENT_COLUMNS
 from tickerloom.sources.inputs import WordTables
 
@@ -57,15 +58,15 @@ def smooth_sentiment(daily: DataFrame, days: int = 3) -> DataFrame:
 def attach_sentiment(panel: DataFrame, signal: DataFrame | None) -> DataFrame:
     """Give every row the signal of exactly its date, in the place of any it had, and say whether it ``has_news``.
 
-    A date without a signal, or every date if ``signal`` is None, is neutral. Nothing is carried forward. A stored
-    signal could be of any size, so whether to broadcast it is left to Spark.
+    A date without a signal, or every date if ``signal`` is None, is neutral. Nothing is carried forward.
     """
     bare = panel.drop(*SENTIMENT_COLUMNS, "has_news")
     if signal is None:
         neutral = {"macro_sentiment": F.lit(0.0), "macro_news_volume": F.lit(0).cast("long")}
         return bare.withColumns({**neutral, "macro_sentiment_3d": F.lit(0.0), "has_news": F.lit(False)})
     daily = signal.select(F.col("news_date").alias("trade_date"), *SENTIMENT_COLUMNS, F.lit(True).alias("has_news"))
-    attached = bare.join(daily, "trade_date", "left").select(*bare.columns, *SENTIMENT_COLUMNS, "has_news")
+    joined = bare.join(broadcast_if_small(daily), "trade_date", "left")
+    attached = joined.select(*bare.columns, *SENTIMENT_COLUMNS, "has_news")
     return fill_missing(attached, {**dict.fromkeys(SENTIMENT_COLUMNS, 0), "has_news": False})
 
 

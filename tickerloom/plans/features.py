@@ -58,7 +58,7 @@ def spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, how many clean rows never reach the model and why."""
-    return features.feature_row_losses(stages.panel(spark, data_dir))
+    return features.feature_row_losses(stages.panel(spark, data_dir), stages.dates(spark, data_dir))
 
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def fold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's own daily rank correlation with the label."""
-    return evaluation.feature_ic(stages.model_table(spark, data_dir), MODEL_FEATURES)
+    return evaluation.feature_ic(stages.model_table(spark, data_dir), MODEL_FEATURES, stages.dates(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

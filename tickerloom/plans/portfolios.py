@@ -18,7 +18,8 @@ def scored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rank correlation of the scores with the next day's return, which ranks exactly as the label does."""
-    return evaluation.daily_ic(stages.predictions(spark, data_dir), outcome="target_fwd_return")
+    predictions = stages.predictions(spark, data_dir)
+    return evaluation.daily_ic(predictions, outcome="target_fwd_return", dates=stages.dates(spark, data_dir))
 
 
 def ic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +29,18 @@ def ic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ic_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast the scores lose their value over ten trading days."""
-    return evaluation.ic_decay(stages.current_scores(spark, data_dir), stages.panel(spark, data_dir))
+    current, panel = stages.current_scores(spark, data_dir), stages.panel(spark, data_dir)
+    return evaluation.ic_decay(current, panel, dates=stages.dates(spark, data_dir))
 
 
 def prediction_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each fifth of the tickers, by score, goes on to earn."""
-    return portfolio.prediction_quintiles(stages.predictions(spark, data_dir))
+    return portfolio.prediction_quintiles(stages.predictions(spark, data_dir), dates=stages.dates(spark, data_dir))
 
 
 def portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score's daily rank, and the weights of the top five."""
-    positions = portfolio.portfolio_positions(stages.predictions(spark, data_dir))
+    positions = portfolio.portfolio_positions(stages.predictions(spark, data_dir), dates=stages.dates(spark, data_dir))
     return positions.select(*PANEL_KEY, "daily_rank", "is_top_pick", "inv_vol", "position_weight")
 
 

@@ -42,9 +42,10 @@ def macd(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's label: the next day's return as a centred percentile among all tickers."""
     returns = indicators.forward_return(indicators.log_return(stages.panel(spark, data_dir)))
-    return cross_section.rank_target(returns.drop(*BAR_VALUES, "log_return"))
+    return cross_section.rank_target(returns.drop(*BAR_VALUES, "log_return"), stages.dates(spark, data_dir))
 
 
 def cross_sectional_z(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily return standardised against all tickers of the date."""
-    return cross_section.cross_sectional_z(indicators.log_return(stages.panel(spark, data_dir)).drop(*BAR_VALUES))
+    returns = indicators.log_return(stages.panel(spark, data_dir)).drop(*BAR_VALUES)
+    return cross_section.cross_sectional_z(returns, stages.dates(spark, data_dir))

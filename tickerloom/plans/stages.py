@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators import cleaning, distribution, features, headlines, portfolio, scores, scoring, sentiment
+from tickerloom.operators.cross_section import cross_sections
 from tickerloom.operators.folds import Fold, list_folds
+from tickerloom.operators.groups import Groups
 from tickerloom.runtime.scratch import materialize, scratch_path
 from tickerloom.runtime.session import side_by_side
 from tickerloom.schemas import MODEL_FEATURES
@@ -17,6 +19,11 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_panel(load(spark, data_dir, "raw_bars"))
 
 
+def dates(spark: SparkSession, data_dir: str) -> Groups:
+    """The cross-sections of every stage that is made from the bars, sized without computing any of them."""
+    return cross_sections(load(spark, data_dir, "raw_bars"))
+
+
 def returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.study_returns(panel(spark, data_dir))
 
@@ -39,12 +46,12 @@ def broadcast_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.feature_matrix(panel(spark, data_dir), broadcast_signal(spark, data_dir))
+    return features.feature_matrix(panel(spark, data_dir), broadcast_signal(spark, data_dir), dates(spark, data_dir))
 
 
 def model_table_without_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows as :func:`model_table`, since news never decides which are kept, at neutral sentiment."""
-    return features.feature_matrix(panel(spark, data_dir))
+    return features.feature_matrix(panel(spark, data_dir), dates=dates(spark, data_dir))
 
 
 def training_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Fold], tuple[str, ...]]:

@@ -1,6 +1,10 @@
 """Size checks that choose between two plans with the same result."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES_SETTING = "spark.tickerloom.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 16 << 20
 
 _BYTES_WORTH_A_CORE = 32 << 20
 
@@ -11,6 +15,15 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Have a join broadcast ``lookup`` if the tables that it is cut from are small, so that no join key can be hot.
+
+    A larger one is joined by a shuffle, in which Spark's adaptive execution splits the hot keys.
+    """
+    limit = int(lookup.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash a small input over all cores ahead of heavy per-row work. A large one has splits enough as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism

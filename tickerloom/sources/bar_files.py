@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.parsing import finite_number, wall_clock_date, whole_number
+from tickerloom.runtime.sizing import broadcast_if_small
 from tickerloom.schemas import PRICES
 
 # The period that is collected; the end is exclusive.
@@ -26,7 +27,7 @@ def ingest_bars(
     """
     files = landed.withColumnRenamed("label", "ticker")
     if universe is not None:
-        files = files.join(universe.select("ticker").distinct(), "ticker", "left_semi")
+        files = files.join(broadcast_if_small(universe.select("ticker").distinct()), "ticker", "left_semi")
 
     header = F.split(F.regexp_extract("csv_text", r"^[^\r\n]*", 0), ",")
     lines = files.withColumns(

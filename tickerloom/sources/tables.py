@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tickerloom import schemas
 from tickerloom.functions.parsing import wall_clock_date, whole_number
+from tickerloom.runtime.sizing import input_bytes
 
 # Other headers that a column is recognised by, in any case: those of market-data and news exports.
 _OTHER_HEADERS = {
@@ -24,8 +25,11 @@ _OTHER_HEADERS = {
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # An unquoted empty field is always null. A null marker that never occurs keeps a quoted one an empty string.
 _UNUSED_NULL_MARKER = "\0\0"
-# A CSV file that may hold line breaks in quotes is read by a single task, so written files are kept moderate.
+# A CSV file with line breaks in quotes is read by a single task, so written files are kept moderate.
 _CSV_ROWS_PER_FILE = 1_000_000
+_CSV_BYTES_PER_TASK = 128 << 20
+_CLOSED_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A\uFEFF?{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
 
 class MissingInputError(FileNotFoundError):
@@ -46,19 +50,13 @@ def beside(path: str, label: str) -> str:
 
 
 def read_table(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    optional: Collection[str] = (),
-    keep_others: bool = False,
-    multiline: bool = True,
+    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = (), keep_others: bool = False
 ) -> DataFrame:
     """Read the columns of ``schema`` by name, in any order and case, as the declared types.
 
     Further columns are ignored unless ``keep_others``. An absent column is null if ``optional`` and else an error.
-    ``multiline=False`` lets Spark split large CSV files, and is right only if no field holds a line break.
     """
-    stored = _open(spark, path, multiline)
+    stored = _open(spark, path)
     found = {field.name.lstrip("\ufeff").lower(): field for field in stored.schema}
     columns, missing = [], []
     for wanted in schema:
@@ -93,18 +91,27 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def _open(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+def _open(spark: SparkSession, path: str) -> DataFrame:
     try:
         if not is_csv(path):
             return spark.read.parquet(path)
-        options = {"multiLine": multiline, "nullValue": _UNUSED_NULL_MARKER, "enforceSchema": False}
-        return spark.read.options(**_CSV_DIALECT, **options).csv(path)
+        options = {"multiLine": not _worth_splitting(spark, path), "nullValue": _UNUSED_NULL_MARKER}
+        return spark.read.options(**_CSV_DIALECT, **options, enforceSchema=False).csv(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingInputError(f"There is no table at {path}. Run the stage that writes it first.") from None
         raise
 
 
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV table has a file too large for one task, and a parallel scan finds every line a whole record."""
+    lines, line = spark.read.text(path), F.col("value")
+    if input_bytes(lines) <= _CSV_BYTES_PER_TASK:
+        return False
+    in_large_files = lines.where(F.col("_metadata.file_size") > _CSV_BYTES_PER_TASK)
+    return not in_large_files.isEmpty() and lines.where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+
+
 def _bind(source: StructField, wanted: StructField) -> Column | str:
     if (source.name, source.dataType) == (wanted.name, wanted.dataType):
         return wanted.name
