@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_same_rows, session_settings, stated
 from tickerloom.operators.cross_section import rank_target
 from tickerloom.operators.features import feature_matrix
+from tickerloom.operators.headlines import clean_headlines
 from tickerloom.operators.indicators import forward_return, log_return
 from tickerloom.operators.portfolio import portfolio_returns
 from tickerloom.plans import stages
@@ -14,6 +15,8 @@ from tickerloom.plans.catalog import QUERIES
 from tickerloom.runtime import filesystem
 from tickerloom.runtime.scratch import materialize, scratch_scope
 from tickerloom.runtime.sizing import MAX_BROADCAST_BYTES_SETTING
+from tickerloom.sources.inputs import load
+from tickerloom.sources.news_files import news_records
 
 BUILT_INS_ONLY = (
     "attach_sentiment",
@@ -69,6 +72,11 @@ def test_the_news_period_reaches_the_scan(spark, delivered_dir, capsys):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_text,2020-01-31\)", capsys.readouterr().out)
 
 
+def test_filtering_news_records_does_not_parse_them_again(spark, delivered_dir):
+    records = news_records(load(spark, delivered_dir, "news_files"))
+    assert plan_of(clean_headlines(records)).count("regexp_extract_all") == plan_of(records).count("regexp_extract_all")
+
+
 def test_a_backtest_limits_picks_before_it_shuffles(spark, delivered_dir):
     plan = plan_of(portfolio_returns(stages.stored_predictions(spark, delivered_dir)))
     assert re.search(r"Exchange hashpartitioning\(trade_date.*\n.*WindowGroupLimit.*Partial", plan)

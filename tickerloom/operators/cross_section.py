@@ -39,6 +39,12 @@ def z_score_against(rows: DataFrame, panel: DataFrame) -> DataFrame:
     return _with_z_score(join_daily(rows, panel.groupBy("trade_date").agg(*statistics)))
 
 
+def market_returns(returns: DataFrame) -> DataFrame:
+    """``market_return``: the mean ``log_return`` over all tickers, for each date that has one."""
+    known = returns.where(F.isnotnull("log_return"))
+    return known.groupBy("trade_date").agg(F.avg("log_return").alias("market_return"))
+
+
 def _return_statistics() -> dict[str, Column]:
     return {name: function("log_return") for name, function in _STATISTICS.items()}
 

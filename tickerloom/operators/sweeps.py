@@ -42,8 +42,22 @@ def feature_strategy_backtests(
     values = [quantized(F.col(name)) for name in names]
     signals = F.posexplode(F.array(*values, *(-value for value in values))).alias("signal", "prediction")
     predictions = features.select(*PANEL_KEY, "volatility_14d", "target_fwd_return", signals)
-    daily = strategy_returns(best_predicted(predictions, top_n, ["signal"]), ["signal"])
+    daily = strategy_returns(best_predicted(_contenders(predictions, top_n), top_n, ["signal"]), ["signal"])
     signal = F.col("signal")
     feature = F.get(F.lit(list(names)), signal % len(names)).alias("feature")
     direction = F.when(signal < len(names), "high").otherwise("low").alias("direction")
     return daily.groupBy(feature, direction).agg(*figures("strategy_return"))
+
+
+def _contenders(predictions: DataFrame, top_n: int) -> DataFrame:
+    """The few rows per date and ``signal`` that can be among its ``top_n``, found without sorting the many.
+
+    The tickers are hashed into ``top_n`` lots. Each lot's best reaches the weakest of those bests, so a row below that
+    is beaten by ``top_n`` others. Where a lot is empty, every row stays.
+    """
+    keys, lot = ["trade_date", "signal"], F.pmod(F.hash("ticker"), F.lit(top_n))
+    bests = predictions.groupBy(*keys, lot).agg(F.max(F.nanvl("prediction", F.lit(None))).alias("best"))
+    cutoffs = bests.groupBy(*keys).agg(F.when(F.count("best") == top_n, F.min("best")).alias("cutoff"))
+    # There is one cutoff per date and signal, whatever the number of tickers.
+    compared = predictions.join(F.broadcast(cutoffs), keys, "left")
+    return compared.where(F.isnull("cutoff") | (F.col("prediction") >= F.col("cutoff"))).drop("cutoff")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.stats import sample_std
 from tickerloom.functions.text import words
-from tickerloom.operators.frames import drop_incomplete
+from tickerloom.operators.cross_section import market_returns
 from tickerloom.operators.indicators import log_return
 from tickerloom.runtime.scratch import materialize
 from tickerloom.runtime.session import small_table
@@ -34,11 +34,10 @@ class WordModel:
 
 def labelled_headlines(headlines: DataFrame, panel: DataFrame, max_wait_days: int = 7) -> DataFrame:
     """The headlines that a market return soon follows, with that return as ``label`` and their distinct ``tokens``."""
-    returns = drop_incomplete(log_return(panel), ["log_return"])
-    market = returns.groupBy("trade_date").agg(F.avg("log_return").alias("label"))
+    market = market_returns(log_return(panel))
     waits = market.withColumn("wait", F.explode(F.sequence(F.lit(1), F.lit(max_wait_days))))
     news_date = F.date_sub("trade_date", "wait").alias("news_date")
-    labels = waits.groupBy(news_date).agg(F.min_by("label", "wait").alias("label"))
+    labels = waits.groupBy(news_date).agg(F.min_by("market_return", "wait").alias("label"))
     # There is at most one label per date.
     labelled = spread(headlines, "headline_id").join(F.broadcast(labels), "news_date")
     return labelled.select("headline_id", F.array_distinct(words(F.lower("title"))).alias("tokens"), "label")
@@ -70,10 +69,12 @@ def _fit_jointly(documents: DataFrame, label_std: float, model: WordModel) -> tu
         inputCol="tokens", outputCol="features", binary=True, minDF=model.min_headlines, vocabSize=model.joint_words
     ).fit(documents)
     encoded = encoder.transform(documents)
+    # The fit reads its input three times, and looking the words up costs more than reading their vectors back.
+    examples = materialize(encoded.select("features", "label"), "examples")
     # MLlib divides its penalty by the standard deviation of the label.
     fitted = LinearRegression(
         regParam=model.penalty * label_std, standardization=False, solver="l-bfgs", maxIter=200, tol=1e-6
-    ).fit(encoded)
+    ).fit(examples)
     weights = small_table(
         documents.sparkSession, list(zip(encoder.vocabulary, fitted.coefficients.toArray())), _WEIGHTS
     )

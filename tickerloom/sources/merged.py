@@ -8,15 +8,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tickerloom import schemas
 from tickerloom.functions.parsing import date_literal
 from tickerloom.runtime import filesystem
-from tickerloom.runtime.scratch import materialize
 from tickerloom.runtime.session import small_table
 from tickerloom.runtime.sizing import input_bytes
-from tickerloom.sources.tables import write_table
+from tickerloom.sources.tables import store, write_table
 
 log = logging.getLogger(__name__)
 
@@ -93,8 +92,8 @@ class MergedTable:
         """Put ``fresh`` in the place of ``replaces``, the rows of :meth:`read` that it was computed anew for.
 
         Keys only in ``fresh`` are inserted, keys only in ``replaces`` are deleted, and the rest are updated where a
-        value differs, so repeating a merge writes nothing. The new partitions are staged before they are published;
-        if the application dies while publishing, the next use of the table finishes the job.
+        value differs, so repeating a merge changes nothing. The rows of the new partitions are staged before they are
+        published; if the application dies while publishing, the next use of the table finishes the job.
         """
         fresh = fresh.select(*self.schema.names)
         if not self.exists():
@@ -103,7 +102,8 @@ class MergedTable:
             filesystem.write_note(self.spark, self._built, {"grain": grain})
             return
 
-        changes = materialize(self._changes(fresh, replaces), "changes")
+        stored = self._stored()
+        changes = store(self._changes(fresh, replaces), self._staged_changes)
         counts = changes.groupBy(self._partition.alias(PART), "action").count().collect()
         totals = sum((Counter({row.action: row["count"]}) for row in counts), Counter())
         log.info("Merging into %s: %s", self.path, dict(totals) or "nothing changed")
@@ -112,9 +112,8 @@ class MergedTable:
 
         touched = sorted({row[PART] for row in counts})
         refilled = {row[PART] for row in counts if row.action != "deleted"}
-        kept = self._stored().where(F.col(PART).isin(touched)).drop(PART).join(changes, list(self.keys), "left_anti")
-        written = changes.where(F.col("action") != "deleted").drop("action")
-        write_table(self._laid_out(kept.unionByName(written), self._grain), self._staged)
+        kept = stored.where(F.col(PART).isin(touched)).drop(PART).join(changes, list(self.keys), "left_anti")
+        write_table(kept, self._staged_unchanged)
         filesystem.write_note(self.spark, self._pending, {"shrinking": sorted(set(touched) - refilled)})
         self._publish()
 
@@ -123,8 +122,12 @@ class MergedTable:
         return f"{self.path}/rows"
 
     @property
-    def _staged(self) -> str:
-        return f"{self.path}/staged"
+    def _staged_changes(self) -> str:
+        return f"{self.path}/staged/changes"
+
+    @property
+    def _staged_unchanged(self) -> str:
+        return f"{self.path}/staged/unchanged"
 
     @property
     def _built(self) -> str:
@@ -142,15 +145,15 @@ class MergedTable:
     def _partition(self) -> Column:
         return self.layout.number(F.col(self.layout.column), self._grain)
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(schemas.schema(self.schema, part=schemas.INT)).parquet(path)
+    def _scan(self, path: str, **further: DataType) -> DataFrame:
+        return self.spark.read.schema(schemas.schema(self.schema, **further)).parquet(path)
 
     def _stored(self) -> DataFrame:
         if not self.exists():
             return small_table(self.spark, [], self.schema).withColumn(PART, F.lit(0))
         if filesystem.read_note(self.spark, self._pending):
             self._publish()
-        return self._scan(self._rows)
+        return self._scan(self._rows, part=schemas.INT)
 
     def _laid_out(self, rows: DataFrame, grain: int) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
@@ -166,9 +169,11 @@ class MergedTable:
         return both.where(~F.equal_null("new", "old")).select(*self.keys, "new.*", action.alias("action"))
 
     def _publish(self) -> None:
-        staged = self._scan(self._staged)
+        written = self._scan(self._staged_changes, action=schemas.STRING).where(F.col("action") != "deleted")
+        staged = self._scan(self._staged_unchanged).unionByName(written.drop("action"))
         # A dynamic overwrite leaves alone a partition that gets no rows, so those that only lose rows start empty.
         for part in filesystem.read_note(self.spark, self._pending)["shrinking"]:
-            write_table(staged.drop(PART).limit(0), f"{self._rows}/{PART}={part}")
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self._rows)
+            write_table(staged.limit(0), f"{self._rows}/{PART}={part}")
+        writer = self._laid_out(staged, self._grain).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PART).parquet(self._rows)
         filesystem.write_note(self.spark, self._pending, {})
