@@ -129,6 +129,29 @@ def test_the_stages_chain_through_csv_files(spark, tmp_path):
     assert pnl == approx(1000 * (portfolio.strategy_equity.iloc[-1] - 1))
 
 
+def test_sentiment_from_a_published_lexicon_file_and_other_date_formats(spark, tmp_path):
+    # The headlines and ratings are made up for the test.
+    titles = ["good", "good", "good", "isn't good", "very good"]
+    (tmp_path / "news.csv").write_text(
+        "Title,Date\n" + "".join(f"{title},01/{at + 1:02}/2021\n" for at, title in enumerate(titles))
+    )
+    (tmp_path / "lexicon.txt").write_text('"(\t-1.0\t0.5\t[-1, -1]\ngood\t1.0\t0.5\t[1, 1]\ngood\t3.0\t0.5\t[3, 3]\n')
+    output = str(tmp_path / "signal")
+    command("sentiment", tmp_path / "news.csv", tmp_path / "lexicon.txt", output, "--date-formats", "MM/dd/yyyy")
+    assert column(spark.read.parquet(output), "macro_sentiment") == [0.4588, -0.357, 0.5095]
+    assert read_report(spark, output)["rows_after_period_filter"] == 5
+
+
+def test_an_exported_table_has_the_customary_headers_and_reads_back(spark, finished_run, tmp_path):
+    output = tmp_path / "features.csv"
+    command("export", f"{finished_run}/feature_matrix", output, "--by-date")
+    exported = pd.concat(pd.read_csv(part, keep_default_na=False) for part in sorted(output.glob("*.csv")))
+    assert {"Close", "Target_Fwd_Return", "Volatility_14d", "Price_to_SMA_20", "RSI_14"} < set(exported.columns)
+    assert list(zip(exported.Date, exported.Ticker)) == sorted(zip(exported.Date, exported.Ticker))
+    features = read_stage(spark, finished_run, "feature_matrix")
+    assert_same_rows(read_table(spark, str(output), schemas.FEATURES), features, tolerance=0)
+
+
 def test_an_export_without_ids_or_volume_is_cleaned(spark, tmp_path):
     (tmp_path / "raw.csv").write_text(
         "Date,Close,High,Low,Open,Ticker\n" + "2024-01-02,1,1,1,1,A\n" * 2 + "2024-01-03,,,,,A\n"

@@ -13,7 +13,7 @@ from tickerloom.operators.phrase_scoring import score_headlines_full_rules
 from tickerloom.operators.scoring import score_headlines
 from tickerloom.operators.sentiment import attach_sentiment, join_audit, smooth_sentiment
 from tickerloom.plans import news
-from tickerloom.sources.inputs import WordTables
+from tickerloom.sources.word_lists import WordTables
 
 LEXICON = {
     "strong": 2.0, "weak": -2.0, "kind": 2.4, "no": -1.2, "death": -2.9, "kiss": 1.8, "well": 1.1, "nan": math.nan

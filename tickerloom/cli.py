@@ -6,11 +6,12 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tickerloom.functions.metrics import DEFAULT_CAPITAL
-from tickerloom.jobs import backtest, clean, collect, features, research, sentiment, study, train, updates
+from tickerloom.jobs import backtest, clean, collect, export, features, research, sentiment, study, train, updates
 from tickerloom.operators.folds import Schedule
 from tickerloom.operators.forest import Forest
 from tickerloom.operators.headlines import NEWS_END, NEWS_START
@@ -24,8 +25,11 @@ from tickerloom.streaming.launch import STREAMS, run_stream
 # Options that are gathered into one settings object, by the name of the job's parameter.
 _SETTINGS = {"forest": Forest, "schedule": Schedule}
 
+AddCommand = Callable[..., argparse.ArgumentParser]
+
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A missing input ends it with a message instead of a traceback."""
     arguments = vars(build_parser().parse_args(argv))
     job, master = arguments.pop("job"), arguments.pop("master")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -46,64 +50,63 @@ def job_arguments(options: Mapping[str, object]) -> dict[str, object]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each takes its help from the docstring of its job."""
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, job: Callable, *paths: str, settings: Sequence[type] = (), **options: object):
-        """Register ``job`` with its positional ``paths``, and an option per keyword with that default."""
-        description = _plain_doc(job)
-        sub = commands.add_parser(
-            name,
-            help=description.splitlines()[0],
-            description=description,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        sub.set_defaults(job=job)
-        for path in paths:
-            sub.add_argument(path)
-        options |= {field.name: field.default for kind in settings for field in fields(kind)}
-        for option, default in options.items():
-            flag = f"--{option.replace('_', '-')}"
-            if isinstance(default, bool):
-                sub.add_argument(flag, action="store_true")
-            else:
-                parse = date.fromisoformat if isinstance(default, date) else type(default)
-                sub.add_argument(flag, type=parse, default=default, help="default: %(default)s")
-        return sub
-
-    sub = command(
-        "collect", collect.collect_bars, "landing_dir", "output_path", start=COLLECTION_START, end=COLLECTION_END
-    )
+    command = partial(_add_command, parser.add_subparsers(required=True, metavar="command").add_parser)
+    for add_commands in (_data_commands, _model_commands, _analysis_commands, _update_commands):
+        add_commands(command)
+    return parser
+
+
+def _data_commands(command: AddCommand) -> None:
+    period = {"start": COLLECTION_START, "end": COLLECTION_END}
+    sub = command("collect", collect.collect_bars, "landing_dir", "output_path", **period)
     sub.add_argument("--tickers", nargs="+", help="default: every ticker that has landed")
     command("collect-news", collect.collect_news, "landing_dir", "output_path")
     command("clean", clean.clean_bars, "raw_path", "output_path")
     command("store", clean.store_by_year, "stage_path", "output_path")
+    command("export", export.export_table, "table_path", "output_path", by_date=False)
 
-    news_paths = ("headlines_path", "lexicon_path", "modifiers_path", "output_path")
-    command("sentiment", sentiment.build_sentiment, *news_paths, start=NEWS_START, end=NEWS_END, full_rules=False)
+    options = {"start": NEWS_START, "end": NEWS_END, "full_rules": False}
+    sub = command("sentiment", sentiment.build_sentiment, "headlines_path", "lexicon_path", **options)
+    sub.add_argument("modifiers_path", nargs="?")
+    sub.add_argument("output_path")
+    sub.add_argument("--date-formats", nargs="+", default=())
     command("features", features.build_features, "panel_path", "sentiment_path", "output_path")
     command("latest", features.publish_latest_features, "panel_path", "sentiment_path", "output_path")
     sub = command("check-merge", sentiment.check_merge, "features_path", "sentiment_path", "output_path")
     sub.add_argument("--ticker", help="whose first rows to show")
 
+
+def _model_commands(command: AddCommand) -> None:
     command("folds", features.store_fold_datasets, "features_path", "output_path", settings=[Schedule])
     command("train", train.train_walk_forward, "features_path", "output_path", settings=[Forest, Schedule])
-    pick_paths = ("features_path", "latest_path", "model_path", "output_path")
-    command("pick", train.pick_next_day, *pick_paths, settings=[Forest], train_days=Schedule().train_days, top_n=TOP_N)
+    paths = ("features_path", "latest_path", "model_path", "output_path")
+    command("pick", train.pick_next_day, *paths, settings=[Forest], train_days=Schedule().train_days, top_n=TOP_N)
 
+    options = {"news_start": NEWS_START, "news_end": NEWS_END, "top_n": TOP_N, "resume": False}
+    sub = command("run", _run, "data_dir", "output_dir", settings=[Forest, Schedule], **options)
+    sub.add_argument("--stop-after-folds", type=int, help="stop once this many more folds are stored")
+
+
+def _analysis_commands(command: AddCommand) -> None:
     command("scores", backtest.prepare_scores, "scores_path", "panel_path", "output_path")
     command("backtest", backtest.backtest_predictions, "predictions_path", "output_path", top_n=TOP_N)
-    command(
-        "report", backtest.publish_report, "predictions_path", "portfolio_path", "output_dir", capital=DEFAULT_CAPITAL
-    )
+    paths = ("predictions_path", "portfolio_path", "output_dir")
+    command("report", backtest.publish_report, *paths, capital=DEFAULT_CAPITAL)
     command("study", study.study_returns, "panel_path", "output_dir")
     command("matrices", study.publish_return_matrices, "panel_path", "watchlists_path", "output_path")
 
-    run_options = {"news_start": NEWS_START, "news_end": NEWS_END, "top_n": TOP_N, "resume": False}
-    sub = command("run", _run, "data_dir", "output_dir", settings=[Forest, Schedule], **run_options)
-    sub.add_argument("--stop-after-folds", type=int, help="stop once this many more folds are stored")
+    sub = command("query", _query)
+    summaries = (f"  {name:28}{_plain_doc(query).splitlines()[0]}" for name, query in QUERIES.items())
+    sub.epilog = "\n".join(["queries:", *summaries])
+    sub.add_argument("name", choices=QUERIES, metavar="name")
+    sub.add_argument("data_dir")
+    sub.add_argument("--output-path", help="default: show the first rows")
 
+
+def _update_commands(command: AddCommand) -> None:
     command("upsert", updates.upsert_downloads, "data_dir", "landing_dir", "store_path")
     command("backfill", updates.backfill_sentiment, "data_dir", "landing_dir", "store_path")
     sub = command("refresh", updates.refresh_features, "data_dir", "store_path")
@@ -116,12 +119,30 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--data-dir", required=True, help="the delivered tables that the stream is joined with")
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: catch up and stop")
 
-    sub = command("query", _query)
-    sub.epilog = "queries:\n" + "\n".join(f"  {name:28}{_plain_doc(query)}" for name, query in QUERIES.items())
-    sub.add_argument("name", choices=QUERIES, metavar="name")
-    sub.add_argument("data_dir")
-    sub.add_argument("--output-path", help="default: show the first rows")
-    return parser
+
+def _add_command(
+    add_parser: AddCommand, name: str, job: Callable, *paths: str, settings: Sequence[type] = (), **options: object
+) -> argparse.ArgumentParser:
+    """Register ``job`` with its positional ``paths``, and an option per keyword with that default."""
+    description = _plain_doc(job)
+    sub = add_parser(
+        name,
+        help=description.splitlines()[0],
+        description=description,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    sub.set_defaults(job=job)
+    for path in paths:
+        sub.add_argument(path)
+    options |= {field.name: field.default for kind in settings for field in fields(kind)}
+    for option, default in options.items():
+        flag = f"--{option.replace('_', '-')}"
+        if isinstance(default, bool):
+            sub.add_argument(flag, action="store_true")
+        else:
+            parse = date.fromisoformat if isinstance(default, date) else type(default)
+            sub.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+    return sub
 
 
 def _plain_doc(function: Callable) -> str:

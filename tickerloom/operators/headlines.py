@@ -32,7 +32,11 @@ def clean_headlines(
 
 
 def headline_funnel(
-    archive: DataFrame, by: Sequence[Column | str] = (), start: date = NEWS_START, end: date = NEWS_END
+    archive: DataFrame,
+    by: Sequence[Column | str] = (),
+    start: date = NEWS_START,
+    end: date = NEWS_END,
+    formats: Sequence[str] = (),
 ) -> DataFrame:
     """Count every headline once, under the first reason for which :func:`clean_headlines` drops it, or as kept."""
     day = F.col("news_date")
@@ -42,7 +46,7 @@ def headline_funnel(
         .when(~day.between(start, end), "out_of_period")
         .otherwise("kept_rows")
     )
-    fates = normalize_date(archive, into="news_date").withColumn("fate", fate)
+    fates = normalize_date(archive, into="news_date", formats=formats).withColumn("fate", fate)
     classes = ("bad_date", "no_title", "out_of_period", "kept_rows")
     return fates.groupBy(*by).agg(
         F.count("*").alias("total_rows"), *(F.count_if(F.col("fate") == name).alias(name) for name in classes)

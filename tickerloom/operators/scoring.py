@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import has_lower_case, lower_cased, words
 from tickerloom.runtime.sizing import broadcast_if_small, spread
-from tickerloom.sources.inputs import WordTables
+from tickerloom.sources.word_lists import WordTables
 
 # The published constants: what capitals, modifiers, negation, contrast and punctuation do to a word's valence.
 CAPITALS_EMPHASIS = 0.733

@@ -10,7 +10,7 @@ from tickerloom.operators.groups import top_rows
 from tickerloom.operators.scoring import SCORE_DECIMALS, score_headlines
 from tickerloom.runtime.sizing import broadcast_if_small
 from tickerloom.schemas import SENTIMENT_COLUMNS
-from tickerloom.sources.inputs import WordTables
+from tickerloom.sources.word_lists import WordTables
 
 # A merge that matches a lower percentage of rows suggests that the two tables disagree about dates.
 MIN_MATCH_RATE = 80

@@ -1,12 +1,9 @@
 """The delivered tables, which lie together in one folder as ``<name>.parquet``."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schemas
-from tickerloom.functions.parsing import finite
-from tickerloom.runtime.sizing import broadcast_if_small
+from tickerloom.sources.word_lists import WordTables
 
 INPUT_SCHEMAS = {
     "raw_bars": schemas.RAW_BARS,
@@ -20,22 +17,6 @@ INPUT_SCHEMAS = {
 }
 
 
-@dataclass(frozen=True, eq=False)
-class WordTables:
-    """``lexicon`` rates words as ``(token, valence)``; ``modifiers`` lists boosters, dampeners and negators."""
-
-    lexicon: DataFrame
-    modifiers: DataFrame
-
-    def rated_words(self) -> DataFrame:
-        """The entries of the lexicon that have a usable valence."""
-        return self.lexicon.where(finite("valence").isNotNull())
-
-    def modifier_lookup(self, word: str, kind: str) -> DataFrame:
-        """The modifiers under the given column names, ready to be joined to the words of a corpus."""
-        return broadcast_if_small(self.modifiers.select("token", "kind").toDF(word, kind))
-
-
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 

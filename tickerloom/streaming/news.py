@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickerloom.operators.headlines import NEWS_END, NEWS_START, clean_headlines
 from tickerloom.operators.scoring import score_headlines
 from tickerloom.operators.sentiment import daily_totals
-from tickerloom.sources.inputs import WordTables
+from tickerloom.sources.word_lists import WordTables
 from tickerloom.stores.sentiment import SentimentStore
 from tickerloom.streaming.runner import on_each_batch
 
