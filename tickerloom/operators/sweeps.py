@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.parsing import finite
 from tickerloom.functions.stats import quantized
+from tickerloom.operators.calendar import join_daily
 from tickerloom.operators.frames import fill_missing
 from tickerloom.operators.performance import by_side, figures
 from tickerloom.operators.portfolio import TOP_N, best_predicted, portfolio_returns, strategy_returns
 from tickerloom.operators.watchlists import list_members, rows_per_list
+from tickerloom.runtime.scratch import materialize
 from tickerloom.schemas import PANEL_KEY, TECHNICAL_FEATURES
 
 PORTFOLIO_SIZES = (1, 3, 5, 10, 20, 50, 100)
@@ -39,25 +42,28 @@ def feature_strategy_backtests(
     features: DataFrame, names: Sequence[str] = TECHNICAL_FEATURES, top_n: int = TOP_N
 ) -> DataFrame:
     """The figures of buying the tickers with the highest, and the lowest, value of each feature: no model at all."""
-    values = [quantized(F.col(name)) for name in names]
-    signals = F.posexplode(F.array(*values, *(-value for value in values))).alias("signal", "prediction")
-    predictions = features.select(*PANEL_KEY, "volatility_14d", "target_fwd_return", signals)
-    daily = strategy_returns(best_predicted(_contenders(predictions, top_n), top_n, ["signal"]), ["signal"])
+    used = dict.fromkeys((*PANEL_KEY, "volatility_14d", "target_fwd_return", *names))
+    values = [quantized(finite(name)) for name in names]
+    signals = [*values, *(-value for value in values)]
+    predictions = _contenders(materialize(features.select(*used), "signals"), signals, top_n)
+    daily = strategy_returns(best_predicted(predictions, top_n, ["signal"]), ["signal"])
     signal = F.col("signal")
     feature = F.get(F.lit(list(names)), signal % len(names)).alias("feature")
     direction = F.when(signal < len(names), "high").otherwise("low").alias("direction")
     return daily.groupBy(feature, direction).agg(*figures("strategy_return"))
 
 
-def _contenders(predictions: DataFrame, top_n: int) -> DataFrame:
-    """The few rows per date and ``signal`` that can be among its ``top_n``, found without sorting the many.
+def _contenders(rows: DataFrame, signals: Sequence[Column], top_n: int) -> DataFrame:
+    """Each row once per ``signal`` under which it can be among its date's ``top_n``, with that as its ``prediction``.
 
-    The tickers are hashed into ``top_n`` lots. Each lot's best reaches the weakest of those bests, so a row below that
-    is beaten by ``top_n`` others. Where a lot is empty, every row stays.
+    This spares sorting the others. The tickers are hashed into ``top_n`` lots, and a row below the weakest of the lots'
+    best values is beaten by ``top_n`` rows. Where a lot is empty, every row stays.
     """
-    keys, lot = ["trade_date", "signal"], F.pmod(F.hash("ticker"), F.lit(top_n))
-    bests = predictions.groupBy(*keys, lot).agg(F.max(F.nanvl("prediction", F.lit(None))).alias("best"))
-    cutoffs = bests.groupBy(*keys).agg(F.when(F.count("best") == top_n, F.min("best")).alias("cutoff"))
-    # There is one cutoff per date and signal, whatever the number of tickers.
-    compared = predictions.join(F.broadcast(cutoffs), keys, "left")
-    return compared.where(F.isnull("cutoff") | (F.col("prediction") >= F.col("cutoff"))).drop("cutoff")
+    bests = {f"best_{number}": F.max(signal) for number, signal in enumerate(signals)}
+    lot = F.pmod(F.hash("ticker"), F.lit(top_n))
+    lots = rows.groupBy("trade_date", lot).agg(*(best.alias(name) for name, best in bests.items()))
+    cutoffs = F.array(*(F.when(F.count(name) == top_n, F.min(name)) for name in bests)).alias("cutoffs")
+    compared = join_daily(rows, lots.groupBy("trade_date").agg(cutoffs))
+    listed = compared.select("*", F.posexplode(F.array(*signals)).alias("signal", "prediction"))
+    cutoff = F.get("cutoffs", "signal")
+    return listed.where(cutoff.isNull() | (F.col("prediction") >= cutoff)).drop("cutoffs")
