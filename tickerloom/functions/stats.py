@@ -37,5 +37,6 @@ def quantized(value: Column, decimals: int = 9) -> Column:
 
 
 def normal_density(x: Column, mean: Column, std: Column) -> Column:
+    """The height of the normal curve at ``x``. ``std`` must be positive."""
     z = (x - mean) / std
     return F.exp(z * z * -0.5) / (std * math.sqrt(2 * math.pi))

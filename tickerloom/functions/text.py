@@ -22,4 +22,5 @@ def lower_cased(word_array: Column | str) -> Column:
 
 
 def has_lower_case(text: Column) -> Column:
+    """Whether ``text`` holds a lower-case letter of any script."""
     return text.rlike(r"\p{Ll}")

@@ -24,6 +24,7 @@ def report(spark: SparkSession, output_path: str, **figures: object) -> None:
 
 
 def read_report(spark: SparkSession, output_path: str) -> dict:
+    """The figures that the last job reported about the table at ``output_path``; empty if none did."""
     return filesystem.read_note(spark, beside(output_path, "report.json"))
 
 

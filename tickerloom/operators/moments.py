@@ -25,6 +25,7 @@ class Moments:
 
     @classmethod
     def of(cls, rows: np.ndarray) -> "Moments":
+        """The summary of a matrix with at least one row."""
         mean = rows.mean(axis=0)
         centred = rows - mean
         return cls(len(rows), mean, centred.T @ centred, rows.min(axis=0), rows.max(axis=0))

@@ -128,10 +128,12 @@ def prediction_quintiles(predictions: DataFrame, groups: int = 5, dates: Groups
 
 
 def inverse_volatility() -> Column:
+    """What a pick's weight is proportional to, so that calm tickers get more money than wild ones."""
     return 1 / (F.col("volatility_14d") + VOLATILITY_FLOOR)
 
 
 def equity(log_returns: str, by: Sequence[str] = ()) -> Column:
+    """What 1 has grown to through each date, for data with one row per date and ``by`` group."""
     return F.exp(F.sum(log_returns).over(so_far(timeline(by=by))))
 
 

@@ -58,16 +58,19 @@ class Block:
 
     @cached_property
     def present(self) -> np.ndarray:
+        """1 where a ticker has a return, else 0."""
         return (~np.isnan(self.values)).astype(np.float64)
 
     @cached_property
     def centred(self) -> np.ndarray:
+        """Each return less its ticker's mean, and 0 in the gaps."""
         filled = np.where(self.present, self.values, 0.0)
         mean = filled.sum(axis=1, keepdims=True) / np.maximum(self.present.sum(axis=1, keepdims=True), 1)
         return (filled - mean) * self.present
 
     @cached_property
     def squared(self) -> np.ndarray:
+        """The squares of :attr:`centred`."""
         return self.centred**2
 
 
@@ -105,6 +108,7 @@ class Tile:
             yield int(year), Tile(self.key, self.days[days], left, right)
 
     def strips(self) -> Iterator[Strip]:
+        """The correlations, a few left tickers at a time."""
         columns = np.arange(len(self.right.tickers))
         for start in range(0, len(self.left.tickers), _STRIP_TICKERS):
             rows = slice(start, start + _STRIP_TICKERS)

@@ -18,19 +18,30 @@ FIRST_BUILD_UNTIL = datetime(2024, 10, 1)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 26-column model table."""
+    """The 26-column model table.
+
+    A row per ticker and day with its bar, returns, label and 16 features. Incomplete rows are dropped last, so a ticker
+    loses at least its first 20 rows and its last.
+    """
     return build_features(spark, *stages.stored_panel_and_signal(spark, data_dir), stages.output(spark, "features"))
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's newest model features, for live scoring."""
+    """Each ticker's newest model features, for live scoring.
+
+    The model table lacks these rows because they have no label yet. ``is_complete`` and ``is_current`` say which can be
+    scored.
+    """
     return publish_latest_features(
         spark, *stages.stored_panel_and_signal(spark, data_dir), stages.output(spark, "latest")
     )
 
 
 def feature_refresh(spark: SparkSession, data_dir: str, first_build_until: datetime = FIRST_BUILD_UNTIL) -> DataFrame:
-    """The model table built from the earlier arrivals and then refreshed with the rest; ``is_new`` marks added rows."""
+    """The model table built from the earlier arrivals and then refreshed with the rest; ``is_new`` marks added rows.
+
+    The result equals a rebuild, though only what late and corrected data affects is computed again.
+    """
     store_path = stages.output(spark, "store")
     refresh_features(spark, data_dir, store_path, until=first_build_until)
     refreshed = refresh_features(spark, data_dir, store_path)
@@ -38,7 +49,10 @@ def feature_refresh(spark: SparkSession, data_dir: str, first_build_until: datet
 
 
 def sentiment_merge_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether merging sentiment into the panel, and into the model table, keeps the rows and matches enough of them."""
+    """Whether merging sentiment into the panel, and into the model table, keeps the rows and matches enough of them.
+
+    A row per stage. A grown row count means repeated sentiment dates; a match under 80% means differing periods.
+    """
     panel = materialize(stages.panel(spark, data_dir), "panel")
     signal_path = stages.output(spark, "sentiment")
     signal = store(stages.signal(spark, data_dir), signal_path)
@@ -52,41 +66,66 @@ def sentiment_merge_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first three feature rows of every ticker, with price and sentiment."""
+    """The first three feature rows of every ticker, with price and sentiment.
+
+    They are for a person to look over after a merge.
+    """
     return frames.spot_check(stages.model_table(spark, data_dir), ["close_price", "macro_sentiment"])
 
 
 def feature_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticker, how many clean rows never reach the model and why."""
+    """Per ticker, how many clean rows never reach the model and why.
+
+    Warm-up, the unlabelled last day and undefined features account for all of them. A ticker may lose every row.
+    """
     return features.feature_row_losses(stages.panel(spark, data_dir), stages.dates(spark, data_dir))
 
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered dates on which the model has data."""
+    """The numbered dates on which the model has data.
+
+    The calendar comes from the data alone, and folds are cut by its ``day_index``.
+    """
     return calendar.trading_calendar(stages.model_table_without_news(spark, data_dir))
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training and test range of every fold, with their sizes."""
+    """The training and test range of every fold, with their sizes.
+
+    A fold trains on 503 dates and tests on up to 60. The date between is skipped, as its label looks into the test
+    range.
+    """
     return folds.walk_forward_folds(stages.model_table_without_news(spark, data_dir))
 
 
 def fold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training and test set of every fold."""
+    """The training and test set of every fold.
+
+    A row per fold and feature row that it uses, with only keys, label and features, for training models elsewhere.
+    """
     features_path = stages.stored(stages.model_table(spark, data_dir), "features")
     return store_fold_datasets(spark, features_path, stages.output(spark, "fold_datasets"))
 
 
 def feature_ic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's own daily rank correlation with the label."""
+    """Each feature's own daily rank correlation with the label.
+
+    A row per feature with the mean and spread over the dates: what it predicts without any model.
+    """
     return evaluation.feature_ic(stages.model_table(spark, data_dir), MODEL_FEATURES, stages.dates(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of each pair of features, to find redundant ones."""
+    """The correlation of each pair of features, to find redundant ones.
+
+    A row per pair, over all tickers and dates together.
+    """
     return feature_health.feature_correlations(stages.model_table(spark, data_dir), MODEL_FEATURES)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature moves between a fold's training and test range."""
+    """How far each feature moves between a fold's training and test range.
+
+    A row per fold and feature. A forest cannot extrapolate, so a large ``mean_shift`` warns of poor predictions.
+    """
     return feature_health.feature_drift(*stages.training_data(spark, data_dir))

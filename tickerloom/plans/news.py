@@ -13,83 +13,129 @@ from tickerloom.sources.inputs import input_path, load, load_word_tables
 
 
 def read_news_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date and title of every record in the back issues."""
+    """The date and title of every record in the back issues.
+
+    Each file is read by its own header, and the text is kept verbatim. Files without both fields are reported.
+    """
     return collect_news(spark, stages.landed_back_issues(spark, data_dir), stages.output(spark, "news_records"))
 
 
 def clean_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated, titled headlines of the research period."""
+    """The dated, titled headlines of the research period.
+
+    A row per headline. A story that came several times stays several times, since repeats are part of the news volume.
+    """
     return stages.news(spark, data_dir).select("headline_id", "news_date", "title")
 
 
 def headline_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per outlet, how many headlines are kept and why the others are not."""
+    """Per outlet, how many headlines are kept and why the others are not.
+
+    Every headline counts once, so an outlet that changes its date format or sends empty titles stands out.
+    """
     outlet = F.coalesce("outlet", F.lit("")).alias("outlet")
     return headlines.headline_funnel(load(spark, data_dir, "headlines"), [outlet])
 
 
 def approx_distinct_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far repeats inflate news volume, per day, month, year and overall."""
+    """How far repeats inflate news volume, per day, month, year and overall.
+
+    A row per period with its exact number of headlines and an estimate, good to about 1%, of its distinct titles.
+    """
     return headlines.approx_distinct_headlines(stages.news(spark, data_dir))
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary of the news against the sentiment word list."""
+    """The vocabulary of the news against the sentiment word list.
+
+    A row per word. Frequent rated words drive the scores; frequent unrated ones are candidates for the word list.
+    """
     return headlines.lexicon_coverage(stages.news(spark, data_dir), load(spark, data_dir, "sentiment_lexicon"))
 
 
 def headline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each headline's sentiment from -1 to 1."""
+    """Each headline's sentiment from -1 to 1.
+
+    Word ratings are summed after allowing for capitals, modifiers, negation, a contrasting "but" and punctuation.
+    """
     return stages.scored_news(spark, data_dir)
 
 
 def headline_scores_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each headline's sentiment with idioms, emoticons, two-word modifiers and special negations as well."""
+    """Each headline's sentiment with idioms, emoticons, two-word modifiers and special negations as well.
+
+    It has the rows and columns of :func:`headline_scores`, so the two can be compared directly.
+    """
     return phrase_scoring.score_headlines_full_rules(stages.news(spark, data_dir), load_word_tables(spark, data_dir))
 
 
 def extreme_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most positive and most negative stories of each day."""
+    """The three most positive and most negative stories of each day.
+
+    They explain a move in the daily signal. Copies of a story count as one, and ``copies`` says how many there were.
+    """
     return sentiment.extreme_headlines(stages.news(spark, data_dir), load_word_tables(spark, data_dir))
 
 
 def macro_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market-wide daily signal: mean score, news volume and three-day mean."""
+    """The market-wide daily signal: mean score, news volume and three-day mean.
+
+    A row per date with news, weekends included. The first two dates only feed the mean.
+    """
     inputs = (input_path(data_dir, name) for name in ("headlines", "sentiment_lexicon", "sentiment_modifiers"))
     return build_sentiment(spark, *inputs, stages.output(spark, "macro_sentiment"))
 
 
 def trading_day_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentiment per trading day, with weekend and holiday news rolled forward."""
+    """Sentiment per trading day, with weekend and holiday news rolled forward.
+
+    Merging on the exact date loses the news of the days without trading; this table counts all of it.
+    """
     totals = sentiment.daily_totals(stages.scored_news(spark, data_dir))
     return sentiment.trading_day_sentiment(stages.panel(spark, data_dir), totals)
 
 
 def attach_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every close with the sentiment of its own date."""
+    """Every close with the sentiment of its own date.
+
+    A date without news is neutral and has ``has_news`` false. No bar is lost or repeated.
+    """
     closes = stages.panel(spark, data_dir).select(*PANEL_KEY, "close_price")
     return sentiment.attach_sentiment(closes, stages.broadcast_signal(spark, data_dir))
 
 
 def sentiment_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored signal after the back issues are merged into it."""
+    """The stored signal after the back issues are merged into it.
+
+    Only stories that the archive lacks are scored, once each; ``added_headlines`` counts them per date.
+    """
     return backfill_sentiment(
         spark, data_dir, stages.landed_back_issues(spark, data_dir), stages.output(spark, "store")
     )
 
 
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticker, whether sentiment leads or follows its returns."""
+    """Per ticker, whether sentiment leads or follows its returns.
+
+    A row per ticker and shift from -5 to 5 rows. Only correlation at a positive shift could be traded on.
+    """
     return sentiment_studies.sentiment_lead_lag(stages.panel(spark, data_dir), stages.broadcast_signal(spark, data_dir))
 
 
 def sentiment_regime_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the day's winners and losers fare next after good, neutral and bad news."""
+    """How the day's winners and losers fare next after good, neutral and bad news.
+
+    A row per regime and move. Differences between the regimes are what the interaction features are meant to catch.
+    """
     return sentiment_studies.sentiment_regime_returns(stages.model_table(spark, data_dir))
 
 
 def learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word weights learned from the market's next return, beside the valence in the general word list."""
+    """Word weights learned from the market's next return, beside the valence in the general word list.
+
+    A row per word of at least five headlines. Where weight and valence disagree, the word means something else in
+    markets.
+    """
     labelled = word_weights.labelled_headlines(stages.news(spark, data_dir), stages.panel(spark, data_dir))
     lexicon = load(spark, data_dir, "sentiment_lexicon")
     weights = word_weights.learn_word_weights(labelled).join(lexicon, "token", "left")

@@ -11,89 +11,138 @@ from tickerloom.sources.inputs import input_path, load
 
 
 def scored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest scores with their volatility, next-day return and label."""
+    """The newest scores with their volatility, next-day return and label.
+
+    A row per ticker and day that can be sized and settled. Scores without such a bar are reported.
+    """
     panel = stages.stored(stages.panel(spark, data_dir), "panel")
     return prepare_scores(spark, input_path(data_dir, "model_scores"), panel, stages.output(spark, "predictions"))
 
 
 def daily_ic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily rank correlation of the scores with the next day's return, which ranks exactly as the label does."""
+    """The daily rank correlation of the scores with the next day's return, which ranks exactly as the label does.
+
+    A row per date. Dates with a single score, or with all scores or returns equal, have no correlation and are left
+    out.
+    """
     predictions = stages.predictions(spark, data_dir)
     return evaluation.daily_ic(predictions, outcome="target_fwd_return", dates=stages.dates(spark, data_dir))
 
 
 def ic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean information coefficient, hit rate and verdict."""
+    """Mean information coefficient, hit rate and verdict.
+
+    One row. A mean above 0.02 is an ``adaptive_edge``, one above 0 ``stable``, and any other a ``regime_inversion``.
+    """
     return evaluation.ic_summary(daily_ic(spark, data_dir))
 
 
 def ic_decay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast the scores lose their value over ten trading days."""
+    """How fast the scores lose their value over ten trading days.
+
+    A row per horizon. A slow decay would allow rebalancing less often.
+    """
     current, panel = stages.current_scores(spark, data_dir), stages.panel(spark, data_dir)
     return evaluation.ic_decay(current, panel, dates=stages.dates(spark, data_dir))
 
 
 def prediction_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each fifth of the tickers, by score, goes on to earn."""
+    """What each fifth of the tickers, by score, goes on to earn.
+
+    A row per date and fifth. Useful scores order all five, not just the top.
+    """
     return portfolio.prediction_quintiles(stages.predictions(spark, data_dir), dates=stages.dates(spark, data_dir))
 
 
 def portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every score's daily rank, and the weights of the top five."""
+    """Every score's daily rank, and the weights of the top five.
+
+    A row per score, picked or not. Ties go to the lower ticker, and a date's weights sum to 1.
+    """
     positions = portfolio.portfolio_positions(stages.predictions(spark, data_dir), dates=stages.dates(spark, data_dir))
     return positions.select(*PANEL_KEY, "daily_rank", "is_top_pick", "inv_vol", "position_weight")
 
 
 def backtest_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily return and equity of the top-five portfolio against an equal-weight benchmark."""
+    """Daily return and equity of the top-five portfolio against an equal-weight benchmark.
+
+    A row per decision day. Picks are weighted by inverse volatility, and trading is free.
+    """
     predictions = stages.stored(stages.predictions(spark, data_dir), "predictions")
     return backtest_predictions(spark, predictions, stages.output(spark, "portfolio.csv"))
 
 
 def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return, risk and money figures of strategy and benchmark."""
+    """Return, risk and money figures of strategy and benchmark.
+
+    A row per side: total return, CAGR, volatility, Sharpe and Sortino ratios, and the profit on 100,000.
+    """
     predictions = stages.stored(stages.predictions(spark, data_dir), "predictions")
     return publish_report(spark, predictions, stages.output(spark, "portfolio"), stages.output(spark, "report"))
 
 
 def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strategy against benchmark, metric by metric."""
+    """Strategy against benchmark, metric by metric.
+
+    A row per metric. The difference in ``pnl`` is the dollar alpha, and the higher Sortino ratio wins.
+    """
     return performance.benchmark_comparison(performance.performance_report(stages.backtest(spark, data_dir)))
 
 
 def valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily dollar value of both sides, also as display text."""
+    """The daily dollar value of both sides, also as display text.
+
+    A row per date, ready for a growth chart and the table beneath it.
+    """
     return performance.valuation_report(stages.backtest(spark, data_dir))
 
 
 def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backtest by calendar year, with each year's worst drawdown."""
+    """The backtest by calendar year, with each year's worst drawdown.
+
+    A row per year and side, which shows whether one good year carries the whole result.
+    """
     return performance.yearly_performance(stages.backtest(spark, data_dir))
 
 
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trading that daily rebalancing causes, and the return after its cost."""
+    """The trading that daily rebalancing causes, and the return after its cost.
+
+    A row per date. Every unit of weight bought or sold costs ten basis points.
+    """
     return portfolio.portfolio_turnover(stages.stored_predictions(spark, data_dir))
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily picks reweighted to contribute equal risk."""
+    """The daily picks reweighted to contribute equal risk.
+
+    A row per pick. Inverse volatility overweights picks that move together; these weights allow for their correlations.
+    """
     closes = materialize(stages.panel(spark, data_dir).select(*PANEL_KEY, "close_price"), "closes")
     predictions = scores.scored_panel(stages.current_scores(spark, data_dir), scores.tradable_bars(closes))
     return risk_parity.risk_parity_weights(portfolio.daily_picks(predictions), closes)
 
 
 def top_n_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backtest for several numbers of daily picks."""
+    """The backtest for several numbers of daily picks.
+
+    A row per size from 1 to 100: few picks follow the scores closely, many spread the risk.
+    """
     return sweeps.top_n_sweep(stages.stored_predictions(spark, data_dir))
 
 
 def watchlist_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backtest within every watchlist."""
+    """The backtest within every watchlist.
+
+    A row per list and side. Picks, weights and benchmark all come from the list's own members.
+    """
     predictions = stages.stored_predictions(spark, data_dir)
     return sweeps.watchlist_backtests(predictions, load(spark, data_dir, "watchlists"))
 
 
 def feature_strategy_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backtest of each technical feature as a ranking signal, in both directions."""
+    """The backtest of each technical feature as a ranking signal, in both directions.
+
+    A row per feature and direction: the momentum and reversal baselines that need no model.
+    """
     return sweeps.feature_strategy_backtests(stages.model_table_without_news(spark, data_dir))

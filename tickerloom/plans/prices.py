@@ -13,38 +13,63 @@ from tickerloom.sources.inputs import input_path, load
 
 
 def collect_raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw panel that the price downloads give for the tickers on a watchlist."""
+    """The raw panel that the price downloads give for the tickers on a watchlist.
+
+    A row per dated line from 2020 to 2024, with the ``file_id`` of its download. Repeats and overlaps stay, so that
+    cleaning decides which version counts.
+    """
     landing, tickers = stages.landed_downloads(spark, data_dir), load(spark, data_dir, "watchlists")
     return collect_bars(spark, landing, stages.output(spark, "raw_panel.csv"), tickers)
 
 
 def collection_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the downloads delivered for every listed ticker."""
+    """What the downloads delivered for every listed ticker.
+
+    A row per listed ticker with its files, rows and date range. Tickers that got nothing appear with zeros, which is
+    how failed downloads are found.
+    """
     universe, files = load(spark, data_dir, "watchlists"), load(spark, data_dir, "bar_files")
     return quality.collection_log(universe, files, ingest_bars(spread(files, "file_id"), universe))
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One bar per ticker and day, with prices carried forward."""
+    """One bar per ticker and day, with prices carried forward.
+
+    The newest delivery of a day wins, missing volume is 0, and the days before a ticker's first close are dropped.
+    Every return and indicator is computed from this table.
+    """
     return clean_bars(spark, input_path(data_dir, "raw_bars"), stages.output(spark, "clean_panel"))
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeats, unreadable dates, missing values and impossible prices per ticker."""
+    """Repeats, unreadable dates, missing values and impossible prices per ticker.
+
+    A row per ticker. Cleaning repairs or drops such bars silently; this shows how much of that a ticker's feed needs.
+    """
     return quality.bar_quality_report(load(spark, data_dir, "raw_bars"))
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of trading days missing inside each ticker's history."""
+    """The runs of trading days missing inside each ticker's history.
+
+    A row per gap, with the close on either side. Returns count rows, so one that spans a gap covers more than a day.
+    """
     return quality.calendar_gaps(stages.panel(spark, data_dir))
 
 
 def stage_table_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel after going from a CSV stage table into one partitioned by year."""
+    """The clean panel after going from a CSV stage table into one partitioned by year.
+
+    No value changes. Readers of the stored table can skip whole years and, since its files are sorted, most tickers.
+    """
     stage = stages.stored(stages.panel(spark, data_dir), "clean_panel.csv")
     return store_by_year(spark, stage, stages.output(spark, "panel_by_year"))
 
 
 def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored panel after the downloads are merged into it, with what the merge did to each row."""
+    """The stored panel after the downloads are merged into it, with what the merge did to each row.
+
+    A downloaded bar with a close replaces the stored one or is added, and the days that were filled from it are
+    repaired. ``merge_action`` is ``inserted``, ``replaced`` or ``kept``.
+    """
     return upsert_downloads(spark, data_dir, stages.landed_downloads(spark, data_dir), stages.output(spark, "store"))

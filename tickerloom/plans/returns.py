@@ -9,66 +9,107 @@ from tickerloom.sources.inputs import input_path, load
 
 
 def return_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moments and tails of returns, from a run of the whole exploratory study."""
+    """The moments and tails of returns, from a run of the whole exploratory study.
+
+    A row per ticker and one for all together. The run also stores correlations, histograms, densities and
+    autocorrelation.
+    """
     return study_returns(spark, stages.stored(stages.panel(spark, data_dir), "panel"), stages.output(spark, "study"))
 
 
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns in 100 density bins, per ticker and pooled."""
+    """Returns in 100 density bins, per ticker and pooled.
+
+    A row per group and bin, empty ones included, from the lowest return to the highest.
+    """
     return distribution.return_histogram(stages.returns(spark, data_dir))
 
 
 def return_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A smooth density of returns, per ticker and pooled."""
+    """A smooth density of returns, per ticker and pooled.
+
+    200 evenly spaced points per group, to draw over its histogram. Outliers count like any other value.
+    """
     return distribution.return_density(stages.returns(spark, data_dir))
 
 
 def normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normal curve of the pooled returns, the yardstick for their fat tails."""
+    """The normal curve of the pooled returns, the yardstick for their fat tails.
+
+    100 evenly spaced points that reach a little beyond the lowest and the highest return.
+    """
     return distribution.normal_fit(stages.returns(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tails and quartiles of returns, per ticker and pooled: historical value at risk."""
+    """Tails and quartiles of returns, per ticker and pooled: historical value at risk.
+
+    Seven rows per group. Each value is a return that occurred, within 0.02% of the rows of its exact rank.
+    """
     return distribution.approx_return_quantiles(stages.returns(spark, data_dir))
 
 
 def volatility_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The autocorrelation of absolute returns up to 40 lags, per ticker."""
+    """The autocorrelation of absolute returns up to 40 lags, per ticker.
+
+    Values that stay outside the 95% ``band`` show calm and wild days coming in spells, which is why volatility is a
+    feature.
+    """
     return distribution.volatility_autocorrelation(stages.returns(spark, data_dir))
 
 
 def ticker_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buy-and-hold return, risk and worst drawdown of every ticker."""
+    """Buy-and-hold return, risk and worst drawdown of every ticker.
+
+    A row per ticker, with the figures by which the portfolios are judged.
+    """
     return performance.ticker_performance(stages.panel(spark, data_dir))
 
 
 def returns_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each watchlist's returns as a date-by-ticker matrix."""
+    """Each watchlist's returns as a date-by-ticker matrix.
+
+    A row per list and date, whose array has an element per member in ticker order, null where there is no return.
+    """
     panel = stages.stored(stages.panel(spark, data_dir), "panel")
     return publish_return_matrices(spark, panel, input_path(data_dir, "watchlists"), stages.output(spark, "matrices"))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every pair of tickers."""
+    """The correlation of every pair of tickers.
+
+    A row per pair, once, over the dates that both have. For a large universe use :func:`correlated_peers` instead.
+    """
     return correlation.correlation_matrix(stages.returns(spark, data_dir))
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How diversified each watchlist is, year by year."""
+    """How diversified each watchlist is, year by year.
+
+    A row per list and year with the mean and range of its members' correlations. A high mean is little diversification.
+    """
     return correlation.watchlist_correlations(stages.returns(spark, data_dir), load(spark, data_dir, "watchlists"))
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's five most correlated peers."""
+    """Each ticker's five most correlated peers.
+
+    A row per ticker and peer with at least 60 shared days. The search is exact, but never stores the matrix.
+    """
     return correlation.correlated_peers(stages.returns(spark, data_dir))
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of tickers that move together, directly or through others."""
+    """The groups of tickers that move together, directly or through others.
+
+    A row per ticker. A correlation of 0.7 links two of them, and picks from one cluster are really one bet.
+    """
     return correlation.correlation_clusters(stages.returns(spark, data_dir))
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's loading on the common market move."""
+    """Each ticker's loading on the common market move.
+
+    A row per ticker. ``explained_share`` is the part of all variation that no choice of tickers can diversify away.
+    """
     return factor.market_factor(stages.returns(spark, data_dir))

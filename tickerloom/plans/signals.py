@@ -1,4 +1,4 @@
-"""Returns and technical indicators, one family at a time."""
+"""Returns and technical indicators, one family at a time. Each query has a row per bar of the clean panel."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,44 +8,68 @@ from tickerloom.schemas import BAR_VALUES
 
 
 def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily log return, the next one, and the three before."""
+    """The daily log return, the next one, and the three before.
+
+    The next return is what a decision on that day earns; the earlier ones let a model see momentum and reversal.
+    """
     returns = indicators.log_return(stages.panel(spark, data_dir))
     return returns.transform(indicators.forward_return).transform(indicators.return_lags).drop(*BAR_VALUES)
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20-day moving average, the close's distance from it, and the bands around it."""
+    """The 20-day moving average, the close's distance from it, and the bands around it.
+
+    The distance says how stretched the price is, and the width of the bands how restless. All are null for 19 rows.
+    """
     return indicators.bollinger_bands(stages.panel(spark, data_dir)).drop(*BAR_VALUES)
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-day volatility of log returns."""
+    """The 14-day volatility of log returns.
+
+    It is both a model feature and what positions are sized by. It is null unless all 14 returns are known.
+    """
     returns = indicators.log_return(stages.panel(spark, data_dir))
     return indicators.rolling_volatility(returns).drop(*BAR_VALUES, "log_return")
 
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-day relative strength index."""
+    """The 14-day relative strength index.
+
+    It runs from 0, only losses, to 100, only gains, and so marks oversold and overbought tickers.
+    """
     return indicators.rsi(stages.panel(spark, data_dir)).drop(*BAR_VALUES)
 
 
 def on_balance_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume summed by price direction, and its 20-day z-score."""
+    """Volume summed by price direction, and its 20-day z-score.
+
+    The sum shows whether trading backs a move. The z-score makes it comparable between tickers.
+    """
     return indicators.obv_signal(indicators.on_balance_volume(stages.panel(spark, data_dir))).drop(*BAR_VALUES)
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential averages of the close, and the MACD line, signal and histogram."""
+    """Exponential averages of the close, and the MACD line, signal and histogram.
+
+    The histogram, in price units, turns when a trend gains or loses pace. The whole history counts, with no warm-up.
+    """
     return indicators.macd(stages.panel(spark, data_dir)).drop(*BAR_VALUES, "ema_9")
 
 
 def rank_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's label: the next day's return as a centred percentile among all tickers."""
+    """The model's label: the next day's return as a centred percentile among all tickers.
+
+    A rank leaves out the move of the whole market and tames outliers, so the model learns which tickers do better.
+    """
     returns = indicators.forward_return(indicators.log_return(stages.panel(spark, data_dir)))
     return cross_section.rank_target(returns.drop(*BAR_VALUES, "log_return"), stages.dates(spark, data_dir))
 
 
 def cross_sectional_z(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily return standardised against all tickers of the date."""
+    """The daily return standardised against all tickers of the date.
+
+    It tells a ticker's own move from that of the market.
+    """
     returns = indicators.log_return(stages.panel(spark, data_dir)).drop(*BAR_VALUES)
     return cross_section.cross_sectional_z(returns, stages.dates(spark, data_dir))

@@ -16,6 +16,7 @@ from tickerloom.sources.tables import write_table
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean panel: one bar per ticker and day."""
     return cleaning.clean_panel(load(spark, data_dir, "raw_bars"))
 
 
@@ -25,18 +26,22 @@ def dates(spark: SparkSession, data_dir: str) -> Groups:
 
 
 def returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily log returns that the exploratory statistics describe."""
     return distribution.study_returns(panel(spark, data_dir))
 
 
 def news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated, titled headlines of the research period."""
     return headlines.clean_headlines(load(spark, data_dir, "headlines"))
 
 
 def scored_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date and sentiment score of each of those headlines."""
     return scoring.score_headlines(news(spark, data_dir), load_word_tables(spark, data_dir))
 
 
 def signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sentiment signal."""
     return sentiment.macro_sentiment(scored_news(spark, data_dir))
 
 
@@ -46,6 +51,7 @@ def broadcast_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete rows of label and features."""
     return features.feature_matrix(panel(spark, data_dir), broadcast_signal(spark, data_dir), dates(spark, data_dir))
 
 
@@ -61,10 +67,12 @@ def training_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[F
 
 
 def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside model's newest score per ticker and day."""
     return scores.current_scores(load(spark, data_dir, "model_scores"))
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those scores that can be traded, with their volatility and next-day return."""
     return scores.scored_panel(current_scores(spark, data_dir), scores.tradable_bars(panel(spark, data_dir)))
 
 
@@ -74,6 +82,7 @@ def stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily returns and equity of trading on those scores."""
     return portfolio.backtest(stored_predictions(spark, data_dir))
 
 

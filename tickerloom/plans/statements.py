@@ -16,6 +16,7 @@ def _bodies() -> dict[str, str]:
 
 
 def names() -> list[str]:
+    """The names of all statements, including those that only others build on."""
     return sorted(_bodies())
 
 

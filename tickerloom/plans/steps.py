@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.parsing import finite
-from tickerloom.operators import cleaning, features, frames, indicators, sentiment, watchlists, wide
+from tickerloom.operators import cleaning, cross_section, features, frames, indicators, sentiment, watchlists, wide
 from tickerloom.plans import stages
 from tickerloom.runtime.sizing import spread
 from tickerloom.schemas import PANEL_KEY
@@ -65,6 +65,8 @@ def watchlist_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returns of the ten most watched tickers, as a table with one named column for each."""
-    tickers = watchlists.most_watched(load(spark, data_dir, "watchlists"))
-    return wide.pivot_returns(stages.returns(spark, data_dir), tickers)
+    """The whole market's daily return beside those of the ten most watched tickers, a named column for each."""
+    priced = load(spark, data_dir, "raw_bars").select("ticker").distinct()
+    tickers = watchlists.most_watched(load(spark, data_dir, "watchlists").join(priced, "ticker", "left_semi"))
+    returns = stages.returns(spark, data_dir)
+    return cross_section.market_returns(returns).join(wide.pivot_returns(returns, tickers), "trade_date", "left")

@@ -19,31 +19,46 @@ from tickerloom.streaming.runner import in_arrival_order, run
 
 
 def stream_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw panel, collected as the downloads land."""
+    """The raw panel, collected as the downloads land.
+
+    Every file's bars are appended exactly once, so the result equals the batch collection.
+    """
     store = _backfill(spark, data_dir, "downloads", "bar_files", "fetched_at", land=_land_downloads)
     return spark.read.schema(schemas.COLLECTED_BARS).parquet(store)
 
 
 def stream_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel, kept current from the stream of bars."""
+    """The clean panel, kept current from the stream of bars.
+
+    The highest ``bar_id`` wins whenever it arrives, and a corrected price also repairs the days filled from it.
+    """
     store = _backfill(spark, data_dir, "panel", "raw_bars", "loaded_at")
     return PanelStore(spark, store).read().drop("file_id")
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ticker's current indicators, kept from the stream of bars."""
+    """Every ticker's current indicators, kept from the stream of bars.
+
+    A row per ticker as of its last bar. A late bar takes its place in date order, and all that follows it is redone.
+    """
     store = _backfill(spark, data_dir, "indicators", "raw_bars", "loaded_at")
     return bars.indicator_table(spark, store).read()
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily signal, kept current from the stream of headlines."""
+    """The daily signal, kept current from the stream of headlines.
+
+    A headline counts on its own date however late it is; ``late_headlines`` says how many were over a day late.
+    """
     store = _backfill(spark, data_dir, "sentiment", "headlines", "received_at")
     return news.live_sentiment(spark, store).signal.read()
 
 
 def stream_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's picks, kept current from the stream of model scores."""
+    """Each day's picks, kept current from the stream of model scores.
+
+    A row per date and rank. A revised score can remove a pick and promote a ticker that had been passed over.
+    """
     store = _backfill(spark, data_dir, "picks", "model_scores", "scored_at")
     return scores.picks_table(spark, store).read()
 

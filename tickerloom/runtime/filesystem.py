@@ -14,6 +14,7 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 

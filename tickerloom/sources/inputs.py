@@ -18,6 +18,7 @@ INPUT_SCHEMAS = {
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where a delivered table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -27,4 +28,5 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_word_tables(spark: SparkSession, data_dir: str) -> WordTables:
+    """The delivered lexicon and modifiers."""
     return WordTables(load(spark, data_dir, "sentiment_lexicon"), load(spark, data_dir, "sentiment_modifiers"))

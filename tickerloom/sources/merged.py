@@ -38,6 +38,7 @@ class ByDate:
         return int(first_rows.sparkSession.conf.get(DAYS_PER_PARTITION_SETTING, str(max(1, fitting))))
 
     def number(self, value: Column, days: int) -> Column:
+        """The partition of a date."""
         return F.floor(F.unix_date(value) / days).cast("int")
 
 
@@ -52,6 +53,7 @@ class ByHash:
         return min(max(input_bytes(first_rows) // _GIGABYTE, 4), 1024)
 
     def number(self, value: Column, partitions: int) -> Column:
+        """The partition of a value."""
         return F.pmod(F.hash(value), F.lit(partitions))
 
 

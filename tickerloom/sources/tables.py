@@ -41,6 +41,7 @@ class MissingColumnError(ValueError):
 
 
 def is_csv(path: str) -> bool:
+    """Whether ``path`` names a CSV table."""
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
