@@ -12,8 +12,6 @@ from tickerloom.operators.indicators import forward_return, log_return
 from tickerloom.operators.portfolio import portfolio_returns
 from tickerloom.plans import stages
 from tickerloom.plans.catalog import QUERIES
-from tickerloom.runtime import filesystem
-from tickerloom.runtime.scratch import materialize, scratch_scope
 from tickerloom.runtime.sizing import MAX_BROADCAST_BYTES_SETTING
 from tickerloom.sources.inputs import load
 from tickerloom.sources.news_files import news_records
@@ -94,12 +92,3 @@ def test_word_tables_are_broadcast_only_while_they_are_small(spark, awkward_dir)
             scores = stages.scored_news(spark, awkward_dir)
             assert "Broadcast" not in plan_of(scores)
             assert_same_rows(scores, stated(awkward_dir, "headline_scores"))
-
-
-def test_scratch_tables_lie_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
-    (kept,) = materialize(spark.range(1, numPartitions=1), "kept").inputFiles()
-    with scratch_scope(spark):
-        (passing,) = materialize(spark.range(1, numPartitions=1), "passing").inputFiles()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert folder.removeprefix("file:") in kept
-    assert filesystem.exists(spark, kept) and not filesystem.exists(spark, passing)

@@ -17,7 +17,9 @@ from tickerloom.operators.forest import Forest
 from tickerloom.operators.headlines import NEWS_END, NEWS_START
 from tickerloom.operators.portfolio import TOP_N
 from tickerloom.plans.catalog import QUERIES
+from tickerloom.runtime.filesystem import stored_bytes
 from tickerloom.runtime.session import build_session
+from tickerloom.runtime.sizing import widen_shuffles
 from tickerloom.sources.bar_files import COLLECTION_END, COLLECTION_START
 from tickerloom.sources.tables import MissingColumnError, MissingInputError, write_table
 from tickerloom.streaming.launch import STREAMS, run_stream
@@ -34,8 +36,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, master = arguments.pop("job"), arguments.pop("master")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickerloom").setLevel(logging.INFO)
+    spark = build_session(master)
+    widen_shuffles(spark, sum(stored_bytes(spark, path) for path in _input_paths(arguments)))
     try:
-        job(build_session(master), **job_arguments(arguments))
+        job(spark, **job_arguments(arguments))
     except (MissingInputError, MissingColumnError, train.TrainingStopped) as error:
         raise SystemExit(str(error)) from None
 
@@ -145,6 +149,11 @@ def _add_command(
     return sub
 
 
+def _input_paths(arguments: Mapping[str, object]) -> list[str]:
+    names = [name for name in arguments if name.endswith(("_path", "_dir")) and not name.startswith("output_")]
+    return [str(arguments[name]) for name in names if arguments[name]]
+
+
 def _plain_doc(function: Callable) -> str:
     return inspect.getdoc(function).replace("``", "")
 

@@ -10,9 +10,8 @@ from tickerloom.jobs.sentiment import audit_findings, check_merge
 from tickerloom.jobs.updates import refresh_features
 from tickerloom.operators import calendar, evaluation, feature_health, features, folds, frames, sentiment
 from tickerloom.plans import stages
-from tickerloom.runtime.scratch import materialize
-from tickerloom.schemas import FEATURES, MODEL_FEATURES
-from tickerloom.sources.tables import store
+from tickerloom.schemas import DAILY_SENTIMENT, FEATURES, MODEL_FEATURES, PANEL
+from tickerloom.sources.tables import read_table
 
 FIRST_BUILD_UNTIL = datetime(2024, 10, 1)
 
@@ -53,9 +52,8 @@ def sentiment_merge_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row per stage. A grown row count means repeated sentiment dates; a match under 80% means differing periods.
     """
-    panel = materialize(stages.panel(spark, data_dir), "panel")
-    signal_path = stages.output(spark, "sentiment")
-    signal = store(stages.signal(spark, data_dir), signal_path)
+    panel_path, signal_path = stages.stored_panel_and_signal(spark, data_dir)
+    panel, signal = read_table(spark, panel_path, PANEL), read_table(spark, signal_path, DAILY_SENTIMENT)
     features_path = stages.stored(features.feature_matrix(panel, signal), "features")
     audits = {
         "clean_panel": sentiment.join_audit(panel, signal),

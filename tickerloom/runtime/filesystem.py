@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at ``path``, or of all the files under it; 0 if there is nothing."""
+    filesystem, location = locate(spark, path)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if it is absent and return its path with the scheme spelled out."""
     filesystem, location = locate(spark, path)

@@ -1,12 +1,17 @@
-"""Size checks that choose between two plans with the same result."""
+"""Size checks that decide how a plan is run. None of them changes a result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES_SETTING = "spark.tickerloom.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 16 << 20
 
 _BYTES_WORTH_A_CORE = 32 << 20
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Stored bars grow about tenfold on their way to features, so this much input leaves a task some 300 MB to sort.
+_BYTES_PER_SHUFFLE_PARTITION = 32 << 20
+# Beyond this, keeping track of the shuffle blocks costs more than letting the sorts spill.
+_MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -28,3 +33,14 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash a small input over all cores ahead of heavy per-row work. A large one has splits enough as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, *keys) if input_bytes(df) < cores * _BYTES_WORTH_A_CORE else df
+
+
+def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Raise Spark's default number of shuffle partitions to suit that much input. A number that was set stays.
+
+    Adaptive execution merges the partitions of the smaller shuffles again, but never makes more of them.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        fitting = min(stored_bytes // _BYTES_PER_SHUFFLE_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+        if fitting > int(spark.conf.get(_SHUFFLE_PARTITIONS)):
+            spark.conf.set(_SHUFFLE_PARTITIONS, fitting)
