@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import assert_same_rows, column, day, panel_of, random_walks, stated
+from tests import awkward
+from tests.support import assert_same_rows, column, day, panel_of, random_walks, raw_bar, stated
 from tickerloom import schemas
 from tickerloom.cli import build_parser, job_arguments, main
 from tickerloom.jobs.backtest import publish_report
@@ -81,6 +82,15 @@ def test_a_resumed_run_redoes_nothing_and_ends_like_an_uninterrupted_one(spark,
     assert_same_rows(read_stage(spark, str(tmp_path), "portfolio"), read_stage(spark, finished_run, "portfolio"))
 
 
+def test_a_resumed_run_starts_over_once_more_data_has_arrived(spark, tmp_path):
+    data_dir, output = awkward.write(tmp_path, {}), str(tmp_path / "run")
+    run_research(spark, data_dir, output)
+    assert run_research(spark, data_dir, output, resume=True) == list(STAGES)
+    awkward.write(tmp_path, {"raw_bars": [raw_bar(1, "A", 0, 1.0)]})
+    assert run_research(spark, data_dir, output, resume=True) == []
+    assert column(read_stage(spark, output, "clean_panel"), "ticker") == ["A"]
+
+
 def test_progress_belongs_to_one_run_with_one_set_of_settings(spark, tmp_path):
     Progress(spark, str(tmp_path), "a", resume=False).record("step", {"rows": 1})
     assert Progress(spark, str(tmp_path), "a", resume=True).result("step") == {"rows": 1}

@@ -98,9 +98,8 @@ def test_an_archive_without_ids_gets_distinct_ones(spark, tmp_path):
 
 
 def test_landed_files_keep_their_id_label_and_bytes(spark, tmp_path):
-    rows = [
-        (at - 1, label, f"\ufeff{at}\r\né") for at, label in enumerate(["A", "_a b", "../x", "1_%41+*:", "", "x.gz"])
-    ]
+    labels = ["A", "_a b", "../x", "1_%41+*:", "", "x.gz", "%", "L" * 200, "株\n" * 100]
+    rows = [(at - 1, label, f"\ufeff{at}\r\né") for at, label in enumerate(labels)]
     files = table(spark, rows, "file_id long, label string, csv_text string")
     folder = str(tmp_path / "landing zone")
     land_files(files, folder, F.col("label"))

@@ -1,6 +1,7 @@
 """The landing folder: one CSV file per download, named ``<file id>_<label>.csv``.
 
 The label is percent-encoded and, for prices, is the ticker. A file named just ``<label>.csv`` has the id 0.
+A label too long for a file name goes on a first line of its own, and the name has ``%`` in its place.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,9 @@ from tickerloom.runtime.sizing import spread
 from tickerloom.sources.tables import MissingInputError
 
 _FILE_NAME = r"^(?:(-?\d+)_)?(.*)\.csv$"
+# Most file systems allow names of 255 bytes, which must also hold the id and the ending.
+_MAX_LABEL_BYTES = 200
+_LABEL_INSIDE = "%"
 _WHOLE_CSV_FILES = {"wholetext": True, "pathGlobFilter": "*.csv"}
 
 
@@ -32,9 +36,13 @@ def land_files(files: DataFrame, folder: str, label: Column) -> None:
         hidden = f"{root}/.landing-{TaskContext.get().taskAttemptId()}"
         for batch in batches:
             for file_id, name, text in zip(*batch.columns):
+                encoded = quote(name.as_py(), safe="")
                 with target.open_output_stream(hidden) as stream:
+                    if len(encoded) > _MAX_LABEL_BYTES:
+                        stream.write(f"{encoded}\n".encode())
+                        encoded = _LABEL_INSIDE
                     stream.write(text.as_buffer())
-                target.move(hidden, f"{root}/{file_id}_{quote(name.as_py(), safe='')}.csv")
+                target.move(hidden, f"{root}/{file_id}_{encoded}.csv")
             yield batch.select(["file_id"])
 
     contents = spread(files.select("file_id", label.alias("label"), "csv_text"), "file_id")
@@ -56,10 +64,12 @@ def watch_landed(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 
 def _identify(texts: DataFrame) -> DataFrame:
     name = _percent_decoded(F.col("_metadata.file_name"))
+    label, text = F.regexp_extract(name, _FILE_NAME, 2), F.col("value")
+    inside = label == _LABEL_INSIDE
     return texts.select(
         F.coalesce(F.regexp_extract(name, _FILE_NAME, 1).try_cast("long"), F.lit(0)).alias("file_id"),
-        _percent_decoded(F.regexp_extract(name, _FILE_NAME, 2)).alias("label"),
-        F.col("value").alias("csv_text"),
+        _percent_decoded(F.when(inside, F.substring_index(text, "\n", 1)).otherwise(label)).alias("label"),
+        F.when(inside, F.substr(text, F.instr(text, "\n") + 1)).otherwise(text).alias("csv_text"),
     )
 
 
