@@ -177,6 +177,17 @@ def test_a_missing_input_stops_the_command_with_a_message(spark, tmp_path):
         command("train", tmp_path / "features", tmp_path / "predictions")
 
 
+def test_an_output_path_that_holds_an_input_or_other_files_is_refused(spark, tmp_path):
+    write_table(panel_of(spark, {"A": [1, 2]}), str(tmp_path / "panel"))
+    notes = tmp_path / "papers" / "notes.csv"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    for output in (f"{tmp_path}/panel/", tmp_path, notes.parent, notes):
+        with pytest.raises(SystemExit, match="Choose another output path"):
+            command("export", tmp_path / "panel", output)
+    assert notes.read_text() == "keep" and len(pq.read_table(tmp_path / "panel")) == 2
+
+
 def test_missing_sentiment_and_a_short_history_are_warned_about(spark, tmp_path, caplog):
     write_table(panel_of(spark, random_walks(3, 30)), str(tmp_path / "panel"))
     features = build_features(spark, str(tmp_path / "panel"), str(tmp_path / "absent"), str(tmp_path / "features"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date, datetime
 from functools import partial
+from posixpath import normpath
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +22,7 @@ from tickerloom.runtime.filesystem import stored_bytes
 from tickerloom.runtime.session import build_session
 from tickerloom.runtime.sizing import widen_shuffles
 from tickerloom.sources.bar_files import COLLECTION_END, COLLECTION_START
-from tickerloom.sources.tables import MissingColumnError, MissingInputError, write_table
+from tickerloom.sources.tables import MissingColumnError, MissingInputError, OccupiedOutputError, write_table
 from tickerloom.streaming.launch import STREAMS, run_stream
 
 # Options that are gathered into one settings object, by the name of the job's parameter.
@@ -31,16 +32,19 @@ AddCommand = Callable[..., argparse.ArgumentParser]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A missing input ends it with a message instead of a traceback."""
+    """Run one command. A missing input or an occupied output ends it with a message instead of a traceback."""
     arguments = vars(build_parser().parse_args(argv))
     job, master = arguments.pop("job"), arguments.pop("master")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickerloom").setLevel(logging.INFO)
+    inputs, output = _input_paths(arguments), arguments.get("output_path")
+    if output and normpath(output) in map(normpath, inputs):
+        raise SystemExit(f"{output} cannot be both read and replaced. Choose another output path.")
     spark = build_session(master)
-    widen_shuffles(spark, sum(stored_bytes(spark, path) for path in _input_paths(arguments)))
+    widen_shuffles(spark, sum(stored_bytes(spark, path) for path in inputs))
     try:
         job(spark, **job_arguments(arguments))
-    except (MissingInputError, MissingColumnError, train.TrainingStopped) as error:
+    except (MissingInputError, MissingColumnError, OccupiedOutputError, train.TrainingStopped) as error:
         raise SystemExit(str(error)) from None
 
 

@@ -1,6 +1,7 @@
 """Small-file access through the session's Hadoop file systems, so that it works wherever the tables are."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +20,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def entries(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in the folder at ``path``, one at a time. A file has its own name, and an absent path none."""
+    filesystem, location = locate(spark, path)
+    if filesystem.exists(location):
+        listing = filesystem.listStatusIterator(location)
+        while listing.hasNext():
+            yield listing.next().getPath().getName()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of the file at ``path``, or of all the files under it; 0 if there is nothing."""
     filesystem, location = locate(spark, path)

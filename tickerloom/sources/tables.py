@@ -1,5 +1,6 @@
 """Stage tables. A path ending in ``.csv`` is CSV with a header; any other is Parquet."""
 
+import re
 from collections.abc import Collection, Sequence
 
 from pyspark.errors import AnalysisException
@@ -9,6 +10,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tickerloom import schemas
 from tickerloom.functions.parsing import wall_clock_date, whole_number
+from tickerloom.runtime import filesystem
 from tickerloom.runtime.sizing import input_bytes
 
 # Other headers that a column is recognised by, in any case: those of market-data and news exports.
@@ -30,6 +32,8 @@ _CSV_ROWS_PER_FILE = 1_000_000
 _CSV_BYTES_PER_TASK = 128 << 20
 _CLOSED_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WHOLE_RECORD = rf"\A\uFEFF?{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+# What Spark puts in a table's folder: data files, markers, their checksums, work in progress and partitions.
+_PART_OF_A_TABLE = re.compile(r"\.?(part-|_|spark-staging-)|\w+=")
 
 
 class MissingInputError(FileNotFoundError):
@@ -40,6 +44,10 @@ class MissingColumnError(ValueError):
     """A table lacks a column that the job needs."""
 
 
+class OccupiedOutputError(FileExistsError):
+    """An output path holds something that a job must not replace."""
+
+
 def is_csv(path: str) -> bool:
     """Whether ``path`` names a CSV table."""
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
@@ -76,7 +84,11 @@ def read_table(
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path``. CSV gets a header, no index column, and every value verbatim."""
+    """Replace the table at ``path``. CSV gets a header, no index column, and every value verbatim.
+
+    Only a table that Spark wrote, or began to write, is replaced, so a mistyped path cannot wipe out other files.
+    """
+    _require_replaceable(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     if is_csv(path):
         writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
@@ -92,6 +104,14 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    if filesystem.exists(spark, f"{path}/_SUCCESS"):
+        return
+    for name in filesystem.entries(spark, path):
+        if not _PART_OF_A_TABLE.match(name):
+            raise OccupiedOutputError(f"Writing a table to {path} would destroy {name}. Choose another output path.")
+
+
 def _open(spark: SparkSession, path: str) -> DataFrame:
     try:
         if not is_csv(path):
