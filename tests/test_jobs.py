@@ -139,6 +139,14 @@ def test_the_stages_chain_through_csv_files(spark, tmp_path):
     assert pnl == approx(1000 * (portfolio.strategy_equity.iloc[-1] - 1))
 
 
+def test_many_small_downloads_are_collected_into_one_file(spark, tmp_path):
+    (tmp_path / "downloads").mkdir()
+    for number in range(100):
+        (tmp_path / "downloads" / f"T{number}.csv").write_text("Date,Close\n2021-01-01,1\n")
+    command("collect", tmp_path / "downloads", tmp_path / "raw")
+    assert [len(pq.read_table(file)) for file in data_files(tmp_path / "raw")] == [100]
+
+
 def test_sentiment_from_a_published_lexicon_file_and_other_date_formats(spark, tmp_path):
     # The headlines and ratings are made up for the test.
     titles = ["good", "good", "good", "isn't good", "very good"]

@@ -175,11 +175,16 @@ def test_a_headline_is_labelled_with_the_next_market_return_within_a_week(spark)
     ]
 
 
-@pytest.mark.parametrize("model", [WordModel(), WordModel(joint_words=900)], ids=["joint", "with rare words"])
-def test_word_weights_reach_the_optimum(spark, delivered_dir, model):
-    labelled = labelled_headlines(stages.news(spark, delivered_dir), stages.panel(spark, delivered_dir))
+@pytest.mark.parametrize(
+    ("folder", "model"),
+    [("delivered_dir", WordModel()), ("delivered_dir", WordModel(joint_words=900)), ("awkward_dir", WordModel())],
+    ids=["joint", "with rare words", "awkward"],
+)
+def test_word_weights_reach_the_optimum(request, spark, folder, model):
+    data_dir = request.getfixturevalue(folder)
+    labelled = labelled_headlines(stages.news(spark, data_dir), stages.panel(spark, data_dir))
     found, documents = learn_word_weights(labelled, model).toPandas().set_index("token"), labelled.toPandas()
-    words = stated(delivered_dir, "headline_words").to_pandas()
+    words = stated(data_dir, "headline_words").to_pandas()
     counts = words[words.headline_id.isin(documents.headline_id)].groupby("token").headline_id.nunique()
     assert found.headline_count.to_dict() == counts[counts >= 5].to_dict()
 

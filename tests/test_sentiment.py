@@ -92,6 +92,13 @@ def test_the_full_rules_refine_the_basic_scores(spark, delivered_dir):
     assert 0.95 < both.score.corr(both.full) < 1
 
 
+def test_the_full_rules_score_every_awkward_headline_and_equal_titles_alike(spark, awkward_dir):
+    headlines = stated(awkward_dir, "clean_headlines").to_pandas()
+    scored = headlines.merge(news.headline_scores_full_rules(spark, awkward_dir).toPandas(), how="outer")
+    assert len(scored) == len(headlines) and scored.score.between(-1, 1).all()
+    assert (scored.groupby("title").score.nunique() == 1).all()
+
+
 @pytest.mark.parametrize(("formats", "kept"), [((), [1, 2]), (["dd/MM/yyyy"], [1, 2, 4])])
 def test_the_period_includes_both_ends(spark, formats, kept):
     texts = ["2021-01-01T23:59", "2021-01-02", "2021-03-01 23:30:00-05:00", "2021-03-02", "03/01/2021", "2021-02-30"]
@@ -116,10 +123,12 @@ def test_the_audit_sees_repeated_and_missing_dates(spark):
     assert join_audit(panel_of(spark, {"A": [1, 2, 3]}), signal).collect() == [(3, 4, False, 1, 75.0, True)]
 
 
-def test_distinct_titles_are_estimated_within_two_percent(spark, delivered_dir):
-    headlines = stated(delivered_dir, "clean_headlines").to_pandas()
+@pytest.mark.parametrize("folder", ["delivered_dir", "awkward_dir"])
+def test_distinct_titles_are_estimated_within_two_percent(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    headlines = stated(data_dir, "clean_headlines").to_pandas()
     days = headlines.news_date.astype(str)
-    estimates = news.approx_distinct_headlines(spark, delivered_dir).toPandas()
+    estimates = news.approx_distinct_headlines(spark, data_dir).toPandas()
     found = estimates.set_index(["grain", "period_label"]).sort_index()
     periods = {"day": days, "month": days.str[:7], "year": days.str[:4], "all": days.map(lambda _: "all")}
     for grain, labels in periods.items():

@@ -11,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.support import assert_same_rows, column, day, session_settings, table
 from tickerloom import schemas
 from tickerloom.functions.parsing import finite_number, wall_clock_date, whole_number
+from tickerloom.plans.news import read_news_files
 from tickerloom.sources import tables
 from tickerloom.sources.bar_files import ingest_bars
 from tickerloom.sources.landing import land_files, read_landed
@@ -144,6 +146,16 @@ def test_news_files_survive_a_round_trip(spark, files):
     assert records(spark, texts) == expected
 
 
+def test_landed_back_issues_read_as_pythons_csv_module_reads_them(spark, awkward_dir):
+    expected = Counter()
+    for file_id, _, text in awkward.tables()["news_files"]:
+        for record in csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline="")):
+            fields = {name.lower(): value or None for name, value in record.items()}
+            if "title" in fields:
+                expected[file_id, fields["date"], fields["title"]] += 1
+    assert Counter(read_news_files(spark, awkward_dir).drop("news_date").collect()) == expected
+
+
 def test_short_blank_and_very_long_news_records(spark):
     article = 'He said "so", then\nleft. ' * 5000
     quoted = article.replace('"', '""')

@@ -31,7 +31,8 @@ def collect_bars(
     if tickers is not None and not isinstance(tickers, DataFrame):
         tickers = small_table(spark, [(ticker,) for ticker in tickers], schemas.schema(ticker=schemas.STRING))
     bars = ingest_bars(read_landed(spark, landing_dir), tickers, start, end)
-    panel = store(bars.select(*schemas.COLLECTED_BARS.names), output_path)
+    # A scan task takes only a few dozen downloads, so without rebalancing the panel would be as many tiny files.
+    panel = store(bars.select(*schemas.COLLECTED_BARS.names).hint("rebalance", "file_id"), output_path)
     counts = store(row_counts(panel, ["ticker"]), beside(output_path, "counts"))
     report(spark, output_path, rows_per_ticker=preview(counts.orderBy("ticker")))
     return panel

@@ -36,7 +36,9 @@ def collect_continuously(
 ) -> DataStreamWriter:
     """Append each download's bars to the raw panel as it lands. Spark's file sink takes every file exactly once."""
     bars = ingest_bars(watch_landed(spark, landing_dir, files_per_batch), universe, start, end)
-    writer = bars.select(*COLLECTED_BARS.names).writeStream.format("parquet")
+    # A batch appends one file per core at most, instead of one for every few dozen downloads.
+    gathered = bars.select(*COLLECTED_BARS.names).coalesce(spark.sparkContext.defaultParallelism)
+    writer = gathered.writeStream.format("parquet")
     return writer.options(path=output_path, checkpointLocation=beside(output_path, "checkpoint"))
 
 
