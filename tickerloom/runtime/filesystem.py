@@ -35,6 +35,16 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if it is absent and return its path with the scheme spelled out."""
     filesystem, location = locate(spark, path)
@@ -54,13 +64,7 @@ def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
     """The values of :func:`write_note`; empty if the note is absent or was cut off while being written."""
-    filesystem, location = locate(spark, path)
-    if not filesystem.exists(location):
-        return {}
-    stream = filesystem.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return json.loads(read_bytes(spark, path)) if exists(spark, path) else {}
     except json.JSONDecodeError:
         return {}
-    finally:
-        stream.close()
