@@ -20,7 +20,7 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 _ENCODED = "token_ids array<int>, n_tokens long, round_trip boolean"
 _SLICE_BYTES = 2 << 20
-_REMEMBERED_SEGMENTS = 400_000
+_SEGMENTS_PER_GENERATION = 340_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -40,9 +40,13 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     equally good paths, that with the longer last piece wins. Rows are independent, so ids and repeats play no part.
     An empty table gives an empty one, and other columns pass through.
     """
-    codec = Codec(model)
+    # A broadcast value stays with its Python worker, so what a codec has worked out serves that worker's next tasks.
+    codecs = docs.sparkSession.sparkContext.broadcast([])
 
     def encode(texts: pa.Array) -> pa.Array:
+        if not codecs.value:
+            codecs.value.append(Codec(model))
+        (codec,) = codecs.value
         ids = codec.encode(texts)
         n_tokens = pc.list_value_length(ids).fill_null(0).cast(pa.int64())
         round_trip = pc.equal(codec.decode(ids), texts).fill_null(True)
@@ -70,7 +74,9 @@ class Codec:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._segment_ids: dict[bytes, bytes] = {}
+        # The ids of segments, in two generations. One that goes unused for a whole generation is forgotten.
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """All paths meet between two bytes that no piece has side by side, so each such segment is searched once."""
@@ -81,7 +87,7 @@ class Codec:
         cuts = np.flatnonzero(is_cut)
         segments = packed(data, cuts).dictionary_encode()
         distinct = segments.dictionary.to_numpy(zero_copy_only=False)
-        found = [self._segment_ids.get(segment) or self._search(segment) for segment in distinct]
+        found = [self._recent.get(segment) or self._search(segment) for segment in distinct]
         ids, ends = raw_bytes(pa.array(found, pa.large_binary()).take(segments.indices))
         bounds = ends[np.searchsorted(cuts, offsets)] // 4
         return pa.ListArray.from_arrays(bounds, ids.view(np.int32), mask=texts.is_null())
@@ -106,11 +112,11 @@ class Codec:
         return texts
 
     def _search(self, segment: bytes) -> bytes:
-        ids = array("i", self._viterbi.encode(segment.decode())).tobytes()
-        if len(self._segment_ids) >= _REMEMBERED_SEGMENTS:
-            self._segment_ids.clear()
+        ids = self._older.pop(segment, None) or array("i", self._viterbi.encode(segment.decode())).tobytes()
+        if len(self._recent) >= _SEGMENTS_PER_GENERATION:
+            self._recent, self._older = {}, self._recent
         if len(segment) <= _LONGEST_REMEMBERED:
-            self._segment_ids[segment] = ids
+            self._recent[segment] = ids
         return ids
 
     @cached_property

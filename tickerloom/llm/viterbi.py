@@ -41,7 +41,7 @@ class StreamingViterbi:
         The window is the longest ending of the input that a piece could still continue. Only paths to its boundaries
         survive, and each time it may have been refilled, whatever they all have in common is committed.
         """
-        endings, is_bpe, stable = self._endings, self._is_bpe, self._stable
+        ids, endings, longest, is_bpe, stable = self._ids, self._endings, self._longest, self._is_bpe, self._stable
         paths: list[Path] = [(0.0, "")]
         window = ""
         for count, character in enumerate(characters, 1):
@@ -53,10 +53,12 @@ class StreamingViterbi:
                 so_far, before = paths[-length]
                 if so_far + score > best_score and (not is_bpe or stable(before, piece)):
                     best_score, best_piece = so_far + score, piece
-            if character not in self._ids and paths[-1][0] + self._unknown_score > best_score:
+                    if is_bpe:
+                        break
+            if character not in ids and paths[-1][0] + self._unknown_score > best_score:
                 best_score, best_piece = paths[-1][0] + self._unknown_score, character
             paths.append((best_score, best_piece))
-            if count % self._longest == 0:
+            if count % longest == 0:
                 agreed = _convergence(paths, len(window) + 1)
                 yield from self._ids_up_to(paths, agreed)
                 del paths[:agreed]
