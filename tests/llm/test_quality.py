@@ -50,7 +50,7 @@ def test_the_counts_equal_brute_force(spark):
 
 def test_the_log_ratio_equals_that_of_unhashed_models(spark):
     def ngrams(words: list[str]) -> list:
-        return [*words, *zip([None, *words], words), *endings(words)]
+        return [*words, *zip(words, [*words[1:], None]), *endings(words)]
 
     texts, trusted = [prose(n, 40, 6) for n in range(20)], [prose(n, 40, 4) for n in range(20, 30)]
     expected = np.array(log_weights(texts, trusted, ngrams)) / 120

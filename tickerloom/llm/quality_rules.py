@@ -61,13 +61,18 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, rules: QualityRules
     )
 
 
-def _ngram_buckets(word: Column, previous: Column, buckets: int) -> list[Column]:
-    """The buckets of a word, of the pair that it ends, and of its last two characters, where stuck-on marks show.
+def _ngram_buckets(word: Column, following: Column, buckets: int) -> list[Column]:
+    """The buckets of a word, of the pair that it starts, and of its last two bytes, where stuck-on marks show.
 
-    The first word is paired with the start of the text.
+    The last word is paired with the end of the text.
     """
-    ngrams = [word], [previous, F.lit(0), word], [F.lit(1), F.substring(word, -2, 2)]
-    return [F.pmod(F.xxhash64(*parts), F.lit(buckets)) for parts in ngrams]
+    ngrams = [word], [following, word], [F.lit(0), F.substring(word.cast("binary"), -2, 2)]
+    return [F.pmod(F.hash(*parts), F.lit(buckets)) for parts in ngrams]
+
+
+def _ahead(items: Column, steps: int) -> Column:
+    """The array from ``steps`` places on. Reading it in step with ``items`` is cheaper than computing positions."""
+    return F.slice(items, steps + 1, F.size(items))
 
 
 def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Column:
@@ -79,7 +84,8 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Col
     def counts(corpus: DataFrame, name: str) -> DataFrame:
         listed = corpus.select(F.explode(F.array(words("text"))).alias("words"))
         each = listed.select("words", F.posexplode("words").alias("at", "word"))
-        buckets = _ngram_buckets(F.col("word"), F.get("words", F.col("at") - 1), rules.buckets)
+        following = F.coalesce(F.get("words", F.col("at") + 1), F.lit(""))
+        buckets = _ngram_buckets(F.col("word"), following, rules.buckets)
         return each.select(F.explode(F.array(*buckets)).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
 
     def log_ratio(cell: Column) -> Column:
@@ -100,11 +106,12 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Col
 
 def _measures(text: Column, found: Column, ratios: Column, buckets: int) -> Column:
     def total_ratio(table: Column) -> Column:
-        def word_ratio(word: Column, at: Column) -> Column:
-            single, pair, ending = _ngram_buckets(word, F.get(found, at - 1), buckets)
+        def word_ratio(word: Column, following: Column) -> Column:
+            single, pair, ending = _ngram_buckets(word, following, buckets)
             return table[single] + table[pair] + table[ending]
 
-        return F.aggregate(F.transform(found, word_ratio), F.lit(0).cast("long"), lambda total, ratio: total + ratio)
+        word_ratios = F.zip_with(found, _ahead(F.concat(found, F.array(F.lit(""))), 1), word_ratio)
+        return F.aggregate(word_ratios, F.lit(0).cast("long"), lambda total, ratio: total + ratio)
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     ngrams = F.greatest(F.size(found).cast("long") * _NGRAMS_PER_WORD, F.lit(1))
@@ -124,25 +131,34 @@ def _measures(text: Column, found: Column, ratios: Column, buckets: int) -> Colu
 def _repeat_words(found: Column) -> Column:
     """Sorting numbers that hold a window's hash and position finds the few windows worth comparing as text."""
 
-    def window(start: Column) -> list[Column]:
-        return [found[start + step] for step in range(_WINDOW)]
+    def tag(hashed: Column, start: Column) -> Column:
+        return F.shiftleft(hashed, _POSITION_BITS).bitwiseOR(start)
 
-    def spelled_out(tag: Column) -> Column:
-        start = tag.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+    def spelled_out(tagged: Column) -> Column:
+        start = tagged.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        return F.concat_ws(" ", *(found[start + step] for step in range(_WINDOW)), start.cast("string"))
 
-    starts = F.sequence(F.lit(0), F.size(found) - _WINDOW)
-    tags = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), _POSITION_BITS).bitwiseOR(start))
-    suspects = _with_equal_key(tags, lambda tag: F.shiftright(tag, _POSITION_BITS))
-    repeated = _with_equal_key(F.transform(suspects, spelled_out), lambda suspect: suspect["words"])
-    covered = F.flatten(F.transform(repeated, lambda one: F.array(*(one["start"] + step for step in range(_WINDOW)))))
-    return F.when(F.size(found) > _WINDOW, F.size(F.array_distinct(covered))).otherwise(0)
+    def covered(starts: Column) -> Column:
+        gaps = F.zip_with(starts, _ahead(starts, 1), lambda start, later: F.least(later - start, F.lit(_WINDOW)))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
+
+    hashes = found
+    for step in range(1, _WINDOW):
+        hashes = F.zip_with(hashes, _ahead(found, step), lambda so_far, word: F.xxhash64(so_far, word))
+    tags = F.transform(F.slice(hashes, 1, F.size(found) - _WINDOW + 1), tag)
+    suspects = _with_equal_key(tags, lambda tagged: F.shiftright(tagged, _POSITION_BITS))
+    repeated = _with_equal_key(F.transform(suspects, spelled_out), lambda text: F.substring_index(text, " ", _WINDOW))
+    starts = F.sort_array(F.transform(repeated, lambda text: F.substring_index(text, " ", -1).cast("int")))
+    return F.when(F.size(found) > _WINDOW, let(starts, covered)).otherwise(0)
 
 
 def _with_equal_key(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their ``key`` with another. Items must sort by their keys first."""
 
     def beside_equal(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, at: key(item).isin(*(key(F.get(ordered, at + side)) for side in (-1, 1))))
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return let(F.sort_array(items), beside_equal)
