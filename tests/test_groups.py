@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, stated, table
-from tickerloom.operators.cross_section import cross_sections
+from tickerloom.operators.cross_section import cross_sections, rank_target
 from tickerloom.operators.groups import Groups, top_rows
 from tickerloom.plans.catalog import QUERIES
 from tickerloom.runtime.session import side_by_side
@@ -52,6 +52,12 @@ def test_ranks_numbers_and_aggregates_match_pandas(rows, oversized):
     np.testing.assert_array_equal(found.filled, groups.x.transform("count"))
 
 
+def test_a_null_key_is_a_group_whatever_its_size(spark):
+    listed = [("A", None, 1.0), ("B", None, 1.0), ("C", None, 0.0), ("A", day(0), 2.0)]
+    returns = table(spark, listed, "ticker string, trade_date date, target_fwd_return double")
+    assert_same_rows(*(rank_target(returns, Groups(("trade_date",), oversized)) for oversized in (True, False)))
+
+
 def test_groups_are_measured_against_the_limit(rows, oversized_groups):
     assert Groups.measure(rows, "trade_date").oversized
     assert not Groups.measure(rows, "ticker").oversized

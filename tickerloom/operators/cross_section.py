@@ -22,10 +22,7 @@ def cross_sections(universe: DataFrame) -> Groups:
 
 def rank_target(panel: DataFrame, dates: Groups | None = None) -> DataFrame:
     """``target``: the percentile rank of ``target_fwd_return`` on its date, less 0.5, so in (-0.5, 0.5]."""
-    dates = dates or cross_sections(panel)
-    ranked = dates.with_average_rank(panel, "target_fwd_return", "target")
-    counted = dates.with_aggregates(ranked, {"_ranked": F.count("target_fwd_return")})
-    return counted.withColumn("target", F.try_divide("target", "_ranked") - 0.5).drop("_ranked")
+    return _with_target(panel, dates or cross_sections(panel), {})
 
 
 def cross_sectional_z(panel: DataFrame, dates: Groups | None = None) -> DataFrame:
@@ -33,6 +30,11 @@ def cross_sectional_z(panel: DataFrame, dates: Groups | None = None) -> DataFram
     return _with_z_score((dates or cross_sections(panel)).with_aggregates(panel, _return_statistics()))
 
 
+def target_and_z(panel: DataFrame, dates: Groups) -> DataFrame:
+    """:func:`rank_target` and :func:`cross_sectional_z`, with all that they need of a date from one aggregate."""
+    return _with_z_score(_with_target(panel, dates, _return_statistics()))
+
+
 def z_score_against(rows: DataFrame, panel: DataFrame) -> DataFrame:
     """:func:`cross_sectional_z` for only some ``rows`` of ``panel``, which is then aggregated but never shuffled."""
     statistics = (value.alias(name) for name, value in _return_statistics().items())
@@ -49,6 +51,12 @@ def _return_statistics() -> dict[str, Column]:
     return {name: function("log_return") for name, function in _STATISTICS.items()}
 
 
+def _with_target(panel: DataFrame, dates: Groups, statistics: dict[str, Column]) -> DataFrame:
+    aggregates = {"_ranked": F.count("target_fwd_return"), **statistics}
+    ranked = dates.with_average_rank(panel, "target_fwd_return", "target", aggregates)
+    return ranked.withColumn("target", F.try_divide("target", "_ranked") - 0.5).drop("_ranked")
+
+
 def _with_z_score(described: DataFrame) -> DataFrame:
     score = F.when(F.col("_low") < F.col("_high"), F.try_divide(F.col("log_return") - F.col("_mean"), "_std"))
     return described.withColumn("cross_sectional_z", score).drop(*_STATISTICS)

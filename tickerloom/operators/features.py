@@ -2,11 +2,11 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.windows import history
-from tickerloom.operators.cross_section import cross_sectional_z, cross_sections, rank_target, z_score_against
+from tickerloom.operators.cross_section import cross_sectional_z, cross_sections, target_and_z, z_score_against
 from tickerloom.operators.frames import drop_incomplete
 from tickerloom.operators.groups import Groups
 from tickerloom.operators.indicators import WARM_UP_ROWS, all_indicators, log_return, macd, trailing_indicators
@@ -45,9 +45,17 @@ def ticker_features(panel: DataFrame) -> DataFrame:
 
 def complete_features(own: DataFrame, sentiment: DataFrame | None, dates: Groups) -> DataFrame:
     """Finish whole dates of :func:`ticker_features`. Ranks and z-scores take in the rows that are then dropped."""
-    compared = cross_sectional_z(rank_target(own, dates), dates)
-    complete = drop_incomplete(compared, _MAY_BE_NULL)
-    return sentiment_interactions(attach_sentiment(complete, sentiment)).select(*FEATURES.names)
+    return with_news(drop_incomplete(target_and_z(own, dates), _MAY_BE_NULL), sentiment)
+
+
+def has_own_features() -> Column:
+    """Whether a row of :func:`ticker_features` has all that the model needs from its own ticker."""
+    return ~F.greatest(*(F.isnull(name) for name in _MAY_BE_NULL if name != "cross_sectional_z"))
+
+
+def with_news(rows: DataFrame, sentiment: DataFrame | None) -> DataFrame:
+    """The model table's columns of ranked ``rows``, with those that come from the news taken from ``sentiment``."""
+    return sentiment_interactions(attach_sentiment(rows, sentiment)).select(*FEATURES.names)
 
 
 def sentiment_interactions(df: DataFrame) -> DataFrame:
@@ -82,7 +90,7 @@ def latest_features(panel: DataFrame, sentiment: DataFrame | None = None) -> Dat
 def feature_row_losses(panel: DataFrame, dates: Groups | None = None) -> DataFrame:
     """Per ticker, how many clean rows never reach the model and why."""
     rows = cross_sectional_z(ticker_features(panel), dates or cross_sections(panel))
-    kept_date = F.when(~F.greatest(*(F.isnull(name) for name in _MAY_BE_NULL)), F.col("trade_date"))
+    kept_date = F.when(has_own_features() & F.isnotnull("cross_sectional_z"), F.col("trade_date"))
     tickers = rows.groupBy("ticker").agg(
         F.count("*").alias("clean_rows"),
         F.count(kept_date).alias("kept_rows"),

@@ -24,7 +24,7 @@ _SKETCH_ERROR = 0.05
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows grouped by ``keys``; ``oversized`` says that a group is too large for one task."""
+    """Rows grouped by ``keys``, of which null is one; ``oversized`` says that a group is too large for one task."""
 
     keys: tuple[str, ...]
     oversized: bool
@@ -49,7 +49,7 @@ class Groups:
         """Give every row its group's value of each named aggregate function."""
         if self.oversized:
             totals = df.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-            return df.join(materialize(totals, "totals"), list(self.keys)).select(*df.columns, *aggregates)
+            return _look_up(df, materialize(totals, "totals"), self.keys)
         group = Window.partitionBy(*self.keys)
         return df.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
@@ -59,22 +59,30 @@ class Groups:
             return self._numbered_in_slices(df, order).select(*df.columns, F.col("_number").alias(name))
         return df.withColumn(name, F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order)).cast("long"))
 
-    def with_average_rank(self, df: DataFrame, value: str, name: str) -> DataFrame:
-        """Rank ``value`` ascending from 1 within each group. Ties share the mean of their ranks; null has no rank."""
+    def with_average_rank(
+        self, df: DataFrame, value: str, name: str, aggregates: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """Rank ``value`` ascending from 1 within each group. Ties share the mean of their ranks; null has no rank.
+
+        ``aggregates`` are added as by :meth:`with_aggregates`, without computing ``df`` again.
+        """
         ascending = F.asc_nulls_last(value)
         if not self.oversized:
             group = Window.partitionBy(*self.keys).orderBy(ascending)
             rank = (F.rank().over(group) + F.count(value).over(group)) / 2
-            return df.withColumn(name, F.when(F.isnotnull(value), rank))
+            return self.with_aggregates(df.withColumn(name, F.when(F.isnotnull(value), rank)), aggregates or {})
 
+        # A range sort reads its input twice, first for a sample.
+        df = materialize(df, "unranked")
+        df = self.with_aggregates(df, aggregates) if aggregates else df
         # Ordering by ticker as well lets a huge tie run over several slices. Such a value is the lowest of a later
         # slice, so only those few values need their mean from beyond their own slice.
         tie = [*self.keys, value]
         numbered = self._numbered_in_slices(df, [ascending, "ticker"])
-        lowest = numbered.groupBy(*self.keys, "_slice").agg(F.min(value).alias(value))
-        spanning = numbered.join(materialize(lowest, "edges"), tie, "left_semi").groupBy(*tie).avg("_number")
+        lowest = numbered.groupBy(*self.keys, "_slice").agg(F.min(value).alias(value)).drop("_slice")
+        spanning = _look_up(numbered, materialize(lowest, "edges"), tie, "left_semi").groupBy(*tie).avg("_number")
         local = F.avg("_number").over(Window.partitionBy("_slice", *tie))
-        return numbered.join(materialize(spanning.toDF(*tie, "_spanning"), "ties"), tie, "left").select(
+        return _look_up(numbered, materialize(spanning.toDF(*tie, "_spanning"), "ties"), tie, "left").select(
             *df.columns, F.when(F.isnotnull(value), F.coalesce("_spanning", local)).alias(name)
         )
 
@@ -91,7 +99,7 @@ class Groups:
         sizes = slices.groupBy(*self.keys, "_slice").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
         rows_so_far = F.sum("_rows").over(Window.partitionBy(*self.keys).orderBy("_slice"))
         shifts = sizes.select(*self.keys, "_slice", (rows_so_far - F.col("_last_id")).alias("_shift"))
-        shifted = slices.join(materialize(shifts, "shifts"), [*self.keys, "_slice"])
+        shifted = _look_up(slices, materialize(shifts, "shifts"), [*self.keys, "_slice"])
         return shifted.withColumn("_number", F.col("_id") + F.col("_shift"))
 
 
@@ -106,6 +114,13 @@ def top_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], co
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(name) <= count)
 
 
+def _look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, with null equal to null as it is in a window."""
+    theirs = {key: f"_key_{place}" for place, key in enumerate(keys)}
+    same = [F.lit(True), *(F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items())]
+    return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+
+
 def _max_group_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
