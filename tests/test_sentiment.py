@@ -19,6 +19,7 @@ LEXICON = {
     "strong": 2.0, "weak": -2.0, "kind": 2.4, "no": -1.2, "death": -2.9, "kiss": 1.8, "well": 1.1, "nan": math.nan
 }
 PHRASES = {":)": 0.9, ":D": 2.3, "A+": 1.4, "SOS": -1.6, "well done": 3.5, "gone south for good": -2.5}
+PHRASES["done strong"] = 0.5
 MODIFIERS = {"very": "booster", "slightly": "dampener", "not": "negator", "never": "negator", "without": "negator"}
 
 # Each title with the sum that the rules give it before it is squashed into (-1, 1).
@@ -54,6 +55,7 @@ FULL_RULES_ONLY = {
     "RATED A+": 1.4,
     "sos": -1.6,
     "Well done, team": 3.5,
+    "well done strong": 3.5 + 2,
     "not well done": 3.5 * -0.74,
     "gone south": 0,
     "has gone south for good.": -2.5,

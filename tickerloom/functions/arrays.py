@@ -1,4 +1,6 @@
-"""Array helpers for fixed-length results such as histograms and matrix rows."""
+"""Array helpers, most of them for fixed-length results such as histograms and matrix rows."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,3 +32,8 @@ def grid_step(low: Column, high: Column, points: int) -> Column:
     if points < 2:
         raise ValueError(f"A grid needs at least two points, not {points}.")
     return (high - low) / (points - 1)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even if ``body`` uses it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

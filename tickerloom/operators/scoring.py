@@ -1,16 +1,17 @@
-"""Rule-based headline sentiment as a corpus job: explode into words, join the word tables, sum per headline.
+"""Rule-based headline sentiment as a corpus job: rate each word in its context, and sum per headline.
 
 The rules and their constants are those of Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment
-Analysis of Social Media Text", ICWSM 2014. The word tables are broadcast while their stored size allows it.
+Analysis of Social Media Text", ICWSM 2014.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.arrays import let
 from tickerloom.functions.text import has_lower_case, lower_cased, words
-from tickerloom.runtime.sizing import broadcast_if_small, spread
+from tickerloom.runtime.sizing import broadcast_if_small, constant_if_small, spread
 from tickerloom.sources.word_lists import WordTables
 
 # The published constants: what capitals, modifiers, negation, contrast and punctuation do to a word's valence.
@@ -31,12 +32,12 @@ _NEUTRAL_BELOW = 1e-9
 def score_headlines(headlines: DataFrame, tables: WordTables, keep: Sequence[str] = ("news_date",)) -> DataFrame:
     """``headline_id``, the ``keep`` columns and a ``score`` from -1 to 1 for every headline.
 
-    Words are summed where they are read, so only one short row per headline is shuffled.
+    Word tables of the usual size travel in the plan, so each title is summed within its own row and nothing is
+    shuffled. Larger ones are joined to the words, with the same result.
     """
-    title, at = F.col("title"), F.col("at")
+    title = F.col("title")
     split = spread(headlines, "headline_id").withColumn("written", words(title))
-    split = split.withColumn("tokens", lower_cased("written"))
-    described = split.select(
+    described = split.withColumn("tokens", lower_cased("written")).select(
         "headline_id",
         *keep,
         "written",
@@ -45,20 +46,47 @@ def score_headlines(headlines: DataFrame, tables: WordTables, keep: Sequence[str
         has_lower_case(title).alias("mixed_case"),
         (F.array_position("tokens", "but") - 1).alias("but_at"),
     )
-    in_context = described.select("*", F.posexplode_outer("tokens").alias("at", "token")).withColumns(
-        {"written": F.get("written", at), **{f"before_{step}": F.get("tokens", at - step) for step in MODIFIER_REACH}}
-    )
+    valence_of = constant_if_small(tables.rated_words(), "token", "valence")
+    kind_of = constant_if_small(tables.modifiers, "token", "kind")
+    if not (valence_of and kind_of):
+        return _scores_by_joins(described, tables, keep)
+    tone = let(F.struct("tokens", "written", "mixed_case", "but_at"), lambda row: _tone(row, valence_of, kind_of))
+    return described.select("headline_id", *keep, let(tone, _score).alias("score"))
 
-    rated = in_context.join(broadcast_if_small(tables.rated_words()), "token", "left").where(is_rated_or_first())
-    valence = F.col("valence")
-    strength = F.when(F.col("mixed_case") & ~has_lower_case(F.col("written")), CAPITALS_EMPHASIS).otherwise(0.0)
-    factor = contrast_weight(at, F.col("but_at"))
-    for step, reach in MODIFIER_REACH.items():
+
+def _tone(context: Column, valence_of: Callable[[Column], Column], kind_of: Callable[[Column], Column]) -> Column:
+    tokens = context["tokens"]
+
+    def add(total: Column, word: Column) -> Column:
+        at, valence = word["at"], word["valence"]
+        kinds = F.array(*(kind_of(F.get(tokens, at - step)) for step in MODIFIER_REACH))
+        return total + let(kinds, lambda before: _contribution(context, at, context["written"][at], valence, before))
+
+    looked_up = F.transform(tokens, lambda token, at: F.struct(at.alias("at"), valence_of(token).alias("valence")))
+    return F.aggregate(F.filter(looked_up, lambda word: word["valence"].isNotNull()), F.lit(0.0), add)
+
+
+def _scores_by_joins(described: DataFrame, tables: WordTables, keep: Sequence[str]) -> DataFrame:
+    at = F.col("at")
+    each = described.select("*", F.posexplode_outer("tokens").alias("at", "token"))
+    each = each.withColumns({f"before_{step}": F.get("tokens", at - step) for step in MODIFIER_REACH})
+    each = each.withColumn("written", F.get("written", at))
+    rated = each.join(broadcast_if_small(tables.rated_words()), "token", "left").where(is_rated_or_first())
+    for step in MODIFIER_REACH:
         rated = rated.join(tables.modifier_lookup(f"before_{step}", f"kind_{step}"), f"before_{step}", "left")
-        kind = F.col(f"kind_{step}")
-        strength += modifier_direction(kind) * (MODIFIER_STEP * reach)
-        factor *= F.when(kind == "negator", NEGATION_FACTOR).otherwise(1.0)
-    return summed_scores(rated, F.when(valence.isNotNull(), (valence + F.signum(valence) * strength) * factor), keep)
+    kinds = F.array(*(f"kind_{step}" for step in MODIFIER_REACH))
+    contribution = _contribution(F.struct("mixed_case", "but_at"), at, F.col("written"), F.col("valence"), kinds)
+    return summed_scores(rated, contribution, keep)
+
+
+def _contribution(context: Column, at: Column, written: Column, valence: Column, kinds_before: Column) -> Column:
+    """What a rated word adds to its headline, given the modifier kinds of the words before it, nearest first."""
+    strength = F.when(context["mixed_case"] & ~has_lower_case(written), CAPITALS_EMPHASIS).otherwise(0.0)
+    factor = contrast_weight(at, context["but_at"])
+    for step, reach in MODIFIER_REACH.items():
+        strength += modifier_direction(kinds_before[step - 1]) * (MODIFIER_STEP * reach)
+        factor *= F.when(kinds_before[step - 1] == "negator", NEGATION_FACTOR).otherwise(1.0)
+    return (valence + F.signum(valence) * strength) * factor
 
 
 def is_rated_or_first() -> Column:
@@ -90,9 +118,13 @@ def punctuation_emphasis(title: Column) -> Column:
 
 
 def summed_scores(rated_words: DataFrame, contribution: Column, keep: Sequence[str]) -> DataFrame:
-    """Sum each headline's words, add its ``emphasis``, and squash the result into (-1, 1)."""
+    """The score of each headline from the ``contribution`` of its words."""
     sums = rated_words.groupBy("headline_id", *keep, "emphasis").agg(F.sum(contribution).alias("tone"))
-    tone = F.col("tone")
+    return sums.select("headline_id", *keep, _score(F.col("tone")).alias("score"))
+
+
+def _score(tone: Column) -> Column:
+    """Add a headline's ``emphasis`` to the sum of its words, and squash the result into (-1, 1)."""
     stressed = tone + F.signum(tone) * F.col("emphasis")
     score = F.round(stressed / F.sqrt(stressed * stressed + NORMALIZATION), SCORE_DECIMALS)
-    return sums.select("headline_id", *keep, F.when(F.abs(tone) >= _NEUTRAL_BELOW, score).otherwise(0.0).alias("score"))
+    return F.when(F.abs(tone) >= _NEUTRAL_BELOW, score).otherwise(0.0)

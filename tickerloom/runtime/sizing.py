@@ -1,11 +1,15 @@
 """Size checks that decide how a plan is run. None of them changes a result."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES_SETTING = "spark.tickerloom.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 16 << 20
 
+_MAX_CONSTANT_ENTRIES = 50_000
 _BYTES_WORTH_A_CORE = 32 << 20
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Stored bars grow about tenfold on their way to features, so this much input leaves a task some 300 MB to sort.
@@ -25,8 +29,25 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     A larger one is joined by a shuffle, in which Spark's adaptive execution splits the hot keys.
     """
-    limit = int(lookup.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
+
+def constant_if_small(lookup: DataFrame, key: str, value: str) -> Callable[[Column], Column] | None:
+    """A function from a text ``key`` to its ``value``, or None unless ``lookup`` is small and has no key twice.
+
+    The table becomes a hash table in the plan. Unlike a join, that can look up each element of an array in its row.
+    """
+    if not _is_small(lookup):
+        return None
+    entries = lookup.select(F.hash(key), key, value).dropna(subset=key).limit(_MAX_CONSTANT_ENTRIES + 1).collect()
+    if len(entries) > min(_MAX_CONSTANT_ENTRIES, len({text for _, text, _ in entries})):
+        return None
+    # Spark searches a map entry by entry, so the entries are spread over many small maps.
+    slots = [{} for _ in range(len(entries) + 1)]
+    for hashed, text, found in entries:
+        slots[hashed % len(slots)][text] = found
+    table = F.from_json(F.lit(json.dumps(slots)), f"array<map<string, {dict(lookup.dtypes)[value]}>>")
+    return lambda text: F.try_element_at(table[F.pmod(F.hash(text), F.lit(len(slots)))], text)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -44,3 +65,8 @@ def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
         fitting = min(stored_bytes // _BYTES_PER_SHUFFLE_PARTITION, _MAX_SHUFFLE_PARTITIONS)
         if fitting > int(spark.conf.get(_SHUFFLE_PARTITIONS)):
             spark.conf.set(_SHUFFLE_PARTITIONS, fitting)
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    limit = int(lookup.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return input_bytes(lookup) <= limit
