@@ -40,11 +40,6 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if ``body`` uses it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of the struct ``record`` as a column."""
     name = unused_name()

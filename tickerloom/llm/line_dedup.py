@@ -7,7 +7,8 @@ Equal runs have the same smallest line hash, so the minima of all windows are fi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.documents import KEY, WHITE_SPACE, attach, keyed, let
+from tickerloom.functions.arrays import let
+from tickerloom.llm.documents import KEY, WHITE_SPACE, attach, keyed
 from tickerloom.runtime.scratch import materialize
 
 

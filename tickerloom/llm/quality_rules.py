@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.documents import WORD, let, with_fields, words
+from tickerloom.functions.arrays import let
+from tickerloom.llm.documents import WORD, with_fields, words
 
 SYMBOL = "[#*$%&|<>]"
 
