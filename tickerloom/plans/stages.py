@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import cleaning, distribution, features, headlines, portfolio, scores, scoring, sentiment
 from tickerloom.operators.cross_section import cross_sections
-from tickerloom.operators.folds import Fold, list_folds
+from tickerloom.operators.folds import Fold, list_folds, stored_by_date
 from tickerloom.operators.groups import Groups
 from tickerloom.runtime.scratch import materialize, scratch_path
 from tickerloom.runtime.session import side_by_side
@@ -30,6 +30,11 @@ def returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.study_returns(panel(spark, data_dir))
 
 
+def stored_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the queries that read the returns more than once, such as per ticker and pooled."""
+    return materialize(returns(spark, data_dir), "returns")
+
+
 def news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated, titled headlines of the research period."""
     return headlines.clean_headlines(load(spark, data_dir, "headlines"))
@@ -62,7 +67,7 @@ def model_table_without_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Fold], tuple[str, ...]]:
     """The stored keys, label and features, their folds, and the names of the features."""
-    table = materialize(features.select_features(model_table(spark, data_dir)), "features")
+    table = stored_by_date(features.select_features(model_table(spark, data_dir)))
     return table, list_folds(table), MODEL_FEATURES
 
 
