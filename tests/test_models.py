@@ -1,24 +1,26 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import assert_same_rows, column, day, panel_of, stated, table
+from tests.support import assert_same_rows, column, day, panel_of, session_settings, stated, table
 from tickerloom import schemas
 from tickerloom.operators import experiments, forest
 from tickerloom.operators.evaluation import daily_ic, ic_summary
-from tickerloom.operators.folds import Fold, Schedule, list_folds
+from tickerloom.operators.folds import Fold, Schedule, list_folds, stored_by_date
 from tickerloom.operators.forest import Forest
 from tickerloom.operators.ridge import linear_baseline
-from tickerloom.operators.word_weights import WordModel, labelled_headlines, learn_word_weights
-from tickerloom.plans import stages
+from tickerloom.operators.word_weights import WordModel, labelled_headlines
+from tickerloom.plans import news, stages
 from tickerloom.runtime.scratch import materialize
+from tickerloom.runtime.sizing import MAX_BROADCAST_BYTES_SETTING
 
 NAMES = ["signal", "noise", "macro_sentiment", "constant"]
-SMALL_FOREST = Forest(trees=12, max_depth=4, partitions=2)
+SMALL_FOREST = Forest(trees=12, max_depth=4)
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +82,17 @@ def test_a_fit_ignores_later_labels_and_the_layout_of_its_input(features, folds,
     assert_same_rows(again.drop("target"), predictions.where("fold = 0").drop("target"), tolerance=1e-12)
 
 
+def test_a_forest_is_the_same_on_any_cluster_and_beside_any_number_of_folds(features, monkeypatch):
+    copies = features.withColumn("copy", F.explode(F.lit(list("abcde"))))
+    larger = stored_by_date(copies.withColumn("ticker", F.concat("ticker", "copy")).drop("copy"))
+    folds = list_folds(larger, Schedule(lookback=50, step=30))
+    assert folds[-1].train_rows > 7200
+    walked = forest.walk_forward_predict(larger, folds, NAMES).where(F.col("fold") == folds[-1].number)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1000)
+    alone = forest.fit_predict_forest(larger, folds[-1], NAMES).where("fold_role = 'test'")
+    assert_same_rows(alone.drop("fold_role"), walked.drop("fold"))
+
+
 def test_a_forest_fits_its_training_rows_better_than_their_mean(features, folds):
     found = forest.fit_predict_forest(features, folds[-1], NAMES, SMALL_FOREST).toPandas()
     train = found[found.fold_role == "train"]
@@ -176,14 +189,17 @@ def test_a_headline_is_labelled_with_the_next_market_return_within_a_week(spark)
 
 
 @pytest.mark.parametrize(
-    ("folder", "model"),
-    [("delivered_dir", WordModel()), ("delivered_dir", WordModel(joint_words=900)), ("awkward_dir", WordModel())],
-    ids=["joint", "with rare words", "awkward"],
+    ("folder", "settings"),
+    [("delivered_dir", {}), ("delivered_dir", {MAX_BROADCAST_BYTES_SETTING: "0"}), ("awkward_dir", {})],
+    ids=["broadcast", "too many words to broadcast", "awkward"],
 )
-def test_word_weights_reach_the_optimum(request, spark, folder, model):
-    data_dir = request.getfixturevalue(folder)
-    labelled = labelled_headlines(stages.news(spark, data_dir), stages.panel(spark, data_dir))
-    found, documents = learn_word_weights(labelled, model).toPandas().set_index("token"), labelled.toPandas()
+def test_word_weights_reach_the_optimum(request, spark, folder, settings):
+    data_dir, model = request.getfixturevalue(folder), WordModel()
+    with session_settings(spark, settings):
+        found = news.learned_lexicon(spark, data_dir).toPandas().set_index("token")
+    lexicon = pd.read_parquet(f"{data_dir}/sentiment_lexicon.parquet").set_index("token")
+    np.testing.assert_array_equal(found.valence, lexicon.valence.reindex(found.index))
+    documents = labelled_headlines(stages.news(spark, data_dir), stages.panel(spark, data_dir)).toPandas()
     words = stated(data_dir, "headline_words").to_pandas()
     counts = words[words.headline_id.isin(documents.headline_id)].groupby("token").headline_id.nunique()
     assert found.headline_count.to_dict() == counts[counts >= 5].to_dict()
@@ -197,3 +213,7 @@ def test_word_weights_reach_the_optimum(request, spark, folder, model):
 
     reached = drop_in_loss(found.token_weight.to_numpy(), found.intercept.iloc[0])
     assert reached >= 0.995 * drop_in_loss(best, y.mean() - x.mean(axis=0) @ best)
+
+
+def test_without_headlines_no_word_is_learned(spark, empty_dir):
+    assert news.learned_lexicon(spark, empty_dir).collect() == []

@@ -2,9 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.stats import sample_std
@@ -12,24 +10,27 @@ from tickerloom.functions.text import words
 from tickerloom.operators.cross_section import market_returns
 from tickerloom.operators.indicators import log_return
 from tickerloom.runtime.scratch import materialize
-from tickerloom.runtime.session import small_table
-from tickerloom.runtime.sizing import spread
-from tickerloom.schemas import DOUBLE, STRING, schema
+from tickerloom.runtime.sizing import broadcast_if_small, spread
 
-_WEIGHTS = schema(token=STRING, token_weight=DOUBLE)
+# A drop in loss below this share of the label's variance is rounding error.
+_NEGLIGIBLE = 1e-20
 
 
 @dataclass(frozen=True)
 class WordModel:
     """``penalty`` weighs the squared weights against the mean squared error.
 
-    A word needs ``min_headlines`` to get a weight. The ``joint_words`` most common are fitted jointly, which bounds the
-    coefficient vector that MLlib ships to every task. Rarer words still get theirs, from grouped sums.
+    A word needs ``min_headlines`` to get a weight. The fit goes on until it provably lacks no more than the share
+    ``tolerance`` of the largest possible drop in loss.
     """
 
     penalty: float = 0.001
     min_headlines: int = 5
-    joint_words: int = 1 << 18
+    tolerance: float = 0.005
+
+    def __post_init__(self) -> None:
+        if self.penalty <= 0:
+            raise ValueError(f"The penalty must be positive, not {self.penalty}.")
 
 
 def labelled_headlines(headlines: DataFrame, panel: DataFrame, max_wait_days: int = 7) -> DataFrame:
@@ -44,51 +45,48 @@ def labelled_headlines(headlines: DataFrame, panel: DataFrame, max_wait_days: in
 
 
 def learn_word_weights(labelled: DataFrame, model: WordModel = WordModel()) -> DataFrame:
-    """Each word's ``headline_count`` and ``token_weight``. A headline predicts ``intercept`` plus its weights."""
+    """Each word's ``headline_count`` and ``token_weight``. A headline predicts ``intercept`` plus its weights.
+
+    The normal equations are solved by conjugate gradients, scaled by their diagonal. Every vector is a column of the
+    table of words, so the vocabulary may be of any size: only a few sums leave the cluster.
+    """
     documents = materialize(labelled, "labelled")
-    uses = documents.select(F.explode("tokens").alias("token"))
-    counts = uses.groupBy("token").agg(F.count("*").alias("headline_count"))
-    vocabulary = materialize(counts.where(F.col("headline_count") >= model.min_headlines), "vocabulary")
     rows, mean, std = documents.agg(F.count("*"), F.avg("label"), sample_std("label")).first()
-    size = vocabulary.count()
-    if not size or not std:
-        return vocabulary.withColumns({"token_weight": F.lit(0.0), "intercept": F.lit(mean).cast("double")})
-
-    weights, intercept, residuals = _fit_jointly(documents, std, model)
-    if size > model.joint_words:
-        unfitted = vocabulary.join(weights, "token", "left_anti")
-        rare = materialize(_fit_rare(residuals, unfitted, rows, model), "rare-words")
-        intercept -= rare.agg(F.sum(F.col("token_weight") * F.col("headline_count"))).first()[0] / rows
-        weights = weights.unionByName(rare.drop("headline_count"))
-    return vocabulary.join(weights, "token").withColumn("intercept", F.lit(intercept))
-
-
-def _fit_jointly(documents: DataFrame, label_std: float, model: WordModel) -> tuple[DataFrame, float, DataFrame]:
-    """The common words' weights, the intercept, and the headlines with their ``residual``."""
-    encoder = CountVectorizer(
-        inputCol="tokens", outputCol="features", binary=True, minDF=model.min_headlines, vocabSize=model.joint_words
-    ).fit(documents)
-    encoded = encoder.transform(documents)
-    # The fit reads its input three times, and looking the words up costs more than reading their vectors back.
-    examples = materialize(encoded.select("features", "label"), "examples")
-    # MLlib divides its penalty by the standard deviation of the label.
-    fitted = LinearRegression(
-        regParam=model.penalty * label_std, standardization=False, solver="l-bfgs", maxIter=200, tol=1e-6
-    ).fit(examples)
-    weights = small_table(
-        documents.sparkSession, list(zip(encoder.vocabulary, fitted.coefficients.toArray())), _WEIGHTS
+    uses = documents.select("headline_id", "label", F.explode("tokens").alias("token"))
+    counts = uses.groupBy("token").agg(
+        F.count("*").alias("headline_count"), F.try_divide(F.sum(F.col("label") - mean), F.lit(rows)).alias("residual")
     )
-    residuals = fitted.transform(encoded).withColumn("residual", F.col("label") - F.col("prediction"))
-    return weights, fitted.intercept, residuals
-
-
-def _fit_rare(residuals: DataFrame, rare: DataFrame, rows: int, model: WordModel) -> DataFrame:
-    """One separable ridge step on the residuals.
-
-    For a rare word the penalty dwarfs its overlap with other words, so one step is all but exact. A headline counts
-    once for each rare word in it, which bounds that overlap and guarantees that the loss falls.
+    vocabulary = materialize(counts.where(F.col("headline_count") >= model.min_headlines), "vocabulary")
+    vocabulary = vocabulary.withColumns({"token_weight": F.lit(0.0), "direction": F.lit(0.0)})
+
+    weight, residual, direction = map(F.col, ("token_weight", "residual", "direction"))
+    share = F.col("headline_count") / max(rows, 1)
+    scaled = residual / (share * (1 - share) + model.penalty)
+    drop, last_pull = 0.0, float("inf")
+    while std:
+        sums = vocabulary.agg(*map(F.sum, (residual**2, residual * scaled, share * scaled, share * direction)))
+        squared, pull, mean_scaled, mean_direction = sums.first()
+        # The loss curves at least as much as its penalty, which bounds what is left to gain.
+        if (squared or 0.0) / model.penalty <= model.tolerance * drop + _NEGLIGIBLE * std**2:
+            break
+        momentum, last_pull = pull / last_pull, pull
+        vocabulary = _with_overlap(uses, vocabulary.withColumn("direction", scaled + direction * momentum))
+        mean_score = mean_scaled + mean_direction * momentum
+        curvature = F.col("overlap") / rows - share * mean_score + direction * model.penalty
+        step = pull / vocabulary.agg(F.sum(direction * curvature)).first()[0]
+        moved = {"token_weight": weight + direction * step, "residual": residual - curvature * step}
+        vocabulary, drop = vocabulary.withColumns(moved).drop("overlap"), drop + step * pull
+
+    intercept = F.lit(mean).cast("double") - vocabulary.agg(F.sum(share * weight)).scalar()
+    return vocabulary.select("token", "headline_count", "token_weight", intercept.alias("intercept"))
+
+
+def _with_overlap(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add to each word the sum, over its headlines, of the ``direction`` of all their words.
+
+    Both sides are stored tables, so where the words are too many to broadcast, Spark splits the common ones.
     """
-    uses = residuals.select("headline_id", "residual", F.explode("tokens").alias("token")).join(rare, "token")
-    shared = uses.withColumn("rare_words", F.count("*").over(Window.partitionBy("headline_id")))
-    weight = F.sum("residual") / (F.sum("rare_words") + model.penalty * rows)
-    return shared.groupBy("token", "headline_count").agg(weight.alias("token_weight"))
+    weighted = uses.join(broadcast_if_small(vocabulary.select("token", "direction")), "token")
+    headlines = weighted.groupBy("headline_id").agg(F.sum("direction"), F.collect_list("token"))
+    scores = headlines.toDF("headline_id", "score", "tokens").select("score", F.explode("tokens").alias("token"))
+    return materialize(vocabulary.join(scores.groupBy("token").agg(F.sum("score").alias("overlap")), "token"), "words")
