@@ -1,5 +1,7 @@
 """Scratch space and sizing."""
 
+import os
+
 import pytest
 
 from tests.support import column
@@ -43,3 +45,19 @@ def test_shuffles_widen_with_the_input_unless_their_width_was_set(spark, stored_
     session.conf.unset(PARTITIONS)
     widen_shuffles(session, stored_bytes)
     assert int(session.conf.get(PARTITIONS)) == partitions
+
+
+def test_a_note_that_fails_while_being_written_leaves_the_last_one(spark, tmp_path):
+    path = str(tmp_path / "note.json")
+    for build in (1, 22):
+        filesystem.write_note(spark, path, {"build": build})
+    with pytest.raises(TypeError):
+        filesystem.write_note(spark, path, {"build": object()})
+    assert filesystem.read_note(spark, path) == {"build": 22}
+
+
+def test_a_file_rewritten_at_the_same_size_changes_the_fingerprint(spark, tmp_path):
+    (tmp_path / "a").write_text("x")
+    before = filesystem.fingerprint(spark, str(tmp_path))
+    os.utime(tmp_path / "a", (0, 0))
+    assert filesystem.fingerprint(spark, str(tmp_path)) not in (before, None)

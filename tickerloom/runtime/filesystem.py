@@ -6,6 +6,9 @@ from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+_DRAFT = ".draft"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -35,6 +38,14 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A hash of the names, sizes and modification times of the files at ``path``; None if there are none."""
+    if not exists(spark, path):
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     filesystem, location = locate(spark, path)
@@ -53,18 +64,25 @@ def make_folder(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
-    """Durably record a few values, such as how far a job has come, as JSON."""
-    filesystem, location = locate(spark, path)
-    stream = filesystem.create(location, True)
+    """Durably record a few values, such as how far a job has come, as JSON. A crash leaves the old note or the new."""
+    filesystem, draft = locate(spark, path + _DRAFT)
+    stream = filesystem.create(draft, True)
     try:
         stream.write(json.dumps(note).encode())
     finally:
         stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+    context.rename(filesystem.makeQualified(draft), filesystem.makeQualified(hadoop.Path(path)), options)
 
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The values of :func:`write_note`; empty if the note is absent or was cut off while being written."""
+    """The values of :func:`write_note`; empty if none was ever finished."""
+    # Some file systems remove the old note before they rename the draft, which is complete by then.
+    found = next((candidate for candidate in (path, path + _DRAFT) if exists(spark, candidate)), None)
     try:
-        return json.loads(read_bytes(spark, path)) if exists(spark, path) else {}
+        return json.loads(read_bytes(spark, found)) if found else {}
     except json.JSONDecodeError:
         return {}
