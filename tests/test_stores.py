@@ -2,15 +2,16 @@
 
 import csv
 import io
+import logging
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from tests import awkward
-from tests.support import assert_same_rows, column, day, raw_bar, session_settings, stated, table
+from tests.support import assert_same_rows, column, day, random_walks, raw_bar, session_settings, stated, table
 from tickerloom import schemas
 from tickerloom.jobs.updates import backfill_sentiment, refresh_features, upsert_downloads
 from tickerloom.plans import features, stages
@@ -62,12 +63,24 @@ def test_a_table_keeps_the_partitions_that_it_was_built_with(spark, merged):
     assert len(published_files(daily.path)) == 4
 
 
-def test_a_merge_that_dies_while_publishing_is_finished_by_the_next_use(spark, merged, monkeypatch):
+def test_a_merge_that_dies_while_publishing_is_seen_by_readers_and_finished_by_the_writer(spark, merged, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(MergedTable, "_publish", die)
         merged.merge(dated_values(spark, updated=2), replaces=merged.read().where("value IN ('b', 'd')"))
     min(published_files(merged.path)).write_bytes(b"half-written")
-    assert column(merged.read(), "value") == ["a", "updated", "c"]
+    files = published_files(merged.path)
+    assert column(merged.read(), "value") == ["a", "updated", "c"] and published_files(merged.path) == files
+    merged.recover()
+    assert column(spark.read.parquet(f"{merged.path}/rows"), "value") == ["a", "updated", "c"]
+
+
+def test_a_days_bars_open_no_partition_before_their_context(spark, tmp_path):
+    store = PanelStore(spark, str(tmp_path))
+    store.upsert(from_feed(table(spark, [raw_bar(at, "A", at, at + 1.0) for at in range(900)], schemas.RAW_BARS)))
+    for file in sorted(published_files(tmp_path) - published_files(tmp_path / "first_dates"))[:-2]:
+        file.write_bytes(b"unreadable")
+    store.upsert(from_feed(table(spark, [raw_bar(900, "A", 900, None), raw_bar(901, "B", 900, 5.0)], schemas.RAW_BARS)))
+    assert column(store.read(day(900)), "close_price") == [900, 5]
 
 
 def test_a_correction_repairs_the_days_filled_from_it(spark, tmp_path):
@@ -140,3 +153,30 @@ def test_a_failed_refresh_is_run_again_and_a_needless_one_writes_nothing(spark,
     files = published_files(path)
     refresh_features(spark, awkward_dir, path)
     assert published_files(path) == files
+
+
+def test_either_feed_may_run_behind_and_only_changed_returns_are_ranked_again(spark, tmp_path, caplog):
+    def evening(number: int, minute: int = 0) -> datetime:
+        return datetime(2021, 1, 1, 22, minute) + timedelta(days=number)
+
+    def dates_ranked_after(**arrivals: list[tuple]) -> int:
+        for name, arrived in arrivals.items():
+            rows[name] += arrived
+        data_dir = awkward.write(tmp_path, rows)
+        refreshed = refresh_features(spark, data_dir, str(tmp_path / "store"))
+        assert_same_rows(refreshed.drop("added_in_build"), stated(data_dir, "feature_matrix"))
+        return [record.args[0] for record in caplog.records if record.msg.startswith("Ranking")][-1]
+
+    caplog.set_level(logging.INFO, "tickerloom")
+    rows = {"raw_bars": [], "headlines": [], "sentiment_lexicon": [("good", 2.0)]}
+    walks = list(random_walks(3, 60).items())
+    bars = [
+        raw_bar(3 * at + place, ticker, at, closes[at], loaded_at=evening(at))
+        for at in range(60)
+        for place, (ticker, closes) in enumerate(walks)
+    ]
+    # The headlines are made up for the test.
+    news = [(at, str(day(at)), "good", None, evening(at, 5)) for at in range(60)]
+    assert dates_ranked_after(raw_bars=bars[:150], headlines=news) == 50
+    assert dates_ranked_after(raw_bars=[*bars[150:], raw_bar(999, "T000", 25, 40.0, loaded_at=evening(48))]) == 3 + 11
+    assert dates_ranked_after(headlines=[(99, str(day(30)), "flat", None, evening(59, 1))]) == 0

@@ -90,13 +90,20 @@ class MergedTable:
         stored = self._stored().where(F.col(PART).isin(parts)).drop(PART)
         return stored.join(rows.select(*on).distinct(), list(on), "left_semi")
 
+    def recover(self) -> None:
+        """Publish a merge that was cut off. The writer does this before it reads what it will replace."""
+        if filesystem.read_note(self.spark, self._pending):
+            self._publish()
+
     def merge(self, fresh: DataFrame, replaces: DataFrame) -> None:
         """Put ``fresh`` in the place of ``replaces``, the rows of :meth:`read` that it was computed anew for.
 
         Keys only in ``fresh`` are inserted, keys only in ``replaces`` are deleted, and the rest are updated where a
         value differs, so repeating a merge changes nothing. The rows of the new partitions are staged before they are
-        published; if the application dies while publishing, the next use of the table finishes the job.
+        published; if the application dies while publishing, :meth:`recover` finishes the job.
         """
+        if filesystem.read_note(self.spark, self._pending):
+            raise RuntimeError(f"The last merge into {self.path} was cut off. Recover the table before reading it.")
         fresh = fresh.select(*self.schema.names)
         if not self.exists():
             grain = self.layout.grain(fresh)
@@ -116,7 +123,8 @@ class MergedTable:
         refilled = {row[PART] for row in counts if row.action != "deleted"}
         kept = stored.where(F.col(PART).isin(touched)).drop(PART).join(changes, list(self.keys), "left_anti")
         write_table(kept, self._staged_unchanged)
-        filesystem.write_note(self.spark, self._pending, {"shrinking": sorted(set(touched) - refilled)})
+        pending = {"touched": touched, "shrinking": sorted(set(touched) - refilled)}
+        filesystem.write_note(self.spark, self._pending, pending)
         self._publish()
 
     @property
@@ -153,9 +161,16 @@ class MergedTable:
     def _stored(self) -> DataFrame:
         if not self.exists():
             return small_table(self.spark, [], self.schema).withColumn(PART, F.lit(0))
-        if filesystem.read_note(self.spark, self._pending):
-            self._publish()
-        return self._scan(self._rows, part=schemas.INT)
+        rows = self._scan(self._rows, part=schemas.INT)
+        if pending := filesystem.read_note(self.spark, self._pending):
+            # Partitions that are being published are read from where they are staged. A reader never writes.
+            staged = self._staged().withColumn(PART, self._partition)
+            return rows.where(~F.col(PART).isin(pending["touched"])).unionByName(staged)
+        return rows
+
+    def _staged(self) -> DataFrame:
+        written = self._scan(self._staged_changes, action=schemas.STRING).where(F.col("action") != "deleted")
+        return self._scan(self._staged_unchanged).unionByName(written.drop("action"))
 
     def _laid_out(self, rows: DataFrame, grain: int) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
@@ -171,8 +186,7 @@ class MergedTable:
         return both.where(~F.equal_null("new", "old")).select(*self.keys, "new.*", action.alias("action"))
 
     def _publish(self) -> None:
-        written = self._scan(self._staged_changes, action=schemas.STRING).where(F.col("action") != "deleted")
-        staged = self._scan(self._staged_unchanged).unionByName(written.drop("action"))
+        staged = self._staged()
         # A dynamic overwrite leaves alone a partition that gets no rows, so those that only lose rows start empty.
         for part in filesystem.read_note(self.spark, self._pending)["shrinking"]:
             write_table(staged.limit(0), f"{self._rows}/{PART}={part}")

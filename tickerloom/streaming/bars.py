@@ -69,6 +69,7 @@ def maintain_indicators(raw: DataFrame, store_path: str) -> DataStreamWriter:
             touched = materialize(bars.select("ticker").distinct(), "touched-tickers")
             recent = store.read(start).join(touched, "ticker").select(*published.schema.names)
             latest = newest_versions(recent, ["ticker"], "trade_date")
+            published.recover()
             published.merge(latest, replaces=published.read().join(touched, "ticker"))
 
     return on_each_batch(raw, store_path, apply)

@@ -7,7 +7,6 @@ from tickerloom import schemas
 from tickerloom.operators.cleaning import clean_panel
 from tickerloom.operators.scores import tradable_bars
 from tickerloom.runtime import filesystem
-from tickerloom.runtime.scratch import materialize
 from tickerloom.sources.inputs import load, load_word_tables
 from tickerloom.streaming import bars, news, scores
 from tickerloom.streaming.runner import run, watch_table
@@ -29,7 +28,7 @@ def open_stream(spark: SparkSession, name: str, inbox: str, store_path: str, dat
             tables = load_word_tables(spark, data_dir)
             return news.maintain_sentiment(watch_table(spark, inbox, schemas.HEADLINES), tables, store_path)
         case "picks":
-            tradable = materialize(tradable_bars(clean_panel(load(spark, data_dir, "raw_bars"))), "tradable")
+            tradable = tradable_bars(clean_panel(load(spark, data_dir, "raw_bars")))
             return scores.maintain_picks(watch_table(spark, inbox, schemas.MODEL_SCORES), tradable, store_path)
     raise ValueError(f"There is no stream named {name!r}; choose one of {STREAMS}.")
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickerloom.operators.frames import newest_versions
 from tickerloom.operators.portfolio import TOP_N, daily_picks
 from tickerloom.operators.scores import current_scores, scored_panel
-from tickerloom.runtime.scratch import materialize
+from tickerloom.runtime.scratch import materialize, scratch_path
 from tickerloom.schemas import DATE, DOUBLE, LONG, PANEL_KEY, STRING, schema
 from tickerloom.sources.merged import MergedTable
 from tickerloom.streaming.runner import on_each_batch
@@ -22,20 +22,25 @@ def picks_table(spark: SparkSession, store_path: str) -> MergedTable:
 
 
 def maintain_picks(scores: DataFrame, bars: DataFrame, store_path: str, top_n: int = TOP_N) -> DataStreamWriter:
-    """After each batch of scores, pick the dates that it touches anew among the stored tradable ``bars``.
+    """After each batch of scores, pick the dates that it touches anew among the tradable ``bars``.
 
     Every current score is kept, not just the picks, because a revision can promote a ticker that was passed over.
+    Scores and bars are partitioned by date, so a batch reads only those around its own dates.
     """
     spark = scores.sparkSession
     kept, picks = MergedTable(spark, f"{store_path}/scores", _SCORES, PANEL_KEY), picks_table(spark, store_path)
+    tradable = MergedTable(spark, scratch_path(spark, "tradable"), bars.schema, PANEL_KEY)
+    tradable.merge(bars, replaces=tradable.read())
 
     def apply(batch: DataFrame, _: int) -> None:
+        kept.recover()
+        picks.recover()
         incoming = materialize(current_scores(batch), "incoming-scores")
         stored = kept.matching(incoming, PANEL_KEY)
         kept.merge(newest_versions(incoming.unionByName(stored), PANEL_KEY, "score_id"), replaces=stored)
 
         dates = materialize(incoming.select("trade_date").distinct(), "touched-dates")
-        candidates = scored_panel(kept.matching(dates, ["trade_date"]), bars.join(dates, "trade_date", "left_semi"))
+        candidates = scored_panel(kept.matching(dates, ["trade_date"]), tradable.matching(dates, ["trade_date"]))
         fresh = daily_picks(candidates, top_n).withColumn("daily_rank", F.col("daily_rank").cast("long"))
         picks.merge(fresh, replaces=picks.read().join(dates, "trade_date", "left_semi"))
 
