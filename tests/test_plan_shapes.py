@@ -12,6 +12,7 @@ from tickerloom.operators.indicators import forward_return, log_return
 from tickerloom.operators.portfolio import portfolio_returns
 from tickerloom.plans import stages
 from tickerloom.plans.catalog import QUERIES
+from tickerloom.runtime import sizing
 from tickerloom.runtime.sizing import MAX_BROADCAST_BYTES_SETTING
 from tickerloom.sources.inputs import load
 from tickerloom.sources.news_files import news_records
@@ -85,10 +86,20 @@ def test_an_oversized_date_is_never_a_shuffle_key(spark, awkward_dir, oversized_
     assert shuffle_keys(ranked) and "trade_date" not in shuffle_keys(ranked)
 
 
-def test_word_tables_are_broadcast_only_while_they_are_small(spark, awkward_dir):
+def test_word_tables_travel_with_the_plan_only_while_they_are_small(spark, awkward_dir):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert plan_of(stages.scored_news(spark, awkward_dir)).count("BroadcastHashJoin") == 4
+        assert not re.search("Join|from_json", plan_of(stages.scored_news(spark, awkward_dir)))
         with session_settings(spark, {MAX_BROADCAST_BYTES_SETTING: "0"}):
             scores = stages.scored_news(spark, awkward_dir)
             assert "Broadcast" not in plan_of(scores)
             assert_same_rows(scores, stated(awkward_dir, "headline_scores"))
+
+
+def test_a_large_archive_is_shuffled_only_as_daily_sums(spark, delivered_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "_BYTES_WORTH_A_CORE", 0)
+    assert shuffle_keys(stages.signal(spark, delivered_dir)) == ["news_date"]
+
+
+@pytest.mark.parametrize("name", ["approx_return_quantiles", "calendar_gaps", "pivot_returns", "return_histogram"])
+def test_queries_that_read_the_panel_twice_clean_it_once(spark, awkward_dir, name):
+    assert "max_by" not in plan_of(QUERIES[name](spark, awkward_dir))

@@ -38,8 +38,11 @@ def _lowest_neighbours(pairs: DataFrame, as_end: str) -> DataFrame:
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
-    """Every node hands its higher neighbours to the lowest node that it knows."""
-    handed = pairs.join(_lowest_neighbours(pairs, "low"), "low", "left")
+    """Every node hands its higher neighbours to the lowest node that it knows.
+
+    The root of a giant star is a hot key, which Spark splits only if both sides of the join are stored tables.
+    """
+    handed = pairs.join(materialize(_lowest_neighbours(pairs, "low"), "lowest"), "low", "left")
     return handed.select("high", F.coalesce("lowest", "low").alias("low"))
 
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ MIN_SHARED_DAYS_PER_YEAR = 20
 LINK_CORRELATION = 0.7
 
 _PAIRS = "ticker string, peer string, shared_days long, correlation double"
+_BEST_FIRST = [("ticker", "ascending"), ("correlation", "descending"), ("peer", "ascending")]
 
 
 def correlation_matrix(returns: DataFrame, blocks: int | None = None) -> DataFrame:
@@ -44,24 +46,31 @@ def correlation_matrix(returns: DataFrame, blocks: int | None = None) -> DataFra
 def correlated_peers(
     returns: DataFrame, peers: int = 5, min_days: int = MIN_SHARED_DAYS, blocks: int | None = None
 ) -> DataFrame:
-    """Each ticker's most correlated peers, exactly. A tile passes on only the best few of its rows and columns."""
-
-    def best(tile: Tile) -> Iterator[pa.RecordBatch]:
-        for strip in tile.strips():
-            # The last digits depend on how the matrix was tiled, and must not decide between equal peers.
-            merit = np.round(strip.comparable(min_days), 12)
-            left, right = tile.left.tickers[strip.start :], tile.right.tickers
-            rows, columns = _best_per_row(merit, peers)
-            yield _pairs(left.take(rows), right.take(columns), strip.shared_days[rows, columns], merit[rows, columns])
-            columns, rows = _best_per_row(merit.T, peers)
-            yield _pairs(right.take(columns), left.take(rows), strip.shared_days[rows, columns], merit[rows, columns])
-
+    """Each ticker's most correlated peers, exactly. A tile passes on only each of its tickers' best few."""
     series = materialize(packed_series(returns), "series")
-    candidates = map_tiles(series, F.lit(blocks or block_count(series)), best, _PAIRS)
+    tiles = F.lit(blocks or block_count(series))
+    candidates = map_tiles(series, tiles, lambda tile: best_peers(tile, peers, min_days).to_batches(), _PAIRS)
     ranked = top_rows(candidates, ["ticker"], [F.desc("correlation"), "peer"], peers, "peer_rank")
     return ranked.select("ticker", "peer_rank", "peer", "shared_days", "correlation")
 
 
+def best_peers(tile: Tile, peers: int, min_days: int) -> pa.Table:
+    """Within a task: at most ``peers`` pairs for each ticker of the tile, kept up to date strip by strip."""
+    best = []
+    for strip in tile.strips():
+        # The last digits depend on how the matrix was tiled, and must not decide between equal peers.
+        merit = np.round(strip.comparable(min_days), 12)
+        left, right, days = tile.left.tickers[strip.start :], tile.right.tickers, strip.shared_days
+        rows, columns = _best_per_row(merit, peers)
+        best.append(pa.table(_pairs(left.take(rows), right.take(columns), days[rows, columns], merit[rows, columns])))
+        columns, rows = _best_per_row(merit.T, peers)
+        best.append(pa.table(_pairs(right.take(columns), left.take(rows), days[rows, columns], merit[rows, columns])))
+        ordered = pa.concat_tables(best).sort_by(_BEST_FIRST)
+        place = np.arange(1, len(ordered) + 1) - pc.rank(ordered["ticker"], tiebreaker="min").to_numpy()
+        best = [ordered.filter(place < peers)]
+    return best[0]
+
+
 def correlation_clusters(
     returns: DataFrame, threshold: float = LINK_CORRELATION, min_days: int = MIN_SHARED_DAYS, blocks: int | None = None
 ) -> DataFrame:
@@ -89,7 +98,8 @@ def correlation_clusters(
     tickers = series.select("ticker").join(labels, "ticker", "left").join(link_counts, "ticker", "left")
     label = F.coalesce("cluster_label", "ticker")
     tickers = fill_missing(tickers, {"link_count": 0}).withColumn("cluster_label", label)
-    sizes = tickers.groupBy("cluster_label").agg(F.count("*").alias("cluster_size"))
+    # A giant cluster is a hot key, which Spark splits only if the other side is a stored table.
+    sizes = materialize(tickers.groupBy("cluster_label").agg(F.count("*").alias("cluster_size")), "sizes")
     return tickers.join(sizes, "cluster_label").select("ticker", "cluster_label", "cluster_size", "link_count")
 
 

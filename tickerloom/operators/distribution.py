@@ -27,6 +27,7 @@ _Z_95 = 1.96
 _KERNEL_REACH = 10
 # Within a quarter bandwidth of its centre, the Taylor series of this degree gives a kernel to double precision.
 _KERNEL_DEGREE = 16
+_SKETCH_LOTS = 128
 
 _GROUP = ("pooled", "ticker")
 
@@ -148,17 +149,32 @@ def normal_fit(returns: DataFrame, points: int = 100, bounds: tuple[float, float
 def approx_return_quantiles(
     returns: DataFrame, levels: Sequence[int] = PERCENT_LEVELS, rank_error: float = 0.0002
 ) -> DataFrame:
-    """The returns at the given percent levels, from mergeable sketches that are off by ``rank_error`` of the rows."""
-    quantiles = F.percentile_approx("log_return", [level / 100 for level in levels], math.ceil(1 / rank_error))
-    summary = [F.count("*").alias("return_count"), quantiles.alias("quantiles")]
-    own = returns.groupBy("ticker").agg(*summary).withColumn("pooled", F.lit(False))
-    pooled = returns.agg(*summary).withColumns({"pooled": F.lit(True), "ticker": F.lit(POOLED_TICKER)})
+    """The returns at the given percent levels, from mergeable sketches off by about ``rank_error`` of the rows."""
+    shares, accuracy = [level / 100 for level in levels], math.ceil(1 / rank_error)
+    quantiles = F.percentile_approx("log_return", shares, accuracy).alias("quantiles")
+    own = returns.groupBy("ticker").agg(F.count("*").alias("return_count"), quantiles, F.lit(False).alias("pooled"))
+    pooled = _pooled_quantiles(returns, shares, accuracy)
     listed = own.unionByName(pooled).select("*", F.posexplode("quantiles").alias("at", "quantile_return"))
     return listed.select(
         *_GROUP, F.get(F.lit(list(levels)), "at").alias("percent_level"), "return_count", "quantile_return"
     )
 
 
+def _pooled_quantiles(returns: DataFrame, shares: Sequence[float], accuracy: int) -> DataFrame:
+    """The tasks' sketches are merged in lots. Each lot then stands in by ``accuracy`` returns of equal weight."""
+    evenly = F.split(F.lit(" ".join(str((step + 0.5) / accuracy) for step in range(accuracy))), " ")
+    sketch = F.percentile_approx("log_return", evenly.cast("array<double>"), accuracy)
+    lots = returns.withColumn("lot", F.spark_partition_id() % _SKETCH_LOTS).groupBy("lot")
+    points = lots.agg(F.count("*").alias("rows"), sketch.alias("values")).select("rows", F.explode("values").alias("x"))
+    reached = F.sum("rows").over(Window.orderBy("x")) / F.sum("rows").over(Window.partitionBy())
+    return points.withColumn("reached", reached).agg(
+        (F.sum(F.col("rows").cast("decimal(20)")) / accuracy).cast("long").alias("return_count"),
+        F.array(*(F.min(F.when(F.col("reached") >= level, F.col("x"))) for level in shares)).alias("quantiles"),
+        F.lit(True).alias("pooled"),
+        F.lit(POOLED_TICKER).alias("ticker"),
+    ).where(F.col("return_count") > 0)
+
+
 def autocorrelation(df: DataFrame, value: Column, lags: int = 40) -> DataFrame:
     """Each ticker's autocorrelation of ``value`` up to ``lags`` rows, with the half-width of Bartlett's 95% band.
 

@@ -21,7 +21,7 @@ PORTFOLIO_SIZES = (1, 3, 5, 10, 20, 50, 100)
 def watchlist_backtests(predictions: DataFrame, watchlists: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """The figures of a backtest within each list, against that list's own equal-weight benchmark."""
     members = list_members(watchlists)
-    daily = portfolio_returns(rows_per_list(members, predictions), top_n, by=["list_id"])
+    daily = portfolio_returns(materialize(rows_per_list(members, predictions), "listed"), top_n, by=["list_id"])
     results = by_side(daily).groupBy("list_id", "side").agg(*figures("daily_return"))
     predicted = members.join(predictions.select("ticker").distinct(), "ticker")
     sizes = predicted.groupBy("list_id").agg(F.count("*").alias("ticker_count"))

@@ -12,10 +12,11 @@ def list_members(watchlists: DataFrame) -> DataFrame:
     return watchlists.select("list_id", "ticker").dropna().distinct()
 
 
-def most_watched(watchlists: DataFrame, count: int = 10) -> list[str]:
-    """The tickers that are on the most lists, ties by ticker."""
-    popularity = list_members(watchlists).groupBy("ticker").count()
-    return [row.ticker for row in popularity.orderBy(F.desc("count"), "ticker").take(count)]
+def longest_list(watchlists: DataFrame) -> list[str]:
+    """All the tickers, in order, of the list that has the most; among equals, of that with the lowest id."""
+    members = list_members(watchlists)
+    longest = members.groupBy("list_id").count().orderBy(F.desc("count"), "list_id").limit(1)
+    return sorted(row.ticker for row in members.join(longest, "list_id").collect())
 
 
 def rows_per_list(members: DataFrame, rows: DataFrame, lists_per_share: int = LISTS_PER_SHARE) -> DataFrame:

@@ -10,10 +10,21 @@ from tickerloom.operators.groups import Groups
 from tickerloom.operators.watchlists import list_members, rows_per_list
 
 
-def pivot_returns(returns: DataFrame, tickers: Sequence[str]) -> DataFrame:
-    """One row per date on which any of the chosen ``tickers`` has a return, and one column for each of them."""
-    chosen = returns.where(F.col("ticker").isin(list(tickers)))
-    return chosen.groupBy("trade_date").pivot("ticker", list(tickers)).agg(F.first("log_return"))
+def pivot_returns(returns: DataFrame, tickers: Sequence[str], reserved: Sequence[str] = ()) -> DataFrame:
+    """One row per date on which any of the chosen ``tickers`` has a return, and one column for each of them.
+
+    Column names ignore case, so one that is taken or ``reserved`` gets underscores added: ``AAA`` and ``aaa_``.
+    """
+    columns, taken = [], {name.lower() for name in ("trade_date", *reserved)}
+    for label in (tickers := list(dict.fromkeys(tickers))):
+        while label.lower() in taken:
+            label += "_"
+        taken.add(label.lower())
+        columns.append(label)
+    place = F.array_position(F.lit(tickers).cast("array<string>"), F.col("ticker"))
+    chosen = returns.where(F.col("ticker").isin(tickers)).withColumn("place", place)
+    matrix = chosen.groupBy("trade_date").pivot("place", list(range(1, len(tickers) + 1))).agg(F.first("log_return"))
+    return matrix.toDF("trade_date", *columns)
 
 
 def list_columns(returns: DataFrame, watchlists: DataFrame) -> DataFrame:

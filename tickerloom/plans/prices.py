@@ -7,7 +7,9 @@ from tickerloom.jobs.collect import collect_bars
 from tickerloom.jobs.updates import upsert_downloads
 from tickerloom.operators import quality
 from tickerloom.plans import stages
+from tickerloom.runtime.scratch import materialize
 from tickerloom.runtime.sizing import spread
+from tickerloom.schemas import PANEL_KEY
 from tickerloom.sources.bar_files import ingest_bars
 from tickerloom.sources.inputs import input_path, load
 
@@ -54,7 +56,7 @@ def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row per gap, with the close on either side. Returns count rows, so one that spans a gap covers more than a day.
     """
-    return quality.calendar_gaps(stages.panel(spark, data_dir))
+    return quality.calendar_gaps(materialize(stages.panel(spark, data_dir).select(*PANEL_KEY, "close_price"), "closes"))
 
 
 def stage_table_store(spark: SparkSession, data_dir: str) -> DataFrame:

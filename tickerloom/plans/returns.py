@@ -22,7 +22,7 @@ def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row per group and bin, empty ones included, from the lowest return to the highest.
     """
-    return distribution.return_histogram(stages.returns(spark, data_dir))
+    return distribution.return_histogram(stages.stored_returns(spark, data_dir))
 
 
 def return_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def return_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
     200 evenly spaced points per group, to draw over its histogram. Outliers count like any other value.
     """
-    return distribution.return_density(stages.returns(spark, data_dir))
+    return distribution.return_density(stages.stored_returns(spark, data_dir))
 
 
 def normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +44,9 @@ def normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tails and quartiles of returns, per ticker and pooled: historical value at risk.
 
-    Seven rows per group. Each value is a return that occurred, within 0.02% of the rows of its exact rank.
+    Seven rows per group. Each value is a return that occurred, within 0.03% of the rows of its exact rank.
     """
-    return distribution.approx_return_quantiles(stages.returns(spark, data_dir))
+    return distribution.approx_return_quantiles(stages.stored_returns(spark, data_dir))
 
 
 def volatility_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:

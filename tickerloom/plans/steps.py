@@ -1,5 +1,7 @@
 """Single steps of the stages, for looking at what lies between two stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.parsing import finite
@@ -64,9 +66,9 @@ def watchlist_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.list_columns(stages.returns(spark, data_dir), load(spark, data_dir, "watchlists"))
 
 
-def pivot_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole market's daily return beside those of the ten most watched tickers, a named column for each."""
-    priced = load(spark, data_dir, "raw_bars").select("ticker").distinct()
-    tickers = watchlists.most_watched(load(spark, data_dir, "watchlists").join(priced, "ticker", "left_semi"))
-    returns = stages.returns(spark, data_dir)
-    return cross_section.market_returns(returns).join(wide.pivot_returns(returns, tickers), "trade_date", "left")
+def pivot_returns(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    """The whole market's daily return beside a named column for each ticker, by default of the longest watchlist."""
+    universe = watchlists.longest_list(load(spark, data_dir, "watchlists")) if tickers is None else tickers
+    returns = stages.stored_returns(spark, data_dir)
+    market = cross_section.market_returns(returns)
+    return market.join(wide.pivot_returns(returns, universe, reserved=market.columns), "trade_date", "left")
