@@ -106,3 +106,9 @@ def test_later_prices_never_change_earlier_features(spark):
         for prices in (closes, changed)
     )
     assert_same_rows(before, after, tolerance=1e-14)
+
+
+def test_an_exponential_average_skips_nulls(spark):
+    rows = [("A", day(at), value) for at, value in enumerate([None, 1.0, 1.0, None, 10.0, 10.0])]
+    averaged = indicators.ema(table(spark, rows, "ticker string, trade_date date, x double"), "x", {"average": 9})
+    assert column(averaged, "average") == [None, 1, 1, None, approx(2.8), approx(4.24)]

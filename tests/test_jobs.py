@@ -7,6 +7,7 @@ from pathlib import Path
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -245,6 +246,46 @@ def test_picks_come_from_the_stored_model(spark, finished_run, tmp_path):
     assert column(score_latest(spark, latest, model), "ticker", "daily_rank") == picks.ticker.tolist()
 
 
+def test_picks_use_the_features_that_were_added_for_training(spark, finished_run, tmp_path):
+    features, latest, model, output = (str(tmp_path / name) for name in ("features", "latest", "model", "picks"))
+    write_table(read_stage(spark, finished_run, "feature_matrix").withColumn("Extra", F.col("rsi_14")), features)
+    command("latest", f"{finished_run}/clean_panel", f"{finished_run}/macro_sentiment", latest)
+    with pytest.raises(SystemExit, match="lacks extra"):
+        command("pick", features, latest, model, output, "--trees", 2)
+    write_table(spark.read.parquet(latest).withColumn("Extra", F.col("rsi_14")), f"{latest}_extra")
+    command("pick", features, f"{latest}_extra", model, output, "--trees", 2)
+    assert PipelineModel.load(model).stages[0].getInputCols()[-1] == "Extra" and len(pq.read_table(output)) == 5
+
+
+def test_a_panel_with_other_date_formats_is_cleaned(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("Date,Close,High,Low,Open,Ticker\n01/02/2024,1,1,1,1,A\n13/02/2024,1,1,1,1,A\n")
+    command("clean", tmp_path / "raw.csv", tmp_path / "panel", "--date-formats", "MM/dd/yyyy")
+    assert pq.read_table(tmp_path / "panel")["trade_date"].to_pylist() == [date(2024, 1, 2)]
+    assert read_report(spark, str(tmp_path / "panel"))["rejected_rows"] == {"unreadable_date": 1}
+
+
+@pytest.mark.parametrize("job", ["collect", "collect-news"])
+def test_every_unusable_file_is_counted_even_an_empty_one(spark, tmp_path, job):
+    (tmp_path / "landed").mkdir()
+    for number, text in enumerate(["Date,Close,Title\n2021-01-01,1,x", "", *["date,close\n2021-01-01,1"] * 24]):
+        (tmp_path / "landed" / f"{number}_A%2FB C.csv").write_text(text)
+    command(job, tmp_path / "landed", tmp_path / "output")
+    unusable = read_report(spark, str(tmp_path / "output"))["unusable_files"]
+    assert unusable["total"] == len(pq.read_table(unusable["table"])) == 25 and unusable["first"][0]["file_id"] == 1
+
+
+def test_a_study_of_chosen_tickers_has_their_named_columns(finished_run, tmp_path):
+    command("study", f"{finished_run}/clean_panel", tmp_path, "--tickers", "AAA", "LATE")
+    assert set(pd.read_parquet(tmp_path / "return_moments").ticker) == {"AAA", "LATE", "*"}
+    assert pq.read_table(tmp_path / "return_matrix").column_names == ["trade_date", "AAA", "LATE"]
+
+
+def test_the_sorted_panel_is_written_in_order(awkward_dir, tmp_path):
+    command("query", "sort_panel", awkward_dir, "--output-path", tmp_path / "sorted")
+    rows = [row for file in sorted(data_files(tmp_path)) for row in pq.read_table(file).to_pylist()]
+    assert rows and rows == sorted(rows, key=lambda row: (row["trade_date"], row["ticker"]))
+
+
 def test_the_study_writes_all_its_tables(awkward_dir, finished_run, tmp_path):
     command("study", f"{finished_run}/clean_panel", tmp_path)
     for name in (

@@ -4,6 +4,7 @@ import csv
 import io
 import math
 from collections import Counter
+from contextlib import suppress
 from datetime import date
 
 import pytest
@@ -152,8 +153,11 @@ def test_landed_back_issues_read_as_pythons_csv_module_reads_them(spark, awkward
         for record in csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline="")):
             fields = {name.lower(): value or None for name, value in record.items()}
             if "title" in fields:
-                expected[file_id, fields["date"], fields["title"]] += 1
-    assert Counter(read_news_files(spark, awkward_dir).drop("news_date").collect()) == expected
+                news_date = None
+                with suppress(TypeError, ValueError):
+                    news_date = date.fromisoformat(fields["date"][:10])
+                expected[file_id, fields["date"], news_date, fields["title"]] += 1
+    assert Counter(read_news_files(spark, awkward_dir).collect()) == expected
 
 
 def test_short_blank_and_very_long_news_records(spark):

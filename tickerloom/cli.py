@@ -72,7 +72,8 @@ def _data_commands(command: AddCommand) -> None:
     sub = command("collect", collect.collect_bars, "landing_dir", "output_path", **period)
     sub.add_argument("--tickers", nargs="+", help="default: every ticker that has landed")
     command("collect-news", collect.collect_news, "landing_dir", "output_path")
-    command("clean", clean.clean_bars, "raw_path", "output_path")
+    sub = command("clean", clean.clean_bars, "raw_path", "output_path")
+    sub.add_argument("--date-formats", nargs="+", default=())
     command("store", clean.store_by_year, "stage_path", "output_path")
     command("export", export.export_table, "table_path", "output_path", by_date=False)
 
@@ -103,7 +104,8 @@ def _analysis_commands(command: AddCommand) -> None:
     command("backtest", backtest.backtest_predictions, "predictions_path", "output_path", top_n=TOP_N)
     paths = ("predictions_path", "portfolio_path", "output_dir")
     command("report", backtest.publish_report, *paths, capital=DEFAULT_CAPITAL)
-    command("study", study.study_returns, "panel_path", "output_dir")
+    sub = command("study", study.study_returns, "panel_path", "output_dir")
+    sub.add_argument("--tickers", nargs="+", default=(), help="default: every ticker")
     command("matrices", study.publish_return_matrices, "panel_path", "watchlists_path", "output_path")
 
     sub = command("query", _query)
@@ -112,6 +114,8 @@ def _analysis_commands(command: AddCommand) -> None:
     sub.add_argument("name", choices=QUERIES, metavar="name")
     sub.add_argument("data_dir")
     sub.add_argument("--output-path", help="default: show the first rows")
+    sub.add_argument("--tree-count", type=int, help="for the queries that compare forests")
+    sub.add_argument("--tickers", nargs="+", help="for the pivot")
 
 
 def _update_commands(command: AddCommand) -> None:
@@ -169,9 +173,12 @@ def _run(
     research.run_research(spark, data_dir, output_dir, research.ResearchSettings(**settings), resume, stop_after_folds)
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, output_path: str | None) -> None:
+def _query(spark: SparkSession, name: str, data_dir: str, output_path: str | None, **options: object) -> None:
     """Run a ready-made query on a folder of delivered tables."""
-    result = QUERIES[name](spark, data_dir)
+    given = {option: value for option, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(QUERIES[name]).parameters.keys():
+        raise SystemExit(f"{name} does not take --{min(unknown).replace('_', '-')}.")
+    result = QUERIES[name](spark, data_dir, **given)
     if output_path:
         write_table(result, output_path)
     else:

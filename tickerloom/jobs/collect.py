@@ -6,14 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schemas
-from tickerloom.jobs.reporting import preview, report
+from tickerloom.jobs.reporting import report, side_table
 from tickerloom.operators.frames import row_counts
-from tickerloom.runtime.scratch import materialize
 from tickerloom.runtime.session import small_table
-from tickerloom.sources.bar_files import COLLECTION_END, COLLECTION_START, ingest_bars
-from tickerloom.sources.landing import read_landed
+from tickerloom.sources.bar_files import COLLECTION_END, COLLECTION_START, ingest_bars, unusable_bar_files
+from tickerloom.sources.landing import stored_landed
 from tickerloom.sources.news_files import news_records, unusable_news_files
-from tickerloom.sources.tables import beside, store
+from tickerloom.sources.tables import store
 
 
 def collect_bars(
@@ -26,15 +25,17 @@ def collect_bars(
 ) -> DataFrame:
     """Overwrite the raw panel with the landed price downloads of ``tickers``, from ``start`` up to but not ``end``.
 
-    The rows collected per ticker go to the side table ``<output>_counts``.
+    The rows collected per ticker go to the side table ``<output>_counts``, and the files whose header names no close
+    to ``<output>_unusable``.
     """
     if tickers is not None and not isinstance(tickers, DataFrame):
         tickers = small_table(spark, [(ticker,) for ticker in tickers], schemas.schema(ticker=schemas.STRING))
-    bars = ingest_bars(read_landed(spark, landing_dir), tickers, start, end)
-    # A scan task takes only a few dozen downloads, so without rebalancing the panel would be as many tiny files.
-    panel = store(bars.select(*schemas.COLLECTED_BARS.names).hint("rebalance", "file_id"), output_path)
-    counts = store(row_counts(panel, ["ticker"]), beside(output_path, "counts"))
-    report(spark, output_path, rows_per_ticker=preview(counts.orderBy("ticker")))
+    landed = stored_landed(spark, landing_dir)
+    bars = ingest_bars(landed, tickers, start, end)
+    panel = store(bars.select(*schemas.COLLECTED_BARS.names), output_path)
+    counts = side_table(row_counts(panel, ["ticker"]), output_path, "counts")
+    unusable = side_table(unusable_bar_files(landed), output_path, "unusable")
+    report(spark, output_path, rows_per_ticker=counts, unusable_files=unusable)
     return panel
 
 
@@ -43,9 +44,7 @@ def collect_news(spark: SparkSession, landing_dir: str, output_path: str) -> Dat
 
     The files whose header lacks one of the two go to the side table ``<output>_unusable``.
     """
-    # Opening many small files costs more than parsing them, so they are opened only once.
-    landed = materialize(read_landed(spark, landing_dir).hint("rebalance"), "landed")
+    landed = stored_landed(spark, landing_dir)
     records = store(news_records(landed), output_path)
-    unusable = store(unusable_news_files(landed), beside(output_path, "unusable"))
-    report(spark, output_path, unusable_files=preview(unusable.orderBy("file_id")))
+    report(spark, output_path, unusable_files=side_table(unusable_news_files(landed), output_path, "unusable"))
     return records

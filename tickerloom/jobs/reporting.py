@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.runtime import filesystem
-from tickerloom.sources.tables import beside
+from tickerloom.sources.tables import beside, store
 
 log = logging.getLogger(__name__)
 
@@ -31,3 +31,10 @@ def read_report(spark: SparkSession, output_path: str) -> dict:
 def preview(df: DataFrame) -> list[dict]:
     """The first rows of a table, few enough for a log."""
     return [row.asDict() for row in df.take(_PREVIEW_ROWS)]
+
+
+def side_table(rows: DataFrame, output_path: str, label: str) -> dict:
+    """Store ``rows`` beside an output. Returns what a report says of them: how many, where, and the first few."""
+    path = beside(output_path, label)
+    stored = store(rows, path)
+    return {"total": stored.count(), "table": path, "first": preview(stored.orderBy(*stored.columns))}

@@ -1,14 +1,16 @@
 """The exploratory study of daily returns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schemas
 from tickerloom.operators import distribution
 from tickerloom.operators.correlation import correlation_matrix
-from tickerloom.operators.wide import list_columns, returns_wide
+from tickerloom.operators.wide import list_columns, pivot_returns, returns_wide
 from tickerloom.runtime.scratch import materialize
 from tickerloom.runtime.session import side_by_side
-from tickerloom.sources.tables import beside, read_table, store
+from tickerloom.sources.tables import beside, read_table, store, write_table
 
 STUDY_TABLES = {
     "return_moments": distribution.return_moments,
@@ -20,9 +22,14 @@ STUDY_TABLES = {
 }
 
 
-def study_returns(spark: SparkSession, panel_path: str, output_dir: str) -> DataFrame:
-    """Write the moments, correlations, histograms, densities and autocorrelation of returns; return the moments."""
-    returns = _stored_returns(spark, panel_path)
+def study_returns(spark: SparkSession, panel_path: str, output_dir: str, tickers: Sequence[str] = ()) -> DataFrame:
+    """Write the moments, correlations, histograms, densities and autocorrelation of returns; return the moments.
+
+    With ``tickers`` only those are studied, and ``return_matrix`` has their returns in a named column each.
+    """
+    returns = _stored_returns(spark, panel_path, tickers)
+    if tickers:
+        write_table(pivot_returns(returns, tickers), f"{output_dir}/return_matrix")
     return side_by_side(spark, lambda name: store(STUDY_TABLES[name](returns), f"{output_dir}/{name}"), STUDY_TABLES)[0]
 
 
@@ -33,6 +40,7 @@ def publish_return_matrices(spark: SparkSession, panel_path: str, watchlists_pat
     return store(returns_wide(returns, columns), output_path)
 
 
-def _stored_returns(spark: SparkSession, panel_path: str) -> DataFrame:
+def _stored_returns(spark: SparkSession, panel_path: str, tickers: Sequence[str] = ()) -> DataFrame:
     panel = read_table(spark, panel_path, schemas.PANEL, optional=["volume"])
+    panel = panel.where(panel.ticker.isin(*tickers)) if tickers else panel
     return materialize(distribution.study_returns(panel), "returns")

@@ -16,20 +16,21 @@ def clean_panel(raw: DataFrame) -> DataFrame:
     return fill_gaps(current_bars(raw).drop("bar_id"))
 
 
-def typed_bars(raw: DataFrame) -> DataFrame:
+def typed_bars(raw: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """Every delivery with its trading day, and with NaN and infinite prices as null. ``volume`` may be absent."""
     volume = "volume" if "volume" in raw.columns else F.lit(None).cast("long").alias("volume")
-    return normalize_date(raw).select(*PANEL_KEY, *(finite(price).alias(price) for price in PRICES), volume, "bar_id")
+    dated = normalize_date(raw, formats=formats)
+    return dated.select(*PANEL_KEY, *(finite(price).alias(price) for price in PRICES), volume, "bar_id")
 
 
-def current_bars(raw: DataFrame) -> DataFrame:
+def current_bars(raw: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """For each ticker and day the delivery with the highest ``bar_id``, as a whole and not yet filled."""
-    return newest_versions(typed_bars(raw), PANEL_KEY, "bar_id")
+    return newest_versions(typed_bars(raw, formats), PANEL_KEY, "bar_id")
 
 
-def rejected_bars(raw: DataFrame) -> DataFrame:
+def rejected_bars(raw: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """The deliveries that belong to no ticker or no day, unchanged, with the ``reason``."""
-    unreadable = wall_clock_date(F.col("date_text")).isNull()
+    unreadable = wall_clock_date(F.col("date_text"), formats).isNull()
     reason = F.when(F.isnull("ticker"), "no_ticker").when(unreadable, "unreadable_date")
     return raw.withColumn("reason", reason).where(F.isnotnull("reason"))
 

@@ -145,12 +145,13 @@ def obv_signal(panel: DataFrame, rows: int = 20) -> DataFrame:
 
 
 def ema(panel: DataFrame, column: str, spans: Mapping[str, int]) -> DataFrame:
-    """Exponential averages of a column without nulls, one new column per name in ``spans``.
+    """Exponential averages of a column, one new column per name in ``spans``. Nulls are skipped, and have none.
 
     Each starts at the first value and then follows ``y = (1 - a) * previous y + a * x`` with ``a = 2 / (span + 1)``.
     """
     value, rows = F.col(column), history()
-    steps = panel.withColumns({"_row": F.row_number().over(rows), "_previous": F.lag(value).over(rows)})
+    previous = F.last(value, ignorenulls=True).over(preceding(rows))
+    steps = panel.withColumns({"_row": F.count(value).over(so_far(rows)), "_previous": previous})
     leads = _leads_over_average(steps, value, F.col("_previous"), spans)
     return leads.select(*panel.drop(*spans).columns, *((value - F.col(name)).alias(name) for name in spans))
 

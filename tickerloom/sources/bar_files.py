@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.parsing import finite_number, wall_clock_date, whole_number
@@ -29,7 +29,7 @@ def ingest_bars(
     if universe is not None:
         files = files.join(broadcast_if_small(universe.select("ticker").distinct()), "ticker", "left_semi")
 
-    header = F.split(F.regexp_extract("csv_text", r"^[^\r\n]*", 0), ",")
+    header = F.split(_first_line(), ",")
     lines = files.withColumns(
         {f"{column}_at": F.array_position(header, name).cast("int") - 1 for column, name in _HEADERS.items()}
     ).select("*", F.posexplode(F.split("csv_text", r"\r?\n")).alias("line_no", "line"))
@@ -45,3 +45,13 @@ def ingest_bars(
         "line_no",
     )
     return bars.where((F.col("trade_date") >= start) & (F.col("trade_date") < end))
+
+
+def unusable_bar_files(landed: DataFrame) -> DataFrame:
+    """The downloads that give no prices because their ``header`` has no field spelled ``Close``."""
+    lacks_close = ~F.array_contains(F.split(_first_line(), ","), _HEADERS["close_price"])
+    return landed.where(lacks_close).select("file_id", F.col("label").alias("ticker"), _first_line().alias("header"))
+
+
+def _first_line() -> Column:
+    return F.regexp_extract("csv_text", r"^[^\r\n]*", 0)

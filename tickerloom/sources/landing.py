@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.runtime import filesystem
+from tickerloom.runtime.scratch import materialize
+from tickerloom.runtime.session import small_table
 from tickerloom.runtime.sizing import spread
+from tickerloom.schemas import STRING, schema
 from tickerloom.sources.tables import MissingInputError
 
 _FILE_NAME = r"^(?:(-?\d+)_)?(.*)\.csv$"
@@ -51,19 +54,36 @@ def land_files(files: DataFrame, folder: str, label: Column) -> None:
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """One ``(file_id, label, csv_text)`` row per landed file that is not empty."""
-    if not filesystem.exists(spark, folder):
-        raise MissingInputError(f"There is no landing folder at {folder}.")
-    return _identify(spark.read.format("text").options(**_WHOLE_CSV_FILES).load(folder))
+    return _identify(_named(_open(spark, folder)))
+
+
+def stored_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_landed` as a scratch table, for jobs that read it twice, with the empty files that Spark skips."""
+    files = _open(spark, folder)
+    read = materialize(_named(files).hint("rebalance"), "landed")
+    names = [(path.rpartition("/")[2],) for path in files.inputFiles()]
+    empty = small_table(spark, names, schema(name=STRING)).join(read, "name", "left_anti")
+    return _identify(read.union(materialize(empty.withColumn("value", F.lit("")), "empty")))
 
 
 def watch_landed(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The rows of :func:`read_landed` as a stream."""
     reader = spark.readStream.format("text").options(**_WHOLE_CSV_FILES, maxFilesPerTrigger=files_per_batch)
-    return _identify(reader.load(folder))
+    return _identify(_named(reader.load(folder)))
+
+
+def _open(spark: SparkSession, folder: str) -> DataFrame:
+    if not filesystem.exists(spark, folder):
+        raise MissingInputError(f"There is no landing folder at {folder}.")
+    return spark.read.format("text").options(**_WHOLE_CSV_FILES).load(folder)
+
+
+def _named(files: DataFrame) -> DataFrame:
+    return files.select(F.col("_metadata.file_name").alias("name"), "value")
 
 
 def _identify(texts: DataFrame) -> DataFrame:
-    name = _percent_decoded(F.col("_metadata.file_name"))
+    name = _percent_decoded(F.col("name"))
     label, text = F.regexp_extract(name, _FILE_NAME, 2), F.col("value")
     inside = label == _LABEL_INSIDE
     return texts.select(
