@@ -4,6 +4,7 @@ import inspect
 from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -280,6 +281,35 @@ def test_a_study_of_chosen_tickers_has_their_named_columns(finished_run, tmp_pat
     assert pq.read_table(tmp_path / "return_matrix").column_names == ["trade_date", "AAA", "LATE"]
 
 
+def test_each_export_is_read_in_the_format_that_its_own_dates_suggest(spark, tmp_path):
+    exports = {
+        "ambiguous": ["01/02/2024,1"],
+        "day_first": ["03/01/2024 23:30-05:00,", "13/01/2024,3", "01/14/2024,9", "15/01/2024,4"],
+        "named": ["16-Jan-2024,5", "30-Feb-2024,9"],
+    }
+    paths = [tmp_path / f"{name}.csv" for name in exports]
+    for path, lines in zip(paths, exports.values()):
+        path.write_text("Date,Close,High,Low,Open,Ticker\n" + "".join(f"{line},,,,A\n" for line in lines))
+    command("import", *paths, tmp_path / "panel")
+    found = pd.read_parquet(tmp_path / "panel")
+    assert [(row.trade_date.day, row.close_price, row.export_no) for row in found.itertuples()] == [
+        (2, 1, 0), (3, 1, 1), (13, 3, 1), (15, 4, 1), (16, 5, 2)
+    ]
+    findings = read_report(spark, str(tmp_path / "panel"))
+    assert list(findings["date_formats"].values()) == ["MM/DD/YYYY", "DD/MM/YYYY", "DD-Mon-YYYY"]
+    assert findings["rejected_rows"] == {"unreadable_date": 2}
+
+
+def test_every_universe_gets_a_matrix_with_its_members_names(spark, tmp_path):
+    write_table(panel_of(spark, {"A": [1, 2, 4], "a": [1, 3], 'B,"': [5, 5, 5]}), str(tmp_path / "panel"))
+    (tmp_path / "lists.csv").write_text('list_id,ticker\n1,a\n1,A\n1,unknown\n2,"B,"""\n')
+    command("universes", tmp_path / "panel", tmp_path / "lists.csv", tmp_path / "study")
+    files = sorted(tmp_path.glob("study/matrices/*/*.txt"))
+    first, second = (pd.read_csv(file, index_col="trade_date") for file in files)
+    assert (list(first), list(second), list(first.index)) == (["A", "a"], ['B,"'], [str(day(1)), str(day(2))])
+    np.testing.assert_allclose(first, np.log([[2, 3], [2, np.nan]]))
+
+
 def test_the_sorted_panel_is_written_in_order(awkward_dir, tmp_path):
     command("query", "sort_panel", awkward_dir, "--output-path", tmp_path / "sorted")
     rows = [row for file in sorted(data_files(tmp_path)) for row in pq.read_table(file).to_pylist()]

@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 
 from tickerloom.functions.metrics import DEFAULT_CAPITAL
 from tickerloom.jobs import backtest, clean, collect, export, features, research, sentiment, study, train, updates
+from tickerloom.jobs.imports import import_exports
+from tickerloom.jobs.universes import study_universes
+from tickerloom.operators.date_formats import DATE_FORMATS
 from tickerloom.operators.folds import Schedule
 from tickerloom.operators.forest import Forest
 from tickerloom.operators.headlines import NEWS_END, NEWS_START
@@ -74,6 +77,10 @@ def _data_commands(command: AddCommand) -> None:
     command("collect-news", collect.collect_news, "landing_dir", "output_path")
     sub = command("clean", clean.clean_bars, "raw_path", "output_path")
     sub.add_argument("--date-formats", nargs="+", default=())
+    sub = command("import", import_exports)
+    sub.add_argument("exports", nargs="+")
+    sub.add_argument("output_path")
+    sub.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, help="default: %(default)s")
     command("store", clean.store_by_year, "stage_path", "output_path")
     command("export", export.export_table, "table_path", "output_path", by_date=False)
 
@@ -106,6 +113,7 @@ def _analysis_commands(command: AddCommand) -> None:
     command("report", backtest.publish_report, *paths, capital=DEFAULT_CAPITAL)
     sub = command("study", study.study_returns, "panel_path", "output_dir")
     sub.add_argument("--tickers", nargs="+", default=(), help="default: every ticker")
+    command("universes", study_universes, "panel_path", "watchlists_path", "output_dir")
     command("matrices", study.publish_return_matrices, "panel_path", "watchlists_path", "output_path")
 
     sub = command("query", _query)
@@ -159,7 +167,7 @@ def _add_command(
 
 def _input_paths(arguments: Mapping[str, object]) -> list[str]:
     names = [name for name in arguments if name.endswith(("_path", "_dir")) and not name.startswith("output_")]
-    return [str(arguments[name]) for name in names if arguments[name]]
+    return [str(arguments[name]) for name in names if arguments[name]] + list(arguments.get("exports", ()))
 
 
 def _plain_doc(function: Callable) -> str:

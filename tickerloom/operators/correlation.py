@@ -1,6 +1,6 @@
 """How tickers move together. Every pair is correlated over exactly the dates that both have."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +27,18 @@ _BEST_FIRST = [("ticker", "ascending"), ("correlation", "descending"), ("peer",
 
 def correlation_matrix(returns: DataFrame, blocks: int | None = None) -> DataFrame:
     """The upper half of the matrix, diagonal included. Its size is quadratic; see the functions below for less."""
+    series = materialize(packed_series(returns), "series")
+    return _in_order(map_tiles(series, F.lit(blocks or block_count(series)), _cells, _PAIRS))
+
+
+def list_correlations(returns: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """The correlation of every two different members of each list."""
 
     def cells(tile: Tile) -> Iterator[pa.RecordBatch]:
-        for strip in tile.strips():
-            at = np.nonzero(strip.side >= 0)
-            names = tile.left.tickers.take(at[0] + strip.start), tile.right.tickers.take(at[1])
-            yield _pairs(*names, strip.shared_days[at], strip.correlation[at])
+        return (pairs.append_column("list_id", pa.repeat(tile.key[0], len(pairs))) for pairs in _cells(tile))
 
-    series = materialize(packed_series(returns), "series")
-    return map_tiles(series, F.lit(blocks or block_count(series)), cells, _PAIRS).select(
-        F.least("ticker", "peer").alias("ticker_a"),
-        F.greatest("ticker", "peer").alias("ticker_b"),
-        "shared_days",
-        "correlation",
-    )
+    pairs = _map_list_tiles(returns, watchlists, cells, f"{_PAIRS}, list_id long", TICKERS_PER_BLOCK)
+    return _in_order(pairs.where(F.col("ticker") != F.col("peer")), "list_id")
 
 
 def correlated_peers(
@@ -124,11 +122,8 @@ def watchlist_correlations(
         if rows:
             yield pa.record_batch(list(zip(*rows)), ["list_id", "year", "pairs", "sum", "min", "max"])
 
-    members = list_members(watchlists)
-    sizes = members.groupBy("list_id").agg(F.ceil(F.count("*") / block_tickers).alias("blocks"))
-    series = rows_per_list(members.join(sizes.where(F.col("blocks") > 1), "list_id", "left"), packed_series(returns))
     schema = "list_id long, year long, pairs long, sum double, min double, max double"
-    tiles = map_tiles(series, F.coalesce("blocks", F.lit(1)), summarised, schema, by=["list_id"])
+    tiles = _map_list_tiles(returns, watchlists, summarised, schema, block_tickers)
     return tiles.groupBy("list_id", F.col("year").cast("int").alias("trade_year")).agg(
         F.sum("pairs").alias("pair_count"),
         (F.sum("sum") / F.sum("pairs")).alias("mean_correlation"),
@@ -137,6 +132,31 @@ def watchlist_correlations(
     )
 
 
+def _map_list_tiles(
+    returns: DataFrame,
+    watchlists: DataFrame,
+    reduce_tile: Callable[[Tile], Iterator[pa.RecordBatch]],
+    schema: str,
+    block_tickers: int,
+) -> DataFrame:
+    members = list_members(watchlists)
+    sizes = members.groupBy("list_id").agg(F.ceil(F.count("*") / block_tickers).alias("blocks"))
+    series = rows_per_list(members.join(sizes.where(F.col("blocks") > 1), "list_id", "left"), packed_series(returns))
+    return map_tiles(series, F.coalesce("blocks", F.lit(1)), reduce_tile, schema, by=["list_id"])
+
+
+def _cells(tile: Tile) -> Iterator[pa.RecordBatch]:
+    for strip in tile.strips():
+        at = np.nonzero(strip.side >= 0)
+        names = tile.left.tickers.take(at[0] + strip.start), tile.right.tickers.take(at[1])
+        yield _pairs(*names, strip.shared_days[at], strip.correlation[at])
+
+
+def _in_order(pairs: DataFrame, *by: str) -> DataFrame:
+    names = F.least("ticker", "peer").alias("ticker_a"), F.greatest("ticker", "peer").alias("ticker_b")
+    return pairs.select(*by, *names, "shared_days", "correlation")
+
+
 def _pairs(tickers: pa.Array, peers: pa.Array, shared_days: np.ndarray, correlation: np.ndarray) -> pa.RecordBatch:
     defined = pa.array(correlation, mask=np.isnan(correlation))
     return pa.record_batch({"ticker": tickers, "peer": peers, "shared_days": shared_days, "correlation": defined})

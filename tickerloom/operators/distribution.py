@@ -5,7 +5,7 @@ every figure is a partial aggregate that tasks compute on their own rows.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tickerloom.functions.stats import normal_density, sample_std, share, varies
 from tickerloom.functions.windows import history, preceding
 from tickerloom.operators.frames import drop_incomplete
 from tickerloom.operators.indicators import log_return
+from tickerloom.runtime.scratch import materialize
 from tickerloom.schemas import PANEL_KEY, PRICES
 
 POOLED_TICKER = "*"
@@ -31,19 +32,42 @@ _SKETCH_LOTS = 128
 
 _GROUP = ("pooled", "ticker")
 
+# Puts returns into groups, and gives each the named statistics of its group.
+Grouping = Callable[..., DataFrame]
+
 
 def study_returns(panel: DataFrame) -> DataFrame:
     """The defined log returns of the days that have all four prices."""
     return drop_incomplete(log_return(panel), [*PRICES, "log_return"]).select(*PANEL_KEY, "log_return")
 
 
-def return_moments(returns: DataFrame) -> DataFrame:
+def own_and_pooled(returns: DataFrame, **statistics: Column) -> DataFrame:
+    """Each return twice, in its ticker's group and in the pooled one, with that group's ``statistics``."""
+    ticker = Window.partitionBy("ticker")
+
+    def group(pooled: bool, label: Column, values: Iterable[Column]) -> Column:
+        named = (value.alias(name) for name, value in zip(statistics, values))
+        return F.struct(F.lit(pooled).alias("pooled"), label.alias("ticker"), *named)
+
+    own = group(False, F.col("ticker"), (value.over(ticker) for value in statistics.values()))
+    overall = returns.agg(group(True, F.lit(POOLED_TICKER), statistics.values())).scalar()
+    groups = F.array(own, overall)
+    return returns.select("log_return", groups.alias("groups")).select("log_return", F.inline_outer("groups"))
+
+
+def as_pools(returns: DataFrame, **statistics: Column) -> DataFrame:
+    """Each return once, with the ``statistics`` of its ``ticker``, which here labels a pool of any size."""
+    pools = returns.groupBy("ticker").agg(*(value.alias(name) for name, value in statistics.items()))
+    return returns.join(materialize(pools, "pools"), "ticker").withColumn("pooled", F.lit(True))
+
+
+def return_moments(returns: DataFrame, groups: Grouping = own_and_pooled) -> DataFrame:
     """Location, spread, skewness, excess kurtosis, and the share of returns in the tails."""
     value = F.col("log_return")
     in_tail = F.abs(value - F.col("mean")) > F.col("std") * TAIL_DEVIATIONS
     shape = {"skewness": F.skewness(value), "excess_kurtosis": F.kurtosis(value), "tail_share": share(in_tail)}
     return (
-        _in_groups(returns, mean=F.avg(value), std=F.stddev_samp(value))
+        groups(returns, mean=F.avg(value), std=F.stddev_samp(value))
         .groupBy(*_GROUP)
         .agg(
             F.count("*").alias("return_count"),
@@ -56,7 +80,7 @@ def return_moments(returns: DataFrame) -> DataFrame:
     )
 
 
-def return_histogram(returns: DataFrame, bins: int = 100) -> DataFrame:
+def return_histogram(returns: DataFrame, bins: int = 100, groups: Grouping = own_and_pooled) -> DataFrame:
     """Equal-width density bins from the lowest to the highest return, empty ones included.
 
     A group of equal returns gets a range of 1 around them.
@@ -64,7 +88,7 @@ def return_histogram(returns: DataFrame, bins: int = 100) -> DataFrame:
     value, low, high = F.col("log_return"), F.col("low"), F.col("high")
     padding = F.when(low == high, 0.5).otherwise(0.0)
     share_of_range = F.coalesce(F.try_divide(value - low, high - low), F.lit(0.5))
-    binned = _in_groups(returns, n=F.count(value), low=F.min(value), high=F.max(value)).withColumn(
+    binned = groups(returns, n=F.count(value), low=F.min(value), high=F.max(value)).withColumn(
         "bin_no", F.least(F.floor(share_of_range * bins), F.lit(bins - 1))
     )
     counts = _totals_per_position(binned, ["n", "low", "high"], "bin_no", F.count("*"), bins)
@@ -80,16 +104,16 @@ def return_histogram(returns: DataFrame, bins: int = 100) -> DataFrame:
     )
 
 
-def return_density(returns: DataFrame, points: int = 200) -> DataFrame:
+def return_density(returns: DataFrame, points: int = 200, groups: Grouping = own_and_pooled) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth, on an even grid from the lowest to the highest return.
 
     This is the fast Gauss transform of Greengard and Strain. Returns are pooled into cells half a bandwidth wide, each
     of which keeps the Taylor coefficients of its kernels. Only the cells, not the returns, are spread over the grid.
     """
     value, low, high = F.col("log_return"), F.col("low"), F.col("high")
-    groups = _in_groups(returns, n=F.count(value), low=F.min(value), high=F.max(value), std=F.stddev_samp(value))
+    described = groups(returns, n=F.count(value), low=F.min(value), high=F.max(value), std=F.stddev_samp(value))
     scales = {"step": grid_step(low, high, points), "bandwidth": F.col("std") * F.pow("n", -0.2)}
-    cells = _kernel_cells(groups.where(low < high).withColumns(scales))
+    cells = _kernel_cells(described.where(low < high).withColumns(scales))
     density = F.sum(_cell_kernels() / (F.col("bandwidth") * F.col("n")))
     grid = _totals_per_position(_reached_points(cells, points), ["low", "step"], "point_no", density, points)
     grid_return = low + F.col("point_no") * F.col("step")
@@ -127,12 +151,14 @@ def _cell_kernels() -> Column:
     return series * normal_density(distance, F.lit(0.0), F.lit(1.0))
 
 
-def normal_fit(returns: DataFrame, points: int = 100, bounds: tuple[float, float] | None = None) -> DataFrame:
+def normal_fit(
+    returns: DataFrame, points: int = 100, bounds: tuple[float, float] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """The normal curve with the pooled mean and spread, within ``bounds`` or the returns' range plus 5% a side."""
     value = F.col("log_return")
     margin = (F.max(value) - F.min(value)) * 0.05
     low, high = map(F.lit, bounds) if bounds else (F.min(value) - margin, F.max(value) + margin)
-    fit = returns.agg(
+    fit = returns.groupBy(*by).agg(
         F.avg(value).alias("mean_return"),
         sample_std(value).alias("std_return"),
         low.alias("low"),
@@ -142,7 +168,7 @@ def normal_fit(returns: DataFrame, points: int = 100, bounds: tuple[float, float
     grid_return = F.col("low") + F.col("point_no") * F.col("step")
     density = normal_density(grid_return, F.col("mean_return"), F.col("std_return"))
     return grid.select(
-        "point_no", grid_return.alias("grid_return"), density.alias("density"), "mean_return", "std_return"
+        *by, "point_no", grid_return.alias("grid_return"), density.alias("density"), "mean_return", "std_return"
     )
 
 
@@ -199,20 +225,6 @@ def volatility_autocorrelation(returns: DataFrame, lags: int = 40) -> DataFrame:
     return autocorrelation(returns, F.abs("log_return"), lags)
 
 
-def _in_groups(returns: DataFrame, **statistics: Column) -> DataFrame:
-    """Each return twice, in its ticker's group and in the pooled one, with that group's ``statistics``."""
-    ticker = Window.partitionBy("ticker")
-
-    def group(pooled: bool, label: Column, values: Iterable[Column]) -> Column:
-        named = (value.alias(name) for name, value in zip(statistics, values))
-        return F.struct(F.lit(pooled).alias("pooled"), label.alias("ticker"), *named)
-
-    own = group(False, F.col("ticker"), (value.over(ticker) for value in statistics.values()))
-    overall = returns.agg(group(True, F.lit(POOLED_TICKER), statistics.values())).scalar()
-    groups = F.array(own, overall)
-    return returns.select("log_return", groups.alias("groups")).select("log_return", F.inline_outer("groups"))
-
-
 def _totals_per_position(
     rows: DataFrame, carried: Sequence[str], position: str, total: Column, length: int
 ) -> DataFrame:

@@ -49,3 +49,13 @@ def returns_wide(returns: DataFrame, columns: DataFrame) -> DataFrame:
         .agg(collect_cells("column_no", "log_return").alias("cells"))
     )
     return rows.withColumn("ticker_returns", dense(F.col("cells"), F.col("column_count"))).drop("cells")
+
+
+def csv_lines(matrices: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each list's matrix as the ``line``s of a CSV file. They sort by ``place``, with the named columns first."""
+    quoted = F.concat(F.lit('"'), F.replace("ticker", F.lit('"'), F.lit('""')), F.lit('"'))
+    names = columns.withColumn("name", quoted).groupBy("list_id").agg(collect_cells("column_no", "name").alias("cells"))
+    values = F.array_join(F.col("ticker_returns").cast("array<string>"), ",", "")
+    headers = names.select("list_id", F.lit(None).cast("date"), F.concat_ws(",", F.lit("trade_date"), "cells.value"))
+    rows = matrices.select("list_id", "trade_date", F.concat_ws(",", F.col("trade_date").cast("string"), values))
+    return headers.union(rows).toDF("list_id", "place", "line")

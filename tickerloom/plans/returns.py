@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.study import publish_return_matrices, study_returns
+from tickerloom.jobs.universes import study_universes
 from tickerloom.operators import correlation, distribution, factor, performance
 from tickerloom.plans import stages
 from tickerloom.sources.inputs import input_path, load
@@ -17,6 +18,15 @@ def return_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_returns(spark, stages.stored(stages.panel(spark, data_dir), "panel"), stages.output(spark, "study"))
 
 
+def universe_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploratory study within every watchlist.
+
+    A row per list and member, and one for the list as a whole, with the gaps in its matrix and its mean correlation.
+    """
+    panel = stages.stored(stages.panel(spark, data_dir), "panel")
+    return study_universes(spark, panel, input_path(data_dir, "watchlists"), stages.output(spark, "universes"))
+
+
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns in 100 density bins, per ticker and pooled.
 

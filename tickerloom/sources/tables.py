@@ -96,6 +96,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
         writer.parquet(path)
 
 
+def write_lines(lines: DataFrame, path: str, file_key: str) -> None:
+    """Replace ``path`` with a text file per ``file_key``, which holds its ``line`` values in the order of ``place``."""
+    _require_replaceable(lines.sparkSession, path)
+    ordered = lines.repartition(file_key).sortWithinPartitions(file_key, "place").select(file_key, "line")
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(file_key).text(path)
+
+
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as read back, so that later steps do not compute it again."""
     write_table(df, path, partition_by)
