@@ -27,7 +27,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         raise ValueError(f"A run has at least one line, not {min_lines}.")
     selected = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, min_lines))
     fingerprints = materialize(keyed(docs, F.inline(selected)), "fingerprints")
-    runs = _extend(_matches(fingerprints), min_lines)
+    runs = materialize(_extend(_matches(fingerprints), min_lines), "runs")
     removed = _later_occurrences(runs).groupBy(*KEY).agg(_line_numbers().alias("lines"))
     return attach(docs, removed, lambda found: _without_lines(F.col("text"), found["lines"]))
 
@@ -57,9 +57,12 @@ def _winnow(lines: Column, window: int) -> Column:
 
 
 def _matches(fingerprints: DataFrame) -> DataFrame:
-    """The positions whose fingerprint stands at another position as well."""
+    """The positions whose fingerprint stands at another position as well.
+
+    Such fingerprints grow with the corpus, so they are never broadcast. Storing them lets Spark split a common one.
+    """
     shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    return fingerprints.join(materialize(shared, "shared"), "fingerprint", "left_semi")
+    return fingerprints.join(materialize(shared, "shared").hint("shuffle_hash"), "fingerprint", "left_semi")
 
 
 def _extend(matches: DataFrame, length: int) -> DataFrame:
@@ -81,7 +84,7 @@ def _extend(matches: DataFrame, length: int) -> DataFrame:
 def _later_occurrences(runs: DataFrame) -> DataFrame:
     """Each occurrence meets only the earliest of its run, so that a run in a million documents makes no pairs."""
     places = runs.groupBy("hashes").agg(F.min("place").alias("earliest"), F.count("*").alias("occurrences"))
-    earliest = materialize(places.where(F.col("occurrences") > 1), "earliest")
+    earliest = materialize(places.where(F.col("occurrences") > 1), "earliest").hint("shuffle_hash")
     return runs.join(earliest, "hashes").where(F.col("place") > F.col("earliest")).select("place.*")
 
 
