@@ -20,7 +20,7 @@ def undecided(chances: np.ndarray) -> np.ndarray:
 def fly(chances: np.ndarray, loads: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Push all but a landing's worth of the chances to 0 or 1, keeping both expected loads and each unit's odds.
 
-    Three units can move along one line without changing two totals: the cross product of their loads. Every round
+    Three units can move along one line without changing two totals: the cross product of their loads. Every step
     walks disjoint triples to one end of their line, chosen so that on average they do not move.
     """
     chances = chances.copy()

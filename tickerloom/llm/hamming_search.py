@@ -53,6 +53,7 @@ def nearest_codes(
     def dealt(rows: DataFrame, own: DataFrame, name: str, other: DataFrame, other_name: str) -> DataFrame:
         placed = rows.join(own, "width").withColumn(name, own_part("vec_id")).drop("parts")
         copied = placed.join(other, "width").withColumn(other_name, every_part())
+        # Both sides stem from the same tables, and only fresh aliases let Spark tell their columns apart.
         return copied.select(*(F.col(column).alias(column) for column in ("width", "shard", "block", "vec_id", "code")))
 
     tile = "width", "shard", "block"
