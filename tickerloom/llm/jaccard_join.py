@@ -55,10 +55,11 @@ def drop_near_duplicates(
     A document without words is a component of its own and stays. Of rows with the same id and text, one stays.
     """
     found = _grouped_documents(docs, shingle_words, threshold, block_size)
-    identity = unused_name()
-    leaders = found.where(F.col("leader") == F.struct(*KEY)).select(F.col("leader").alias(identity))
-    rows = docs.withColumn(identity, F.struct(*(value.alias(name) for name, value in document_key().items())))
-    return rows.dropDuplicates([identity]).join(leaders.hint("shuffle_hash"), identity, "left_semi").drop(identity)
+    key = [unused_name() for _ in KEY]
+    leaders = found.where(F.col("leader") == F.struct(*KEY)).select(*KEY).toDF(*key)
+    rows = docs.withColumns(dict(zip(key, document_key().values())))
+    # The join leaves equal rows together, so dropping repeats needs no second shuffle of the texts.
+    return rows.join(leaders.hint("shuffle_hash"), key).dropDuplicates(key).drop(*key)
 
 
 def _grouped_documents(docs: DataFrame, shingle_words: int, threshold: float, block_size: int) -> DataFrame:
