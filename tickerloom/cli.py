@@ -20,6 +20,7 @@ from tickerloom.operators.folds import Schedule
 from tickerloom.operators.forest import Forest
 from tickerloom.operators.headlines import NEWS_END, NEWS_START
 from tickerloom.operators.portfolio import TOP_N
+from tickerloom.operators.significance import Trials
 from tickerloom.plans.catalog import QUERIES
 from tickerloom.runtime.filesystem import stored_bytes
 from tickerloom.runtime.session import build_session
@@ -29,7 +30,7 @@ from tickerloom.sources.tables import MissingColumnError, MissingInputError, Occ
 from tickerloom.streaming.launch import STREAMS, run_stream
 
 # Options that are gathered into one settings object, by the name of the job's parameter.
-_SETTINGS = {"forest": Forest, "schedule": Schedule}
+_SETTINGS = {"forest": Forest, "schedule": Schedule, "chance": Trials}
 
 AddCommand = Callable[..., argparse.ArgumentParser]
 
@@ -91,6 +92,8 @@ def _data_commands(command: AddCommand) -> None:
     sub.add_argument("--date-formats", nargs="+", default=())
     command("features", features.build_features, "panel_path", "sentiment_path", "output_path")
     command("latest", features.publish_latest_features, "panel_path", "sentiment_path", "output_path")
+    period = {"news_start": NEWS_START, "news_end": NEWS_END}
+    command("as-known", features.build_features_as_known, "data_dir", "output_path", **period)
     sub = command("check-merge", sentiment.check_merge, "features_path", "sentiment_path", "output_path")
     sub.add_argument("--ticker", help="whose first rows to show")
 
@@ -111,6 +114,9 @@ def _analysis_commands(command: AddCommand) -> None:
     command("backtest", backtest.backtest_predictions, "predictions_path", "output_path", top_n=TOP_N)
     paths = ("predictions_path", "portfolio_path", "output_dir")
     command("report", backtest.publish_report, *paths, capital=DEFAULT_CAPITAL)
+    paths = ("predictions_path", "output_path")
+    command("attribute", backtest.attribute_alpha, *paths, top_n=TOP_N, capital=DEFAULT_CAPITAL)
+    command("significance", backtest.compare_with_chance, *paths, settings=[Trials], top_n=TOP_N)
     sub = command("study", study.study_returns, "panel_path", "output_dir")
     sub.add_argument("--tickers", nargs="+", default=(), help="default: every ticker")
     command("universes", study_universes, "panel_path", "watchlists_path", "output_dir")

@@ -15,8 +15,9 @@ from tickerloom.functions.windows import history, preceding, rolling, so_far, tr
 
 # The slowest indicator, obv_signal, starts on a ticker's 21st row.
 WARM_UP_ROWS = 20
+EMA_SPANS = {"ema_9": 9, "ema_12": 12, "ema_26": 26}
 # The columns of all_indicators that depend on a ticker's whole history, and not just on its trailing rows.
-RUNNING_COLUMNS = ("obv", "ema_9", "ema_12", "ema_26")
+RUNNING_COLUMNS = ("obv", *EMA_SPANS)
 
 # Within one block of an exponential average the weights span at most e^300, which is far from overflow.
 _MAX_DECAY_PER_BLOCK = 300

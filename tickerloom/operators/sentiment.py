@@ -1,5 +1,7 @@
 """From scored headlines to a market-wide daily signal, and from there into the panel."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,13 @@ def macro_sentiment(scored: DataFrame) -> DataFrame:
     return smooth_sentiment(daily_sentiment(daily_totals(scored)))
 
 
-def daily_totals(scored: DataFrame, **counts: Column) -> DataFrame:
+def daily_totals(scored: DataFrame, by: Sequence[str] = (), **counts: Column) -> DataFrame:
     """Per date, ``score_points``, ``macro_news_volume``, and how many headlines meet each condition in ``counts``.
 
     Scores are summed as whole ten-thousandths. Totals therefore add up exactly, in any order and over any batches.
+    The ``by`` columns divide a date further.
     """
-    return scored.groupBy("news_date").agg(
+    return scored.groupBy("news_date", *by).agg(
         F.sum(F.rint(F.col("score") * _POINTS_PER_SCORE).cast("long")).alias("score_points"),
         F.count("*").alias("macro_news_volume"),
         *(F.count_if(condition).alias(name) for name, condition in counts.items()),
@@ -48,10 +51,10 @@ def daily_sentiment(totals: DataFrame) -> DataFrame:
     return totals.select("news_date", mean.alias("macro_sentiment"), *counts)
 
 
-def smooth_sentiment(daily: DataFrame, days: int = 3) -> DataFrame:
+def smooth_sentiment(daily: DataFrame, days: int = 3, by: Sequence[str] = ()) -> DataFrame:
     """Add the unweighted mean over the last ``days`` dates that have news; the dates before the first mean go."""
     name = f"macro_sentiment_{days}d"
-    smoothed = daily.withColumn(name, rolling(F.avg, "macro_sentiment", days, timeline("news_date")))
+    smoothed = daily.withColumn(name, rolling(F.avg, "macro_sentiment", days, timeline("news_date", by)))
     return drop_incomplete(smoothed, [name])
 
 

@@ -5,7 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.jobs.features import build_features, publish_latest_features, store_fold_datasets
+from tickerloom.jobs.features import (
+    build_features,
+    build_features_as_known,
+    publish_latest_features,
+    store_fold_datasets,
+)
 from tickerloom.jobs.sentiment import audit_findings, check_merge
 from tickerloom.jobs.updates import refresh_features
 from tickerloom.operators import calendar, evaluation, feature_health, features, folds, frames, sentiment
@@ -36,6 +41,14 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's model features from only the bars and news that had arrived by its end.
+
+    A row per ticker and day whose bar came on time. Research on this table cannot profit from late or corrected data.
+    """
+    return build_features_as_known(spark, data_dir, stages.output(spark, "as-known"))
+
+
 def feature_refresh(spark: SparkSession, data_dir: str, first_build_until: datetime = FIRST_BUILD_UNTIL) -> DataFrame:
     """The model table built from the earlier arrivals and then refreshed with the rest; ``is_new`` marks added rows.
 

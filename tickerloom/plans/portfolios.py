@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs.backtest import backtest_predictions, prepare_scores, publish_report
-from tickerloom.operators import evaluation, performance, portfolio, risk_parity, scores, sweeps
+from tickerloom.jobs.backtest import backtest_predictions, compare_with_chance, prepare_scores, publish_report
+from tickerloom.operators import attribution, evaluation, performance, portfolio, risk_parity, scores, sweeps
 from tickerloom.plans import stages
 from tickerloom.runtime.scratch import materialize
 from tickerloom.schemas import PANEL_KEY
@@ -89,6 +89,24 @@ def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.benchmark_comparison(performance.performance_report(stages.backtest(spark, data_dir)))
 
 
+def alpha_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's part in the dollar profit of strategy and benchmark.
+
+    A row per scored ticker, held or not: a rising ticker that was never picked costs alpha. The parts add up to the
+    ``pnl`` of the two sides.
+    """
+    return attribution.alpha_attribution(stages.stored_predictions(spark, data_dir))
+
+
+def backtest_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the strategy's return, Sharpe and Sortino ratios could be luck.
+
+    A row per metric, against 1,000 portfolios whose five daily picks are drawn at random and weighted alike.
+    """
+    predictions = stages.stored(stages.predictions(spark, data_dir), "predictions")
+    return compare_with_chance(spark, predictions, stages.output(spark, "significance"))
+
+
 def valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily dollar value of both sides, also as display text.
 
