@@ -12,6 +12,9 @@ def first_occurrences(texts: list[str], separator: str, min_words: int) -> list[
     seen, results = set(), []
     for text in texts:
         results.append([])
+        if text in seen and len(split_words(text)) >= min_words:
+            continue
+        seen.add(text)
         for unit in re.split(separator, text):
             normal = tuple(split_words(unit.lower()))
             if normal not in seen or len(normal) < min_words:
@@ -31,6 +34,7 @@ def test_blocks_equal_brute_force(spark, line_breaks, separator):
     chance = random.Random(line_breaks)
     pieces = ["é ", "É  ", "İb\t", "😀 ", "\n", "\n", " \n"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(100)]
+    texts += texts[:20]
     result = records(remove_repeated_units(corpus(spark, texts).repartition(5), Units(line_breaks, 2, None)))
     assert [split_words(row["text"]) for row in result] == first_occurrences(texts, separator, 2)
     for text, row in zip(texts, result):
@@ -52,6 +56,19 @@ def test_every_passage_of_fifty_words_is_caught_wherever_it_starts(spark):
     assert not any(removed[:60]) and min(removed[60:]) >= 40
 
 
+def test_a_copy_leaves_nothing_behind_however_short_its_lines(spark):
+    texts = ["\n".join(prose((lines, line), 5) for line in range(lines)) for lines in range(5, 30)]
+    assert values(remove_repeated_units(corpus(spark, texts + texts)), "text") == texts + [""] * len(texts)
+
+
+def test_a_shared_opening_or_ending_goes_up_to_the_edge_of_the_text(spark):
+    shared = [(prose(("opening", n), 60), prose(("ending", n), 60)) for n in range(20)]
+    texts = [f"{top} {prose((side, top), 30)} {bottom}" for side in "ab" for top, bottom in shared]
+    for text, row in zip(texts[20:], records(remove_repeated_units(corpus(spark, texts)))[20:]):
+        opening, ending = row["removed_spans"]
+        assert (opening["start"], ending["end"]) == (0, len(text))
+
+
 def test_odd_rows(spark):
     line, long = prose("line", 30), prose("long", 200_000)
     rows = [(1, None), (2, ""), (3, line), (3, line), (4, long), (5, long)]

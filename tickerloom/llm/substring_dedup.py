@@ -26,11 +26,13 @@ class Units:
     """How a text is cut into the units that are compared.
 
     A block ends at ``line_breaks`` line breaks in a row: 1 for lines, 2 for paragraphs. One of fewer than
-    ``min_words`` words is no unit, since short phrases recur in honest text.
+    ``min_words`` words is no unit, since short phrases recur in honest text. A whole text of that many words is a unit
+    as well, compared exactly as written, so that a copy goes with all its short lines.
 
     A pasted passage seldom starts where a line does, and whole lines then differ. Unless ``passage_words`` is None,
     stretches of four fifths that many words are therefore units too. They start at words chosen by their content, and
-    so close together that every repeated passage of ``passage_words`` words holds one.
+    so close together that every repeated passage of ``passage_words`` words holds one. Up to a fifth that many words
+    may stay at either end of a passage, unless both texts begin or end there.
     """
 
     line_breaks: int = 1
@@ -38,17 +40,20 @@ class Units:
     passage_words: int | None = 50
 
     def cut(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of each unit, and the word after its last."""
+        """The first word of each block and stretch, and the word after its last."""
         found = [self._blocks(texts, words), *([self._passages(words)] if self.passage_words else [])]
         firsts, ends = zip(*found)
         return np.concatenate(firsts), np.concatenate(ends)
 
+    def between(self, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the words from each of ``cuts`` to the next, where they are enough for a unit."""
+        long_enough = np.diff(cuts) >= max(self.min_words, 1)
+        return cuts[:-1][long_enough], cuts[1:][long_enough]
+
     def _blocks(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
         line_ends = np.flatnonzero(raw_bytes(texts)[0] == ord("\n"))
         next_word, breaks = np.unique(np.searchsorted(words.byte_starts, line_ends), return_counts=True)
-        cuts = np.union1d(words.bounds, next_word[breaks >= self.line_breaks])
-        long_enough = np.diff(cuts) >= self.min_words
-        return cuts[:-1][long_enough], cuts[1:][long_enough]
+        return self.between(np.union1d(words.bounds, next_word[breaks >= self.line_breaks]))
 
     def _passages(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         choices = self.passage_words // 5 + 1
@@ -56,8 +61,9 @@ class Units:
         anchors, words_left = window_hashes(words, min(_ANCHOR_WORDS, length))
         lowest = sliding_window_view(np.pad(anchors, (0, choices)), choices).argmin(axis=1)
         starts = np.flatnonzero(words_left >= self.passage_words)
-        chosen = starts + lowest[starts]
-        firsts = chosen[np.diff(chosen, prepend=-1) > 0]
+        long_enough = np.diff(words.bounds) >= self.passage_words
+        edges = words.bounds[:-1][long_enough], words.bounds[1:][long_enough] - length
+        firsts = np.flatnonzero(np.bincount(np.concatenate((starts + lowest[starts], *edges))))
         return firsts, firsts + length
 
 
@@ -68,9 +74,10 @@ def remove_repeated_units(docs: DataFrame, units: Units = Units()) -> DataFrame:
     ``n_removed_words`` and ``removed_spans``. A span gives the code points, from 0 and without its ``end``, that were
     cut from the original; it takes the white space on one side along.
 
-    A null or empty text stays as it is, a text of any length is read whole, and a full copy becomes empty. A null id
-    ranks last. Rows with the same id and text are one document and get the same result; different texts under one id
-    rank by their hash. An empty table gives an empty one, and other columns pass through.
+    A null or empty text stays as it is, a text of any length is read whole, and a full copy of ``min_words`` words
+    or more becomes empty. A null id ranks last. Rows with the same id and text are one document and get the same
+    result; different texts under one id rank by their hash. An empty table gives an empty one, and other columns pass
+    through.
     """
     occurrences = keyed(docs, "text").mapInArrow(lambda batches: _occurrences(batches, units), _UNITS)
     # Only the earliest occurrence in each batch competes. Those it has beaten are dealt out by document instead, so
@@ -102,11 +109,12 @@ def _digests(docs: pa.RecordBatch, units: Units) -> pa.Table:
     """Each unit's words within its document, and 96 bits of digest: 64 would collide in a web-sized corpus."""
     texts = pc.utf8_lower(docs["text"])
     words = hashed_words(texts)
-    firsts, ends = units.cut(texts, words)
-    hashes = memoryview(words.hashes)
-    digests = b"".join([xxhash.xxh3_128_digest(hashes[a:b]) for a, b in zip(firsts.tolist(), ends.tolist())])
-    halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
-    rows = words.rows[firsts]
+    parts, wholes = np.array(units.cut(texts, words)), np.array(units.between(words.bounds))
+    firsts, ends = np.hstack((parts, wholes))
+    rows, hashes = words.rows[firsts], memoryview(words.hashes)
+    digests = [xxhash.xxh3_128_digest(hashes[first:end]) for first, end in zip(*parts.tolist())]
+    digests += [xxhash.xxh3_128_digest(text.as_buffer()) for text in docs["text"].take(rows[len(digests) :])]
+    halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
     return pa.table({
         **{name: docs[name].take(rows) for name in KEY},
         "first": (firsts - words.bounds[rows]).astype(np.int32),
