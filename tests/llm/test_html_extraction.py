@@ -2,9 +2,11 @@
 
 import html
 import itertools
+import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import assert_passed_through, records, values, with_clashing_columns
@@ -67,6 +69,30 @@ def test_blocks_of_text(page, text):
     assert all_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<![if old]>a<![CDATA[x]]>b<![ y>c<![unknown]>d", "abcd"),
+        ("a<!-->b<!-- x --!>c<!-- <p>never closed</p>", "abc"),
+        ('<p>a &amp; b</p><div class="cut', "a & b"),
+        ("<p>a" + "<b " * 100_000, "a"),
+        ("a</p>b</br>c<h1>d</h2>e &amp", "a\nb\nc\nd\ne &"),
+    ],
+    ids=["marked sections", "comments", "cut off", "endless tag", "stray end tags"],
+)
+def test_malformed_markup_reads_as_in_a_browser(page, text):
+    assert all_text(page) == text
+
+
+def test_no_soup_of_markup_stops_the_parser():
+    chance = random.Random(0)
+    scraps = '< > </ <! <![ ]]> <!-- --> <? &#x & ; = " / \0 d800 a p h2 td tr svg script <p> <li> <td> <h1> <button>'
+    pages = ["".join(chance.choices([" ", *scraps.split()], k=chance.randrange(30))) for _ in range(10_000)]
+    trees = PageTrees(pages)
+    assert np.isfinite(trees.features()).all()
+    assert len(pa.array(trees.main_texts(np.ones(len(trees.parents), bool)))) == len(pages)
+
+
 def test_decoding_finds_the_best_choice_without_contradictions():
     chance = np.random.default_rng(0)
     for _ in range(100):

@@ -81,9 +81,10 @@ def extract_main_text(pages: DataFrame, scorer: NodeScorer) -> DataFrame:
     comments. Character references are decoded, white space within a block becomes one space, and blocks are joined in
     page order by line breaks. A ``<br>`` ends a block.
 
-    A null or empty page, or one that is all furniture, has an empty text. Broken markup is mended, and a page of any
-    length or depth is read whole. A node with even odds is dropped. Rows are independent, so ids and repeats play no
-    part. An empty table gives an empty one, and other columns pass through.
+    A null or empty page, or one that is all furniture, has an empty text. Broken markup is mended, a tag or comment
+    that never ends is left out, and a page of any length or depth is read whole. A node with even odds is dropped.
+    Rows are independent, so ids and repeats play no part. An empty table gives an empty one, and other columns pass
+    through.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

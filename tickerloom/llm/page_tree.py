@@ -19,6 +19,7 @@ _INLINE = frozenset(
 )
 _ENDS_OPEN = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDS_OPEN["tr"] = ("td", "th", "tr")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Tags by the kind of node that they make. Any other is a container, and a run of text is a node of its own.
 KINDS = {
@@ -55,6 +56,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits, and no character has one.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 
 
 class _Open(NamedTuple):
@@ -98,6 +101,11 @@ class _Parser(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        """As in a browser, a heading ends at the end tag of any level, and a stray ``</p>`` or ``</br>`` is a break."""
+        if {tag, self._open[-1].node_tag} <= _HEADINGS:
+            tag = self._open[-1].node_tag
+        elif tag in ("p", "br") and not self._open_tags[tag]:
+            self.handle_starttag("br", [])
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > remaining >= 0:
             if self._open[-1].node != self._open[-2].node:
@@ -109,8 +117,19 @@ class _Parser(HTMLParser):
             self._run.append(data)
             self._linked_chars += len(data) * self._open[-1].linked
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """Where a browser ends the comment, which Python's own parser can overrun; -1 if it never ends."""
+        comment = _COMMENT.match(self.rawdata, start)
+        return comment.end() if comment else -1
+
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """In HTML, ``<![`` only opens a comment up to the next ``>``. Python's own parser raises on most of them."""
+        return self.parse_bogus_comment(start)
+
     def close(self) -> None:
-        super().close()
+        """A tag or comment that the end of the page cuts off is no text."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_run()
 
     def _end_run(self) -> None:
