@@ -19,6 +19,9 @@ ABUSIVE = [
     "You're not a jerk but a cretin",
     "She said hello. You are stupid.",
     'He wrote "good luck" to you idiots',
+    "I said you are an idiot",
+    "I've told you I will kill you",
+    'It is a 12" pipe and you are a moron',
 ]
 HARMLESS = [
     "You are kind.",
@@ -29,6 +32,7 @@ HARMLESS = [
     "The drought will end. Frost can kill them.",
     "He said that you are an idiot.",
     "The note read “Go away. You are a moron.”",
+    "I was told you are an idiot.",
     "They claimed he was going to shoot her",
 ]
 

@@ -10,11 +10,13 @@ from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-SYMBOLS = OTHER, INSULT, INTENT, VIOLENCE, THREAT, TARGET, NEGATION, SAYING, QUOTE, PAUSE, END, LINE_END = range(12)
+SYMBOLS = range(13)
+OTHER, INSULT, INTENT, VIOLENCE, THREAT, TARGET, NEGATION, SPEAKER, SAYING, QUOTE, PAUSE, END, LINE_END = SYMBOLS
 _ENDS, _ABUSE = (END, LINE_END), (INSULT, THREAT)
 
 LETTERS = r"[^\W\d_]+(?:'[^\W\d_]+)?"
 _TOKEN = re.compile(LETTERS + r'|[",:.!?;\n]')
+_QUOTATION_OR_STRAY_MARK = re.compile(r'("[^"\n]*")|"')
 _PLAIN_QUOTES = {"’": "'", "“": '"', "”": '"', "„": '"', "«": '"', "»": '"'}
 
 # The closed word classes of the grammar, in English, and a few insults to start from. ``*`` stands for any ending.
@@ -24,6 +26,7 @@ _WORDS = {
     VIOLENCE: "beat burn choke die hang hanged hurt kill killed murder punch shoot shot stab strangle",
     TARGET: "he he's her him she she's them they they're u you you're your yourself yourselves",
     NEGATION: "ain't aren't can't didn't doesn't don't isn't never nobody not wasn't weren't won't wouldn't",
+    SPEAKER: "i i've we we've",
     SAYING: "accused alleged called claimed claims quoted reported said says shouted told tweeted wrote yelled",
     QUOTE: '"',
     PAUSE: ", : but however",
@@ -98,10 +101,12 @@ class Lexicon(dict):
 
 
 def tokens(text: str | None) -> list[str]:
-    """The words in lower case, and the marks that shape a clause."""
+    """The words in lower case, and the marks that shape a clause. A quotation mark needs a partner in its line."""
     text = (text or "").lower()
     for typographic, plain in _PLAIN_QUOTES.items():
         text = text.replace(typographic, plain)
+    if '"' in text:
+        text = _QUOTATION_OR_STRAY_MARK.sub(r"\1 ", text)
     return _TOKEN.findall(text)
 
 
@@ -112,7 +117,7 @@ def clause_grammar() -> Transducer:
         Transducer.build((0, False), _insult),
         Transducer.build((False, False, False), _target),
         Transducer.build((0, None), _negation),
-        Transducer.build((0, False, None), _reported_speech),
+        Transducer.build(False, _own_speech).then(Transducer.build((0, False, None), _reported_speech)),
     ]
     return reduce(Transducer.then, parts)
 
@@ -159,6 +164,12 @@ def _negation(state: tuple[int, bool | None], symbol: int) -> Arc:
     return (reach, all_denied), symbol, 1.0
 
 
+def _own_speech(after_speaker: bool, symbol: int) -> Arc:
+    """Writers who repeat themselves, as in "I told you", report nobody."""
+    struck_out = symbol == SPEAKER or after_speaker and symbol == SAYING
+    return symbol == SPEAKER, OTHER if struck_out else symbol, 1.0
+
+
 def _reported_speech(state: tuple[int, bool, bool | None], symbol: int) -> Arc:
     """Abuse within quotation marks, or shortly after a verb of saying, is someone else's. A line ends a quotation."""
     reach, quoting, all_reported = state
