@@ -73,8 +73,7 @@ def random_returns(
     )
     places = _distinct_places(F.col("places"), top_n, F.xxhash64(F.lit(chance.draw_seed), "trade_date", "trial"))
     draws = trials.select("trade_date", "trial", F.explode_outer(places).alias("place"))
-    # Spark takes the draws for as small as the calendar that they come from, and would broadcast them.
-    picks = draws.join(listed.hint("shuffle_hash"), ["trade_date", "place"], "left")
+    picks = draws.join(listed, ["trade_date", "place"], "left")
     return fill_missing(strategy_returns(picks, ["trial"]).drop("holdings"), {"strategy_return": 0})
 
 
