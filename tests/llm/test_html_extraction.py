@@ -84,6 +84,22 @@ def test_malformed_markup_reads_as_in_a_browser(page, text):
     assert all_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("""<p title="1 > 0" lang='<b>'>a</p><p data-note=it's>b""", "a\nb"),
+        ("<P>a<SCRIPT>x = '<p>y'</Script ><DIV HIDDEN>z</div>b", "a\nb"),
+        ("<p>a<script>if (x < y) z = '</scripted><p>'", "a"),
+        ('<script src="x.js"/><svg/><p>a<br/>b', "a\nb"),
+        ('<p title="hidden" data-style="display: none">a', "a"),
+        ("<p>a" + '<script x="' * 100_000, "a"),
+    ],
+    ids=["quoted brackets", "capitals", "endless script", "self-closing", "words in values", "endless quotes"],
+)
+def test_where_tags_and_scripts_end(page, text):
+    assert all_text(page) == text
+
+
 def test_no_soup_of_markup_stops_the_parser():
     chance = random.Random(0)
     scraps = '< > </ <! <![ ]]> <!-- --> <? &#x & ; = " / \0 d800 a p h2 td tr svg script <p> <li> <td> <h1> <button>'

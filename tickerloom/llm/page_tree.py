@@ -1,9 +1,11 @@
 """Within a task: the block structure of web pages, and the features of its nodes."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -56,104 +58,129 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits, and no character has one.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
-_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
-_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_TELLING_ATTRIBUTE = re.compile("|".join(sorted({*_NAMING_ATTRIBUTES, "hidden", "style"})))
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+# Code with its tags, a tag, a comment or a declaration. Each also ends with the page, so no match is ever tried twice.
+_MARKUP = re.compile(
+    rf"""<(?:
+        (script|style) (?=[\s/>]) {_TAG_REST} (?<!/)> .*? (?: </\1 (?=[\s/>]) [^>]*+ >? | \Z )
+        | (/?[a-z][^\s/>]*+) ({_TAG_REST}) >?
+        | !-- (?: -?> | .*? (?: --!?> | \Z ) )
+        | [/!?] [^>]*+ >?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
 
 
-class _Open(NamedTuple):
-    """An element that has not ended: the node that takes its text, and what holds for that text."""
+class _Element(NamedTuple):
+    """What a start tag opens, and the open blocks that it ``ends`` first."""
 
-    tag: str
-    node: int
-    node_tag: str
+    is_block: bool
     unseen: bool
-    linked: bool
+    roles: int
+    ends: tuple[str, ...]
 
 
-class _Parser(HTMLParser):
+class _Parser:
     """Appends a page's nodes, parents first, as rows of ``nodes`` and ``texts``. Broken markup is mended on the way."""
 
     def __init__(self, nodes: list[tuple], texts: list[str]) -> None:
-        super().__init__()
         self._nodes, self._texts = nodes, texts
         self._run, self._linked_chars, self._inline_tags = [], 0, 0
-        self._open = [_Open("", self._add(len(nodes), _CONTAINER), "", False, False)]
-        self._open_tags = Counter()
+        # The block that takes the text at this point, and what holds for that text.
+        self._node, self._node_tag, self._unseen, self._linked = self._add(len(nodes), _CONTAINER), "", False, False
+        # Each open element's tag, and those four as they were outside it.
+        self._open: list[tuple[str, int, str, bool, bool]] = []
+        self._open_tags = defaultdict(int)
+
+    def read(self, html: str) -> None:
+        parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("�", html).removeprefix("﻿"))
+        for text, tag, attributes in zip_longest(parts[::4], parts[2::4], parts[3::4]):
+            if text and not self._unseen:
+                self._run.append(text := unescape(text))
+                self._linked_chars += len(text) * self._linked
+            if not tag:
+                continue
+            if tag[0] == "/":
+                self._end(tag[1:].lower())
+                continue
+            self._start(tag.lower(), attributes)
+            if attributes.endswith("/"):
+                self._end(tag.lower())
+        self._end_run()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID:
-            if tag in ("br", "hr") and not self._open[-1].unseen:
+            if tag in ("br", "hr") and not self._unseen:
                 self._end_run()
             return
-        roles, hidden = _read_attributes(tag, attrs)
-        is_block = tag not in _UNSEEN and (tag not in _INLINE or roles & _NEVER_INLINE)
-        if is_block and tag not in _INLINE:
-            while (last := self._open[-1]).node_tag in ("p", *_ENDS_OPEN.get(tag, ())) and last.tag not in _UNSEEN:
-                self.handle_endtag(last.node_tag)
-        _, node, node_tag, unseen, linked = self._open[-1]
-        unseen = unseen or hidden or tag in _UNSEEN
-        if is_block and not unseen:
+        telling = attributes and _TELLING_ATTRIBUTE.search(attributes.lower())
+        is_block, unseen, roles, ends = _element(tag, *_read_attributes(attributes)) if telling else _element(tag)
+        while self._node_tag in ends and self._open[-1][0] not in _UNSEEN:
+            self._end(self._node_tag)
+        self._open.append((tag, self._node, self._node_tag, self._unseen, self._linked))
+        self._open_tags[tag] += 1
+        self._unseen |= unseen
+        self._linked |= tag == "a"
+        if is_block:
+            self._node_tag = tag
+        if is_block and not self._unseen:
             self._end_run()
-            node = self._add(node, _KIND_OF.get(tag, _CONTAINER), roles)
+            self._node = self._add(self._node, _KIND_OF.get(tag, _CONTAINER), roles)
         else:
             self._inline_tags += 1
-        self._open.append(_Open(tag, node, tag if is_block else node_tag, unseen, linked or tag == "a"))
-        self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         """As in a browser, a heading ends at the end tag of any level, and a stray ``</p>`` or ``</br>`` is a break."""
-        if {tag, self._open[-1].node_tag} <= _HEADINGS:
-            tag = self._open[-1].node_tag
-        elif tag in ("p", "br") and not self._open_tags[tag]:
-            self.handle_starttag("br", [])
-        remaining = self._open_tags[tag] - 1
-        while self._open_tags[tag] > remaining >= 0:
-            if self._open[-1].node != self._open[-2].node:
+        if tag in _HEADINGS and self._node_tag in _HEADINGS:
+            tag = self._node_tag
+        if not self._open_tags[tag]:
+            if tag in ("p", "br"):
+                self._start("br", "")
+            return
+        ended = None
+        while ended != tag:
+            ended, outer, self._node_tag, self._unseen, self._linked = self._open.pop()
+            self._open_tags[ended] -= 1
+            if outer != self._node:
                 self._end_run()
-            self._open_tags[self._open.pop().tag] -= 1
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._run.append(data)
-            self._linked_chars += len(data) * self._open[-1].linked
-
-    def parse_comment(self, start: int, report: bool = True) -> int:
-        """Where a browser ends the comment, which Python's own parser can overrun; -1 if it never ends."""
-        comment = _COMMENT.match(self.rawdata, start)
-        return comment.end() if comment else -1
-
-    def parse_marked_section(self, start: int, report: bool = True) -> int:
-        """In HTML, ``<![`` only opens a comment up to the next ``>``. Python's own parser raises on most of them."""
-        return self.parse_bogus_comment(start)
-
-    def close(self) -> None:
-        """A tag or comment that the end of the page cuts off is no text."""
-        if not _MARKUP_START.match(self.rawdata):
-            super().close()
-        self._end_run()
+                self._node = outer
 
     def _end_run(self) -> None:
-        if text := " ".join("".join(self._run).split()):
-            self._add(self._open[-1].node, _TEXT, 0, text)
+        if self._run and (text := " ".join("".join(self._run).split())):
+            linked, stops = min(self._linked_chars, len(text)), text.count(".") + text.count(",")
+            self._nodes.append((self._node, _TEXT, 0, len(text), linked, stops, self._inline_tags))
+            self._texts.append(text)
         self._run, self._linked_chars, self._inline_tags = [], 0, 0
 
-    def _add(self, parent: int, kind: int, roles: int = 0, text: str = "") -> int:
-        linked, stops = min(self._linked_chars, len(text)), text.count(".") + text.count(",")
-        self._nodes.append((parent, kind, roles, len(text), linked, stops, self._inline_tags))
-        self._texts.append(text)
+    def _add(self, parent: int, kind: int, roles: int = 0) -> int:
+        self._nodes.append((parent, kind, roles, 0, 0, 0, 0))
+        self._texts.append("")
         return len(self._nodes) - 1
 
 
-def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
-    """The roles that an element's names suggest, as bits, and whether it is hidden."""
-    names, hidden = [tag], False
-    for name, value in attrs:
-        if name in _NAMING_ATTRIBUTES and value:
-            names.append(value)
-        hidden = hidden or name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value or ""))
-    if tag in ("html", "body"):
-        return 0, False
-    return sum({_WORD_BIT.get(word.lower(), 0) for word in _NAME_WORD.findall(" ".join(names))}), hidden
+@lru_cache(4096)
+def _element(tag: str, named_roles: int = 0, hidden: bool = False) -> _Element:
+    roles, hidden = (0, False) if tag in ("html", "body") else (named_roles | _roles(tag), hidden)
+    is_block = tag not in _UNSEEN and (tag not in _INLINE or bool(roles & _NEVER_INLINE))
+    ends = ("p", *_ENDS_OPEN.get(tag, ())) if is_block and tag not in _INLINE else ()
+    return _Element(is_block, hidden or tag in _UNSEEN, roles, ends)
+
+
+def _read_attributes(attributes: str) -> tuple[int, bool]:
+    """The roles that an element's names suggest, and whether it is hidden."""
+    roles, hidden = 0, False
+    for name, value in _ATTRIBUTE.findall(attributes):
+        if (name := name.lower()) in _NAMING_ATTRIBUTES:
+            roles |= _roles(value)
+        hidden = hidden or name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value))
+    return roles, hidden
+
+
+def _roles(names: str) -> int:
+    """A bit for each role that a word of ``names`` suggests."""
+    return sum({_WORD_BIT.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
 
 
 class PageTrees:
@@ -162,9 +189,7 @@ class PageTrees:
     def __init__(self, pages: Iterable[str | None]) -> None:
         nodes, self.texts = [], []
         for html in pages:
-            parser = _Parser(nodes, self.texts)
-            parser.feed(_ENDLESS_REFERENCE.sub("�", html or "").removeprefix("﻿"))
-            parser.close()
+            _Parser(nodes, self.texts).read(html or "")
         self.parents, self._kinds, self._roles, *counts = np.array(nodes, np.int64).T
         self._chars, self._linked_chars, self._stops, self._inline_tags = counts
         self._nodes = np.arange(len(nodes))
