@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.arrays import let
-from tickerloom.llm.documents import WORD, with_fields, words
+from tickerloom.llm.documents import WORD, unused_name, with_fields, words
 
 SYMBOL = "[#*$%&|<>]"
 
 _WINDOW = 3
 _NGRAMS_PER_WORD = 3
 _POSITION_BITS = 32
+_POSITION_MASK = (1 << _POSITION_BITS) - 1
 # Log ratios are whole thousandths of a nat, so their sums are exact and a verdict never hangs on rounding.
 _STEPS_PER_NAT = 1000
 
@@ -54,12 +55,24 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, rules: QualityRules
     """
     text = F.coalesce("text", F.lit(""))
     ratios = _log_ratios(docs, trusted, rules)
-    measures = let(words(text), lambda found: _measures(text, found, ratios, rules.buckets))
+    found, tags, ordered = unused_name(), unused_name(), unused_name()
+    rows = _with_own_step(docs, found, words(text))
+    rows = _with_own_step(rows, tags, _window_tags(F.col(found)))
+    rows = _with_own_step(rows, ordered, F.sort_array(tags))
+    measures = let(F.col(found), lambda listed: _measures(text, listed, F.col(ordered), ratios, rules.buckets))
+    measured = with_fields(rows, measures).drop(found, tags, ordered)
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    return with_fields(docs, measures).withColumns(
-        {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= rules.min_log_ratio)}
-    )
+    return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= rules.min_log_ratio)})
+
+
+def _with_own_step(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` in a step that Spark cannot merge into the next.
+
+    Whatever feeds a function with a lambda is interpreted, where a sort compares boxed numbers one call at a time. On
+    its own it is compiled, and computed once per row however often later steps use it.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def _ngram_buckets(word: Column, following: Column, buckets: int) -> list[Column]:
@@ -83,7 +96,7 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Col
     """
 
     def counts(corpus: DataFrame, name: str) -> DataFrame:
-        listed = corpus.select(F.explode(F.array(words("text"))).alias("words"))
+        listed = _with_own_step(corpus.select("text"), "words", words("text"))
         each = listed.select("words", F.posexplode("words").alias("at", "word"))
         following = F.coalesce(F.get("words", F.col("at") + 1), F.lit(""))
         buckets = _ngram_buckets(F.col("word"), following, rules.buckets)
@@ -105,7 +118,7 @@ def _log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Col
     return F.split(F.lit(spelled), ",").cast("array<long>")
 
 
-def _measures(text: Column, found: Column, ratios: Column, buckets: int) -> Column:
+def _measures(text: Column, found: Column, ordered_tags: Column, ratios: Column, buckets: int) -> Column:
     def total_ratio(table: Column) -> Column:
         def word_ratio(word: Column, following: Column) -> Column:
             single, pair, ending = _ngram_buckets(word, following, buckets)
@@ -121,7 +134,7 @@ def _measures(text: Column, found: Column, ratios: Column, buckets: int) -> Colu
         "word_chars": F.length(F.concat_ws("", found)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
-        "n_repeat_words": _repeat_words(found),
+        "n_repeat_words": _repeat_words(found, ordered_tags),
     }
     return F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
@@ -129,28 +142,34 @@ def _measures(text: Column, found: Column, ratios: Column, buckets: int) -> Colu
     )
 
 
-def _repeat_words(found: Column) -> Column:
-    """Sorting numbers that hold a window's hash and position finds the few windows worth comparing as text."""
+def _window_tags(found: Column) -> Column:
+    """A number for each window of words, with its hash in the upper bits and its position in the lower."""
+    hashes = found
+    for step in range(1, _WINDOW):
+        hashes = F.zip_with(hashes, _ahead(found, step), lambda so_far, word: F.xxhash64(so_far, word))
+    whole = F.slice(hashes, 1, F.greatest(F.size(found) - _WINDOW + 1, F.lit(0)))
+    return F.transform(whole, lambda hashed, start: F.shiftleft(hashed, _POSITION_BITS).bitwiseOR(start))
+
+
+def _repeat_words(found: Column, ordered_tags: Column) -> Column:
+    """Among the sorted :func:`_window_tags`, neighbours with one hash are the few windows worth comparing as text."""
 
-    def tag(hashed: Column, start: Column) -> Column:
-        return F.shiftleft(hashed, _POSITION_BITS).bitwiseOR(start)
+    def twins(tagged: Column, following: Column) -> Column:
+        return F.when(tagged.bitwiseOR(_POSITION_MASK) >= following, F.array(tagged, following))
 
     def spelled_out(tagged: Column) -> Column:
-        start = tagged.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        start = tagged.bitwiseAND(_POSITION_MASK).cast("int")
         return F.concat_ws(" ", *(found[start + step] for step in range(_WINDOW)), start.cast("string"))
 
     def covered(starts: Column) -> Column:
         gaps = F.zip_with(starts, _ahead(starts, 1), lambda start, later: F.least(later - start, F.lit(_WINDOW)))
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
-    hashes = found
-    for step in range(1, _WINDOW):
-        hashes = F.zip_with(hashes, _ahead(found, step), lambda so_far, word: F.xxhash64(so_far, word))
-    tags = F.transform(F.slice(hashes, 1, F.size(found) - _WINDOW + 1), tag)
-    suspects = _with_equal_key(tags, lambda tagged: F.shiftright(tagged, _POSITION_BITS))
+    pairs = F.filter(F.zip_with(ordered_tags, _ahead(ordered_tags, 1), twins), lambda pair: pair.isNotNull())
+    suspects = F.array_distinct(F.flatten(pairs))
     repeated = _with_equal_key(F.transform(suspects, spelled_out), lambda text: F.substring_index(text, " ", _WINDOW))
     starts = F.sort_array(F.transform(repeated, lambda text: F.substring_index(text, " ", -1).cast("int")))
-    return F.when(F.size(found) > _WINDOW, let(starts, covered)).otherwise(0)
+    return let(starts, covered)
 
 
 def _with_equal_key(items: Column, key: Callable[[Column], Column]) -> Column:
