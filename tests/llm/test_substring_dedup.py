@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -8,7 +9,12 @@ from tickerloom.llm import queries
 from tickerloom.llm.substring_dedup import Units, remove_repeated_units
 
 
-def first_occurrences(texts: list[str], separator: str, min_words: int) -> list[list[str]]:
+def normalised(unit: str) -> tuple[str, ...]:
+    return tuple(split_words(unit.lower()))
+
+
+def first_occurrences(texts: list[str], separator: str, min_words: int, min_documents: int) -> list[list[str]]:
+    documents = Counter(unit for text in texts for unit in set(map(normalised, re.split(separator, text))))
     seen, results = set(), []
     for text in texts:
         results.append([])
@@ -16,8 +22,8 @@ def first_occurrences(texts: list[str], separator: str, min_words: int) -> list[
             continue
         seen.add(text)
         for unit in re.split(separator, text):
-            normal = tuple(split_words(unit.lower()))
-            if normal not in seen or len(normal) < min_words:
+            normal = normalised(unit)
+            if normal not in seen or len(normal) < min_words and documents[normal] < min_documents:
                 results[-1] += split_words(unit)
             seen.add(normal)
     return results
@@ -29,14 +35,16 @@ def assert_spans_explain_the_text(original: str, row: dict) -> None:
     assert len(split_words(original)) - len(split_words(row["text"])) == row["n_removed_words"]
 
 
+@pytest.mark.parametrize("min_documents", [3, 10, 30, 1000])
 @pytest.mark.parametrize("line_breaks, separator", [(1, "\n"), (2, r"\n\s*\n")])
-def test_blocks_equal_brute_force(spark, line_breaks, separator):
+def test_blocks_equal_brute_force(spark, line_breaks, separator, min_documents):
     chance = random.Random(line_breaks)
     pieces = ["é ", "É  ", "İb\t", "😀 ", "\n", "\n", " \n"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(100)]
     texts += texts[:20]
-    result = records(remove_repeated_units(corpus(spark, texts).repartition(5), Units(line_breaks, 2, None)))
-    assert [split_words(row["text"]) for row in result] == first_occurrences(texts, separator, 2)
+    units = Units(line_breaks, 2, None, min_documents)
+    result = records(remove_repeated_units(corpus(spark, texts).repartition(5), units))
+    assert [split_words(row["text"]) for row in result] == first_occurrences(texts, separator, 2, min_documents)
     for text, row in zip(texts, result):
         assert_spans_explain_the_text(text, row)
 
@@ -48,6 +56,21 @@ def test_a_removed_line_leaves_its_neighbours_on_their_own_lines(spark):
     assert values(remove_repeated_units(corpus(spark, texts)), "text") == expected
 
 
+def test_a_short_line_goes_at_its_first_repeat(spark):
+    lines = [prose(("notice", words), words) for words in (3, 9, 12, 24)]
+    texts = ["\n".join(lines), *(f"above{n}\n{line}\nbelow{n}" for n, line in enumerate(lines))]
+    expected = [texts[0], *(f"above{n}\nbelow{n}" for n in range(len(lines)))]
+    assert values(remove_repeated_units(corpus(spark, texts)), "text") == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_line_of_two_words_goes_if_ten_documents_have_it(spark, partitions):
+    common = [(n, f"own{n}\nread more") for n in range(10)]
+    rare = [(n, f"thank you\nown{n}\nthank you") for n in range(10, 19) for _ in range(2)]
+    result = values(remove_repeated_units(corpus(spark, common + rare).repartition(partitions)), "text")
+    assert result == [common[0][1], *(f"own{n}" for n in range(1, 10)), *(text for _, text in rare)]
+
+
 def test_every_passage_of_fifty_words_is_caught_wherever_it_starts(spark):
     passages = [prose(number, 50) for number in range(60)]
     originals = [f"{prose(('a', n), n)} {passage} {prose(('b', n), 40)}" for n, passage in enumerate(passages)]
@@ -84,18 +107,24 @@ def test_of_two_texts_under_one_id_only_one_keeps_the_line(spark):
     assert sorted(values(result, "n_removed_words")) == [0, 30]
 
 
+def test_a_table_without_words(spark):
+    assert values(remove_repeated_units(corpus(spark, [None, "", " \n"])), "text") == [None, "", " \n"]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_units(corpus(spark, [])).collect() == []
 
 
-def test_the_query_touches_the_documents_with_long_repeats_and_no_others(spark, delivered_dir):
+def test_the_query_touches_the_documents_with_repeated_lines_or_passages_and_no_others(spark, delivered_dir):
     texts = values(queries.load_table(spark, delivered_dir, "documents"), "text")
     seen = {25: set(), 50: set()}
-    for text, row in zip(texts, records(queries.substring_dedup(spark, delivered_dir)), strict=True):
+    new_lines = first_occurrences(texts, "\n", 3, 10)
+    for text, new, row in zip(texts, new_lines, records(queries.substring_dedup(spark, delivered_dir)), strict=True):
         words, repeats = split_words(text.lower()), {}
         for length, earlier in seen.items():
             windows = [hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1)]
             repeats[length] = len(set(windows) - earlier) < len(windows)
             earlier.update(windows)
-        assert repeats[50] <= (row["n_removed_words"] > 0) <= repeats[25]
+        assert row["n_removed_words"] >= max(repeats[50], len(words) - len(new))
+        assert repeats[25] or split_words(row["text"]) == new
         assert_spans_explain_the_text(text, row)

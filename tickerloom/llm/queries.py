@@ -63,7 +63,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the long lines and passages that came earlier in the corpus, and where they stood."""
+    """Every document without the lines and passages that came earlier in the corpus, and where they stood."""
     cleaned = remove_repeated_units(load_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_removed_words", "removed_spans")
 

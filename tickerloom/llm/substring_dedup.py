@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.batches import Words, hashed_words, raw_bytes, slices, window_hashes
 from tickerloom.llm.documents import KEY, WORD, attach, keyed
 
-_UNITS = "doc long, version long, first int, end int, digest long, check int, beaten boolean"
+_UNITS = "doc long, version long, first int, end int, digest long, check int, sure boolean, beaten boolean"
 _RESULT = "text string, removed_spans array<struct<start: int, end: int>>, n_removed_words long"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _ANCHOR_WORDS = 3
@@ -25,9 +25,10 @@ _ANCHOR_WORDS = 3
 class Units:
     """How a text is cut into the units that are compared.
 
-    A block ends at ``line_breaks`` line breaks in a row: 1 for lines, 2 for paragraphs. One of fewer than
-    ``min_words`` words is no unit, since short phrases recur in honest text. A whole text of that many words is a unit
-    as well, compared exactly as written, so that a copy goes with all its short lines.
+    A block ends at ``line_breaks`` line breaks in a row: 1 for lines, 2 for paragraphs. Every block with a word is a
+    unit. So is a whole text, compared exactly as written, so that a copy goes with all its short lines. Short phrases
+    recur in honest text, so a block or text of fewer than ``min_words`` words counts as repeated only if it is
+    boilerplate: if it stands in ``min_documents`` or more documents of the whole corpus.
 
     A pasted passage seldom starts where a line does, and whole lines then differ. Unless ``passage_words`` is None,
     stretches of four fifths that many words are therefore units too. They start at words chosen by their content, and
@@ -36,26 +37,26 @@ class Units:
     """
 
     line_breaks: int = 1
-    min_words: int = 25
+    min_words: int = 3
     passage_words: int | None = 50
+    min_documents: int = 10
 
-    def cut(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of each block and stretch, and the word after its last."""
+    def cut(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
+        """Of each block and stretch: its first word, the word after its last, and whether a repeat is sure to count."""
         found = [self._blocks(texts, words), *([self._passages(words)] if self.passage_words else [])]
-        firsts, ends = zip(*found)
-        return np.concatenate(firsts), np.concatenate(ends)
+        return tuple(map(np.concatenate, zip(*found)))
 
-    def between(self, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same for the words from each of ``cuts`` to the next, where they are enough for a unit."""
-        long_enough = np.diff(cuts) >= max(self.min_words, 1)
-        return cuts[:-1][long_enough], cuts[1:][long_enough]
+    def between(self, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The same for the words from each of ``cuts`` to the next, where there are any."""
+        cuts = np.unique(cuts)
+        return cuts[:-1], cuts[1:], np.diff(cuts) >= self.min_words
 
-    def _blocks(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def _blocks(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
         line_ends = np.flatnonzero(raw_bytes(texts)[0] == ord("\n"))
         next_word, breaks = np.unique(np.searchsorted(words.byte_starts, line_ends), return_counts=True)
         return self.between(np.union1d(words.bounds, next_word[breaks >= self.line_breaks]))
 
-    def _passages(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def _passages(self, words: Words) -> tuple[np.ndarray, ...]:
         choices = self.passage_words // 5 + 1
         length = self.passage_words - choices + 1
         anchors, words_left = window_hashes(words, min(_ANCHOR_WORDS, length))
@@ -64,7 +65,7 @@ class Units:
         long_enough = np.diff(words.bounds) >= self.passage_words
         edges = words.bounds[:-1][long_enough], words.bounds[1:][long_enough] - length
         firsts = np.flatnonzero(np.bincount(np.concatenate((starts + lowest[starts], *edges))))
-        return firsts, firsts + length
+        return firsts, firsts + length, np.ones(len(firsts), bool)
 
 
 def remove_repeated_units(docs: DataFrame, units: Units = Units()) -> DataFrame:
@@ -80,22 +81,38 @@ def remove_repeated_units(docs: DataFrame, units: Units = Units()) -> DataFrame:
     through.
     """
     occurrences = keyed(docs, "text").mapInArrow(lambda batches: _occurrences(batches, units), _UNITS)
-    # Only the earliest occurrence in each batch competes. Those it has beaten are dealt out by document instead, so
-    # that a unit in a third of the corpus does not fill one task.
-    rivals = Window.partitionBy("digest", "check", F.when(F.col("beaten"), F.xxhash64(*KEY))).orderBy(*KEY, "first")
-    later = occurrences.withColumn("later", F.col("beaten") | (F.rank().over(rivals) > 1)).where("later")
+    later = _later_occurrences(occurrences, units.min_documents)
     repeats = later.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.array("first", "end"))).alias("units"))
     return attach(docs, repeats, lambda found: F.arrow_udf(_remove, _RESULT)("text", found["units"]))
 
 
+def _later_occurrences(occurrences: DataFrame, min_documents: int) -> DataFrame:
+    """All but the earliest occurrence of each unit whose repeats count.
+
+    Where a batch is sure of a unit, only its earliest occurrence there competes. Those it has beaten are dealt out by
+    document instead, so that a unit in a third of the corpus does not fill one task.
+    """
+    rivals = Window.partitionBy("digest", "check", "salt")
+    ranked = occurrences.withColumn("salt", F.when(F.col("beaten"), F.xxhash64(*KEY)))
+    ranked = ranked.withColumn("later", F.col("beaten") | (F.rank().over(rivals.orderBy(*KEY, "first")) > 1))
+    ranked = ranked.withColumn("documents", F.dense_rank().over(rivals.orderBy(*KEY)))
+    counts = F.bool_or(F.col("sure") | (F.col("documents") >= min_documents)).over(rivals)
+    return ranked.withColumn("counts", counts).where(F.col("later") & F.col("counts"))
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
+    """A batch is ``sure`` of the units that are long enough, and of those that enough of its own documents have."""
     for batch in batches:
         found = pa.concat_tables(_digests(batch[rows], units) for rows in slices(batch["text"]))
         found = found.sort_by([(name, "ascending") for name in ("digest", "check", *KEY, "first")])
         new_unit, new_place = _changes(found, "digest", "check"), _changes(found, *KEY, "first")
         place = np.cumsum(new_unit | new_place)
         earliest_place = np.maximum.accumulate(np.where(new_unit, place, 0))
-        yield from found.append_column("beaten", pa.array(place > earliest_place)).to_batches(1 << 16)
+        unit = np.cumsum(new_unit)
+        documents = np.bincount(unit[new_unit | _changes(found, *KEY)])[unit]
+        sure = found["sure"].to_numpy() | (documents >= units.min_documents)
+        found = found.drop_columns("sure").append_column("sure", pa.array(sure))
+        yield from found.append_column("beaten", pa.array(sure & (place > earliest_place))).to_batches(1 << 16)
 
 
 def _changes(table: pa.Table, *columns: str) -> np.ndarray:
@@ -110,9 +127,9 @@ def _digests(docs: pa.RecordBatch, units: Units) -> pa.Table:
     texts = pc.utf8_lower(docs["text"])
     words = hashed_words(texts)
     parts, wholes = np.array(units.cut(texts, words)), np.array(units.between(words.bounds))
-    firsts, ends = np.hstack((parts, wholes))
+    firsts, ends, sure = np.hstack((parts, wholes))
     rows, hashes = words.rows[firsts], memoryview(words.hashes)
-    digests = [xxhash.xxh3_128_digest(hashes[first:end]) for first, end in zip(*parts.tolist())]
+    digests = [xxhash.xxh3_128_digest(hashes[first:end]) for first, end in zip(*parts[:2].tolist())]
     digests += [xxhash.xxh3_128_digest(text.as_buffer()) for text in docs["text"].take(rows[len(digests) :])]
     halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
     return pa.table({
@@ -121,6 +138,7 @@ def _digests(docs: pa.RecordBatch, units: Units) -> pa.Table:
         "end": (ends - words.bounds[rows]).astype(np.int32),
         "digest": halves[:, 0],
         "check": halves[:, 1].astype(np.int32),
+        "sure": sure.astype(bool),
     })
 
 
