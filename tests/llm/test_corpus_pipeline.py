@@ -21,7 +21,7 @@ def planted_dir(spark, tmp_path_factory) -> str:
     """Forty clean documents, then one with lines of the first, an exact copy, a near copy and made-up junk."""
     texts = ["\n".join(prose((number, line), 150) for line in range(2)) for number in range(40)]
     texts[0] += f"\n{SHARED_RUN}"
-    texts += [f"{SHARED_RUN}\n{prose('own', 300)}", texts[0], f"{texts[1]} w1"]
+    texts += [f"{SHARED_RUN}\n{prose('own', 300)}", texts[0], texts[1].replace("\n", " w1\n") + " w1"]
     texts += [prose(("junk", number), 300).replace(" ", "### ") for number in range(5)]
     folder = tmp_path_factory.mktemp("planted")
     rows = [(number, text, "en", "a" if number % 4 == 0 else "b") for number, text in enumerate(texts)]
@@ -40,6 +40,13 @@ def test_every_stage_takes_effect(spark, planted_dir):
     assert all(row["n_chars"] == len(row["text"]) and row["round_trip"] for row in result)
 
 
+def test_a_near_copy_loses_the_paragraph_that_it_repeats(spark, planted_dir):
+    shared, edited = prose((1, 0), 150), prose((1, 1), 150)
+    texts = [f"{shared}\n{edited}", f"{shared}\n{edited} w1", f"{shared}\n{edited}"]
+    docs = documents(spark, [(number, text, "en", "a") for number, text in enumerate(texts)])
+    assert values(corpus_pipeline.delete_repeated_lines(spark, docs, planted_dir), "text") == [texts[0], f"{edited} w1"]
+
+
 @pytest.mark.parametrize(
     "name, remaining",
     [

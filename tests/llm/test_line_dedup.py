@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tests.llm.corpora import assert_passed_through, corpus, records, values, with_clashing_columns
+from tests.llm.corpora import assert_passed_through, corpus, prose, records, split_words, values, with_clashing_columns
 from tickerloom.llm import queries
 from tickerloom.llm.line_dedup import remove_repeated_runs
 
@@ -12,11 +12,13 @@ def brute_force(texts: list[str], min_lines: int) -> list[tuple[str, list[int]]]
     for text in texts:
         lines, removed = text.split("\n"), set()
         filled = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
-        for start in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[start : start + min_lines])
-            if run in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for size in range(1, min_lines + 1):
+            for start in range(len(filled) - size + 1):
+                numbers, run = zip(*filled[start : start + size])
+                if size in (min_lines, len(filled)) or len(split_words(" ".join(run))) > 50:
+                    if run in seen:
+                        removed.update(range(numbers[0], numbers[-1] + 1))
+                    seen.add(run)
         results.append(("\n".join(line for number, line in enumerate(lines) if number not in removed), sorted(removed)))
     return results
 
@@ -33,6 +35,29 @@ def test_winnowing_misses_no_repeated_run(spark, min_lines):
     assert outcomes(remove_repeated_runs(corpus(spark, texts), min_lines)) == brute_force(texts, min_lines)
 
 
+@pytest.mark.parametrize("min_lines", [2, 3, 4])
+def test_lines_of_any_length_equal_brute_force(spark, min_lines):
+    chance = random.Random(min_lines)
+    lines = [prose(seed, words) for seed, words in enumerate([0, 0, 1, 1, 16, 17, 17, 24, 25, 25, 26, 26, 49, 50, 51])]
+    texts = ["\n".join(chance.choices(lines, k=chance.randrange(8))) for _ in range(300)]
+    assert outcomes(remove_repeated_runs(corpus(spark, texts), min_lines)) == brute_force(texts, min_lines)
+
+
+@pytest.mark.parametrize(
+    "lengths, goes", [([51], True), ([50], False), ([25, 26], True), ([50, 1], True), ([25, 25], False)]
+)
+def test_one_or_two_lines_go_if_they_have_over_fifty_words(spark, lengths, goes):
+    run = "\n\n".join(prose(seed, words) for seed, words in enumerate(lengths))
+    texts = [f"top\n{run}", f"above\n{run}\nbelow", run]
+    expected = [texts[0], "above\nbelow", ""] if goes else texts
+    assert values(remove_repeated_runs(corpus(spark, texts)), "text") == expected
+
+
+def test_a_copy_goes_however_few_its_lines(spark):
+    texts = ["a", "a\nb", "b", prose("long", 2000)]
+    assert values(remove_repeated_runs(corpus(spark, texts + texts)), "text") == texts + [""] * len(texts)
+
+
 def test_a_run_is_found_though_its_fingerprint_first_stands_elsewhere(spark):
     texts = ["a\nx1\nx2\nb\nx3\nx4\nc\nx5\nx6", "a\nb\nc", "before\na\n\nb\nc\nafter"]
     assert values(remove_repeated_runs(corpus(spark, texts)), "text") == [*texts[:2], "before\nafter"]

@@ -2,18 +2,22 @@
 
 The method is that of Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
 Equal runs have the same smallest line hash, so the minima of all windows are fingerprints that no repeat can escape.
+A repeat that fills no window is found by its longest line.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.arrays import let
-from tickerloom.llm.documents import KEY, WHITE_SPACE, attach, keyed
+from tickerloom.llm.documents import KEY, WHITE_SPACE, attach, keyed, words
 from tickerloom.runtime.scratch import materialize
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines that also starts earlier, in the order of ``doc_id`` and line.
+def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, over_words: int = 50) -> DataFrame:
+    """Delete every long run of lines that also starts earlier, in the order of ``doc_id`` and line.
+
+    A run is long if it has ``min_lines`` or more lines, or more than ``over_words`` words. A copy of a whole earlier
+    text goes however short it is.
 
     Lines are compared without their outer white space. Blank lines neither count nor break a run, and those inside a
     deleted run go with it. Returns all rows, with the remaining ``text`` and with ``removed_lines``, the numbers from
@@ -25,35 +29,44 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     if min_lines < 1:
         raise ValueError(f"A run has at least one line, not {min_lines}.")
-    selected = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, min_lines))
+    selected = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, min_lines, over_words))
     fingerprints = materialize(keyed(docs, F.inline(selected)), "fingerprints")
-    runs = materialize(_extend(_matches(fingerprints), min_lines), "runs")
+    runs = materialize(_extend(_matches(fingerprints), min_lines, over_words), "runs")
     removed = _later_occurrences(runs).groupBy(*KEY).agg(_line_numbers().alias("lines"))
     return attach(docs, removed, lambda found: _without_lines(F.col("text"), found["lines"]))
 
 
 def _hashed_lines(text: Column) -> Column:
-    """The number and hash of each line that is not blank."""
+    """The number, hash and count of words of each line that is not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("number"), F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE))).alias("hash"))
+        digest = F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE)))
+        return F.struct(number.alias("number"), digest.alias("hash"), F.size(words(line)).alias("words"))
 
     return F.filter(F.transform(F.split(text, "\n"), hashed), lambda line: line["hash"] != F.xxhash64(F.lit("")))
 
 
-def _winnow(lines: Column, window: int) -> Column:
-    """The lines that are the minimum of some window, each with the lines that such a window can reach."""
+def _winnow(lines: Column, window: int, over_words: int) -> Column:
+    """The lines that serve as fingerprints, each with the lines that a window around it can reach.
+
+    They are the minimum of each window, each line that can be the longest in a shorter run of more than
+    ``over_words`` words, and all lines of a text that fills no window.
+    """
 
     def minimum_from(start: Column) -> Column:
         hashes = F.array(*(lines[start + step]["hash"] for step in range(window)))
         return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
 
+    def own_fingerprint(line: Column, at: Column) -> Column:
+        return F.when((line["words"].cast("long") * (window - 1) > over_words) | (F.size(lines) < window), at)
+
     def fingerprint(at: Column) -> Column:
         around = F.array(*(F.get(lines, at + step) for step in range(1 - window, window)))
         return F.struct(lines[at]["hash"].alias("fingerprint"), around.alias("around"))
 
     starts = F.when(F.size(lines) >= window, F.sequence(F.lit(0), F.size(lines) - window))
-    return F.transform(F.array_distinct(F.transform(starts, minimum_from)), fingerprint)
+    minima = F.coalesce(F.transform(starts, minimum_from), F.array())
+    return F.transform(F.array_union(minima, F.filter(F.transform(lines, own_fingerprint), F.isnotnull)), fingerprint)
 
 
 def _matches(fingerprints: DataFrame) -> DataFrame:
@@ -65,20 +78,23 @@ def _matches(fingerprints: DataFrame) -> DataFrame:
     return fingerprints.join(materialize(shared, "shared").hint("shuffle_hash"), "fingerprint", "left_semi")
 
 
-def _extend(matches: DataFrame, length: int) -> DataFrame:
+def _extend(matches: DataFrame, length: int, over_words: int) -> DataFrame:
     """Extend each match backwards and forwards to ``length`` lines, in every way that leaves it the minimum.
 
-    A longer repeat is the union of these overlapping pieces, so it is followed to both of its ends.
+    A longer repeat is the union of these overlapping pieces, so it is followed to both of its ends. A piece of fewer
+    lines grows from its longest line, and counts if it has more than ``over_words`` words or is all of its text.
     """
-    ways = F.array(*(F.slice("around", first + 1, length) for first in range(length)))
-    run = F.col("run")
-    extended = matches.withColumn("run", F.explode(ways)).select(
-        "fingerprint",
-        run["hash"].alias("hashes"),
-        F.struct(*KEY, run[0]["number"].alias("first"), run[length - 1]["number"].alias("last")).alias("place"),
-    )
-    whole = F.isnotnull("place.first") & F.isnotnull("place.last")
-    return extended.where(whole & (F.array_min("hashes") == F.col("fingerprint"))).drop("fingerprint")
+    ways = [F.slice("around", length - back, size) for size in range(1, length + 1) for back in range(size)]
+    run, around = F.col("run"), F.col("around")
+    first, last = run[0]["number"], F.element_at(run, -1)["number"]
+    from_minimum = F.array_min(run["hash"]) == F.col("fingerprint")
+    from_longest = F.array_max(run["words"]) == around[length - 1]["words"]
+    many_words = F.aggregate(run["words"], F.lit(0), lambda total, count: total + count) > over_words
+    whole_text = F.size(run) == F.size(F.array_compact(around))
+    counts = F.when(F.size(run) == length, from_minimum).otherwise(from_longest & (many_words | whole_text))
+    pieces = matches.withColumn("run", F.explode(F.array(*ways))).where(first.isNotNull() & last.isNotNull() & counts)
+    place = F.struct(*KEY, first.alias("first"), last.alias("last"))
+    return pieces.select(run["hash"].alias("hashes"), place.alias("place"))
 
 
 def _later_occurrences(runs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that came earlier in the corpus."""
+    """Every document without what came earlier in the corpus: runs of three lines or over 50 words, and whole texts."""
     cleaned = remove_repeated_runs(load_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", F.size("removed_lines").alias("n_removed_lines"), "removed_lines")
 
