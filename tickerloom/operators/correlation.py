@@ -22,6 +22,8 @@ MIN_SHARED_DAYS_PER_YEAR = 20
 LINK_CORRELATION = 0.7
 
 _PAIRS = "ticker string, peer string, shared_days long, correlation double"
+# The pairs of this many tickers go to Spark at a time, since a listed pair is far larger than its cell.
+_TICKERS_PER_BATCH = 16
 _BEST_FIRST = [("ticker", "ascending"), ("correlation", "descending"), ("peer", "ascending")]
 
 
@@ -147,9 +149,11 @@ def _map_list_tiles(
 
 def _cells(tile: Tile) -> Iterator[pa.RecordBatch]:
     for strip in tile.strips():
-        at = np.nonzero(strip.side >= 0)
-        names = tile.left.tickers.take(at[0] + strip.start), tile.right.tickers.take(at[1])
-        yield _pairs(*names, strip.shared_days[at], strip.correlation[at])
+        for first in range(0, len(strip.side), _TICKERS_PER_BATCH):
+            rows, columns = np.nonzero(strip.side[first : first + _TICKERS_PER_BATCH] >= 0)
+            at = rows + first, columns
+            names = tile.left.tickers.take(at[0] + strip.start), tile.right.tickers.take(columns)
+            yield _pairs(*names, strip.shared_days[at], strip.correlation[at])
 
 
 def _in_order(pairs: DataFrame, *by: str) -> DataFrame:

@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A block holds about this many ticker-days at most, 32 MB for each dense array made of it, and this many tickers.
+# A block holds about this many ticker-days at most, 32 MB as a dense array, and this many tickers.
 CELLS_PER_BLOCK = 4_000_000
 TICKERS_PER_BLOCK = 4_096
-# A tile is worked off this many tickers at a time, which bounds the size of the products.
+# A tile is worked off this many tickers a side at a time, so nothing but its returns is as large as a block.
 _STRIP_TICKERS = 256
 # Where the one-pass variance keeps less than this share of the sum of squares, too many digits have cancelled.
 _MIN_KEPT_SHARE = 1e-4
@@ -56,6 +56,12 @@ class Block:
     tickers: pa.Array
     values: np.ndarray
 
+    def parts(self) -> Iterator[tuple[slice, "Block"]]:
+        """The block a few tickers at a time, each part with its rows. What is derived from a part goes with it."""
+        for start in range(0, len(self.tickers), _STRIP_TICKERS):
+            rows = slice(start, start + _STRIP_TICKERS)
+            yield rows, self if len(self.tickers) <= _STRIP_TICKERS else Block(self.tickers[rows], self.values[rows])
+
     @cached_property
     def present(self) -> np.ndarray:
         """1 where a ticker has a return, else 0."""
@@ -64,9 +70,10 @@ class Block:
     @cached_property
     def centred(self) -> np.ndarray:
         """Each return less its ticker's mean, and 0 in the gaps."""
-        filled = np.where(self.present, self.values, 0.0)
-        mean = filled.sum(axis=1, keepdims=True) / np.maximum(self.present.sum(axis=1, keepdims=True), 1)
-        return (filled - mean) * self.present
+        centred = np.where(np.isnan(self.values), 0.0, self.values)
+        centred -= centred.sum(axis=1, keepdims=True) / np.maximum(self.present.sum(axis=1, keepdims=True), 1)
+        centred *= self.present
+        return centred
 
     @cached_property
     def squared(self) -> np.ndarray:
@@ -110,13 +117,13 @@ class Tile:
     def strips(self) -> Iterator[Strip]:
         """The correlations, a few left tickers at a time."""
         columns = np.arange(len(self.right.tickers))
-        for start in range(0, len(self.left.tickers), _STRIP_TICKERS):
-            rows = slice(start, start + _STRIP_TICKERS)
-            whole = len(self.left.tickers) <= _STRIP_TICKERS
-            part = self.left if whole else Block(self.left.tickers[rows], self.left.values[rows])
-            shared, correlation = _correlate(part, self.right)
+        for rows, left in self.left.parts():
+            shape = len(left.tickers), len(columns)
+            shared, correlation = np.empty(shape, np.int64), np.empty(shape)
+            for across, right in self.right.parts():
+                shared[:, across], correlation[:, across] = _correlate(left, right)
             side = np.sign(columns - columns[rows, None]) if self.left is self.right else 1
-            yield Strip(start, shared, correlation, np.broadcast_to(side, shared.shape))
+            yield Strip(rows.start, shared, correlation, np.broadcast_to(side, shape))
 
 
 def map_tiles(
@@ -129,10 +136,8 @@ def map_tiles(
     """Cut the matrix of each ``by`` group into ``blocks`` blocks a side and reduce every tile of its upper half."""
 
     def on_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches).sort_by([("block", "ascending"), ("ticker", "ascending")])
-        days = np.sort(pc.unique(pc.list_flatten(rows["days"])).to_numpy())
-        tickers, values = rows["ticker"].combine_chunks(), unpack(rows, days)
-        split = int((rows["block"].to_numpy() == key[-2].as_py()).sum())
+        labels, days, values = _gather(list(batches))
+        tickers, split = labels["ticker"].combine_chunks(), int((labels["block"].to_numpy() == key[-2].as_py()).sum())
         left = Block(tickers[:split], values[:split])
         right = left if key[-2] == key[-1] else Block(tickers[split:], values[split:])
         if len(left.tickers) and len(right.tickers):
@@ -150,6 +155,18 @@ def map_tiles(
     return tiled.drop("partner").groupBy(*by, "tile_row", "tile_column").applyInArrow(on_tile, schema)
 
 
+def _gather(batches: Sequence[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A tile's blocks and tickers in order, its days, and its returns, unpacked straight into their rows."""
+    labels = pa.Table.from_batches([batch.select(["block", "ticker"]) for batch in batches])
+    order = pc.sort_indices(labels, [("block", "ascending"), ("ticker", "ascending")])
+    parts = [batch[at : at + _STRIP_TICKERS] for batch in batches for at in range(0, len(batch), _STRIP_TICKERS)]
+    days = np.unique(np.concatenate([pc.unique(pc.list_flatten(part["days"])).to_numpy() for part in parts]))
+    values, places = np.empty((len(labels), len(days))), np.argsort(order.to_numpy())
+    for part, rows in zip(parts, np.split(places, np.cumsum(list(map(len, parts))))):
+        values[rows] = unpack(part, days)
+    return labels.take(order), days, values
+
+
 def _correlate(left: Block, right: Block) -> tuple[np.ndarray, np.ndarray]:
     """Shared days and Pearson correlation over exactly those days, for every left and right ticker."""
     shared = left.present @ right.present.T
