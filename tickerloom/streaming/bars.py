@@ -35,10 +35,11 @@ def collect_continuously(
     files_per_batch: int = 100_000,
 ) -> DataStreamWriter:
     """Append each download's bars to the raw panel as it lands. Spark's file sink takes every file exactly once."""
-    bars = ingest_bars(watch_landed(spark, landing_dir, files_per_batch), universe, start, end)
-    # A batch appends one file per core at most, instead of one for every few dozen downloads.
-    gathered = bars.select(*COLLECTED_BARS.names).coalesce(spark.sparkContext.defaultParallelism)
-    writer = gathered.writeStream.format("parquet")
+    # A batch appends one file per core at most, instead of one for every few dozen downloads. Coalescing would do that
+    # too, but would set up the join with the universe again, in the same task, for each of those few dozen.
+    files = watch_landed(spark, landing_dir, files_per_batch)
+    gathered = files.repartition(spark.sparkContext.defaultParallelism, "file_id", "label")
+    writer = ingest_bars(gathered, universe, start, end).select(*COLLECTED_BARS.names).writeStream.format("parquet")
     return writer.options(path=output_path, checkpointLocation=beside(output_path, "checkpoint"))
 
 
