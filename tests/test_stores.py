@@ -53,6 +53,11 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, merged):
     assert published_files(merged.path) == after
 
 
+def test_rewritten_partitions_are_compressed_like_the_first_build(spark, merged):
+    merged.merge(dated_values(spark, updated=2), replaces=merged.read().where("value = 'b'"))
+    assert {file.suffixes[-2] for file in published_files(merged.path)} == {".zstd"}
+
+
 def test_a_table_keeps_the_partitions_that_it_was_built_with(spark, merged):
     daily = replace(merged, path=f"{merged.path}/daily")
     with session_settings(spark, {DAYS_PER_PARTITION_SETTING: "1"}):
