@@ -1,7 +1,12 @@
 """A market-specific lexicon, learned by ridge regression of the next market return on the words of a headline."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +15,7 @@ from tickerloom.functions.text import words
 from tickerloom.operators.cross_section import market_returns
 from tickerloom.operators.indicators import log_return
 from tickerloom.runtime.scratch import materialize
-from tickerloom.runtime.sizing import broadcast_if_small, spread
+from tickerloom.runtime.sizing import is_small, spread
 
 # A drop in loss below this share of the label's variance is rounding error.
 _NEGLIGIBLE = 1e-20
@@ -52,7 +57,7 @@ def learn_word_weights(labelled: DataFrame, model: WordModel = WordModel()) -> D
     """
     documents = materialize(labelled, "labelled")
     rows, mean, std = documents.agg(F.count("*"), F.avg("label"), sample_std("label")).first()
-    uses = documents.select("headline_id", "label", F.explode("tokens").alias("token"))
+    uses = documents.select("label", F.explode("tokens").alias("token"))
     counts = uses.groupBy("token").agg(
         F.count("*").alias("headline_count"), F.try_divide(F.sum(F.col("label") - mean), F.lit(rows)).alias("residual")
     )
@@ -70,7 +75,7 @@ def learn_word_weights(labelled: DataFrame, model: WordModel = WordModel()) -> D
         if (squared or 0.0) / model.penalty <= model.tolerance * drop + _NEGLIGIBLE * std**2:
             break
         momentum, last_pull = pull / last_pull, pull
-        vocabulary = _with_overlap(uses, vocabulary.withColumn("direction", scaled + direction * momentum))
+        vocabulary = _with_overlap(documents, vocabulary.withColumn("direction", scaled + direction * momentum))
         mean_score = mean_scaled + mean_direction * momentum
         curvature = F.col("overlap") / rows - share * mean_score + direction * model.penalty
         step = pull / vocabulary.agg(F.sum(direction * curvature)).first()[0]
@@ -81,12 +86,33 @@ def learn_word_weights(labelled: DataFrame, model: WordModel = WordModel()) -> D
     return vocabulary.select("token", "headline_count", "token_weight", intercept.alias("intercept"))
 
 
-def _with_overlap(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add to each word the sum, over its headlines, of the ``direction`` of all their words.
+def _with_overlap(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add to each word the sum, over its headlines, of the ``direction`` of all their words."""
+    directions = vocabulary.select("token", "direction")
+    scores = (_scores_in_place if is_small(directions) else _scores_by_join)(documents, directions)
+    return materialize(vocabulary.join(scores.groupBy("token").agg(F.sum("score").alias("overlap")), "token"), "words")
 
-    Both sides are stored tables, so where the words are too many to broadcast, Spark splits the common ones.
-    """
-    weighted = uses.join(broadcast_if_small(vocabulary.select("token", "direction")), "token")
+
+def _scores_in_place(documents: DataFrame, directions: DataFrame) -> DataFrame:
+    """The words are broadcast, so the headlines stay where they are and each task passes on one sum per word."""
+    shared = documents.sparkSession.sparkContext.broadcast(directions.toArrow())
+
+    def sum_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, direction = shared.value["token"].combine_chunks(), shared.value["direction"].to_numpy()
+        index, sums, seen = pd.Index(tokens.to_pandas()), np.zeros(len(tokens)), np.zeros(len(tokens), bool)
+        for batch in batches:
+            uses = pc.list_flatten(batch["tokens"]).dictionary_encode("encode")
+            word = index.get_indexer(uses.dictionary.to_pandas())[uses.indices.to_numpy()]
+            headline, word = pc.list_parent_indices(batch["tokens"]).to_numpy()[word >= 0], word[word >= 0]
+            sums += np.bincount(word, np.bincount(headline, direction[word])[headline], len(tokens))
+            seen[word] = True
+        yield pa.record_batch({"token": tokens, "score": sums}).filter(seen)
+
+    return documents.select("tokens").mapInArrow(sum_per_word, "token string, score double")
+
+
+def _scores_by_join(documents: DataFrame, directions: DataFrame) -> DataFrame:
+    """For words too many to broadcast. Both sides are stored tables, so Spark splits the common ones."""
+    weighted = documents.select("headline_id", F.explode("tokens").alias("token")).join(directions, "token")
     headlines = weighted.groupBy("headline_id").agg(F.sum("direction"), F.collect_list("token"))
-    scores = headlines.toDF("headline_id", "score", "tokens").select("score", F.explode("tokens").alias("token"))
-    return materialize(vocabulary.join(scores.groupBy("token").agg(F.sum("score").alias("overlap")), "token"), "words")
+    return headlines.toDF("headline_id", "score", "tokens").select("score", F.explode("tokens").alias("token"))

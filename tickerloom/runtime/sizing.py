@@ -29,7 +29,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     A larger one is joined by a shuffle, in which Spark's adaptive execution splits the hot keys.
     """
-    return F.broadcast(lookup) if _is_small(lookup) else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def constant_if_small(lookup: DataFrame, key: str, value: str) -> Callable[[Column], Column] | None:
@@ -37,7 +37,7 @@ def constant_if_small(lookup: DataFrame, key: str, value: str) -> Callable[[Colu
 
     The table becomes a hash table in the plan. Unlike a join, that can look up each element of an array in its row.
     """
-    if not _is_small(lookup):
+    if not is_small(lookup):
         return None
     entries = lookup.select(F.hash(key), key, value).dropna(subset=key).limit(_MAX_CONSTANT_ENTRIES + 1).collect()
     if len(entries) > min(_MAX_CONSTANT_ENTRIES, len({text for _, text, _ in entries})):
@@ -68,6 +68,7 @@ def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
             spark.conf.set(_SHUFFLE_PARTITIONS, fitting)
 
 
-def _is_small(lookup: DataFrame) -> bool:
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the tables that ``lookup`` is cut from are small enough to be sent to every executor."""
     limit = int(lookup.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
     return input_bytes(lookup) <= limit
