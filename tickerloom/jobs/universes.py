@@ -8,7 +8,7 @@ from tickerloom.operators import distribution
 from tickerloom.operators.correlation import list_correlations
 from tickerloom.operators.distribution import POOLED_TICKER, as_pools
 from tickerloom.operators.watchlists import rows_per_list
-from tickerloom.operators.wide import csv_lines, list_columns, returns_wide
+from tickerloom.operators.wide import csv_line, csv_lines, list_columns, returns_wide
 from tickerloom.runtime.scratch import materialize
 from tickerloom.runtime.session import side_by_side
 from tickerloom.sources.tables import read_table, store, write_lines
@@ -48,7 +48,7 @@ def study_universes(spark: SparkSession, panel_path: str, watchlists_path: str,
         "volatility_autocorrelation": distribution.volatility_autocorrelation(returns),
     }
     stored = dict(zip(tables, side_by_side(spark, lambda name: store(tables[name], f"{output_dir}/{name}"), tables)))
-    write_lines(csv_lines(returns_wide(returns, members), members), f"{output_dir}/matrices", "list_id")
+    write_lines(csv_lines(returns_wide(returns, members), members), f"{output_dir}/matrices", "list_id", csv_line())
     days = listed.groupBy("list_id").agg(F.count_distinct("trade_date").alias("days"))
     return store(_summary(members.join(days, "list_id"), stored), f"{output_dir}/summary")
 

@@ -16,6 +16,7 @@ from tickerloom.functions.windows import history, preceding
 from tickerloom.operators.frames import drop_incomplete
 from tickerloom.operators.indicators import log_return
 from tickerloom.runtime.scratch import materialize
+from tickerloom.runtime.sizing import broadcast_if_small
 from tickerloom.schemas import PANEL_KEY, PRICES
 
 POOLED_TICKER = "*"
@@ -58,7 +59,7 @@ def own_and_pooled(returns: DataFrame, **statistics: Column) -> DataFrame:
 def as_pools(returns: DataFrame, **statistics: Column) -> DataFrame:
     """Each return once, with the ``statistics`` of its ``ticker``, which here labels a pool of any size."""
     pools = returns.groupBy("ticker").agg(*(value.alias(name) for name, value in statistics.items()))
-    return returns.join(materialize(pools, "pools"), "ticker").withColumn("pooled", F.lit(True))
+    return returns.join(broadcast_if_small(materialize(pools, "pools")), "ticker").withColumn("pooled", F.lit(True))
 
 
 def return_moments(returns: DataFrame, groups: Grouping = own_and_pooled) -> DataFrame:

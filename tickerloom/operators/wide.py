@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.arrays import collect_cells, dense
@@ -42,20 +42,35 @@ def list_columns(returns: DataFrame, watchlists: DataFrame) -> DataFrame:
 
 
 def returns_wide(returns: DataFrame, columns: DataFrame) -> DataFrame:
-    """Each list's matrix, a row per date, with ``ticker_returns`` in the order of :func:`list_columns`."""
+    """Each list's matrix, a row per date, with ``ticker_returns`` in the order of :func:`list_columns`.
+
+    Returns are copied to their lists a month to a row, so the shuffle does not repeat the keys for every cell.
+    """
+    day = F.struct("trade_date", "log_return")
+    months = returns.groupBy("ticker", F.trunc("trade_date", "month").alias("month")).agg(
+        F.sort_array(F.collect_list(day)).alias("days")
+    )
     rows = (
-        rows_per_list(columns, returns)
-        .groupBy("list_id", "trade_date", "column_count")
+        rows_per_list(columns, months.select("ticker", "month", "days.trade_date", "days.log_return"))
+        .repartition("list_id", "month")
+        .select("list_id", "month", "column_no", "column_count", F.inline(F.arrays_zip("trade_date", "log_return")))
+        .groupBy("list_id", "month", "trade_date", "column_count")
         .agg(collect_cells("column_no", "log_return").alias("cells"))
     )
-    return rows.withColumn("ticker_returns", dense(F.col("cells"), F.col("column_count"))).drop("cells")
+    return rows.withColumn("ticker_returns", dense(F.col("cells"), F.col("column_count"))).drop("month", "cells")
 
 
 def csv_lines(matrices: DataFrame, columns: DataFrame) -> DataFrame:
-    """Each list's matrix as the ``line``s of a CSV file. They sort by ``place``, with the named columns first."""
+    """Each list's matrix as a row per :func:`csv_line`. They sort by ``place``, with the named columns first."""
     quoted = F.concat(F.lit('"'), F.replace("ticker", F.lit('"'), F.lit('""')), F.lit('"'))
     names = columns.withColumn("name", quoted).groupBy("list_id").agg(collect_cells("column_no", "name").alias("cells"))
-    values = F.array_join(F.col("ticker_returns").cast("array<string>"), ",", "")
-    headers = names.select("list_id", F.lit(None).cast("date"), F.concat_ws(",", F.lit("trade_date"), "cells.value"))
-    rows = matrices.select("list_id", "trade_date", F.concat_ws(",", F.col("trade_date").cast("string"), values))
-    return headers.union(rows).toDF("list_id", "place", "line")
+    headers = names.select("list_id", F.col("cells.value").alias("names"))
+    rows = matrices.select("list_id", F.col("trade_date").alias("place"), "ticker_returns")
+    return headers.unionByName(rows, allowMissingColumns=True)
+
+
+def csv_line() -> Column:
+    """The text of a row of :func:`csv_lines`."""
+    fields = F.coalesce("names", F.col("ticker_returns").cast("array<string>"))
+    first = F.when(F.isnotnull("names"), "trade_date").otherwise(F.col("place").cast("string"))
+    return F.concat_ws(",", first, F.array_join(fields, ",", ""))

@@ -101,10 +101,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
         writer.parquet(path, compression=parquet_codec(df.sparkSession))
 
 
-def write_lines(lines: DataFrame, path: str, file_key: str) -> None:
-    """Replace ``path`` with a text file per ``file_key``, which holds its ``line`` values in the order of ``place``."""
+def write_lines(lines: DataFrame, path: str, file_key: str, line: Column | str = "line") -> None:
+    """Replace ``path`` with a text file per ``file_key``, which holds its ``line`` values in the order of ``place``.
+
+    ``line`` is worked out after the rows are in place, so numbers can travel as numbers.
+    """
     _require_replaceable(lines.sparkSession, path)
-    ordered = lines.repartition(file_key).sortWithinPartitions(file_key, "place").select(file_key, "line")
+    ordered = lines.repartition(file_key).sortWithinPartitions(file_key, "place").select(file_key, line)
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(file_key).text(path)
 
 
