@@ -18,6 +18,7 @@ from tickerloom.operators.frames import fill_missing, newest_versions, normalize
 from tickerloom.operators.indicators import EMA_SPANS, WARM_UP_ROWS, continue_indicators
 from tickerloom.operators.sentiment import attach_sentiment, daily_sentiment, daily_totals, smooth_sentiment
 from tickerloom.runtime.scratch import materialize
+from tickerloom.runtime.sizing import in_shares
 from tickerloom.schemas import MODEL_FEATURES, PANEL_KEY, TECHNICAL_FEATURES
 
 _VINTAGES = ", ".join([
@@ -49,7 +50,7 @@ def indicators_as_known(raw: DataFrame) -> DataFrame:
     )
     versions = newest_versions(fill_missing(deliveries, {"volume": 0}), [*PANEL_KEY, "known_on"], "bar_id")
     vintages = versions.groupBy("ticker").applyInArrow(_vintages, _VINTAGES)
-    indicators = continue_indicators(vintages.withColumn("ticker", F.struct("ticker", "vintage")))
+    indicators = continue_indicators(in_shares(vintages.withColumn("ticker", F.struct("ticker", "vintage")), "ticker"))
     own_dates = indicators.where(F.col("trade_date") >= F.col("vintage")).drop("vintage")
     return own_dates.withColumn("ticker", F.col("ticker.ticker")).withColumnRenamed("bar_count", "known_bars")
 
