@@ -22,7 +22,7 @@ MIN_SHARED_DAYS_PER_YEAR = 20
 LINK_CORRELATION = 0.7
 
 _PAIRS = "ticker string, peer string, shared_days long, correlation double"
-# The pairs of this many tickers go to Spark at a time, since a listed pair is far larger than its cell.
+# The pairs of this many tickers are listed at a time, since a listed pair is far larger than its cell.
 _TICKERS_PER_BATCH = 16
 _BEST_FIRST = [("ticker", "ascending"), ("correlation", "descending"), ("peer", "ascending")]
 
@@ -84,10 +84,10 @@ def correlation_clusters(
         tickers = pa.concat_arrays([tile.left.tickers[:offset], tile.right.tickers])
         roots, links = np.arange(len(tickers)), np.zeros(len(tickers), np.int64)
         for strip in tile.strips():
-            rows, columns = np.nonzero(strip.comparable(min_days) >= threshold)
-            ends = rows + strip.start, columns + offset
-            links += np.bincount(np.concatenate(ends), minlength=len(tickers))
-            roots = join_components(roots, *ends)
+            for rows, columns in _listed(strip.comparable(min_days) >= threshold):
+                ends = rows + strip.start, columns + offset
+                links += np.bincount(np.concatenate(ends), minlength=len(tickers))
+                roots = join_components(roots, *ends)
         yield pa.record_batch({"ticker": tickers, "root": tickers.take(roots), "links": links}).filter(links > 0)
 
     series = materialize(packed_series(returns), "series")
@@ -149,11 +149,16 @@ def _map_list_tiles(
 
 def _cells(tile: Tile) -> Iterator[pa.RecordBatch]:
     for strip in tile.strips():
-        for first in range(0, len(strip.side), _TICKERS_PER_BATCH):
-            rows, columns = np.nonzero(strip.side[first : first + _TICKERS_PER_BATCH] >= 0)
-            at = rows + first, columns
-            names = tile.left.tickers.take(at[0] + strip.start), tile.right.tickers.take(columns)
-            yield _pairs(*names, strip.shared_days[at], strip.correlation[at])
+        for rows, columns in _listed(strip.side >= 0):
+            names = tile.left.tickers.take(rows + strip.start), tile.right.tickers.take(columns)
+            yield _pairs(*names, strip.shared_days[rows, columns], strip.correlation[rows, columns])
+
+
+def _listed(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and columns of a strip's ``chosen`` cells, a few rows at a time."""
+    for first in range(0, len(chosen), _TICKERS_PER_BATCH):
+        rows, columns = np.nonzero(chosen[first : first + _TICKERS_PER_BATCH])
+        yield rows + first, columns
 
 
 def _in_order(pairs: DataFrame, *by: str) -> DataFrame:

@@ -6,7 +6,7 @@ series and never pairs of rows, and a caller that wants less than the whole matr
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,11 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.runtime.sizing import narrow_batches
+
 # A block holds about this many ticker-days at most, 32 MB as a dense array, and this many tickers.
 CELLS_PER_BLOCK = 4_000_000
 TICKERS_PER_BLOCK = 4_096
 # A tile is worked off this many tickers a side at a time, so nothing but its returns is as large as a block.
 _STRIP_TICKERS = 256
+# A tile's rows are put in order this many days at a time, which needs no second copy of its returns.
+_DAYS_PER_MOVE = 32
 # Where the one-pass variance keeps less than this share of the sum of squares, too many digits have cancelled.
 _MIN_KEPT_SHARE = 1e-4
 
@@ -136,13 +140,14 @@ def map_tiles(
     """Cut the matrix of each ``by`` group into ``blocks`` blocks a side and reduce every tile of its upper half."""
 
     def on_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, days, values = _gather(list(batches))
+        labels, days, values = _gather(batches)
         tickers, split = labels["ticker"].combine_chunks(), int((labels["block"].to_numpy() == key[-2].as_py()).sum())
         left = Block(tickers[:split], values[:split])
         right = left if key[-2] == key[-1] else Block(tickers[split:], values[split:])
         if len(left.tickers) and len(right.tickers):
             yield from reduce_tile(Tile(key[:-2], days, left, right))
 
+    narrow_batches(series.sparkSession)
     copies = series.select(
         *by,
         "ticker",
@@ -155,18 +160,31 @@ def map_tiles(
     return tiled.drop("partner").groupBy(*by, "tile_row", "tile_column").applyInArrow(on_tile, schema)
 
 
-def _gather(batches: Sequence[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """A tile's blocks and tickers in order, its days, and its returns, unpacked straight into their rows."""
-    labels = pa.Table.from_batches([batch.select(["block", "ticker"]) for batch in batches])
-    order = pc.sort_indices(labels, [("block", "ascending"), ("ticker", "ascending")])
-    parts = [batch[at : at + _STRIP_TICKERS] for batch in batches for at in range(0, len(batch), _STRIP_TICKERS)]
-    days = np.unique(np.concatenate([pc.unique(pc.list_flatten(part["days"])).to_numpy() for part in parts]))
-    values, places = np.empty((len(labels), len(days))), np.argsort(order.to_numpy())
-    for part, rows in zip(parts, np.split(places, np.cumsum(list(map(len, parts))))):
-        values[rows] = unpack(part, days)
+def _gather(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A tile's blocks and tickers in order, its days, and its returns. Each batch is let go once it is unpacked."""
+    arrived, days, values = [], np.empty(0, np.int32), np.empty((0, 0))
+    for part in (batch[at : at + _STRIP_TICKERS] for batch in batches for at in range(0, len(batch), _STRIP_TICKERS)):
+        wider = np.union1d(days, pc.unique(pc.list_flatten(part["days"])).to_numpy())
+        if len(wider) > len(days):
+            days, values = wider, _widened(values, days, wider)
+        values.resize((len(values) + len(part), len(days)), refcheck=False)
+        values[-len(part) :] = unpack(part, days)
+        # Taking copies the labels, which would otherwise keep the buffer of their whole batch alive.
+        arrived.append(part.select(["block", "ticker"]).take(np.arange(len(part))))
+    labels = pa.Table.from_batches(arrived)
+    order = pc.sort_indices(labels, [("block", "ascending"), ("ticker", "ascending")]).to_numpy()
+    for at in range(0, len(days), _DAYS_PER_MOVE):
+        values[:, at : at + _DAYS_PER_MOVE] = values[order, at : at + _DAYS_PER_MOVE]
     return labels.take(order), days, values
 
 
+def _widened(values: np.ndarray, days: np.ndarray, wider: np.ndarray) -> np.ndarray:
+    """Returns on ``days`` as returns on the ``wider`` days, with NaN on the added ones."""
+    matrix = np.full((len(values), len(wider)), np.nan)
+    matrix[:, np.searchsorted(wider, days)] = values
+    return matrix
+
+
 def _correlate(left: Block, right: Block) -> tuple[np.ndarray, np.ndarray]:
     """Shared days and Pearson correlation over exactly those days, for every left and right ticker."""
     shared = left.present @ right.present.T

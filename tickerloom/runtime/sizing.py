@@ -20,6 +20,8 @@ _MAX_SHUFFLE_PARTITIONS = 200_000
 # The indicators sort a bar several times in one task, ever wider, which comes to some 250 MB for this many bars.
 _BARS_PER_TASK = 250_000
 _STORED_BYTES_PER_BAR = 16
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_NARROW_BATCH_BYTES = 4 << 20
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -86,6 +88,15 @@ def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
             spark.conf.set(_SHUFFLE_PARTITIONS, fitting)
 
 
+def narrow_batches(spark: SparkSession) -> None:
+    """Have the session hand long rows to Python a few MB at a time. A batch size that was set stays.
+
+    A Python worker holds a whole batch while it reads the next, however little of it the work needs at once.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _NARROW_BATCH_BYTES)
+
+
 def is_small(lookup: DataFrame) -> bool:
     """Whether the tables that ``lookup`` is cut from are small enough to be sent to every executor."""
     limit = int(lookup.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
