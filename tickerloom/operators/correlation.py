@@ -59,7 +59,8 @@ def best_peers(tile: Tile, peers: int, min_days: int) -> pa.Table:
     best = []
     for strip in tile.strips():
         # The last digits depend on how the matrix was tiled, and must not decide between equal peers.
-        merit = np.round(strip.comparable(min_days), 12)
+        merit = strip.comparable(min_days)
+        merit.round(12, out=merit)
         left, right, days = tile.left.tickers[strip.start :], tile.right.tickers, strip.shared_days
         rows, columns = _best_per_row(merit, peers)
         best.append(pa.table(_pairs(left.take(rows), right.take(columns), days[rows, columns], merit[rows, columns])))
@@ -173,7 +174,7 @@ def _pairs(tickers: pa.Array, peers: pa.Array, shared_days: np.ndarray, correlat
 
 def _best_per_row(merit: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The cells of each row's ``count`` highest values that are not NaN; among equals the leftmost."""
-    remaining, rows = np.where(np.isnan(merit), -np.inf, merit).copy(order="C"), np.arange(len(merit))
+    remaining, rows = np.fmax(merit, -np.inf, order="C"), np.arange(len(merit))
     found = []
     for _ in range(count):
         columns = remaining.argmax(axis=1)
