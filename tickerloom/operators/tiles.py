@@ -47,8 +47,9 @@ def unpack(series: pa.Table | pa.RecordBatch, days: np.ndarray) -> np.ndarray:
 
 def block_count(series: DataFrame) -> int:
     """Blocks enough for each to fit in memory and for the tiles to keep every core busy."""
-    tickers, days = series.agg(F.count("*"), F.max(F.size("days"))).first()
-    for_memory = math.ceil(tickers * max((days or 0) / CELLS_PER_BLOCK, 1 / TICKERS_PER_BLOCK))
+    # A tile has a column for every day that any of its tickers has, which may be many more than one ticker's days.
+    tickers, days = series.count(), series.select(F.explode("days")).distinct().count()
+    for_memory = math.ceil(tickers * max(days / CELLS_PER_BLOCK, 1 / TICKERS_PER_BLOCK))
     for_cores = math.isqrt(2 * series.sparkSession.sparkContext.defaultParallelism)
     return max(1, for_memory, min(for_cores, tickers // 8))
 
@@ -126,7 +127,8 @@ class Tile:
             shared, correlation = np.empty(shape, np.int64), np.empty(shape)
             for across, right in self.right.parts():
                 shared[:, across], correlation[:, across] = _correlate(left, right)
-            side = np.sign(columns - columns[rows, None]) if self.left is self.right else 1
+            own = columns[rows, None]
+            side = (columns > own).astype(np.int8) - (columns < own) if self.left is self.right else 1
             yield Strip(rows.start, shared, correlation, np.broadcast_to(side, shape))
 
 
